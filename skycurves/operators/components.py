@@ -1,0 +1,105 @@
+"""Connected components of a graph that is given as a table of edges.
+
+In each pass, every task joins up the edges it holds and names the smallest node of each piece as
+that piece's root. A node that several tasks saw has several roots; those roots belong together,
+and are the much smaller graph of the next pass. From the second pass on a node's edges stay
+together, so the number of passes grows only with the logarithm of the longest chain (Lulli et
+al., "Fast Connected Components Computation in Large Graphs by Vertex Pruning", 2017).
+
+No task holds more than `EDGES_PER_CHUNK` edges at a time, whatever the size of a component.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skycurves.operators.frames import materialize
+
+EDGES_PER_CHUNK = 1_000_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node that has an edge with the smallest node it is connected to.
+
+    `edges` has the bigint columns `scope`, `node_a` and `node_b`; each scope is a graph of its
+    own. If there is a column `tile`, edges that share its value start in one task, which saves
+    passes when tiles follow the sky. Returns `scope`, `node` and `component`.
+    """
+    if "tile" in edges.columns:
+        spread = edges.repartition("tile").sortWithinPartitions("tile", "scope", "node_a", "node_b")
+    else:
+        spread = _by_node(edges)
+    roots = materialize(
+        spread.select("scope", "node_a", "node_b")
+        .mapInArrow(_roots_by_chunk, "scope long, node long, root long")
+        .groupBy("scope", "node")
+        .agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
+    )
+    labels = roots.drop("roots")
+    shared = roots.where(F.size("roots") > 1)
+    if shared.isEmpty():
+        return labels
+    bridges = shared.selectExpr("scope", "component AS node_a", "explode(roots) AS node_b")
+    merged = connected_components(bridges.where("node_a != node_b").distinct())
+    return relabel(labels, "component", merged)
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by their components; a node without edges stays itself."""
+    lookup = labels.selectExpr("scope", f"node AS {column}", "component AS _label")
+    return (
+        rows.join(lookup, [column, "scope"], "left")
+        .withColumn(column, F.coalesce("_label", column))
+        .select(*rows.columns)
+    )
+
+
+def _by_node(edges: DataFrame) -> DataFrame:
+    """Put each edge next to the other edges of both its ends; ranges split a hub over tasks."""
+    both_ways = edges.selectExpr(
+        "scope", "stack(2, node_a, node_b, node_b, node_a) AS (node_a, node_b)"
+    )
+    order = ("node_a", "scope", "node_b")
+    return both_ways.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _roots_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The input is sorted, so a task that is run again cuts the same chunks."""
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= EDGES_PER_CHUNK:
+            yield _chunk_roots(pa.Table.from_batches(chunk))
+            chunk, size = [], 0
+    if size:
+        yield _chunk_roots(pa.Table.from_batches(chunk))
+
+
+def _chunk_roots(edges: pa.Table) -> pa.RecordBatch:
+    scope, node_a, node_b = (column.to_numpy() for column in edges.columns)
+    scopes, scope_numbers = np.unique(scope, return_inverse=True)
+    nodes, node_numbers = np.unique(np.concatenate([node_a, node_b]), return_inverse=True)
+    vertices, ends = np.unique(
+        np.tile(scope_numbers, 2) * len(nodes) + node_numbers, return_inverse=True
+    )
+    root = _smallest_connected(ends.reshape(2, -1), len(vertices))
+    names = nodes[vertices % len(nodes)]
+    return pa.record_batch(
+        {"scope": scopes[vertices // len(nodes)], "node": names, "root": names[root]}
+    )
+
+
+def _smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+    """For vertices 0 to size-1, the smallest vertex each is connected to."""
+    root = np.arange(size)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(shortcut := root[root], root):
+            root = shortcut
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root

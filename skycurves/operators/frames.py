@@ -1,0 +1,51 @@
+"""Small DataFrame helpers that the other operators share."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skycurves.session import MAX_BROADCAST_ROWS, shared_folder, size_limit
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a checkpoint in the shared folder that outlives any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few; otherwise the join shuffles as usual.
+
+    The rows are counted, unless the caller knows `count`, an upper bound on their number.
+    """
+    limit = size_limit(rows.sparkSession, MAX_BROADCAST_ROWS)
+    return F.broadcast(rows) if (rows.count() if count is None else count) <= limit else rows
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same column names."""
+    return reduce(lambda first, second: first.unionByName(second), frames)
+
+
+def first_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    count: int = 1,
+    rank: str | None = None,
+) -> DataFrame:
+    """The first `count` rows of each key, numbered from 1 in the column `rank` if it is named.
+
+    Spark applies such a limit before the shuffle too, so a hot key sends only `count` rows from
+    each task.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    kept = rows.withColumn("_rank", number).where(F.col("_rank") <= count)
+    return kept.withColumnRenamed("_rank", rank) if rank else kept.drop("_rank")
+
+
+def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Add a suffix to every column name but those in `keep`, to make one side of a self-join."""
+    return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))

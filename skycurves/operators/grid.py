@@ -1,0 +1,87 @@
+"""Square grids and bounding boxes in the Euclidean space of a `Metric`."""
+
+import math
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_BITS_PER_AXIS = 21
+
+# The lowest and the highest coordinate on each axis.
+Extent = Sequence[tuple[Column, Column]]
+
+
+def cell_key(indexes: Iterable[Column]) -> Column:
+    """One bigint for a cell's indexes on up to three axes.
+
+    Cells two million steps apart share a key. That can add a candidate to a join, which the
+    distance test then drops, but never loses or doubles one.
+    """
+    fields = (
+        F.shiftleft(index.bitwiseAND(2**_BITS_PER_AXIS - 1), axis * _BITS_PER_AXIS)
+        for axis, index in enumerate(indexes)
+    )
+    return reduce(add, fields)
+
+
+def home_cell(coordinates: Sequence[Column], side: float | Column) -> Column:
+    """Key of the cell that holds a point."""
+    return cell_key(F.floor(coordinate / side) for coordinate in coordinates)
+
+
+def copy_to_cells(
+    rows: DataFrame, coordinates: Sequence[Column], side: float | Column, reach: float | Column
+) -> DataFrame:
+    """Repeat each row, with the key `_cell`, for every cell that comes within `reach` of it."""
+    names = [f"_step{axis}" for axis in range(len(coordinates))]
+    rows = rows.withColumns(dict(zip(names, coordinates)))
+    for name in names:
+        low, high = F.floor((F.col(name) - reach) / side), F.floor((F.col(name) + reach) / side)
+        rows = rows.withColumn(name, F.explode(F.sequence(low, high)))
+    return rows.withColumn("_cell", cell_key(map(F.col, names))).drop(*names)
+
+
+def box_side(length: float) -> float:
+    """The largest power of two that does not exceed a length."""
+    return 2.0 ** math.floor(math.log2(length))
+
+
+def box_key(axes: Sequence[str], side: float) -> Column:
+    """The box that holds a point. Boxes whose sides are powers of two nest exactly, at any depth.
+
+    With side 0 every distinct point is a box.
+    """
+    return F.struct(
+        *((F.col(axis) - F.col(axis) % side if side else F.col(axis)).alias(axis) for axis in axes)
+    )
+
+
+def extent_aggregates(axes: Sequence[str]) -> list[Column]:
+    """Aggregates for the bounding box of a group of points; `extent_of` reads them."""
+    lows = [F.min(axis).alias(f"{axis}_low") for axis in axes]
+    return lows + [F.max(axis).alias(f"{axis}_high") for axis in axes]
+
+
+def extent_of(axes: Sequence[str], suffix: str = "") -> Extent:
+    """The bounding box that `extent_aggregates` left in a row."""
+    return [(F.col(f"{axis}_low{suffix}"), F.col(f"{axis}_high{suffix}")) for axis in axes]
+
+
+def squared_length(components: Iterable[Column]) -> Column:
+    """Sum of squares."""
+    return reduce(add, (component * component for component in components))
+
+
+def squared_gap(first: Extent, second: Extent) -> Column:
+    """No point of one box is nearer to a point of the other than this, squared."""
+    return squared_length(
+        F.greatest(a[0] - b[1], b[0] - a[1], F.lit(0.0)) for a, b in zip(first, second)
+    )
+
+
+def squared_span(first: Extent, second: Extent) -> Column:
+    """No point of one box is farther from a point of the other than this, squared."""
+    return squared_length(F.greatest(a[1] - b[0], b[1] - a[0]) for a, b in zip(first, second))

@@ -1,0 +1,199 @@
+"""Medians, running sums and previous values within groups of any size.
+
+A window function gives each group to one task. That is the cheapest plan for a light curve of a
+few hundred points, and no plan at all for a key that holds a third of the table. `Groups` counts
+first. It hands groups of ordinary size to window functions (`WholeGroups`) and cuts the others
+into ranges that many tasks share (`SlicedGroups`). Both offer the same steps with the same
+results, so an operator is written once.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from skycurves.operators.frames import broadcast_if_small, materialize, union_all
+from skycurves.session import MAX_GROUP_ROWS, size_limit, task_count
+
+# Ascending sort keys that tell all rows of a group apart.
+Order = Sequence[str | Column]
+
+
+@dataclass(frozen=True)
+class GroupedRows(ABC):
+    """Rows and the keys that group them. Each `with_` step adds columns and keeps every row."""
+
+    rows: DataFrame
+    keys: list[str]
+
+    @abstractmethod
+    def with_totals(self, **aggregates: Column) -> Self:
+        """Add aggregates of the whole group, each a single call such as a sum or a count."""
+
+    @abstractmethod
+    def with_medians(self, **values: Column) -> Self:
+        """Add the group's exact medians of the non-null values."""
+
+    @abstractmethod
+    def with_previous(self, order: Order, **values: Column) -> Self:
+        """Add the last non-null values that come before the row."""
+
+    @abstractmethod
+    def with_running_sums(self, order: Order, **values: Column) -> Self:
+        """Add the sums of non-null values up to and including the row."""
+
+    def with_rank(self, name: str, order: Order) -> Self:
+        """Number the rows of each group from 1."""
+        return self.with_running_sums(order, **{name: F.lit(1)})
+
+    def with_columns(self, **columns: Column) -> Self:
+        """Add columns computed from the row alone."""
+        return self.holding(self.rows.withColumns(columns))
+
+    def where(self, condition: Column) -> Self:
+        """Keep the rows that meet a condition."""
+        return self.holding(self.rows.where(condition))
+
+    def holding(self, rows: DataFrame) -> Self:
+        """The same groups with other rows, derived from these."""
+        return replace(self, rows=rows)
+
+    def aggregate(self, *more_keys: str, **aggregates: Column) -> DataFrame:
+        """One row per group, or per group and value of `more_keys`."""
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        return self.rows.groupBy(*self.keys, *more_keys).agg(*named)
+
+
+class WholeGroups(GroupedRows):
+    """Groups known to fit one task. Any number of steps share a single shuffle."""
+
+    def with_totals(self, **aggregates: Column) -> Self:
+        group = Window.partitionBy(*self.keys)
+        return self.with_columns(**{name: each.over(group) for name, each in aggregates.items()})
+
+    def with_medians(self, **values: Column) -> Self:
+        return self.with_totals(**{name: F.median(value) for name, value in values.items()})
+
+    def with_previous(self, order: Order, **values: Column) -> Self:
+        before = self._rows_up_to(order, -1)
+        return self.with_columns(
+            **{name: F.last(value, ignorenulls=True).over(before) for name, value in values.items()}
+        )
+
+    def with_running_sums(self, order: Order, **values: Column) -> Self:
+        so_far = self._rows_up_to(order, Window.currentRow)
+        return self.with_columns(
+            **{name: F.sum(value).over(so_far) for name, value in values.items()}
+        )
+
+    def _rows_up_to(self, order: Order, last: int) -> WindowSpec:
+        ordered = Window.partitionBy(*self.keys).orderBy(*order)
+        return ordered.rowsBetween(Window.unboundedPreceding, last)
+
+
+class SlicedGroups(GroupedRows):
+    """Groups too large for one task.
+
+    Ordered steps cut the rows into equal ranges, work within each range, and then add what the
+    earlier ranges of the group carry over. That takes only one summary row per range.
+    """
+
+    def with_totals(self, **aggregates: Column) -> Self:
+        return self._joined(self.aggregate(**aggregates))
+
+    def with_medians(self, **values: Column) -> Self:
+        grouped = self
+        for name, value in values.items():
+            tally = self.with_columns(_value=value).where(F.col("_value").isNotNull())
+            tally = tally.holding(tally.aggregate("_value", _count=F.count("*")))
+            middle = (
+                tally.with_running_sums(["_value"], _so_far=F.col("_count"))
+                .with_totals(_all=F.sum("_count"))
+                .where(F.expr("2 * _so_far >= _all AND 2 * (_so_far - _count) <= _all"))
+            )
+            grouped = grouped._joined(middle.aggregate(**{name: F.avg("_value")}))
+        return grouped
+
+    def with_previous(self, order: Order, **values: Column) -> Self:
+        slices = self._sliced(order)
+        last_values = {
+            name: F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+            for name, value in values.items()
+        }
+        carried = WholeGroups(slices.aggregate(**last_values), self.keys).with_previous(
+            ["_slice"], **{f"_carried_{name}": F.col(name) for name in values}
+        )
+        merged = {name: F.coalesce(name, f"_carried_{name}") for name in values}
+        return self._stitched(slices.with_previous(order, **values), carried, merged)
+
+    def with_running_sums(self, order: Order, **values: Column) -> Self:
+        slices = self._sliced(order)
+        sums = slices.aggregate(**{name: F.sum(value) for name, value in values.items()})
+        carried = (
+            WholeGroups(sums, self.keys)
+            .with_running_sums(["_slice"], **{name: F.col(name) for name in values})
+            .with_previous(["_slice"], **{f"_carried_{name}": F.col(name) for name in values})
+        )
+        merged = {
+            name: F.coalesce(F.col(name) + F.col(f"_carried_{name}"), name, f"_carried_{name}")
+            for name in values
+        }
+        return self._stitched(slices.with_running_sums(order, **values), carried, merged)
+
+    def _joined(self, per_group: DataFrame) -> Self:
+        return self.holding(self.rows.join(broadcast_if_small(materialize(per_group)), self.keys))
+
+    def _sliced(self, order: Order) -> WholeGroups:
+        ranges = self.rows.repartitionByRange(
+            task_count(self.rows.sparkSession), *self.keys, *order
+        )
+        # Range bounds come from a sample, so they are fixed here before anything relies on them.
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        return WholeGroups(sliced, [*self.keys, "_slice"])
+
+    def _stitched(
+        self, slices: WholeGroups, carried: WholeGroups, merged: Mapping[str, Column]
+    ) -> Self:
+        carry = broadcast_if_small(materialize(carried.rows.drop(*merged)))
+        rows = slices.rows.join(carry, slices.keys).withColumns(dict(merged))
+        return self.holding(rows.drop("_slice", *(f"_carried_{name}" for name in merged)))
+
+
+class Groups:
+    """Rows grouped by non-null keys, and divided by the size of their group.
+
+    Sizes are counted on `sized_by` if it is given: a table that is cheaper to read than `rows`,
+    has some or all of the keys, and has at least as many rows for each of them.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None):
+        sized_by = rows if sized_by is None else sized_by
+        counted = [key for key in keys if key in sized_by.columns]
+        limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+        large = sized_by.groupBy(*counted).count().where(F.col("count") > limit).drop("count")
+
+        self.ordinary = WholeGroups(rows, list(keys))
+        self.oversized: SlicedGroups | None = None
+        if not large.isEmpty():
+            large, rows = broadcast_if_small(materialize(large)), materialize(rows)
+            self.ordinary = WholeGroups(rows.join(large, counted, "left_anti"), list(keys))
+            self.oversized = SlicedGroups(rows.join(large, counted, "left_semi"), list(keys))
+
+    def apply(
+        self,
+        operator: Callable[[GroupedRows], DataFrame],
+        for_oversized: Callable[[GroupedRows], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Run an operator on all groups; oversized ones may get an equivalent of their own."""
+        results = [operator(self.ordinary)]
+        if self.oversized is not None:
+            results.append((for_oversized or operator)(self.oversized))
+        return union_all(results)
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group to the row."""
+    return Groups(materialize(rows), keys).apply(lambda group: group.with_totals(**aggregates).rows)

@@ -1,0 +1,153 @@
+"""Friends-of-friends grouping: points belong together if a chain of close pairs joins them.
+
+Listing the close pairs would cost the square of a clump's size. Instead the points are put on a
+grid so fine that all points of a cell are close to each other. A cell is then a single node, and
+all that is asked about two nearby cells is whether any one pair joins them. A cell has a bounded
+number of neighbours, so the graph stays small however dense the sky is.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skycurves.functions.metrics import Metric
+from skycurves.functions.sphere import position
+from skycurves.operators import grid
+from skycurves.operators.components import connected_components, relabel
+from skycurves.operators.frames import (
+    broadcast_if_small,
+    first_rows,
+    materialize,
+    suffixed,
+    union_all,
+)
+
+# Cells with fewer points than this are compared point by point, fuller ones box by box.
+POINTS_PER_CELL = 32
+
+# Close points are at most this many cells apart on any axis.
+CELL_REACH = 2
+
+# Sides, in cells, of the blocks in which cells meet and of the tiles in which they are joined up.
+BLOCK_CELLS = 16
+TILE_CELLS = 1024
+
+_EDGE = ["scope", "node_a", "node_b", "tile"]
+
+
+def link_points(
+    points: DataFrame,
+    id_column: str,
+    radius_arcsec: float,
+    metric: Metric,
+    within: str | None = None,
+    settled: Column | None = None,
+) -> DataFrame:
+    """Add `group_id`: the smallest id that chains of pairs closer than the radius lead to.
+
+    `points` has `ra`, `dec` and a bigint id. With `within`, a bigint column, only points that
+    agree on it are linked. Two `settled` points are not compared with each other: the caller
+    already knows how they are grouped, and adds that afterwards.
+    """
+    chord = metric.chord(radius_arcsec)
+    coordinates = metric.coordinates(position())
+    axes = [f"_x{axis}" for axis in range(len(coordinates))]
+    indexes = [f"_i{axis}" for axis in range(len(coordinates))]
+    cell = [*indexes, "scope"]
+    side = 0.999 * chord / math.sqrt(len(axes))
+
+    placed = (
+        materialize(points)
+        .withColumns(
+            {
+                **dict(zip(axes, coordinates)),
+                "scope": F.col(within) if within else F.lit(0).cast("long"),
+                "_settled": F.lit(False) if settled is None else settled,
+            }
+        )
+        .withColumns({index: F.floor(F.col(axis) / side) for index, axis in zip(indexes, axes)})
+    )
+    cells = materialize(
+        first_rows(placed, cell, [id_column], POINTS_PER_CELL)
+        .groupBy(*cell)
+        .agg(
+            F.min(id_column).alias("node"),
+            F.collect_list(F.struct(*axes, "_settled")).alias("points"),
+        )
+    )
+    compared = materialize(_compare_cells(cells, indexes, axes, chord))
+    edges = [compared.where("linked").select(*_EDGE)]
+    doubtful = compared.where("NOT linked").select(*_EDGE)
+    if not doubtful.isEmpty():
+        nodes = doubtful.select("scope", F.explode(F.array("node_a", "node_b")).alias("node"))
+        involved = materialize(cells.drop("points").join(nodes, ["node", "scope"], "left_semi"))
+        members = placed.join(broadcast_if_small(involved), cell).select("scope", "node", *axes)
+        edges += _compare_boxes(doubtful, materialize(members), axes, chord)
+
+    labels = connected_components(union_all(edges))
+    groups = relabel(cells.select(*cell, F.col("node").alias("group_id")), "group_id", labels)
+    return placed.join(groups, cell).select(*points.columns, "group_id")
+
+
+def _compare_cells(
+    cells: DataFrame, indexes: Sequence[str], axes: Sequence[str], chord: float
+) -> DataFrame:
+    """Pairs of nearby cells that are `linked` by their listed points, or may be by unlisted ones."""
+    place = [F.col(index) for index in indexes]
+    homes = cells.withColumns(
+        {"_cell": grid.home_cell(place, BLOCK_CELLS), "tile": grid.home_cell(place, TILE_CELLS)}
+    )
+    copies = grid.copy_to_cells(cells, place, BLOCK_CELLS, CELL_REACH)
+    block = ["_cell", "scope"]
+    nearby = " AND ".join(f"abs({index}_a - {index}_b) <= {CELL_REACH}" for index in indexes)
+
+    def close(a: Column, b: Column) -> Column:
+        distance = grid.squared_length(a[axis] - b[axis] for axis in axes)
+        return ~(a["_settled"] & b["_settled"]) & (distance < chord * chord)
+
+    full = F.greatest(F.size("points_a"), F.size("points_b")) == POINTS_PER_CELL
+    return (
+        suffixed(homes, "_a", keep=[*block, "tile"])
+        .join(suffixed(copies, "_b", keep=block), block)
+        .where(f"node_a < node_b AND {nearby}")
+        .withColumn(
+            "linked", F.exists("points_a", lambda a: F.exists("points_b", lambda b: close(a, b)))
+        )
+        .where(full | F.col("linked"))
+        .select(*_EDGE, "linked")
+    )
+
+
+def _compare_boxes(
+    doubtful: DataFrame, members: DataFrame, axes: Sequence[str], chord: float
+) -> list[DataFrame]:
+    """Decide exactly which doubtful pairs of cells are linked, given all their points.
+
+    The cells are cut into ever smaller boxes. Two boxes are dismissed if their extents are too
+    far apart, and prove the link if one point of each is close enough. Only the box pairs in
+    between are cut further, and a pair of single positions is never in between.
+    """
+    edges = []
+    side, parent = grid.box_side(chord), F.lit(0)
+    undecided = doubtful.withColumns({"parent_a": parent, "parent_b": parent})
+    gap = grid.squared_gap(grid.extent_of(axes, "_a"), grid.extent_of(axes, "_b"))
+    distance = grid.squared_length(F.col("at_a")[axis] - F.col("at_b")[axis] for axis in axes)
+    while not undecided.isEmpty():
+        side /= 16
+        box = grid.box_key(axes, side)
+        boxes = members.groupBy("scope", "node", parent.alias("parent"), box.alias("box")).agg(
+            *grid.extent_aggregates(axes), F.min(F.struct(*axes)).alias("at")
+        )
+        judged = materialize(
+            undecided.join(suffixed(boxes, "_a", keep=["scope"]), ["node_a", "scope", "parent_a"])
+            .join(suffixed(boxes, "_b", keep=["scope"]), ["node_b", "scope", "parent_b"])
+            .where(gap < chord * chord)
+            .select(*_EDGE, "box_a", "box_b", (distance < chord * chord).alias("linked"))
+        )
+        edges.append(judged.where("linked").select(*_EDGE).distinct())
+        undecided = judged.where("NOT linked").join(edges[-1], _EDGE, "left_anti")
+        undecided = undecided.selectExpr(*_EDGE, "box_a AS parent_a", "box_b AS parent_b")
+        parent = box
+    return edges
