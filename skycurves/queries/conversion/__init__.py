@@ -18,13 +18,6 @@ from skycurves.sources.folders import Folder
 from skycurves.sources.outputs import read_data
 
 
-def converted(spark: SparkSession, path: str, **options: bool) -> Conversion:
-    """A finished conversion of an archive into a new folder."""
-    job = Conversion(spark, path, scratch_path(spark, "converted"), **options)
-    job.run()
-    return job
-
-
 def assign_match_ids(spark: SparkSession, path: str) -> DataFrame:
     """The accepted detections, with their file's header and a globally unique match id."""
     return Inputs(spark, path).accepted
@@ -62,17 +55,17 @@ def spherical_source_positions(spark: SparkSession, path: str) -> DataFrame:
 
 def convert_matchfiles(spark: SparkSession, path: str) -> DataFrame:
     """Write both outputs of every match file, and read the data outputs back."""
-    return converted(spark, path).data()
+    return Inputs(spark, path).convert().data()
 
 
 def convert_positions_only(spark: SparkSession, path: str) -> DataFrame:
     """Write only the position outputs, with their edge copies, and read them back."""
-    return converted(spark, path, positions_only=True).positions()
+    return Inputs(spark, path).convert(positions_only=True).positions()
 
 
 def convert_with_transients(spark: SparkSession, path: str) -> DataFrame:
     """Convert sources and transients into common outputs, and read the positions back."""
-    positions = converted(spark, path, with_transients=True).positions()
+    positions = Inputs(spark, path).convert(with_transients=True).positions()
     kind = is_transient(F.col("matchid")).alias("is_transient")
     return positions.select("out_path", "matchid", kind, "ra", "dec", "nrec", "zone", "subzone")
 
@@ -97,7 +90,7 @@ def scan_converted_by_pattern(
     spark: SparkSession, path: str, pattern: str = "rc1?/*/*_data.parquet"
 ) -> DataFrame:
     """Convert, then count what lies in each data output that matches a pattern."""
-    rows = read_data(spark, converted(spark, path).output_path, pattern)
+    rows = read_data(spark, Inputs(spark, path).convert().output_path, pattern)
     return rows.groupBy("out_path").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("matchid").alias("n_sources"),

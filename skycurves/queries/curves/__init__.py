@@ -13,7 +13,6 @@ from skycurves.operators.releases import CURRENT, unite_releases
 from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.ingest import Ingest, crossmatch, joindata
 from skycurves.plans.merges import ObjectCurveStore
-from skycurves.queries.conversion import converted
 from skycurves.queries.inputs import Inputs
 from skycurves.session import scratch_path
 from skycurves.sources import archive
@@ -22,7 +21,7 @@ from skycurves.sources.folders import Folder
 
 def join_light_curves(spark: SparkSession, path: str) -> DataFrame:
     """Convert, crossmatch and join, and read back one row of aligned arrays per family."""
-    data_path = converted(spark, path).output_path
+    data_path = Inputs(spark, path).convert().output_path
     crossmatch(spark, data_path)
     return joindata(spark, data_path)
 

@@ -10,14 +10,13 @@ from skycurves.operators.positions import spherical_positions
 from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.ingest import crossmatch
 from skycurves.plans.merges import FamilyStore
-from skycurves.queries.conversion import converted
 from skycurves.queries.inputs import Inputs
 from skycurves.session import run_together, scratch_path
 
 
 def crossmatch_resolved_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Write the position outputs, crossmatch them, and read the stored pairs back."""
-    return crossmatch(spark, converted(spark, path, positions_only=True).output_path)
+    return crossmatch(spark, Inputs(spark, path).convert(positions_only=True).output_path)
 
 
 def self_match_pairs(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables that many queries start from, derived from an archive without storing anything."""
+"""The tables that many queries start from."""
 
 from functools import cached_property
 
@@ -9,6 +9,8 @@ from skycurves.operators.conversion import Headers, to_long, to_wide
 from skycurves.operators.object_curves import PHOTOMETRY_FIELDS, object_light_curves
 from skycurves.operators.positions import mean_positions
 from skycurves.operators.releases import unite_releases
+from skycurves.plans.conversion import Conversion
+from skycurves.session import scratch_path
 from skycurves.sources import archive
 
 
@@ -23,6 +25,12 @@ class Inputs:
         """An input table as it is."""
         return archive.read_table(self.spark, self.path, name)
 
+    def convert(self, **options: bool) -> Conversion:
+        """Run a conversion of the archive into a new folder, and return the finished job."""
+        job = Conversion(self.spark, self.path, scratch_path(self.spark, "converted"), **options)
+        job.run()
+        return job
+
     @cached_property
     def headers(self) -> Headers:
         """The headers of the match files."""

@@ -17,6 +17,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is an SQL file of that name."""
+    return name in _files()
+
+
 def statement_text(name: str) -> str:
     """The SQL in `<name>.sql`. It may read the results of other files as if they were tables."""
     text = _files()[name].read_text(encoding="utf-8").strip()
