@@ -2,6 +2,7 @@ WITH points AS (
     SELECT filterid, residual, gmeanpsfmag - rmeanpsfmag AS color
     FROM catalog_residuals
     WHERE abs(residual) < 0.3e0 AND gmeanpsfmag BETWEEN 0 AND 40 AND rmeanpsfmag BETWEEN 0 AND 40
+        AND isfinite(color)
 ),
 fits AS (
     SELECT filterid, regr_intercept(residual, color) AS intercept,
