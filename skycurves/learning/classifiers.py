@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.learning.features import OBJECT_FEATURES, SOURCE_FEATURES, object_features
-from skycurves.operators.frames import materialize
-from skycurves.session import task_count
+from skycurves.scaling.frames import materialize, spread
 from skycurves.sources.folders import Folder
 
 # Stands for a missing feature. It lies below every real value, so a tree can split it off.
@@ -37,8 +36,7 @@ class Forest:
         is nothing to learn from.
         """
         # Bagging draws by partition and position, so a fixed arrangement makes it repeatable.
-        train = rows.where("fold = 'train'")
-        train = train.repartition(task_count(rows.sparkSession), self.id_column)
+        train = spread(rows.where("fold = 'train'"), self.id_column)
         train = materialize(train.sortWithinPartitions(self.id_column))
         if train.isEmpty():
             return rows.selectExpr(

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.operators.frames import materialize
+from skycurves.scaling.frames import materialize
 from skycurves.schemas import FILTERS
 
 # Lowest value, highest value and bin width of each axis: at most 201 by 321 cells per filter.
@@ -69,9 +69,8 @@ def expected_scatter(train: DataFrame) -> Column:
 def scatter_excess(indices: DataFrame) -> DataFrame:
     """Each source's scatter relative to the model; every fifth source is held out of the fit."""
     fold = F.when(F.col("matchid") % 5 == 0, "test").otherwise("train").alias("fold")
-    rows = materialize(
-        indices.where("amplitude > 0").select("matchid", "filterid", fold, "median_mag", "mag_stddev")
-    )
+    varying = indices.where("amplitude > 0")
+    rows = materialize(varying.select("matchid", "filterid", fold, "median_mag", "mag_stddev"))
     rows = rows.withColumn("expected_stddev", expected_scatter(rows.where("fold = 'train'")))
     return rows.withColumn("excess", F.col("mag_stddev") / F.col("expected_stddev"))
 

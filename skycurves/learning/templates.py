@@ -1,8 +1,7 @@
 """Light-curve shapes of pulsating stars, learned from known ones and fitted to every object.
 
-The approach follows Sesar et al. (2017), "Machine-learned Identification of RR Lyrae Stars from
-Sparse, Multi-band Data": one period, phase and amplitude are shared by all filters, which lets a
-few points in each filter pin down a period that none of them could alone.
+One period, phase and amplitude are shared by all filters, which lets a few points in each filter
+pin down a period that none of them could alone.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,8 +16,8 @@ from skycurves.functions.measurements import phase_of
 from skycurves.functions.periodogram import FrequencyGrid, chi_square_drop
 from skycurves.learning.classifiers import type_label
 from skycurves.learning.features import centred_points, fit_points
-from skycurves.operators.frames import materialize
 from skycurves.operators.periods import with_usable_ephemeris
+from skycurves.scaling.frames import materialize
 from skycurves.schemas import FILTERS
 
 PULSATOR_TYPES = ("rrab", "rrc", "long_period")
@@ -177,5 +176,6 @@ def _shifted_sums(
 ) -> np.ndarray:
     """By filter, trial and shift, the sum over the points of value times shifted shape."""
     folded = np.zeros((len(shapes), len(steps), PHASE_STEPS))
-    np.add.at(folded, (rows, np.arange(len(steps))[:, None], steps), np.tile(values, (len(steps), 1)))
+    trials = np.arange(len(steps))[:, None]
+    np.add.at(folded, (rows, trials, steps), np.tile(values, (len(steps), 1)))
     return np.fft.irfft(np.fft.rfft(folded).conj() * np.fft.rfft(shapes)[:, None], PHASE_STEPS)

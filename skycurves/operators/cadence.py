@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.operators.frames import materialize
-from skycurves.operators.groups import GroupedRows, Groups
+from skycurves.scaling.frames import materialize
+from skycurves.scaling.groups import GroupedRows, Groups
 
 
 def missed_exposures(accepted: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def missed_exposures(accepted: DataFrame) -> DataFrame:
         )
 
     exposures = materialize(seen.select("file_id", "expid").distinct())
-    sightings = seen.join(Groups(exposures, ["file_id"]).apply(number), ["expid", "file_id"])
-    gaps = Groups(sightings, ["matchid"], sized_by=seen).apply(measure)
+    sightings = seen.join(Groups.of(exposures, ["file_id"]).apply(number), ["expid", "file_id"])
+    gaps = Groups.of(sightings, ["matchid"], seen.groupBy("matchid").count()).apply(measure)
     return gaps.selectExpr(
         "matchid",
         "n_exposures",
@@ -74,7 +74,7 @@ def observing_seasons(clean: DataFrame, members: DataFrame, gap_days: float = 60
             )
         )
 
-    seasons = Groups(times, ["family_id"]).apply(split)
+    seasons = Groups.of(times, ["family_id"]).apply(split)
     return seasons.withColumn("season_no", F.col("season_no").cast("int"))
 
 
@@ -98,7 +98,7 @@ def near_simultaneous_colors(points: DataFrame, max_days: float = 0.25) -> DataF
         )
 
     closer = "if(before IS NULL OR after.mjd - mjd < mjd - before.mjd, after, before)"
-    flanked = Groups(points, ["objid"]).apply(flank).withColumn("r", F.expr(closer))
+    flanked = Groups.of(points, ["objid"]).apply(flank).withColumn("r", F.expr(closer))
     return flanked.where(F.expr("abs(r.mjd - mjd)") <= max_days).selectExpr(
         "objid",
         "point_index AS index_g",

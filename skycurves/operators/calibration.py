@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions.measurements import inverse_variance, is_catalog_magnitude, weighted_mean
-from skycurves.operators.frames import broadcast_if_small, materialize
-from skycurves.operators.groups import GroupedRows, Groups
+from skycurves.scaling.frames import broadcast_if_small, materialize
+from skycurves.scaling.groups import GroupedRows, Groups
 from skycurves.schemas import CATALOG_MAGNITUDES
 
 DAYS_PER_YEAR = 365.25
@@ -30,7 +30,7 @@ def exposure_astrometry(
         )
 
     off_target = F.hypot("east_median", "north_median") > max_shift_arcsec
-    measured = Groups(offsets, ["expid"]).apply(measure)
+    measured = Groups.of(offsets, ["expid"]).apply(measure)
     return measured.withColumn("shifted", (F.col("n_matches") >= min_matches) & off_target)
 
 
@@ -53,7 +53,8 @@ def exposure_zero_points(residuals: DataFrame, min_stars: int = 3) -> DataFrame:
         )
 
     rows = materialize(residuals.select("expid", "filterid", "residual"))
-    return Groups(rows, ["expid", "filterid"]).apply(measure).where(F.col("n_stars") >= min_stars)
+    measured = Groups.of(rows, ["expid", "filterid"]).apply(measure)
+    return measured.where(F.col("n_stars") >= min_stars)
 
 
 def fit_color_terms(residuals: DataFrame, max_residual: float = 0.3) -> DataFrame:
@@ -106,8 +107,8 @@ def relative_photometry(
     """The magnitude offset of each frame, a file's share of an exposure, from its steady stars.
 
     Star levels and frame offsets are solved for in turns, each as a weighted mean given the
-    other. Only the table of frames, which does not grow with the number of stars, is stored
-    between iterations.
+    other. The detections are shuffled once, by star. After that only the table of frames moves,
+    which does not grow with the number of stars.
     """
     frame, psfmag, weight = ["file_id", "expid"], F.col("psfmag"), F.col("weight")
 
@@ -128,11 +129,11 @@ def relative_photometry(
         )
 
     rows = materialize(curves.apply(steady))
-    stars = Groups(rows, ["matchid"])
     n_stars = F.count("*").alias("n_stars")
     offsets = materialize(rows.groupBy(*frame).agg(n_stars, F.lit(0.0).alias("mag_offset")))
     n_frames = offsets.count()
-    for _ in range(iterations):
-        offset = weighted_mean(F.col("excess"), weight).alias("mag_offset")
-        offsets = materialize(stars.apply(levelled).groupBy(*frame).agg(n_stars, offset))
+    offset = weighted_mean(F.col("excess"), weight).alias("mag_offset")
+    with Groups.of(rows, ["matchid"]).cached() as stars:
+        for _ in range(iterations):
+            offsets = materialize(stars.apply(levelled).groupBy(*frame).agg(n_stars, offset))
     return offsets

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.operators.frames import materialize
-from skycurves.operators.groups import GroupedRows, Groups
+from skycurves.scaling.frames import materialize
+from skycurves.scaling.groups import GroupedRows, Groups
 
 # Keeps a value from being clipped for no more than the last bits of a standard deviation.
 SLACK = 1e-9
@@ -26,7 +26,9 @@ def sigma_clipped_magnitudes(curves: Groups, sigmas: float = 3.0) -> DataFrame:
     Curves of ordinary size go through all their passes inside one task, many curves at a time.
     An oversized curve takes a distributed step per pass.
     """
-    return curves.apply(partial(_clip_in_tasks, sigmas=sigmas), partial(_clip_in_steps, sigmas=sigmas))
+    return curves.apply(
+        partial(_clip_in_tasks, sigmas=sigmas), partial(_clip_in_steps, sigmas=sigmas)
+    )
 
 
 def _clip_in_tasks(curves: GroupedRows, sigmas: float) -> DataFrame:

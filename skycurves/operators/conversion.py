@@ -13,7 +13,8 @@ from pyspark.sql.types import FloatType
 from skycurves.functions import ids
 from skycurves.functions.measurements import as_signed, is_good_measurement
 from skycurves.functions.sphere import has_valid_position
-from skycurves.operators.frames import broadcast_if_small, first_rows
+from skycurves.scaling.frames import broadcast_if_small, first_rows
+from skycurves.scaling.groups import Groups
 from skycurves.schemas import DATA_OUTPUT, FILTERS, PER_FILTER_COLUMNS
 
 ACCEPTED_COLUMNS = (
@@ -21,6 +22,8 @@ ACCEPTED_COLUMNS = (
     "ra dec xpos ypos mag magerr psfmag psfmagerr psfflux psffluxerr chi sharp catflags"
 ).split()
 
+_MOST_PRECISE_FIRST = ["magerr", "det_id"]
+
 _WIDE_COLUMNS = {
     f"{name}_{letter}": (name, filterid)
     for filterid, letter in FILTERS.items()
@@ -114,15 +117,24 @@ def distinct_detections(detections: DataFrame) -> DataFrame:
 
 def clean_detections(accepted: DataFrame) -> DataFrame:
     """The most precise good measurement of each source in each exposure."""
-    good = accepted.where(is_good_measurement()).selectExpr(
+    return first_rows(_good_measurements(accepted), ["matchid", "expid"], _MOST_PRECISE_FIRST)
+
+
+def clean_curves(accepted: DataFrame) -> Groups:
+    """The rows of `clean_detections` grouped by source, for the price of a single shuffle."""
+    sources = Groups.of(_good_measurements(accepted), ["matchid"])
+    return sources.first_per("expid", _MOST_PRECISE_FIRST)
+
+
+def _good_measurements(accepted: DataFrame) -> DataFrame:
+    return accepted.where(is_good_measurement()).selectExpr(
         *"matchid expid det_id file_id fieldid filterid programid mjd ra dec".split(),
         *(f"double({name}) AS {name}" for name in ("mag", "magerr", "psfmag")),
     )
-    return first_rows(good, ["matchid", "expid"], ["magerr", "det_id"])
 
 
-def to_wide(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Accepted detections in the columns of a data output, after the columns in `keep`."""
+def wide_columns() -> list[str]:
+    """The columns of a data output, as SQL expressions over an accepted detection."""
 
     def widened(column: str) -> str:
         if column not in _WIDE_COLUMNS:
@@ -130,7 +142,12 @@ def to_wide(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         name, filterid = _WIDE_COLUMNS[column]
         return f"if(filterid = {filterid}, {name}, NULL) AS {column}"
 
-    return accepted.selectExpr(*keep, *map(widened, DATA_OUTPUT.names))
+    return [widened(column) for column in DATA_OUTPUT.names]
+
+
+def to_wide(accepted: DataFrame) -> DataFrame:
+    """Accepted detections in the wide layout of a data output."""
+    return accepted.selectExpr(*wide_columns())
 
 
 def to_long(wide: DataFrame) -> DataFrame:

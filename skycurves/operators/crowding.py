@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import SPHERE
-from skycurves.operators.frames import first_rows, materialize
-from skycurves.operators.linking import link_points
-from skycurves.operators.neighbours import Search
+from skycurves.scaling.frames import first_rows, materialize
+from skycurves.spatial.linking import link_points
+from skycurves.spatial.neighbours import Search
 
 
 def nearest_neighbours(

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from skycurves.functions.metrics import SPHERE
 from skycurves.functions.sphere import along_great_circle, direction_of, position
 from skycurves.operators.conversion import distinct_detections
-from skycurves.operators.frames import materialize
-from skycurves.operators.linking import link_points
 from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC
-from skycurves.operators.neighbours import Search
-from skycurves.session import task_count
+from skycurves.scaling.frames import materialize, spread
+from skycurves.spatial.linking import link_points
+from skycurves.spatial.neighbours import Search
 
 
 def cluster_orphans(
@@ -60,8 +59,7 @@ def link_moving_objects(
         .where("n >= 3")
     )
     visit = [*night, "dusk", "dawn"]
-    points = points.join(spans.select(*visit), night)
-    points = materialize(points.repartition(task_count(points.sparkSession), "det_id"))
+    points = materialize(spread(points.join(spans.select(*visit), night), "det_id"))
 
     def numbered(place: int) -> DataFrame:
         return points.withColumnsRenamed({"det_id": f"det_id{place}", "mjd": f"mjd{place}"})

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import FLAT, Metric
 from skycurves.functions.zones import subzone_of
-from skycurves.operators.components import connected_components, relabel
-from skycurves.operators.frames import materialize, suffixed
-from skycurves.operators.groups import with_group_totals
-from skycurves.operators.linking import link_points
-from skycurves.operators.neighbours import Search
+from skycurves.scaling.components import connected_components, relabel
+from skycurves.scaling.frames import materialize, suffixed
+from skycurves.scaling.groups import with_group_totals
+from skycurves.spatial.linking import link_points
+from skycurves.spatial.neighbours import Search
 
 MATCH_RADIUS_ARCSEC = 1.5
 

@@ -5,15 +5,17 @@ column by column instead would skip nulls and shift the arrays against each othe
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skycurves.functions.measurements import PUBLIC_PROGRAM
-from skycurves.operators.frames import materialize
-from skycurves.operators.groups import GroupedRows, Groups
+from skycurves.scaling.frames import spread
+from skycurves.scaling.groups import GroupedRows, Groups
 from skycurves.schemas import FAMILY_ARRAYS, FILTERS
+from skycurves.session import MAX_CURVE_POINTS, size_limit
 
 ARRAYS = ["combined_matchids", *FAMILY_ARRAYS]
 
@@ -32,33 +34,62 @@ def sorted_points(order: Sequence[str], columns: Sequence[str]) -> Column:
 def join_light_curves(
     detections: DataFrame, pairs: DataFrame, order: Sequence[str] = BY_TIME
 ) -> DataFrame:
-    """One row per primary of `pairs`, with the long-layout detections of all its members."""
-    summary = (value.alias(name) for name, value in _curve_aggregates(order).items())
-    return _unpacked(_family_rows(detections, pairs).groupBy("matchid").agg(*summary))
+    """One row per primary of `pairs`, with the long-layout detections of all its members.
+
+    A row cannot exceed 2 GB. A family of more than `MAX_CURVE_POINTS` detections is therefore
+    continued in further rows of the same `matchid`, each covering the next stretch of time.
+    """
+    limit = size_limit(detections.sparkSession, MAX_CURVE_POINTS)
+    packed = _families(detections, pairs, limit).apply(
+        lambda family: family.aggregate(**_curve_aggregates(order)),
+        lambda family: _cut_oversized(family, limit, order).drop("segment"),
+    )
+    return _unpacked(packed)
 
 
 def join_light_curve_segments(
     detections: DataFrame, pairs: DataFrame, max_points: int, order: Sequence[str] = BY_TIME
 ) -> DataFrame:
-    """The same curves cut into numbered rows of at most `max_points` distinct detections.
-
-    Unlike one row per family, this layout holds a family of any size.
-    """
+    """The same curves cut into rows of at most `max_points`, numbered from 0 in `segment`."""
 
     def cut(family: GroupedRows) -> DataFrame:
-        segment = F.floor((F.col("place") - 1) / max_points).cast("int")
+        segment = F.expr(f"int((place - 1) DIV {max_points})")
         numbered = family.with_rank("place", order).with_columns(segment=segment)
         return numbered.aggregate("segment", **_curve_aggregates(order))
 
-    rows = _family_rows(detections.dropDuplicates(["det_id", "matchid"]), pairs)
-    rows = materialize(rows.select("matchid", "det_id", "ra", "dec", *ARRAYS))
-    return _unpacked(Groups(rows, ["matchid"]).apply(cut))
+    cut_oversized = partial(_cut_oversized, max_points=max_points, order=order)
+    return _unpacked(_families(detections, pairs).apply(cut, cut_oversized))
 
 
-def _family_rows(detections: DataFrame, pairs: DataFrame) -> DataFrame:
-    primaries = pairs.selectExpr("id2 AS combined_matchids", "id1 AS matchid")
-    members = detections.withColumnRenamed("matchid", "combined_matchids")
-    return members.join(primaries, "combined_matchids")
+def _families(detections: DataFrame, pairs: DataFrame, max_rows: int | None = None) -> Groups:
+    """The detections grouped by primary. Sizing them reads only their ids and joins only counts."""
+    member = "combined_matchids"
+    primaries = pairs.selectExpr(f"id2 AS {member}", "id1 AS matchid")
+    points = detections.withColumnRenamed("matchid", member).select("det_id", "ra", "dec", *ARRAYS)
+    counts = points.groupBy(member).count().join(primaries, member)
+    sizes = counts.groupBy("matchid").agg(F.sum("count").alias("count"))
+    return Groups.of(points.join(primaries, member), ["matchid"], sizes, max_rows)
+
+
+def _cut_oversized(family: GroupedRows, max_points: int, order: Sequence[str]) -> DataFrame:
+    """Packed segments of families that no task could hold.
+
+    The copies of one detection may fill many segments, so they travel as one row and a count
+    until each segment has a task.
+    """
+    values = {name: F.first(name) for name in family.rows.drop("matchid", *order).columns}
+    distinct = family.holding(family.aggregate(*order, copies=F.count("*"), **values))
+    segments = f"sequence(int((last - copies) DIV {max_points}), int((last - 1) DIV {max_points}))"
+    start = f"bigint(segment) * {max_points}"
+    places = f"sequence(greatest(last - copies, {start}) + 1, least(last, {start} + {max_points}))"
+    return (
+        distinct.with_running_sums(order, last=F.col("copies"))
+        .rows.withColumn("segment", F.explode(F.expr(segments)))
+        .transform(spread, "matchid", "segment")
+        .withColumn("place", F.explode(F.expr(places)))
+        .groupBy("matchid", "segment")
+        .agg(*(value.alias(name) for name, value in _curve_aggregates(order).items()))
+    )
 
 
 def _curve_aggregates(order: Sequence[str]) -> dict[str, Column]:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions.sphere import has_valid_position, offsets_arcsec, position
-from skycurves.operators.frames import first_rows, materialize, suffixed
-from skycurves.operators.groups import Groups
-from skycurves.operators.neighbours import Search
 from skycurves.operators.zoning import without_zone_copies
+from skycurves.scaling.frames import first_rows, materialize, suffixed
+from skycurves.scaling.groups import Groups
+from skycurves.spatial.neighbours import Search
 
 CATALOG_RADIUS_ARCSEC = 2.0
 
@@ -129,15 +129,20 @@ def mutual_best_matches(
 
 
 def blended_objects(best: DataFrame) -> DataFrame:
-    """Pairs of objects that chose the same detections, and how far their curves overlap."""
-    chosen = materialize(best.select(*DETECTION_KEY, "objid"))
-    sizes = chosen.groupBy("objid").agg(F.count("*").alias("n"))
-    first, second = (suffixed(chosen, side, keep=DETECTION_KEY) for side in ("_a", "_b"))
+    """Pairs of objects that chose the same detections, and how far their curves overlap.
+
+    Detections with the same choosers are counted first, so a pair of objects is formed once per
+    such set and not once per detection.
+    """
+    choosers = F.sort_array(F.collect_list("objid")).alias("choosers")
+    sets = materialize(best.groupBy(*DETECTION_KEY).agg(choosers).groupBy("choosers").count())
+    members = sets.withColumn("objid", F.explode("choosers"))
+    sizes = members.groupBy("objid").agg(F.sum("count").alias("n"))
     return (
-        first.join(second, DETECTION_KEY)
+        members.selectExpr("objid AS objid_a", "explode(choosers) AS objid_b", "count")
         .where("objid_a < objid_b")
         .groupBy("objid_a", "objid_b")
-        .agg(F.count("*").alias("n_shared"))
+        .agg(F.sum("count").alias("n_shared"))
         .join(suffixed(sizes, "_a"), "objid_a")
         .join(suffixed(sizes, "_b"), "objid_b")
         .select("objid_a", "objid_b", "n_shared", "n_a", "n_b")
@@ -150,7 +155,7 @@ def cone_search(stars: DataFrame, sources: DataFrame, radius_arcsec: float) -> D
     centres = stars.where(has_valid_position()).select("star_id", "ra", "dec")
     columns = ["star_id", "matchid", "filterid", "nrec", "sep_arcsec"]
     found = materialize(Search(radius_arcsec).pairs(sources, centres).select(*columns))
-    ranked = Groups(found, ["star_id"]).apply(
+    ranked = Groups.of(found, ["star_id"]).apply(
         lambda cone: cone.with_rank("sep_rank", ["sep_arcsec", "matchid"]).rows
     )
     return ranked.select(*columns, F.col("sep_rank").cast("int"))

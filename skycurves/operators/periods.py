@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.measurements import inverse_variance, is_finite, phase_of, weighted_mean
 from skycurves.functions.periodogram import FrequencyGrid, chi_square_drop, explained_variance
-from skycurves.operators.groups import GroupedRows, Groups
 from skycurves.operators.object_curves import good_points
-from skycurves.session import task_count
+from skycurves.scaling.frames import spread
+from skycurves.scaling.groups import GroupedRows, Groups
 
 # Periods from six hours to 500 days.
 SEARCH_GRID = FrequencyGrid(steps_per_cycle=1000, first=2, last=4000)
@@ -49,16 +49,13 @@ def _search_whole(curves: GroupedRows, grid: FrequencyGrid, min_epochs: int) ->
                 peaks.append((curve.matchid, frequencies[best], drop[best] / chi_square, curve.n))
             yield pd.DataFrame(peaks, columns=["matchid", "frequency", "peak_power", "n"])
 
-    # Fixing the number of tasks keeps Spark from merging them for being small in bytes.
-    spread = curves.rows.repartition(task_count(curves.rows.sparkSession), "matchid")
     point = F.struct("mjd", "mag", inverse_variance().alias("weight"))
-    return (
-        curves.holding(spread)
-        .aggregate(n=F.count("*"), points=F.sort_array(F.collect_list(point)))
+    searched = (
+        curves.aggregate(n=F.count("*"), points=F.sort_array(F.collect_list(point)))
         .select("matchid", "n", "points.mjd", "points.mag", "points.weight")
         .where(f"size(array_distinct(mjd)) >= {min_epochs} AND array_min(mag) < array_max(mag)")
-        .mapInPandas(search, f"{_PEAK}, n long")
     )
+    return spread(searched, "matchid").mapInPandas(search, f"{_PEAK}, n long")
 
 
 def _search_in_pieces(curves: GroupedRows, grid: FrequencyGrid, min_epochs: int) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions import sphere, zones
-from skycurves.operators import grid
-from skycurves.operators.frames import broadcast_if_small, materialize
+from skycurves.scaling.frames import broadcast_if_small, materialize
+from skycurves.spatial import grid
 
 # Up to this extent, arcs and their chords differ by less than a millionth of an arcsec.
 COMPACT_ARCSEC = 60

@@ -14,7 +14,7 @@ from skycurves.functions.measurements import is_catalog_magnitude
 from skycurves.functions.sphere import position
 from skycurves.functions.zones import band_of, subzone_of, zone_of
 from skycurves.operators.conversion import distinct_detections, has_usable_header, header_channel
-from skycurves.operators.frames import materialize, union_all
+from skycurves.scaling.frames import materialize, union_all
 
 FLAG_BITS = 16
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from skycurves.functions import measurements
 from skycurves.functions.measurements import inverse_variance, is_good_measurement, weighted_mean
-from skycurves.operators.conversion import clean_detections, distinct_detections
 from skycurves.operators.family_curves import sorted_points
-from skycurves.operators.frames import materialize
-from skycurves.operators.groups import GroupedRows, Groups
+from skycurves.scaling.frames import materialize
+from skycurves.scaling.groups import GroupedRows, Groups
 
 # Audiences that see one program only; the audience "all" sees everything.
 AUDIENCES = {
@@ -19,35 +18,32 @@ AUDIENCES = {
 IN_TIME = ("mjd", "expid")
 
 
-def clean_curves(accepted: DataFrame) -> Groups:
-    """The clean detections, grouped by source."""
-    return Groups(clean_detections(accepted), ["matchid"], sized_by=accepted)
-
-
 def audience_statistics(accepted: DataFrame) -> DataFrame:
     """Each source's summary statistics, once per audience, on just the rows it may see."""
     own = (F.when(F.col("programid") == owner, name) for name, owner in AUDIENCES.items())
-    rows = distinct_detections(accepted).select(
-        "matchid",
-        F.explode(F.array(F.lit("all"), F.coalesce(*own))).alias("audience"),
-        F.when(is_good_measurement(), F.col("mag").cast("double")).alias("mag"),
-        "magerr",
-    )
-    rows = rows.where(F.col("audience").isNotNull())
-
-    def summarise(seen: GroupedRows) -> DataFrame:
-        return seen.with_medians(median_mag=F.col("mag")).aggregate(
-            nobs=F.count("*"),
-            ngoodobs=F.count("mag"),
-            mean_mag=F.avg("mag"),
-            min_mag=F.min("mag"),
-            max_mag=F.max("mag"),
-            median_mag=F.max("median_mag"),
-            weighted_mag=weighted_mean(F.col("mag"), inverse_variance()),
-            mag_stddev=F.stddev_samp("mag"),
+    audiences = F.array(F.lit("all"), F.coalesce(*own))
+    good_mag = F.when(is_good_measurement(), F.col("mag").cast("double"))
+    rows = accepted.select("matchid", "det_id", "programid", good_mag.alias("mag"), "magerr")
+
+    def summarise(source: GroupedRows) -> DataFrame:
+        return (
+            source.with_columns(audience=F.explode(audiences))
+            .where(F.col("audience").isNotNull())
+            .divided_by("audience")
+            .with_medians(median_mag=F.col("mag"))
+            .aggregate(
+                nobs=F.count("*"),
+                ngoodobs=F.count("mag"),
+                mean_mag=F.avg("mag"),
+                min_mag=F.min("mag"),
+                max_mag=F.max("mag"),
+                median_mag=F.max("median_mag"),
+                weighted_mag=weighted_mean(F.col("mag"), inverse_variance()),
+                mag_stddev=F.stddev_samp("mag"),
+            )
         )
 
-    return Groups(rows, ["matchid", "audience"], sized_by=accepted).apply(summarise)
+    return Groups.of(rows, ["matchid"]).first_per("det_id", ["det_id"]).apply(summarise)
 
 
 def variability_indices(curves: Groups, min_points: int = 5, **more: Column) -> DataFrame:
@@ -101,7 +97,7 @@ def most_variable(indices: DataFrame, one_in: int = 20) -> DataFrame:
         top = F.col("chi2_rank") <= F.ceil(F.col("n_peers") / one_in)
         return ranked.with_totals(n_peers=F.count("*")).where(top).rows
 
-    selected = Groups(peers, ["filterid", "mag_bin"]).apply(select)
+    selected = Groups.of(peers, ["filterid", "mag_bin"]).apply(select)
     return selected.select(
         "matchid", "filterid", "mag_bin", "n_peers", F.col("chi2_rank").cast("int"), "reduced_chi2"
     )

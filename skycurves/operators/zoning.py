@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skycurves.functions import zones
 from skycurves.functions.sphere import has_valid_position
-from skycurves.operators.frames import materialize
+from skycurves.scaling.frames import materialize
 
 
 def with_zone_copies(

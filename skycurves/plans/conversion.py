@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from skycurves import schemas
 from skycurves.functions import paths
-from skycurves.operators.conversion import Headers, has_usable_header, to_wide
-from skycurves.operators.frames import materialize, union_all
+from skycurves.operators.conversion import Headers, has_usable_header, wide_columns
 from skycurves.operators.positions import mean_positions
 from skycurves.operators.zoning import with_subzone_copies
+from skycurves.scaling.frames import materialize, union_all
 from skycurves.session import run_together
 from skycurves.sources import archive
 from skycurves.sources.folders import Folder, read_folders
@@ -67,14 +67,14 @@ class Conversion:
         outputs = {} if pending.isEmpty() else self._outputs(Headers(pending))
         with root.staging() as staging:
             jobs: list[Callable] = [
-                partial(StagedOutputs.write, rows, staging / f"files{suffix}")
-                for suffix, rows in outputs.items()
+                partial(StagedOutputs.write, rows, columns, staging / f"files{suffix}")
+                for suffix, (rows, columns) in outputs.items()
             ]
             if not self.positions_only:
                 jobs.append(partial(self._set_aside_rejected, plan))
             for suffix, staged in zip(outputs, run_together(self.spark, *jobs)):
-                targets = pending.select("file_id", paths.output_path_of(F.col("file_path"), suffix))
-                staged.publish(root, targets.toLocalIterator())
+                out_path = paths.output_path_of(F.col("file_path"), suffix)
+                staged.publish(root, pending.select("file_id", out_path).toLocalIterator())
         return plan
 
     def positions(self) -> DataFrame:
@@ -119,8 +119,8 @@ class Conversion:
             raise ValueError(f"{root.path} was begun with another setting for transients")
         markers[self.with_transients].create()
 
-    def _outputs(self, headers: Headers) -> dict[str, DataFrame]:
-        """The rows of each kind of output by its file ending, in the order of publication."""
+    def _outputs(self, headers: Headers) -> dict[str, tuple[DataFrame, list[str]]]:
+        """Rows and columns of each kind of output by its file ending, in order of publication."""
         accepted = union_all(
             headers.accept(
                 archive.read_table(self.spark, self.input_path, table), table == archive.TRANSIENTS
@@ -128,9 +128,9 @@ class Conversion:
             for table in self._tables
         )
         zoned = with_subzone_copies(mean_positions(accepted))
-        outputs = {paths.POSITION_SUFFIX: zoned.select("file_id", *schemas.POSITION_OUTPUT.names)}
+        outputs = {paths.POSITION_SUFFIX: (zoned, schemas.POSITION_OUTPUT.names)}
         if not self.positions_only:
-            outputs[paths.DATA_SUFFIX] = to_wide(accepted, keep=["file_id"])
+            outputs[paths.DATA_SUFFIX] = (accepted, wide_columns())
         return outputs
 
     def _rejected_folder(self) -> Folder:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skycurves import schemas
 from skycurves.operators import families, matching, object_curves
-from skycurves.operators.frames import materialize
+from skycurves.scaling.frames import materialize
 from skycurves.sources.keyed import KeyedTable
 
 

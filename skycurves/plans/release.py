@@ -12,11 +12,11 @@ from skycurves.functions.sphere import has_valid_position
 from skycurves.functions.zones import ALL_ZONES, ZoneRange
 from skycurves.operators import histograms, matching
 from skycurves.operators.conversion import to_long
-from skycurves.operators.frames import union_all
 from skycurves.operators.object_curves import object_light_curves
 from skycurves.operators.releases import unite_releases
 from skycurves.operators.zoning import with_zone_copies, without_zone_copies
 from skycurves.plans.conversion import Conversion
+from skycurves.scaling.frames import union_all
 from skycurves.session import run_together
 from skycurves.sources import archive
 from skycurves.sources.shards import ShardSet

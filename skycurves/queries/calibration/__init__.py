@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skycurves.operators import calibration
-from skycurves.operators.conversion import clean_detections
+from skycurves.operators.conversion import clean_curves, clean_detections
 from skycurves.operators.matching import match_nearest
-from skycurves.operators.variability import clean_curves
 from skycurves.queries.inputs import Inputs
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from skycurves import schemas
 from skycurves.functions.ids import is_transient
 from skycurves.operators import conversion
-from skycurves.operators.frames import union_all
 from skycurves.operators.positions import spherical_positions
 from skycurves.plans.conversion import Conversion, rejected_detections
 from skycurves.queries.inputs import Inputs
+from skycurves.scaling.frames import union_all
 from skycurves.session import run_together, scratch_path
 from skycurves.sources import archive
 from skycurves.sources.folders import Folder

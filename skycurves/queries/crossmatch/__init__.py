@@ -11,7 +11,8 @@ from skycurves.queries.inputs import Inputs
 
 
 def _placed_detections(inputs: Inputs) -> DataFrame:
-    return to_long(inputs.detections).select(*DETECTION_KEY, "expid", "filterid", "mjd", "ra", "dec")
+    detections = to_long(inputs.detections)
+    return detections.select(*DETECTION_KEY, "expid", "filterid", "mjd", "ra", "dec")
 
 
 def catalog_match_all(

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from skycurves import schemas
 from skycurves.operators import family_curves, object_curves
 from skycurves.operators.conversion import to_long, to_wide
-from skycurves.operators.families import resolved_pairs
 from skycurves.operators.releases import CURRENT, unite_releases
-from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.ingest import Ingest, crossmatch, joindata
 from skycurves.plans.merges import ObjectCurveStore
 from skycurves.queries.inputs import Inputs
@@ -37,8 +35,7 @@ def ingest_end_to_end(spark: SparkSession, path: str) -> DataFrame:
 def segment_light_curves(spark: SparkSession, path: str, max_points: int = 256) -> DataFrame:
     """Family light curves cut into rows of bounded length, which hold a family of any size."""
     inputs = Inputs(spark, path)
-    pairs = resolved_pairs(with_subzone_copies(inputs.sources))
-    return family_curves.join_light_curve_segments(inputs.accepted, pairs, max_points)
+    return family_curves.join_light_curve_segments(inputs.accepted, inputs.pairs, max_points)
 
 
 def _stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -49,8 +46,7 @@ def _stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def _stored_family_curves(spark: SparkSession, path: str) -> DataFrame:
     inputs = Inputs(spark, path)
-    pairs = resolved_pairs(with_subzone_copies(inputs.sources))
-    return _stored(family_curves.join_light_curves(inputs.accepted, pairs), "curves")
+    return _stored(family_curves.join_light_curves(inputs.accepted, inputs.pairs), "curves")
 
 
 def family_filter_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -88,7 +84,8 @@ def upsert_object_light_curves(
     old, new = (to_wide(inputs.headers.accept(raw.where(each))) for each in (~delivered, delivered))
 
     store = ObjectCurveStore(spark, scratch_path(spark, "object-curves"))
-    before = store.merge(to_long(unite_releases(old, inputs.table(archive.RELEASE))), inputs.objects)
+    stored = unite_releases(old, inputs.table(archive.RELEASE))
+    before = store.merge(to_long(stored), inputs.objects)
     store.merge(to_long(new).withColumn("origin", F.lit(CURRENT)), inputs.objects)
     per_filter = (
         f"{name}_{letter}"

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import SPHERE
 from skycurves.operators import families
-from skycurves.operators.frames import materialize
 from skycurves.operators.positions import spherical_positions
 from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.ingest import crossmatch
 from skycurves.plans.merges import FamilyStore
 from skycurves.queries.inputs import Inputs
+from skycurves.scaling.frames import materialize
 from skycurves.session import run_together, scratch_path
 
 

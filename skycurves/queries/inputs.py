@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skycurves.operators import matching
 from skycurves.operators.conversion import Headers, to_long, to_wide
+from skycurves.operators.families import resolved_pairs
 from skycurves.operators.object_curves import PHOTOMETRY_FIELDS, object_light_curves
 from skycurves.operators.positions import mean_positions
 from skycurves.operators.releases import unite_releases
+from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.conversion import Conversion
+from skycurves.scaling.frames import materialize
 from skycurves.session import scratch_path
 from skycurves.sources import archive
 
@@ -51,6 +54,11 @@ class Inputs:
         """The mean position of each lasting source."""
         return mean_positions(self.accepted)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The resolved pairs of primary and member source."""
+        return materialize(resolved_pairs(with_subzone_copies(self.sources)))
+
     @cached_property
     def detections(self) -> DataFrame:
         """The detections of both releases in the wide layout, without edge copies."""

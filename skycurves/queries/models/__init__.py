@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skycurves.learning import classifiers, clusters, scatter, templates
 from skycurves.learning.features import source_features
-from skycurves.operators.frames import materialize
+from skycurves.operators.conversion import clean_curves
 from skycurves.operators.matching import flag_listed, match_stars
-from skycurves.operators.variability import clean_curves, variability_indices
+from skycurves.operators.variability import variability_indices
 from skycurves.operators.zoning import without_zone_copies
 from skycurves.queries.inputs import Inputs
+from skycurves.scaling.frames import materialize
 from skycurves.session import scratch_path
 from skycurves.sources import archive
 from skycurves.sources.folders import Folder

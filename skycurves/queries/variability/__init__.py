@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skycurves.operators import cadence, clipping, periods, variability
-from skycurves.operators.conversion import clean_detections
+from skycurves.operators.conversion import clean_curves, clean_detections
 from skycurves.operators.families import assign_families
-from skycurves.operators.frames import materialize
-from skycurves.operators.groups import Groups
 from skycurves.operators.matching import flag_listed, match_stars
 from skycurves.operators.object_curves import good_points
 from skycurves.queries.inputs import Inputs
+from skycurves.scaling.frames import materialize
+from skycurves.scaling.groups import Groups
 
 
 def _clean_curves(spark: SparkSession, path: str) -> Groups:
-    return variability.clean_curves(Inputs(spark, path).accepted)
+    return clean_curves(Inputs(spark, path).accepted)
 
 
 def recompute_source_statistics(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +29,7 @@ def variability_indices(spark: SparkSession, path: str) -> DataFrame:
 def select_variable_candidates(spark: SparkSession, path: str) -> DataFrame:
     """The most variable twentieth of the sources at each brightness; known ones are marked."""
     inputs = Inputs(spark, path)
-    indices = variability.variability_indices(variability.clean_curves(inputs.accepted), 10)
+    indices = variability.variability_indices(clean_curves(inputs.accepted), min_points=10)
     positions = inputs.sources.select("matchid", "ra", "dec")
     candidates = variability.most_variable(indices).join(positions, "matchid")
     return flag_listed(candidates, "matchid", inputs.stars, "already_known").drop("ra", "dec")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.operators.frames import materialize
+from skycurves.scaling.frames import materialize
 
 EDGES_PER_CHUNK = 1_000_000
 

@@ -1,4 +1,4 @@
-"""Small DataFrame helpers that the other operators share."""
+"""Small DataFrame helpers that all operators share."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skycurves.session import MAX_BROADCAST_ROWS, shared_folder, size_limit
+from skycurves.session import MAX_BROADCAST_ROWS, shared_folder, size_limit, task_count
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,6 +24,15 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if count is None else count) <= limit else rows
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows by key over a fixed number of tasks.
+
+    This is for rows that cost far more to process than their bytes suggest, which adaptive
+    execution would otherwise merge into a few tasks.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), frames)

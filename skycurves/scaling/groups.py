@@ -8,14 +8,15 @@ results, so an operator is written once.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skycurves.operators.frames import broadcast_if_small, materialize, union_all
+from skycurves.scaling.frames import broadcast_if_small, first_rows, materialize, spread, union_all
 from skycurves.session import MAX_GROUP_ROWS, size_limit, task_count
 
 # Ascending sort keys that tell all rows of a group apart.
@@ -57,6 +58,10 @@ class GroupedRows(ABC):
         """Keep the rows that meet a condition."""
         return self.holding(self.rows.where(condition))
 
+    def divided_by(self, key: str) -> Self:
+        """Split each group by a further non-null column."""
+        return replace(self, keys=[*self.keys, key])
+
     def holding(self, rows: DataFrame) -> Self:
         """The same groups with other rows, derived from these."""
         return replace(self, rows=rows)
@@ -162,25 +167,61 @@ class SlicedGroups(GroupedRows):
         return self.holding(rows.drop("_slice", *(f"_carried_{name}" for name in merged)))
 
 
+@dataclass(frozen=True)
 class Groups:
-    """Rows grouped by non-null keys, and divided by the size of their group.
-
-    Sizes are counted on `sized_by` if it is given: a table that is cheaper to read than `rows`,
-    has some or all of the keys, and has at least as many rows for each of them.
-    """
+    """Rows grouped by non-null keys, and divided by the size of their group."""
+
+    ordinary: WholeGroups
+    oversized: SlicedGroups | None = None
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        sizes: DataFrame | None = None,
+        max_rows: int | None = None,
+    ) -> Self:
+        """Count the groups and set apart those of more than `max_rows`.
+
+        A caller that can count more cheaply than by reading `rows` passes `sizes`: some or all of
+        the keys, with a `count` that none of their groups exceeds.
+        """
+        keys = list(keys)
+        sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+        max_rows = max_rows or size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+        large = sizes.where(F.col("count") > max_rows).drop("count")
+        if large.isEmpty():
+            return cls(WholeGroups(rows, keys))
+        large = broadcast_if_small(materialize(large))
+        return cls(
+            WholeGroups(rows.join(large, large.columns, "left_anti"), keys),
+            SlicedGroups(materialize(rows.join(large, large.columns, "left_semi")), keys),
+        )
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None):
-        sized_by = rows if sized_by is None else sized_by
-        counted = [key for key in keys if key in sized_by.columns]
-        limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
-        large = sized_by.groupBy(*counted).count().where(F.col("count") > limit).drop("count")
+    def first_per(self, key: str, order: Order) -> Self:
+        """Keep in each group only the first row for each value of a further key.
 
-        self.ordinary = WholeGroups(rows, list(keys))
-        self.oversized: SlicedGroups | None = None
-        if not large.isEmpty():
-            large, rows = broadcast_if_small(materialize(large)), materialize(rows)
-            self.ordinary = WholeGroups(rows.join(large, counted, "left_anti"), list(keys))
-            self.oversized = SlicedGroups(rows.join(large, counted, "left_semi"), list(keys))
+        Ordinary groups do this in the shuffle that their later steps need anyway. Oversized ones
+        are thinned before any shuffle, and most of them are of ordinary size afterwards.
+        """
+        keys, rows, oversized = self.ordinary.keys, self.ordinary.rows, None
+        if self.oversized is not None:
+            thinned = materialize(first_rows(self.oversized.rows, [*keys, key], order))
+            regrouped = self.of(thinned, keys)
+            rows, oversized = rows.unionByName(regrouped.ordinary.rows), regrouped.oversized
+        firsts = first_rows(rows.repartition(*keys), [*keys, key], order)
+        return replace(self, ordinary=WholeGroups(firsts, keys), oversized=oversized)
+
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """For an operator that is applied many times: shuffle and sort the groups only once."""
+        keys, rows = self.ordinary.keys, self.ordinary.rows
+        rows = spread(rows, *keys).sortWithinPartitions(*keys)
+        try:
+            yield replace(self, ordinary=WholeGroups(rows.persist(), keys))
+        finally:
+            rows.unpersist()
 
     def apply(
         self,
@@ -196,4 +237,5 @@ class Groups:
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group to the row."""
-    return Groups(materialize(rows), keys).apply(lambda group: group.with_totals(**aggregates).rows)
+    groups = Groups.of(materialize(rows), keys)
+    return groups.apply(lambda group: group.with_totals(**aggregates).rows)

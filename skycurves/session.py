@@ -18,7 +18,16 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.skycurves.maxGroupRows"
 MAX_CELL_POINTS = "spark.skycurves.maxCellPoints"
 MAX_BROADCAST_ROWS = "spark.skycurves.maxBroadcastRows"
-DEFAULT_LIMITS = {MAX_GROUP_ROWS: 500_000, MAX_CELL_POINTS: 1_000, MAX_BROADCAST_ROWS: 2_000_000}
+
+# The most detections in one row of a family light curve; a longer curve takes several rows.
+MAX_CURVE_POINTS = "spark.skycurves.maxCurvePoints"
+
+DEFAULT_LIMITS = {
+    MAX_GROUP_ROWS: 500_000,
+    MAX_CELL_POINTS: 1_000,
+    MAX_BROADCAST_ROWS: 2_000_000,
+    MAX_CURVE_POINTS: 8_000_000,
+}
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +36,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,8 +7,8 @@ or overwrites an output.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
@@ -22,6 +22,8 @@ from skycurves.session import overridden
 # Lets even a small table be written by all cores when it is headed for many files.
 _SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -121,7 +123,13 @@ def read_folders(
     spark: SparkSession, folders: Iterable[Folder], schema: StructType | str
 ) -> DataFrame:
     """The Parquet rows of any number of folders as one table."""
-    return spark.read.schema(schema).parquet(*(folder.literal for folder in folders))
+    with listing_per_core(spark):
+        return spark.read.schema(schema).parquet(*(folder.literal for folder in folders))
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block Spark lists many folders with a task per core, not a task per folder."""
+    return overridden(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
@@ -135,11 +143,19 @@ def clustered(rows: DataFrame, key: str, order: Sequence[str] = ()) -> Iterator[
 
 
 def write_by_key(
-    rows: DataFrame, key: str, target: Folder, order: Sequence[str] = ()
-) -> dict[int, Folder]:
-    """Write one folder per value of a whole-number column, all in one job, and name them."""
+    rows: DataFrame,
+    key: str,
+    target: Folder,
+    order: Sequence[str] = (),
+    columns: Sequence[str] = (),
+) -> Callable[[int], Folder]:
+    """Write one folder per value of a whole-number column, all in one job.
+
+    `columns` are SQL expressions to store in place of the rows' own columns. They are computed
+    after the shuffle, so that it moves the narrower form. Returns a function that names the
+    folder of a value; for a value without rows that folder does not exist.
+    """
     with clustered(rows, key, order) as arranged:
-        arranged.write.partitionBy(key).parquet(target.path)
-    prefix = f"{key}="
-    written = (name for name in target.names() if name.startswith(prefix))
-    return {int(name.removeprefix(prefix)): target / name for name in written}
+        stored = arranged.selectExpr(key, *columns) if columns else arranged
+        stored.write.partitionBy(key).parquet(target.path)
+    return lambda value: target / f"{key}={value}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from skycurves.operators.frames import broadcast_if_small, first_rows
+from skycurves.scaling.frames import broadcast_if_small, first_rows
 from skycurves.sources.folders import Folder, read_folders
 
 CHANGES_PER_SNAPSHOT = 16
@@ -63,7 +63,7 @@ class KeyedTable:
         """The stored rows whose keys occur in `wanted`, which should be cheap to read again."""
         keys, lead = wanted.select(*self.keys), F.col(self.keys[0])
         count, low, high = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-        keys = broadcast_if_small(keys, count)
+        keys = broadcast_if_small(keys.distinct(), count)
         layers = [
             layer.where(lead.between(low, high)).join(keys, self.keys, "left_semi")
             for layer in self._read_layers(version)

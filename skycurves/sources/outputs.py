@@ -4,10 +4,12 @@ Outputs mirror the folders of the match files. Each is itself a folder of Parque
 crowded file is written and read by many tasks.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import batched
+from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from skycurves import schemas
 from skycurves.functions.paths import DATA_PATTERN, POSITION_PATTERN, unescaped
-from skycurves.sources.folders import Folder, write_by_key
+from skycurves.sources.folders import Folder, listing_per_core, write_by_key
 
 _RENAME_THREADS = 16
 _RENAMES_PER_BATCH = 10_000
@@ -47,30 +49,29 @@ class StagedOutputs:
 
     folder: Folder
     schema: StructType
-    by_file: Mapping[int, Folder]
+    folder_of: Callable[[int], Folder]
 
     @classmethod
-    def write(cls, rows: DataFrame, folder: Folder) -> "StagedOutputs":
-        """Write the rows of each `file_id` to a folder of their own, without that column."""
-        by_file = write_by_key(rows, "file_id", folder, ["matchid"])
-        return cls(folder, rows.drop("file_id").schema, by_file)
+    def write(cls, rows: DataFrame, columns: Sequence[str], folder: Folder) -> Self:
+        """Write the rows of each `file_id` to a folder of their own, as the given expressions."""
+        folder_of = write_by_key(rows, "file_id", folder, ["matchid"], columns)
+        return cls(folder, rows.selectExpr(*columns).schema, folder_of)
 
     def publish(self, root: Folder, files: Iterable[tuple[int, str]]) -> None:
         """Move each file's output to its relative path, unless a finished one lies there.
 
+        Like the commit of any Spark write this is one rename per output, and touches no rows.
         A file without rows gets an empty output, so that a restart finds it done.
         """
         empty_part = self._empty_part()
 
         def publish_one(file: tuple[int, str]) -> None:
             file_id, out_path = file
-            target, staged = root / out_path, self.by_file.get(file_id)
-            if target.exists():
-                return
-            if staged is None:
-                staged = self.folder / f"empty-{file_id}"
+            staged = self.folder_of(file_id)
+            if not staged.exists():
                 staged.write_file("part-00000.parquet", empty_part)
-            staged.move_to(target)
+            with suppress(FileExistsError):
+                staged.move_to(root / out_path)
 
         with ThreadPoolExecutor(_RENAME_THREADS) as pool:
             for batch in batched(files, _RENAMES_PER_BATCH):
@@ -91,7 +92,8 @@ def _load_matching(reader: DataFrameReader, root: Folder, pattern: str) -> DataF
     # A recursive lookup never takes a folder name such as "batch=7" for a partition column.
     reader = reader.option("recursiveFileLookup", True)
     try:
-        return reader.load([f"{root.literal}/{pattern}"] if root.exists() else [])
+        with listing_per_core(root.spark):
+            return reader.load([f"{root.literal}/{pattern}"] if root.exists() else [])
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -36,10 +36,10 @@ class ShardSet:
         """Store all light curves of the given bands, in one job."""
         with self.folder.staging() as staged:
             keyed = curves.withColumn("shard", F.col("band_start"))
-            written = write_by_key(keyed, "shard", staged / "shards", ["zone", "objid"])
+            shard_of = write_by_key(keyed, "shard", staged / "shards", ["zone", "objid"])
             for band in bands:
-                if band in written:
-                    written[band].move_to(self.folder / self._name(band))
+                if (shard := shard_of(band)).exists():
+                    shard.move_to(self.folder / self._name(band))
                 else:
                     (self._empty / self._name(band)).create()
 

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import Metric
 from skycurves.functions.sphere import position
-from skycurves.operators import grid
-from skycurves.operators.components import connected_components, relabel
-from skycurves.operators.frames import (
+from skycurves.scaling.components import connected_components, relabel
+from skycurves.scaling.frames import (
     broadcast_if_small,
     first_rows,
     materialize,
     suffixed,
     union_all,
 )
+from skycurves.spatial import grid
 
 # Cells with fewer points than this are compared point by point, fuller ones box by box.
 POINTS_PER_CELL = 32
@@ -94,7 +94,7 @@ def link_points(
 def _compare_cells(
     cells: DataFrame, indexes: Sequence[str], axes: Sequence[str], chord: float
 ) -> DataFrame:
-    """Pairs of nearby cells that are `linked` by their listed points, or may be by unlisted ones."""
+    """Pairs of nearby cells that are `linked` by their listed points, or may be by others."""
     place = [F.col(index) for index in indexes]
     homes = cells.withColumns(
         {"_cell": grid.home_cell(place, BLOCK_CELLS), "tile": grid.home_cell(place, TILE_CELLS)}

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import SPHERE, Metric
 from skycurves.functions.sphere import position
-from skycurves.operators import grid
-from skycurves.operators.frames import broadcast_if_small, first_rows, materialize, union_all
-from skycurves.operators.groups import with_group_totals
-from skycurves.session import MAX_CELL_POINTS, size_limit, task_count
+from skycurves.scaling.frames import broadcast_if_small, first_rows, materialize, spread, union_all
+from skycurves.scaling.groups import with_group_totals
+from skycurves.session import MAX_CELL_POINTS, size_limit
+from skycurves.spatial import grid
 
 # Side of a join cell in radii. Wider cells mean fewer copies but more candidates per probe.
 CELL_RADII = 6
@@ -163,17 +163,18 @@ class Search:
             first_rows(targets, ["ra", "dec", *self.on], [wanted.target_id], wanted.count)
         )
         crowded = materialize(self._crowded_cells(targets))
-        hard = materialize(self._probes_in(probes, crowded).dropDuplicates(wanted.probe_keys))
+        hard = self._probes_in(probes, crowded).dropDuplicates(wanted.probe_keys)
+        hard = materialize(spread(hard, *wanted.probe_keys))
         close_by = self._copied(targets).join(broadcast_if_small(crowded), self._cell, "left_semi")
         close_by = materialize(close_by.select(*targets.columns).distinct())
-        found = materialize(narrow._candidates(_spread(hard), close_by, wanted, "inner"))
+        found = materialize(narrow._candidates(hard, close_by, wanted, "inner"))
         settled = materialize(
             found.where(F.col("sep_arcsec") + wanted.tie_arcsec < narrow.radius_arcsec)
             .groupBy(*wanted.probe_keys)
             .count()
             .where(F.col("count") >= wanted.count)
         )
-        unsettled = _spread(hard.join(settled, wanted.probe_keys, "left_anti"))
+        unsettled = spread(hard.join(settled, wanted.probe_keys, "left_anti"), *wanted.probe_keys)
         rest = self._probes_in(probes, crowded, "left_anti").unionByName(unsettled)
         return self.pairs(rest, targets, how).unionByName(
             found.join(settled, wanted.probe_keys, "left_semi")
@@ -185,14 +186,15 @@ class Search:
         kept = probes.columns + [name for name in labels if name not in self.on]
         located = dict(zip(_AXES, SPHERE.coordinates(position())))
         chord = SPHERE.chord(self.radius_arcsec)
-        widest, *finer = _nested_boxes(targets.withColumns(located), labels, grid.box_side(chord / 2))
+        side = grid.box_side(chord / 2)
+        widest, *finer = _nested_boxes(targets.withColumns(located), labels, side)
 
         probe, box = [(F.col(axis), F.col(axis)) for axis in _AXES], grid.extent_of(_AXES)
         inside = grid.squared_span(probe, box) < chord * chord
         cut = (grid.squared_gap(probe, box) < chord * chord) & ~inside
         # A box stands at one of its targets, and all the others lie within two radii of that one.
         wide = replace(self, radius_arcsec=3 * self.radius_arcsec)
-        levels = [wide.pairs(materialize(_spread(probes.withColumns(located))), widest)]
+        levels = [wide.pairs(materialize(spread(probes.withColumns(located), "ra", "dec")), widest)]
         for boxes in finer:
             opened = levels[-1].where(cut).select(*kept, *_AXES, F.col("_box").alias("_parent"))
             boxes = broadcast_if_small(boxes.drop("ra", "dec"))
@@ -210,11 +212,6 @@ class _Wanted:
     tie_arcsec: float
 
 
-def _spread(probes: DataFrame) -> DataFrame:
-    """Share out probes that cost much more than their size in bytes suggests."""
-    return probes.repartition(task_count(probes.sparkSession), "ra", "dec")
-
-
 def _nested_boxes(targets: DataFrame, labels: Sequence[str], side: float) -> list[DataFrame]:
     """Ever finer boxes with their extent and number of targets; the last are single positions."""
     boxes = materialize(
@@ -222,9 +219,9 @@ def _nested_boxes(targets: DataFrame, labels: Sequence[str], side: float) -> lis
     )
     levels, parent_side = [], side
     while True:
-        keys = grid.box_key(_AXES, parent_side).alias("_parent"), grid.box_key(_AXES, side).alias("_box")
+        parent, box = grid.box_key(_AXES, parent_side), grid.box_key(_AXES, side)
         level = materialize(
-            boxes.groupBy(*keys, *labels)
+            boxes.groupBy(parent.alias("_parent"), box.alias("_box"), *labels)
             .agg(
                 *grid.extent_aggregates(_AXES),
                 F.min(F.struct("ra", "dec")).alias("_at"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.measurements import is_good_measurement
 from skycurves.operators.conversion import distinct_detections
-from skycurves.operators.frames import materialize
-from skycurves.operators.groups import GroupedRows, Groups
+from skycurves.scaling.frames import materialize
+from skycurves.scaling.groups import GroupedRows, Groups
 from skycurves.sources.keyed import KeyedTable
 from skycurves.streaming.arrivals import DetectionStream
 
@@ -44,7 +44,7 @@ class BrighteningAlertStream(DetectionStream):
         arrived = distinct_detections(batch).selectExpr("*", "1L AS n", "mag AS total")
         earlier = self.histories.lookup(batch, batch_id - 1)
         rows = materialize(arrived.unionByName(earlier, allowMissingColumns=True))
-        self.alerts.upsert(Groups(rows, ["matchid"]).apply(self._alerts_of), batch_id)
+        self.alerts.upsert(Groups.of(rows, ["matchid"]).apply(self._alerts_of), batch_id)
         totals = rows.groupBy("matchid").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         self.histories.upsert(totals, batch_id)
 

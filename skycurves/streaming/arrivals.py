@@ -69,7 +69,8 @@ def replay(stream: DetectionStream, archived: DataFrame, deliveries: int = 3) ->
     number = sum(((received > end).cast("int") for end in ends[:-1]), F.lit(0))
     with stream.output.staging() as staging:
         waiting = write_by_key(archived.withColumn("delivery", number), "delivery", staging / "all")
-        for delivery, folder in sorted(waiting.items()):
-            folder.move_to(stream.landing / f"delivery-{delivery:06d}")
-            stream.catch_up()
+        for delivery in range(deliveries):
+            if waiting(delivery).exists():
+                waiting(delivery).move_to(stream.landing / f"delivery-{delivery:06d}")
+                stream.catch_up()
     return stream.result()

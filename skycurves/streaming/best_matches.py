@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.operators.frames import materialize
 from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC, best_per_exposure, match_all
+from skycurves.scaling.frames import materialize
 from skycurves.sources.keyed import KeyedTable
 from skycurves.streaming.arrivals import DetectionStream
 

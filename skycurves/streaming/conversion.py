@@ -24,9 +24,12 @@ class ConversionStream(DetectionStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         writers = {"detections": self._append, "rejected": self._set_aside}
-        targets = {name: self.output / name / f"batch={batch_id}" for name in writers}
-        missing = (name for name, target in targets.items() if not target.exists())
-        run_together(self.spark, *(partial(writers[name], batch, targets[name]) for name in missing))
+        jobs = [
+            partial(write, batch, target)
+            for name, write in writers.items()
+            if not (target := self.output / name / f"batch={batch_id}").exists()
+        ]
+        run_together(self.spark, *jobs)
 
     def result(self) -> DataFrame:
         zoned = with_zone_copies(self._accepted(self._no_rows()))

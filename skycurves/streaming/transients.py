@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.operators.conversion import distinct_detections
-from skycurves.operators.frames import materialize
 from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC
-from skycurves.operators.neighbours import Search
+from skycurves.scaling.frames import materialize
 from skycurves.sources.keyed import KeyedTable
+from skycurves.spatial.neighbours import Search
 from skycurves.streaming.arrivals import DetectionStream
 
 # A precursor lies this close to a detection, and this many days before it.
