@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skycurves.functions.measurements import PUBLIC_PROGRAM
-from skycurves.scaling.frames import spread
+from skycurves.functions.metrics import SPHERE
+from skycurves.functions.sphere import direction_of, position, unit_vector
+from skycurves.operators.families import assign_families
+from skycurves.operators.positions import spherical_positions
+from skycurves.scaling.frames import materialize, spread
 from skycurves.scaling.groups import GroupedRows, Groups
 from skycurves.schemas import FAMILY_ARRAYS, FILTERS
 from skycurves.session import MAX_CURVE_POINTS, size_limit
@@ -47,6 +51,22 @@ def join_light_curves(
     return _unpacked(packed)
 
 
+def spherical_light_curves(accepted: DataFrame) -> DataFrame:
+    """Light curves of the families on the sphere, each at the mean direction of its sources.
+
+    Unlike the per-subzone crossmatch this neither loses nor doubles a detection at a cell edge,
+    and it keeps a star at ra 0/360 or near a pole in one piece.
+    """
+    sources = spherical_positions(accepted).select("matchid", "ra", "dec")
+    members = materialize(assign_families(sources, SPHERE))
+    pairs = members.selectExpr("family_id AS id1", "matchid AS id2")
+    ra, dec = direction_of([F.sum(component) for component in unit_vector(position())])
+    centres = members.groupBy(F.col("family_id").alias("matchid")).agg(
+        ra.alias("ra"), dec.alias("dec")
+    )
+    return centres.join(join_light_curves(accepted, pairs).drop("ra", "dec"), "matchid")
+
+
 def join_light_curve_segments(
     detections: DataFrame, pairs: DataFrame, max_points: int, order: Sequence[str] = BY_TIME
 ) -> DataFrame:

@@ -50,6 +50,42 @@ def audit_matchfiles(raw: DataFrame, matchfiles: DataFrame) -> DataFrame:
     )
 
 
+def ingest_ledger(
+    matchfiles: DataFrame,
+    raw: DataFrame,
+    rejected: DataFrame,
+    converted: DataFrame,
+    curves: DataFrame,
+) -> DataFrame:
+    """Follow the rows of each match file through the stored stages of an ingest.
+
+    A file is `balanced` if every raw row was either rejected or converted, and the light curves
+    hold as many of its detections as were converted.
+    """
+
+    def by_file_id(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("file_id").agg(F.count("*").alias(name))
+
+    def by_match_id(rows: DataFrame, name: str) -> DataFrame:
+        parts = (id_part(F.col("matchid"), part).alias(part) for part in header)
+        counts = rows.groupBy(*parts).agg(F.count("*").alias(name))
+        return counts.join(files, list(header)).select("file_id", name)
+
+    header = {"field": F.col("fieldid"), "channel": header_channel(), "filter": F.col("filterid")}
+    files = matchfiles.where(has_usable_header()).withColumns(header)
+    entries = curves.select(F.explode("combined_matchids").alias("matchid"))
+    return (
+        by_file_id(raw, "n_raw")
+        .join(by_file_id(rejected, "n_rejected"), "file_id", "full")
+        .join(by_match_id(converted, "n_converted"), "file_id", "full")
+        .join(by_match_id(entries, "n_in_curves"), "file_id", "full")
+        .fillna(0)
+        .withColumn(
+            "balanced", F.expr("n_raw = n_rejected + n_converted AND n_converted = n_in_curves")
+        )
+    )
+
+
 def flag_bit_census(accepted: DataFrame) -> DataFrame:
     """How often each warning bit is set in each readout channel, and how often it is alone."""
     channel = id_part(F.col("matchid"), "channel").alias("channel")

@@ -50,7 +50,7 @@ class Conversion:
             .otherwise("rejected")
         )
         return (
-            self._matchfiles()
+            self.matchfiles()
             .where(paths.matches_pattern(F.col("file_path"), self.pattern))
             .withColumn("out_path", paths.output_path_of(F.col("file_path"), suffix))
             .join(done.withColumn("done", F.lit(True)), "out_path", "left")
@@ -77,6 +77,14 @@ class Conversion:
                 staged.publish(root, pending.select("file_id", out_path).toLocalIterator())
         return plan
 
+    def matchfiles(self) -> DataFrame:
+        """The headers of all match files in the archive."""
+        return archive.read_table(self.spark, self.input_path, archive.MATCHFILES).drop("history")
+
+    def raw(self) -> DataFrame:
+        """The raw detections of the tables that this job converts."""
+        return archive.read_detections(self.spark, self.input_path, self._tables)
+
     def positions(self) -> DataFrame:
         """The position outputs in the output folder."""
         pattern = self._output_pattern(paths.POSITION_SUFFIX)
@@ -106,9 +114,6 @@ class Conversion:
     def _tables(self) -> list[str]:
         return [archive.SOURCES, archive.TRANSIENTS] if self.with_transients else [archive.SOURCES]
 
-    def _matchfiles(self) -> DataFrame:
-        return archive.read_table(self.spark, self.input_path, archive.MATCHFILES).drop("history")
-
     def _output_pattern(self, suffix: str) -> str:
         return "/".join([*self.pattern.split("/")[:-1], f"*{suffix}"])
 
@@ -143,8 +148,8 @@ class Conversion:
     def _set_aside_rejected(self, plan: DataFrame) -> None:
         """Store the rejected rows of this run's files and of unknown ones, unless stored before."""
         worked_on = plan.where("outcome != 'skipped'")
-        other_files = self._matchfiles().select("file_id").join(worked_on, "file_id", "left_anti")
-        rows = rejected_detections(self.spark, self.input_path, self._tables)
+        other_files = self.matchfiles().select("file_id").join(worked_on, "file_id", "left_anti")
+        rows = Headers(self.matchfiles()).reject(self.raw())
         rows = rows.join(other_files, "file_id", "left_anti")
         earlier = self._rejected_parts()
         if earlier:
@@ -152,13 +157,3 @@ class Conversion:
             if rows.isEmpty():
                 return
         (self._rejected_folder() / f"run-{len(earlier) + 1:06d}").publish(rows)
-
-
-def rejected_detections(spark: SparkSession, input_path: str, tables: list[str]) -> DataFrame:
-    """The rows of the named detection tables that conversion cannot accept, with the reason."""
-    headers = Headers(archive.read_table(spark, input_path, archive.MATCHFILES))
-    raw = union_all(
-        archive.read_table(spark, input_path, table).select(F.lit(table).alias("source_table"), "*")
-        for table in tables
-    )
-    return headers.reject(raw)

@@ -11,7 +11,8 @@ from skycurves.functions.paths import DATA_PATTERN, POSITION_PATTERN
 from skycurves.operators import family_curves
 from skycurves.operators.conversion import to_long
 from skycurves.operators.families import MATCH_RADIUS_ARCSEC, resolved_pairs
-from skycurves.operators.zoning import with_zone_copies
+from skycurves.operators.reports import ingest_ledger
+from skycurves.operators.zoning import with_zone_copies, without_zone_copies
 from skycurves.plans.conversion import Conversion
 from skycurves.sources.folders import Folder
 from skycurves.sources.outputs import read_data, read_positions
@@ -93,6 +94,11 @@ class Ingest:
         """The published table."""
         return self.warehouse.load(LIGHT_CURVES)
 
+    def ledger(self) -> DataFrame:
+        """How many rows of each match file every stage holds, and whether they add up."""
+        job, curves = self.conversion, without_zone_copies(self.light_curves())
+        return ingest_ledger(job.matchfiles(), job.raw(), job.rejected(), job.data(), curves)
+
     def _convert(self) -> None:
         if not (self.work / RESOLVED_PAIRS).exists():
             self.conversion.run()

@@ -3,3 +3,23 @@
 A query that has to store something does so in a new folder under `spark.checkpoint.dir`. Beside
 most queries lies a `.sql` file of the same name that states the same result in DuckDB's SQL.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """The queries by name: the public functions of the packages below this one."""
+    topics = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg)
+    return {
+        name: function
+        for topic in topics
+        for name, function in inspect.getmembers(import_module(topic), inspect.isfunction)
+        if function.__module__ == topic and not name.startswith("_")
+    }

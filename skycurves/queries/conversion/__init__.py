@@ -9,7 +9,7 @@ from skycurves import schemas
 from skycurves.functions.ids import is_transient
 from skycurves.operators import conversion
 from skycurves.operators.positions import spherical_positions
-from skycurves.plans.conversion import Conversion, rejected_detections
+from skycurves.plans.conversion import Conversion
 from skycurves.queries.inputs import Inputs
 from skycurves.scaling.frames import union_all
 from skycurves.session import run_together, scratch_path
@@ -25,8 +25,9 @@ def assign_match_ids(spark: SparkSession, path: str) -> DataFrame:
 
 def quarantine_detections(spark: SparkSession, path: str) -> DataFrame:
     """Store the source and transient rows that conversion cannot accept, and list the reasons."""
+    raw = archive.read_detections(spark, path, [archive.SOURCES, archive.TRANSIENTS])
     folder = Folder.at(spark, scratch_path(spark, "quarantine"))
-    folder.publish(rejected_detections(spark, path, [archive.SOURCES, archive.TRANSIENTS]))
+    folder.publish(Inputs(spark, path).headers.reject(raw))
     stored = folder.read(schemas.REJECTED_DETECTIONS)
     return stored.select("source_table", "det_id", "file_id", "matchid", "reason")
 

@@ -32,6 +32,18 @@ def ingest_end_to_end(spark: SparkSession, path: str) -> DataFrame:
     return ingest.light_curves().select(first, "zone", "dup", *others)
 
 
+def reconcile_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Run the whole ingest, and account for each match file's rows in every stored stage."""
+    ingest = Ingest(spark, path, scratch_path(spark, "ingest"))
+    ingest.run()
+    return ingest.ledger()
+
+
+def spherical_light_curves(spark: SparkSession, path: str) -> DataFrame:
+    """Family light curves by true angular distance: every detection is in exactly one."""
+    return family_curves.spherical_light_curves(Inputs(spark, path).accepted)
+
+
 def segment_light_curves(spark: SparkSession, path: str, max_points: int = 256) -> DataFrame:
     """Family light curves cut into rows of bounded length, which hold a family of any size."""
     inputs = Inputs(spark, path)
@@ -59,6 +71,12 @@ def mask_light_curves(spark: SparkSession, path: str) -> DataFrame:
     return _stored(family_curves.mask_light_curves(_stored_family_curves(spark, path)), "public")
 
 
+def compact_object_light_curves(spark: SparkSession, path: str) -> DataFrame:
+    """Object light curves without null entries, as readers of older releases expect them."""
+    curves = object_curves.object_light_curves(Inputs(spark, path).best_matches)
+    return family_curves.without_null_entries(curves)
+
+
 def explode_good_points(spark: SparkSession, path: str) -> DataFrame:
     """The object light curves as one row per usable measurement."""
     return object_curves.good_points(Inputs(spark, path).object_curves)

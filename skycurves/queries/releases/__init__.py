@@ -12,7 +12,7 @@ from skycurves.operators.reports import zoned_table_counts
 from skycurves.plans import release
 from skycurves.plans.release import DETECTIONS, OBJECTS, Release
 from skycurves.queries.inputs import Inputs
-from skycurves.schemas import FILTERS
+from skycurves.schemas import CATALOG_OBJECTS, FILTERS
 from skycurves.session import run_together, scratch_path
 from skycurves.sources import archive
 from skycurves.sources.warehouse import Warehouse
@@ -128,6 +128,13 @@ def audit_zone_copies(spark: SparkSession, path: str) -> DataFrame:
     return zoning.audit_zone_copies(archive.read_table(spark, path, archive.CATALOG), "objid")
 
 
+def repair_zoned_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Store the object catalog with its zones and edge copies made anew, and load it."""
+    job = _new_release(spark, path)
+    job.build_catalog()
+    return job.warehouse.load(release.CATALOG).select(*CATALOG_OBJECTS.names)
+
+
 def plan_zone_bands(spark: SparkSession, path: str) -> DataFrame:
     """The load that the detection table puts on each declination band."""
     return zoning.band_loads(zoning.with_zone_copies(Inputs(spark, path).detections))

@@ -1,8 +1,12 @@
 """The input tables: one Parquet file or folder each, side by side in an archive folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skycurves import schemas
+from skycurves.scaling.frames import union_all
 
 SOURCES = "sourcedata"
 TRANSIENTS = "transientdata"
@@ -33,6 +37,14 @@ def read_table_as_stored(spark: SparkSession, archive: str, name: str) -> DataFr
     return spark.read.parquet(f"{archive}/{name}.parquet")
 
 
+def read_detections(spark: SparkSession, archive: str, names: Sequence[str]) -> DataFrame:
+    """The named tables of raw detections as one, with each row's `source_table`."""
+    return union_all(
+        read_table(spark, archive, name).select(F.lit(name).alias("source_table"), "*")
+        for name in names
+    )
+
+
 def register_views(spark: SparkSession, archive: str) -> None:
     """Make every input table available to SQL under its name."""
     for name in TABLES:
