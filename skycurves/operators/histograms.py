@@ -10,7 +10,7 @@ from skycurves.functions.measurements import is_finite
 
 @dataclass(frozen=True)
 class Axis:
-    """A quantity and its bins. A limit that is left out is taken from the data.
+    """A quantity, as a column or in SQL, and its bins. A limit left out is taken from the data.
 
     Normally the bins cover `low` to `high`, both included. With `truncate`, bin numbers are cut
     toward zero as in earlier footprints: bin 0 also takes values less than one bin below `low`,
@@ -62,7 +62,7 @@ def histogram2d(rows: DataFrame, first: Axis, second: Axis, **counts: Column) ->
     range has to come from the data and there are no such rows, there are no cells.
     """
     values = {
-        name: (F.col(axis.value) if isinstance(axis.value, str) else axis.value).cast("double")
+        name: (F.expr(axis.value) if isinstance(axis.value, str) else axis.value).cast("double")
         for name, axis in (("_value1", first), ("_value2", second))
     }
     value1, value2 = map(F.col, values)

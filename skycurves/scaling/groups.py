@@ -149,7 +149,8 @@ class SlicedGroups(GroupedRows):
         return self._stitched(slices.with_running_sums(order, **values), carried, merged)
 
     def _joined(self, per_group: DataFrame) -> Self:
-        return self.holding(self.rows.join(broadcast_if_small(materialize(per_group)), self.keys))
+        per_group = broadcast_if_small(materialize(per_group))
+        return self.holding(self.rows.join(per_group, self.keys, "left"))
 
     def _sliced(self, order: Order) -> WholeGroups:
         ranges = self.rows.repartitionByRange(

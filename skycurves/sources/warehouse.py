@@ -34,7 +34,7 @@ class Warehouse:
     """The zoned tables under one folder.
 
     They form one catalog database, by default named after the folder's path. A session whose
-    catalog does not know a stored table yet finds it in the folder and registers it.
+    catalog does not know a table's newest version yet finds it in the folder and registers it.
     """
 
     def __init__(self, spark: SparkSession, path: str, database: str | None = None):
@@ -72,37 +72,35 @@ class Warehouse:
         version = self._current(name)
         if version is None:
             raise LookupError(f"no finished table {name!r} in {self.folder.path}")
-        qualified = self._catalog_name(name)
-        if not self.spark.catalog.tableExists(qualified):
+        qualified, catalog = f"{self.database}.{name}", self.spark.catalog
+        known = catalog.tableExists(qualified)
+        if not known or catalog.getTable(qualified).description != version.path:
             self._register(qualified, version)
         return qualified
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         table = self.folder / _checked(name)
         version = table / f"v{max(self._version_numbers(table), default=0) + 1:06d}"
-        # Overwriting an external table replaces its catalog entry and leaves its files alone.
-        rows.write.saveAsTable(
-            self._catalog_name(name), "parquet", "overwrite", partition_by, path=version.path
-        )
+        rows.write.parquet(version.path, partitionBy=partition_by)
         with version.staging() as staged:
             staged.write_file(_SCHEMA_FILE, rows.schema.json().encode())
             (staged / _SCHEMA_FILE).move_to(version / _SCHEMA_FILE)
+        self._register(f"{self.database}.{name}", version)
 
     def _register(self, qualified: str, version: Folder) -> None:
+        """Point a name at a version. The tables are external, so dropping one removes no file."""
         schema = StructType.fromJson(json.loads(version.read_file(_SCHEMA_FILE)))
         partitioning = f"PARTITIONED BY ({ZONE_BAND})" if ZONE_BAND in schema.names else ""
+        root, location = _quoted(self.folder.path), _quoted(version.path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {root}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(
             f"CREATE TABLE {qualified} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitioning} LOCATION {_quoted(version.path)}"
+            f"{partitioning} LOCATION {location} COMMENT {location}"
         )
         if partitioning:
             self.spark.catalog.recoverPartitions(qualified)
 
-    def _catalog_name(self, name: str) -> str:
-        location = _quoted(self.folder.path)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
-        return f"{self.database}.{name}"
-
     def _current(self, name: str) -> Folder | None:
         table = self.folder / _checked(name)
         newest_first = (table / f"v{n:06d}" for n in reversed(self._version_numbers(table)))
