@@ -6,6 +6,8 @@ pin down a period that none of them could alone.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,14 +36,20 @@ PHASE_STEPS = 64
 FREQUENCY_STEPS = 10_000
 TRIAL_PEAKS = 24
 
-_FIT_COLUMNS = {
-    "template": "string",
-    "period_days": "double",
-    "amplitude": "double",
-    "phase": "double",
-    "epoch_mjd": "double",
-    "explained": "double",
-}
+
+class Fit(NamedTuple):
+    """How a template fits an object; all null if none does.
+
+    `amplitude` is the range in r, `phase` the phase at mjd 0, `epoch_mjd` the first time of phase
+    0 among the observations, and `explained` the share of the variance that the fit explains.
+    """
+
+    template: str | None = None
+    period_days: float | None = None
+    amplitude: float | None = None
+    phase: float | None = None
+    epoch_mjd: float | None = None
+    explained: float | None = None
 
 
 @dataclass(frozen=True)
@@ -55,6 +63,12 @@ class Template:
     shapes: np.ndarray
     grid: FrequencyGrid
 
+    @cached_property
+    def shifted(self) -> np.ndarray:
+        """The magnitudes by filter, phase step and shift."""
+        steps = np.arange(PHASE_STEPS)
+        return self.shapes.take(steps[:, None] + steps, axis=1, mode="wrap")
+
 
 def learn_templates(
     stars: DataFrame, curves: DataFrame, types: Sequence[str] = PULSATOR_TYPES
@@ -89,7 +103,7 @@ def _grid_around(lower_quartile: float, upper_quartile: float) -> FrequencyGrid:
     """Quartiles, widened, stand for a type's periods because a few labels are always wrong."""
     slowest, fastest = 1 / (1.4 * upper_quartile), 1.6 / lower_quartile
     first = int(slowest * FREQUENCY_STEPS) + 1
-    return FrequencyGrid(FREQUENCY_STEPS, first, int(fastest * FREQUENCY_STEPS) + 2)
+    return FrequencyGrid(FREQUENCY_STEPS, first, int(fastest * FREQUENCY_STEPS) + 2, "complex64")
 
 
 def _smoothed(profile: pd.DataFrame) -> np.ndarray:
@@ -110,25 +124,21 @@ def _smoothed(profile: pd.DataFrame) -> np.ndarray:
 
 
 def fit_templates(curves: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """The best template of every object, or nulls if it has too few points or no fit.
-
-    `amplitude` is the range in r, `epoch_mjd` the first time of phase 0 among the observations,
-    `phase` the phase at mjd 0, and `explained` the share of the variance that the fit explains.
-    """
+    """The best `Fit` of every object, beside its number of good points."""
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             points = zip(*(batch.pop(name) for name in fields))
             fits = [_best_fit(templates, *each) for each in points]
-            yield batch.join(pd.DataFrame(fits, batch.index, list(_FIT_COLUMNS)))
+            yield batch.join(pd.DataFrame(fits, batch.index, list(Fit._fields)))
 
     fields = ("mjd", "filterid", "deviation", "weight")
-    schema = "objid long, n_points long, " + ", ".join(map(" ".join, _FIT_COLUMNS.items()))
+    numbers = ", ".join(f"{name} double" for name in Fit._fields[1:])
     fitted = (
         centred_points(curves)
         .aggregate(n_points=F.count("*"), points=fit_points())
         .select("objid", "n_points", *(f"points.{name}" for name in fields))
-        .mapInPandas(fit, schema)
+        .mapInPandas(fit, f"objid long, n_points long, template string, {numbers}")
     )
     return curves.select("objid").join(fitted, "objid", "left").fillna(0, ["n_points"])
 
@@ -139,43 +149,48 @@ def _best_fit(
     filters: np.ndarray,
     mags: np.ndarray,
     weights: np.ndarray,
-) -> tuple:
-    best, best_drop = (None,) * len(_FIT_COLUMNS), 0.0
-    if len(times) < MIN_POINTS or np.ptp(mags) == 0:
-        return best
+) -> Fit:
+    if len(times) < MIN_POINTS:
+        return Fit()
     rows = filters - 1
-    totals = np.maximum(np.bincount(rows, weights, len(FILTERS)), np.finfo(float).tiny)
-    mags = mags - (np.bincount(rows, weights * mags, len(FILTERS)) / totals)[rows]
-    for template in templates:
-        trials = _peaks(template.grid, chi_square_drop(template.grid, times, mags, weights)[0])
-        steps = np.rint(np.outer(trials, times) % 1 * PHASE_STEPS).astype(int) % PHASE_STEPS
-        shapes = template.shapes
-        overlap = _shifted_sums(shapes, rows, steps, weights * mags).sum(axis=0)
-        mean_squares = _shifted_sums(shapes, rows, steps, weights) ** 2 / totals[:, None, None]
-        spread = (_shifted_sums(shapes**2, rows, steps, weights) - mean_squares).sum(axis=0)
-        amplitudes = np.maximum(overlap, 0) / np.maximum(spread, 1e-3 * totals.sum())
-        drops = amplitudes * overlap
-        trial, shift = np.unravel_index(drops.argmax(), drops.shape)
-        if drops[trial, shift] > best_drop:
-            best_drop, period, phase = drops[trial, shift], 1 / trials[trial], shift / PHASE_STEPS
-            epoch = (np.ceil(times[0] / period + phase) - phase) * period
-            explained = best_drop / (weights @ mags**2)
-            best = (template.name, period, amplitudes[trial, shift], phase, epoch, explained)
-    return best
+    mags = mags - np.bincount(rows, weights * mags)[rows] / np.bincount(rows, weights)[rows]
+    if not weights @ mags**2 > 0:
+        return Fit()
+    fits = (_fit(template, times, rows, mags, weights) for template in templates)
+    useful = [fit for fit in fits if fit.explained > 0]
+    return max(useful, key=lambda fit: fit.explained, default=Fit())
+
+
+def _fit(
+    template: Template, times: np.ndarray, rows: np.ndarray, mags: np.ndarray, weights: np.ndarray
+) -> Fit:
+    """Try every shift of a template at the strongest periods. `rows` holds each point's filter.
+
+    Folded into phase steps, the least-squares sums for all shifts are circular correlations.
+    """
+    trials = _peaks(template.grid, chi_square_drop(template.grid, times, mags, weights)[0])
+    steps = np.rint(np.outer(trials, times) * PHASE_STEPS).astype(int) % PHASE_STEPS
+    layout = (len(FILTERS), len(trials), PHASE_STEPS)
+    cells = np.ravel_multi_index((rows, np.arange(len(trials))[:, None], steps), layout).ravel()
+    folded_weights, folded_mags = (
+        np.bincount(cells, np.tile(values, len(trials)), np.prod(layout)).reshape(layout)
+        for values in (weights, weights * mags)
+    )
+    totals = np.maximum(folded_weights.sum(axis=2, keepdims=True), np.finfo(float).tiny)
+    shifted = template.shifted
+    overlap = (folded_mags @ shifted).sum(axis=0)
+    spread = (folded_weights @ shifted**2 - (folded_weights @ shifted) ** 2 / totals).sum(axis=0)
+    amplitudes = np.maximum(overlap, 0) / np.maximum(spread, 1e-3 * weights.sum())
+    explained = amplitudes * overlap / (weights @ mags**2)
+
+    best = np.unravel_index(explained.argmax(), explained.shape)
+    period, phase = 1 / trials[best[0]], best[1] / PHASE_STEPS
+    epoch = (np.ceil(times[0] / period + phase) - phase) * period
+    return Fit(template.name, period, amplitudes[best], phase, epoch, explained[best])
 
 
 def _peaks(grid: FrequencyGrid, power: np.ndarray) -> np.ndarray:
     """The frequencies of the highest local maxima."""
-    padded = np.concatenate([[-np.inf], power, [-np.inf]])
-    tops = np.flatnonzero((power >= padded[:-2]) & (power >= padded[2:]))
+    rising = np.concatenate([[True], power[1:] > power[:-1], [False]])
+    tops = np.flatnonzero(rising[:-1] & ~rising[1:])
     return (grid.first + tops[np.argsort(power[tops])[-TRIAL_PEAKS:]]) / grid.steps_per_cycle
-
-
-def _shifted_sums(
-    shapes: np.ndarray, rows: np.ndarray, steps: np.ndarray, values: np.ndarray
-) -> np.ndarray:
-    """By filter, trial and shift, the sum over the points of value times shifted shape."""
-    folded = np.zeros((len(shapes), len(steps), PHASE_STEPS))
-    trials = np.arange(len(steps))[:, None]
-    np.add.at(folded, (rows, trials, steps), np.tile(values, (len(steps), 1)))
-    return np.fft.irfft(np.fft.rfft(folded).conj() * np.fft.rfft(shapes)[:, None], PHASE_STEPS)

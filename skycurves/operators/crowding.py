@@ -6,22 +6,17 @@ from pyspark.sql import functions as F
 from skycurves.functions.metrics import SPHERE
 from skycurves.scaling.frames import first_rows, materialize
 from skycurves.spatial.linking import link_points
-from skycurves.spatial.neighbours import Search
+from skycurves.spatial.neighbours import Targets
 
 
 def nearest_neighbours(
     objects: DataFrame, count: int = 3, radius_arcsec: float = 15.0
 ) -> DataFrame:
     """Each object's `count` nearest other objects within the radius."""
-    objects = materialize(objects.select("objid", "ra", "dec"))
+    targets = Targets(objects.selectExpr("objid AS neighbour_id", "ra", "dec"), radius_arcsec)
+    probes = targets.rows.withColumnRenamed("neighbour_id", "objid")
     # One more than asked for, since an object usually finds itself.
-    nearest = Search(radius_arcsec).nearest_few(
-        objects,
-        objects.withColumnRenamed("objid", "neighbour_id"),
-        ["objid"],
-        "neighbour_id",
-        count + 1,
-    )
+    nearest = targets.nearest_few(probes, ["objid"], "neighbour_id", count + 1)
     others = nearest.where("objid != neighbour_id")
     ranked = first_rows(others, ["objid"], ["rank"], count, "neighbour_rank")
     return ranked.select("objid", "neighbour_rank", "neighbour_id", "sep_arcsec")
@@ -35,19 +30,17 @@ def dense_groups(
     A border object that touches several groups joins the one with the smallest id.
     """
     objects = materialize(objects.select("objid", "ra", "dec"))
-    search = Search(radius_arcsec)
     counted = materialize(
-        search.tallies(objects, objects.drop("objid"))
+        Targets(objects.drop("objid"), radius_arcsec)
+        .tallies(objects)
         .groupBy(*objects.columns)
         .agg((F.sum("n_targets") - 1).alias("n_neighbours"))
     )
     is_core = F.col("n_neighbours") >= min_neighbours
-    cores = materialize(link_points(counted.where(is_core), "objid", radius_arcsec, SPHERE))
-    others = (
-        search.pairs(counted.where(~is_core), cores.select("ra", "dec", "group_id"), how="left")
-        .groupBy("objid", "n_neighbours")
-        .agg(F.min("group_id").alias("group_id"))
-    )
+    cores = link_points(counted.where(is_core), "objid", radius_arcsec, SPHERE)
+    cores = Targets(cores.selectExpr("objid AS core_id", "group_id", "ra", "dec"), radius_arcsec)
+    borders = cores.pairs(counted.where(~is_core)).groupBy("objid").agg(F.min("group_id"))
+    groups = cores.rows.selectExpr("core_id AS objid", "group_id").union(borders)
     kind = F.when(is_core, "core").when(F.col("group_id").isNotNull(), "border").otherwise("field")
-    members = cores.drop("ra", "dec").unionByName(others)
+    members = counted.join(groups, "objid", "left")
     return members.select("objid", "n_neighbours", kind.alias("member_type"), "group_id")

@@ -1,15 +1,18 @@
 """Finding what no catalog lists: overlooked stars and moving objects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import SPHERE
 from skycurves.functions.sphere import along_great_circle, direction_of, position
 from skycurves.operators.conversion import distinct_detections
 from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC
-from skycurves.scaling.frames import materialize, spread
+from skycurves.scaling.frames import broadcast_if_small, materialize, spread
 from skycurves.spatial.linking import link_points
-from skycurves.spatial.neighbours import Search
+from skycurves.spatial.neighbours import Targets
+
+_NIGHT = ["file_id", "night"]
+_EPOCH = [*_NIGHT, "mjd"]
 
 
 def cluster_orphans(
@@ -20,7 +23,7 @@ def cluster_orphans(
 ) -> DataFrame:
     """Group the detections that match no object, by chains of close pairs, and describe each."""
     detections = accepted.select("det_id", "matchid", "expid", "mjd", "ra", "dec")
-    orphans = Search(match_arcsec).unmatched(detections, objects)
+    orphans = Targets(objects.select("ra", "dec"), match_arcsec).unmatched(detections)
     groups = link_points(distinct_detections(orphans), "det_id", link_arcsec, SPHERE)
     return groups.groupBy("group_id").agg(
         F.count("*").alias("n_detections"),
@@ -44,7 +47,19 @@ def link_moving_objects(
     The two ends of a track are found by a search as wide as an object can travel in that night.
     Each exposure time between them gives one place at which to look for the middle point.
     """
-    night = ["file_id", "night"]
+    points = _one_off_detections(transients)
+    reach = max_arcsec_per_day * (F.col("dawn") - F.col("dusk")) + max_miss_arcsec
+    ends = _track_ends(points, reach).where(
+        (F.col("sep_arcsec") >= min_travel_arcsec) & (F.col("speed") <= max_arcsec_per_day)
+    )
+    middles = points.selectExpr("det_id AS det_id2", *_EPOCH, "ra", "dec")
+    expected = _places_between(ends, materialize(points.select(*_EPOCH).distinct()))
+    tracks = Targets(middles, max_miss_arcsec, on=_EPOCH).pairs(expected)
+    return tracks.select("det_id1", "det_id2", "det_id3", *_NIGHT, "speed")
+
+
+def _one_off_detections(transients: DataFrame) -> DataFrame:
+    """Transients seen once, in nights of three or more times that run from `dusk` to `dawn`."""
     columns = ["det_id", "file_id", "mjd", "ra", "dec"]
     points = materialize(
         transients.groupBy("matchid")
@@ -52,41 +67,38 @@ def link_moving_objects(
         .where("det_id = first_id")
         .select(*columns, F.floor("mjd").alias("night"))
     )
-    epochs = points.select(*night, "mjd").distinct()
-    spans = (
-        epochs.groupBy(*night)
-        .agg(F.min("mjd").alias("dusk"), F.max("mjd").alias("dawn"), F.count("*").alias("n"))
-        .where("n >= 3")
+    nights = points.groupBy(*_NIGHT).agg(
+        F.min("mjd").alias("dusk"), F.max("mjd").alias("dawn"), F.count_distinct("mjd").alias("n")
     )
-    visit = [*night, "dusk", "dawn"]
-    points = materialize(spread(points.join(spans.select(*visit), night), "det_id"))
+    return materialize(spread(points.join(nights.where("n >= 3").drop("n"), _NIGHT), "det_id"))
 
-    def numbered(place: int) -> DataFrame:
-        return points.withColumnsRenamed({"det_id": f"det_id{place}", "mjd": f"mjd{place}"})
 
-    reach = max_arcsec_per_day * (F.col("dawn") - F.col("dusk")) + max_miss_arcsec
-    ends = (
-        Search(reach, on=visit)
-        .pairs(numbered(1).where("mjd1 < dawn"), numbered(3).where("mjd3 > dusk"))
+def _track_ends(points: DataFrame, reach_arcsec: Column) -> DataFrame:
+    """Each detection with the later ones of its night that lie within reach, and the `speed`."""
+    first, last = (
+        points.withColumnsRenamed({"det_id": f"det_id{place}", "mjd": f"mjd{place}"})
+        for place in (1, 3)
+    )
+    return (
+        Targets(last.where("mjd3 > dusk"), reach_arcsec, on=[*_NIGHT, "dusk", "dawn"])
+        .pairs(first.where("mjd1 < dawn"))
         .where("mjd1 < mjd3")
         .withColumn("speed", F.expr("try_divide(sep_arcsec, mjd3 - mjd1)"))
-        .where((F.col("sep_arcsec") >= min_travel_arcsec) & (F.col("speed") <= max_arcsec_per_day))
     )
+
+
+def _places_between(ends: DataFrame, epochs: DataFrame) -> DataFrame:
+    """Where steady motion from one end to the other leads at each time in between."""
     heading = along_great_circle(
         position(),
         position("target_ra", "target_dec"),
         F.col("sep_arcsec"),
         F.expr("try_divide(mjd - mjd1, mjd3 - mjd1)"),
     )
-    track = ["det_id1", "det_id3", *night, "speed", "mjd"]
-    expected = (
-        ends.join(epochs, night)
+    ra, dec = direction_of([F.col(axis) for axis in "xyz"])
+    return (
+        ends.join(broadcast_if_small(epochs), _NIGHT)
         .where("mjd1 < mjd AND mjd < mjd3")
         .withColumns(dict(zip("xyz", heading)))
-        .select(*track, *"xyz")
+        .select("det_id1", "det_id3", "speed", *_EPOCH, ra.alias("ra"), dec.alias("dec"))
     )
-    ra, dec = direction_of([F.col(axis) for axis in "xyz"])
-    expected = expected.select(*track, ra.alias("ra"), dec.alias("dec"))
-    middles = points.selectExpr("det_id AS det_id2", *night, "mjd", "ra", "dec")
-    tracks = Search(max_miss_arcsec, on=[*night, "mjd"]).pairs(expected, middles)
-    return tracks.select("det_id1", "det_id2", "det_id3", *night, "speed")

@@ -8,21 +8,20 @@ from skycurves.functions.zones import subzone_of
 from skycurves.scaling.components import connected_components, relabel
 from skycurves.scaling.frames import materialize, suffixed
 from skycurves.scaling.groups import with_group_totals
+from skycurves.spatial.grid import JoinGrid
 from skycurves.spatial.linking import link_points
-from skycurves.spatial.neighbours import Search
+from skycurves.spatial.neighbours import Targets
 
 MATCH_RADIUS_ARCSEC = 1.5
 
 
 def self_match_pairs(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
     """All ordered pairs of close sources within each subzone, each source with itself too."""
-    sources = materialize(zoned.select("zone", "subzone", "matchid", "ra", "dec"))
-    pairs = Search(radius_arcsec, FLAT, on=["subzone"]).pairs(
-        sources.withColumnRenamed("matchid", "id1"),
-        sources.drop("zone").withColumnRenamed("matchid", "id2"),
-    )
+    sources = zoned.selectExpr("zone", "subzone", "matchid AS id2", "ra", "dec")
+    targets = Targets(sources, radius_arcsec, FLAT, on=["subzone"])
+    pairs = targets.pairs(targets.rows.withColumnsRenamed({"id2": "id1", "zone": "zone1"}))
     return pairs.selectExpr(
-        "zone",
+        "zone1 AS zone",
         "subzone",
         "id1",
         "ra AS ra1",
@@ -203,7 +202,7 @@ def extend_families(
     """
     columns = ["matchid", "ra", "dec"]
     new = materialize(delivery.select(*columns).join(stored, "matchid", "left_anti"))
-    close_by = Search(radius_arcsec, metric).near_any(stored.select(*columns, "family_id"), new)
+    close_by = JoinGrid(radius_arcsec, metric).near_any(stored.select(*columns, "family_id"), new)
     is_stored = F.col("family_id").isNotNull()
     points = close_by.unionByName(new, allowMissingColumns=True)
     linked = link_points(points, "matchid", radius_arcsec, metric, settled=is_stored)

@@ -7,7 +7,7 @@ from skycurves.functions.sphere import has_valid_position, offsets_arcsec, posit
 from skycurves.operators.zoning import without_zone_copies
 from skycurves.scaling.frames import first_rows, materialize, suffixed
 from skycurves.scaling.groups import Groups
-from skycurves.spatial.neighbours import Search
+from skycurves.spatial.neighbours import Targets
 
 CATALOG_RADIUS_ARCSEC = 2.0
 
@@ -29,7 +29,7 @@ def match_all(
     detections: DataFrame, objects: DataFrame, radius_arcsec: float = CATALOG_RADIUS_ARCSEC
 ) -> DataFrame:
     """Every detection row with every object within the radius, and its offset from the object."""
-    return _with_offsets(Search(radius_arcsec).pairs(detections, objects))
+    return _with_offsets(Targets(objects, radius_arcsec).pairs(detections))
 
 
 def match_nearest(
@@ -39,8 +39,8 @@ def match_nearest(
     how: str = "left",
 ) -> DataFrame:
     """Each detection once, with its nearest object; `how="inner"` drops those without one."""
-    keys = _detection_key(detections)
-    return _with_offsets(Search(radius_arcsec).nearest(detections, objects, keys, "objid", how=how))
+    targets = Targets(objects, radius_arcsec)
+    return _with_offsets(targets.nearest(detections, _detection_key(detections), "objid", how=how))
 
 
 def best_per_exposure(matches: DataFrame, *tie_breakers: str) -> DataFrame:
@@ -66,8 +66,8 @@ def match_stars(
 ) -> DataFrame:
     """Each listed star that has a light curve nearby, with the nearest one's id and counts."""
     objects = curves.select("objid", "ra", "dec", "nobs_g", "nobs_r", "nobs_i")
-    matched = Search(radius_arcsec).nearest(
-        stars.where(has_valid_position()), objects, ["star_id"], "objid", TIE_ARCSEC
+    matched = Targets(objects, radius_arcsec).nearest(
+        stars.where(has_valid_position()), ["star_id"], "objid", TIE_ARCSEC
     )
     return matched.drop("target_ra", "target_dec")
 
@@ -81,7 +81,7 @@ def flag_listed(
 ) -> DataFrame:
     """Add a column that says whether any valid position of a list lies within the radius."""
     places = listed.where(has_valid_position()).select("ra", "dec", F.lit(True).alias(flag))
-    nearest = Search(radius_arcsec).nearest(rows, places, [key], flag, how="left")
+    nearest = Targets(places, radius_arcsec).nearest(rows, [key], flag, how="left")
     return nearest.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
@@ -92,9 +92,9 @@ def transient_counterparts(
     near_source_arcsec: float = 5.0,
 ) -> DataFrame:
     """The nearest lasting source of each transient, and how the two are related."""
-    nearest = Search(near_source_arcsec).nearest(
+    targets = Targets(sources.selectExpr("matchid AS source_id", "ra", "dec"), near_source_arcsec)
+    nearest = targets.nearest(
         transients.selectExpr("matchid AS transient_id", "nrec", "ra", "dec"),
-        sources.selectExpr("matchid AS source_id", "ra", "dec"),
         ["transient_id"],
         "source_id",
         TIE_ARCSEC,
@@ -115,7 +115,7 @@ def mutual_best_matches(
 ) -> DataFrame:
     """Pairs of a family, at its members' mean position, and an object that choose each other."""
     families = members.groupBy("family_id").agg(F.avg("ra").alias("ra"), F.avg("dec").alias("dec"))
-    candidates = Search(radius_arcsec).pairs(families, objects.select("objid", "ra", "dec"))
+    candidates = Targets(objects.select("objid", "ra", "dec"), radius_arcsec).pairs(families)
     candidates = materialize(candidates.select("family_id", "objid", "sep_arcsec"))
 
     def choices(chooser: str, chosen: str, count: str) -> DataFrame:
@@ -154,7 +154,7 @@ def cone_search(stars: DataFrame, sources: DataFrame, radius_arcsec: float) -> D
     """All sources within the radius of each listed star, ranked by distance."""
     centres = stars.where(has_valid_position()).select("star_id", "ra", "dec")
     columns = ["star_id", "matchid", "filterid", "nrec", "sep_arcsec"]
-    found = materialize(Search(radius_arcsec).pairs(sources, centres).select(*columns))
+    found = materialize(Targets(centres, radius_arcsec).pairs(sources).select(*columns))
     ranked = Groups.of(found, ["star_id"]).apply(
         lambda cone: cone.with_rank("sep_rank", ["sep_arcsec", "matchid"]).rows
     )
@@ -178,9 +178,8 @@ def match_radius_curve(
     probes = sources.withColumn("shifted", F.explode(F.lit([False, True]))).withColumn(
         "dec", F.when(F.col("shifted"), F.col("dec") + shift_degrees).otherwise(F.col("dec"))
     )
-    nearest = Search(steps * step_arcsec).nearest_few(
-        probes, objects.select("objid", "ra", "dec"), ["matchid", "shifted"], "objid", 2
-    )
+    targets = Targets(objects.select("objid", "ra", "dec"), steps * step_arcsec)
+    nearest = targets.nearest_few(probes, ["matchid", "shifted"], "objid", 2)
     first_step = (F.floor(F.col("sep_arcsec") / step_arcsec) + 1).cast("int")
     counted = {
         "n_matched": "NOT shifted AND rank = 1",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skycurves.functions import sphere, zones
 from skycurves.scaling.frames import broadcast_if_small, materialize
-from skycurves.spatial import grid
+from skycurves.spatial import boxes
 
 # Up to this extent, arcs and their chords differ by less than a millionth of an arcsec.
 COMPACT_ARCSEC = 60
@@ -56,15 +56,15 @@ def _vector_moments(accepted: DataFrame) -> DataFrame:
     moments = vectors.groupBy("matchid").agg(
         F.count("*").alias("nrec"),
         *(F.avg(axis).alias(axis) for axis in _AXES),
-        *grid.extent_aggregates(_AXES),
+        *boxes.extent_aggregates(_AXES),
         F.expr("var_pop(x) + var_pop(y) + var_pop(z) AS variance"),
         F.expr("min(ra) < max(ra) OR min(dec) < max(dec) AS scattered"),
     )
     mean = [F.col(axis) for axis in _AXES]
-    length = F.sqrt(grid.squared_length(mean))
+    length = F.sqrt(boxes.squared_length(mean))
     ra, dec = sphere.direction_of(mean)
     rms_chord = F.sqrt(2 * F.col("variance") / (1 + length))
-    diagonal = F.sqrt(grid.squared_span(grid.extent_of(_AXES), grid.extent_of(_AXES)))
+    diagonal = F.sqrt(boxes.squared_span(boxes.extent_of(_AXES), boxes.extent_of(_AXES)))
     return moments.where(length * F.col("nrec") >= MIN_RESULTANT).select(
         "matchid",
         ra.alias("ra"),

@@ -1,17 +1,28 @@
-"""Square grids and bounding boxes in the Euclidean space of a `Metric`."""
+"""Square grids that turn a join by distance into an ordinary equi-join.
+
+Both sides of such a join have the columns `ra` and `dec`. Each *probe* stays in its own cell and
+each *target* is copied to the few cells within the radius, so a close pair meets exactly once.
+"""
 
-import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BITS_PER_AXIS = 21
+from skycurves.functions.metrics import SPHERE, Metric
+from skycurves.functions.sphere import position
+from skycurves.scaling.frames import broadcast_if_small, materialize
+
+# Side of a join cell in radii. Wider cells mean fewer copies but more candidates per probe.
+CELL_RADII = 6
 
-# The lowest and the highest coordinate on each axis.
-Extent = Sequence[tuple[Column, Column]]
+# Distances in arcsec below which coordinates in double precision stop telling points apart.
+RESOLUTION_ARCSEC = 1e-8
+
+_BITS_PER_AXIS = 21
 
 
 def cell_key(indexes: Iterable[Column]) -> Column:
@@ -44,44 +55,46 @@ def copy_to_cells(
     return rows.withColumn("_cell", cell_key(map(F.col, names))).drop(*names)
 
 
-def box_side(length: float) -> float:
-    """The largest power of two that does not exceed a length."""
-    return 2.0 ** math.floor(math.log2(length))
+@dataclass(frozen=True)
+class JoinGrid:
+    """The grid for a radius, a metric and the columns on which both sides of a pair must agree.
 
-
-def box_key(axes: Sequence[str], side: float) -> Column:
-    """The box that holds a point. Boxes whose sides are powers of two nest exactly, at any depth.
-
-    With side 0 every distinct point is a box.
+    The radius may be an expression over the `on` columns.
     """
-    return F.struct(
-        *((F.col(axis) - F.col(axis) % side if side else F.col(axis)).alias(axis) for axis in axes)
-    )
-
-
-def extent_aggregates(axes: Sequence[str]) -> list[Column]:
-    """Aggregates for the bounding box of a group of points; `extent_of` reads them."""
-    lows = [F.min(axis).alias(f"{axis}_low") for axis in axes]
-    return lows + [F.max(axis).alias(f"{axis}_high") for axis in axes]
-
-
-def extent_of(axes: Sequence[str], suffix: str = "") -> Extent:
-    """The bounding box that `extent_aggregates` left in a row."""
-    return [(F.col(f"{axis}_low{suffix}"), F.col(f"{axis}_high{suffix}")) for axis in axes]
-
-
-def squared_length(components: Iterable[Column]) -> Column:
-    """Sum of squares."""
-    return reduce(add, (component * component for component in components))
-
-
-def squared_gap(first: Extent, second: Extent) -> Column:
-    """No point of one box is nearer to a point of the other than this, squared."""
-    return squared_length(
-        F.greatest(a[0] - b[1], b[0] - a[1], F.lit(0.0)) for a, b in zip(first, second)
-    )
-
 
-def squared_span(first: Extent, second: Extent) -> Column:
-    """No point of one box is farther from a point of the other than this, squared."""
-    return squared_length(F.greatest(a[1] - b[0], b[1] - a[0]) for a, b in zip(first, second))
+    radius_arcsec: float | Column
+    metric: Metric = SPHERE
+    on: Sequence[str] = ()
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that name a cell."""
+        return ["_cell", *self.on]
+
+    def placed(self, probes: DataFrame) -> DataFrame:
+        """Each probe with its own cell."""
+        coordinates = self.metric.coordinates(position())
+        return probes.withColumn("_cell", home_cell(coordinates, self._reach * CELL_RADII))
+
+    def copied(self, targets: DataFrame) -> DataFrame:
+        """Each target with every cell from which a probe can reach it."""
+        coordinates = self.metric.coordinates(position())
+        return copy_to_cells(targets, coordinates, self._reach * CELL_RADII, self._reach)
+
+    def join(self, placed: DataFrame, copied: DataFrame, how: str) -> DataFrame:
+        """Join the close pairs; the target's position becomes `target_ra` and `target_dec`."""
+        renamed = {name: f"target_{name}" for name in ["ra", "dec", *self.keys]}
+        target = position("target_ra", "target_dec")
+        close = self.metric.within(position(), target, self.radius_arcsec)
+        condition = [*(F.col(name) == F.col(renamed[name]) for name in self.keys), close]
+        joined = placed.join(copied.withColumnsRenamed(renamed), condition, how)
+        return joined.drop("_cell", *(renamed[name] for name in self.keys))
+
+    def near_any(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """The probes in cells that a target reaches: all that have a pair, and some more."""
+        cells = broadcast_if_small(materialize(self.copied(targets).select(*self.keys).distinct()))
+        return self.placed(probes).join(cells, self.keys, "left_semi").select(*probes.columns)
+
+    @property
+    def _reach(self) -> float | Column:
+        return (self.radius_arcsec + RESOLUTION_ARCSEC) / 3600

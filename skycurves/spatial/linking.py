@@ -22,7 +22,7 @@ from skycurves.scaling.frames import (
     suffixed,
     union_all,
 )
-from skycurves.spatial import grid
+from skycurves.spatial import boxes, grid
 
 # Cells with fewer points than this are compared point by point, fuller ones box by box.
 POINTS_PER_CELL = 32
@@ -104,7 +104,7 @@ def _compare_cells(
     nearby = " AND ".join(f"abs({index}_a - {index}_b) <= {CELL_REACH}" for index in indexes)
 
     def close(a: Column, b: Column) -> Column:
-        distance = grid.squared_length(a[axis] - b[axis] for axis in axes)
+        distance = boxes.squared_length(a[axis] - b[axis] for axis in axes)
         return ~(a["_settled"] & b["_settled"]) & (distance < chord * chord)
 
     full = F.greatest(F.size("points_a"), F.size("points_b")) == POINTS_PER_CELL
@@ -130,19 +130,19 @@ def _compare_boxes(
     between are cut further, and a pair of single positions is never in between.
     """
     edges = []
-    side, parent = grid.box_side(chord), F.lit(0)
+    side, parent = boxes.box_side(chord), F.lit(0)
     undecided = doubtful.withColumns({"parent_a": parent, "parent_b": parent})
-    gap = grid.squared_gap(grid.extent_of(axes, "_a"), grid.extent_of(axes, "_b"))
-    distance = grid.squared_length(F.col("at_a")[axis] - F.col("at_b")[axis] for axis in axes)
+    gap = boxes.squared_gap(boxes.extent_of(axes, "_a"), boxes.extent_of(axes, "_b"))
+    distance = boxes.squared_length(F.col("at_a")[axis] - F.col("at_b")[axis] for axis in axes)
     while not undecided.isEmpty():
         side /= 16
-        box = grid.box_key(axes, side)
-        boxes = members.groupBy("scope", "node", parent.alias("parent"), box.alias("box")).agg(
-            *grid.extent_aggregates(axes), F.min(F.struct(*axes)).alias("at")
+        box = boxes.box_key(axes, side)
+        parts = members.groupBy("scope", "node", parent.alias("parent"), box.alias("box")).agg(
+            *boxes.extent_aggregates(axes), F.min(F.struct(*axes)).alias("at")
         )
         judged = materialize(
-            undecided.join(suffixed(boxes, "_a", keep=["scope"]), ["node_a", "scope", "parent_a"])
-            .join(suffixed(boxes, "_b", keep=["scope"]), ["node_b", "scope", "parent_b"])
+            undecided.join(suffixed(parts, "_a", keep=["scope"]), ["node_a", "scope", "parent_a"])
+            .join(suffixed(parts, "_b", keep=["scope"]), ["node_b", "scope", "parent_b"])
             .where(gap < chord * chord)
             .select(*_EDGE, "box_a", "box_b", (distance < chord * chord).alias("linked"))
         )

@@ -1,12 +1,9 @@
-"""Joins by distance on the sky: all neighbours, the nearest ones, or only their number.
+"""Searches by distance on the sky: all neighbours, the nearest ones, or only their number.
 
-Both sides of a join have the columns `ra` and `dec`. Each *probe* stays in its own grid cell and
-each *target* is copied to the few cells within the radius, so a pair meets exactly once, in an
-ordinary equi-join. Pass the larger table as the probes. Spark chooses between broadcast and
-shuffle from the measured sizes, and adaptive execution splits a cell with very many probes.
-
-Cells crowded with targets are the harder case. There the searches that need not list every pair
-do not visit every pair either.
+Make the smaller table the targets and pass the larger one as the probes. The targets are counted
+per grid cell first. If they are few they are broadcast, and the probes are not shuffled at all.
+If some cell is crowded with them, the searches that need not list every pair do not visit every
+pair either, and the one that must cuts the cell into slices for many tasks.
 """
 
 from collections.abc import Sequence
@@ -17,55 +14,71 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import SPHERE, Metric
 from skycurves.functions.sphere import position
-from skycurves.scaling.frames import broadcast_if_small, first_rows, materialize, spread, union_all
+from skycurves.scaling.frames import broadcast_if_small, first_rows, materialize, spread
 from skycurves.scaling.groups import with_group_totals
 from skycurves.session import MAX_CELL_POINTS, size_limit
-from skycurves.spatial import grid
-
-# Side of a join cell in radii. Wider cells mean fewer copies but more candidates per probe.
-CELL_RADII = 6
+from skycurves.spatial.counting import count_by_boxes
+from skycurves.spatial.grid import RESOLUTION_ARCSEC, JoinGrid
 
 # Factor by which a search in a crowded cell narrows from one level to the next.
 NARROWING = 4
 
-# Distances in arcsec below which coordinates in double precision stop telling points apart.
-RESOLUTION_ARCSEC = 1e-8
 
-_AXES = ["_x", "_y", "_z"]
+@dataclass(frozen=True)
+class _Wanted:
+    """What a nearest-neighbour search has to find for each probe."""
+
+    probe_keys: list[str]
+    target_id: str
+    count: int = 1
+    tie_arcsec: float = 0.0
 
 
-@dataclass(frozen=True)
-class Search:
-    """A radius, a metric and the columns on which both sides of a pair must agree.
+class Targets:
+    """Rows with `ra` and `dec`, prepared once to be searched by any number of probe tables.
 
-    The radius may be an expression over the `on` columns.
+    A pair must be less than the radius apart and agree in the `on` columns. For `pairs`, the
+    radius may be an expression over those columns.
     """
 
-    radius_arcsec: float | Column
-    metric: Metric = SPHERE
-    on: Sequence[str] = ()
-
-    def pairs(self, probes: DataFrame, targets: DataFrame, how: str = "inner") -> DataFrame:
-        """Every probe with every target that is less than the radius away.
+    def __init__(
+        self,
+        rows: DataFrame,
+        radius_arcsec: float | Column,
+        metric: Metric = SPHERE,
+        on: Sequence[str] = (),
+    ):
+        self.rows = materialize(rows)
+        self.grid = JoinGrid(radius_arcsec, metric, on)
+        copies = self.grid.copied(self.rows)
+        sizes = copies.groupBy(*self.grid.keys).count()
+        n_copies, fullest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+        self._copies = broadcast_if_small(copies, n_copies)
+
+        limit = size_limit(rows.sparkSession, MAX_CELL_POINTS)
+        self._crowded: DataFrame | None = None
+        if fullest > limit:
+            slices = sizes.select(*self.grid.keys, F.ceil(F.col("count") / limit).alias("_slices"))
+            self._crowded = broadcast_if_small(materialize(slices.where("_slices > 1")))
+
+    def pairs(self, probes: DataFrame) -> DataFrame:
+        """Every probe with every target within the radius.
 
         Returns the columns of both and `sep_arcsec`, with the target's position renamed to
-        `target_ra` and `target_dec`. With `how="left"`, probes without a target stay.
+        `target_ra` and `target_dec`.
         """
-        separation = self.metric.separation(position(), position("target_ra", "target_dec"))
-        return self._joined(probes, targets, how).withColumn("sep_arcsec", separation)
+        return self._joined(probes, "inner")
 
-    def unmatched(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+    def unmatched(self, probes: DataFrame) -> DataFrame:
         """The probes that have no target within the radius."""
-        return self._joined(probes, targets.select("ra", "dec", *self.on).distinct(), "left_anti")
-
-    def near_any(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """The probes in cells that a target reaches: all that have a pair, and some more."""
-        return self._probes_in(probes, self._copied(targets).select(*self._cell).distinct())
+        places = self._copies
+        if self._crowded is not None:
+            places = places.select("ra", "dec", *self.grid.keys).distinct()
+        return self.grid.join(self.grid.placed(probes), places, "left_anti")
 
     def nearest(
         self,
         probes: DataFrame,
-        targets: DataFrame,
         probe_keys: Sequence[str],
         target_id: str,
         tie_arcsec: float = 0.0,
@@ -74,165 +87,101 @@ class Search:
         """For each probe key the pair with the nearest target; repeated probes count once.
 
         Separations within `tie_arcsec` of the smallest tie, and the smallest `target_id` wins.
+        With `how="left"`, probes without a target stay.
         """
-        wanted = _Wanted(list(probe_keys), target_id, 1, tie_arcsec)
-        pairs = self._candidates(probes, materialize(targets), wanted, how)
-        if not tie_arcsec:
-            return first_rows(pairs, probe_keys, ["sep_arcsec", target_id])
-        pairs = with_group_totals(pairs, probe_keys, _closest=F.min("sep_arcsec"))
-        beaten = F.col("sep_arcsec") - F.col("_closest") > tie_arcsec
-        return first_rows(pairs, probe_keys, [beaten, target_id]).drop("_closest")
+        pairs = self._candidates(probes, _Wanted(list(probe_keys), target_id, 1, tie_arcsec), how)
+        distance = F.col("sep_arcsec")
+        if tie_arcsec:
+            pairs = with_group_totals(pairs, probe_keys, _closest=F.min(distance))
+            distance = distance - F.col("_closest") > tie_arcsec
+        order = [distance.asc_nulls_last(), target_id]
+        return first_rows(pairs, probe_keys, order).drop("_closest")
 
     def nearest_few(
-        self,
-        probes: DataFrame,
-        targets: DataFrame,
-        probe_keys: Sequence[str],
-        target_id: str,
-        count: int,
+        self, probes: DataFrame, probe_keys: Sequence[str], target_id: str, count: int
     ) -> DataFrame:
         """The `count` nearest targets of each distinct probe, numbered from 1 in `rank`."""
-        wanted = _Wanted(list(probe_keys), target_id, count, 0.0)
-        pairs = self._candidates(probes, materialize(targets), wanted, "inner")
+        pairs = self._candidates(probes, _Wanted(list(probe_keys), target_id, count), "inner")
         return first_rows(pairs, probe_keys, ["sep_arcsec", target_id], count, "rank")
 
-    def tallies(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """Count targets on the sphere without listing them: sum `n_targets` over a probe's rows.
+    def tallies(self, probes: DataFrame) -> DataFrame:
+        """Count the targets without listing them: sum `n_targets` over a probe's rows.
 
         Returns the probe's columns, `n_targets`, and the target columns other than the position,
         by which the count may be filtered or divided. Probes without a target give no row.
         """
-        targets = materialize(targets)
-        if self._crowded_cells(targets).isEmpty():
-            pairs = self.pairs(probes, targets).drop("target_ra", "target_dec", "sep_arcsec")
-            return pairs.withColumn("n_targets", F.lit(1).cast("long"))
-        return self._tallies_by_box(probes, targets)
-
-    @property
-    def _cell(self) -> list[str]:
-        return ["_cell", *self.on]
-
-    @property
-    def _reach(self) -> float | Column:
-        return (self.radius_arcsec + RESOLUTION_ARCSEC) / 3600
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        coordinates = self.metric.coordinates(position())
-        return rows.withColumn("_cell", grid.home_cell(coordinates, self._reach * CELL_RADII))
-
-    def _copied(self, rows: DataFrame) -> DataFrame:
-        coordinates = self.metric.coordinates(position())
-        return grid.copy_to_cells(rows, coordinates, self._reach * CELL_RADII, self._reach)
+        def one_by_one(few: DataFrame) -> DataFrame:
+            pairs = self.pairs(few).drop("target_ra", "target_dec", "sep_arcsec")
+            return pairs.withColumn("n_targets", F.lit(1).cast("long"))
 
-    def _joined(self, probes: DataFrame, targets: DataFrame, how: str) -> DataFrame:
-        renamed = {name: f"target_{name}" for name in ["ra", "dec", *self._cell]}
-        close = self.metric.within(
-            position(), position("target_ra", "target_dec"), self.radius_arcsec
+        if self._crowded is None:
+            return one_by_one(probes)
+        in_crowds, elsewhere = self._divided(probes)
+        return one_by_one(elsewhere).unionByName(
+            count_by_boxes(in_crowds, self._crowds(), self.grid)
         )
-        condition = [*(F.col(name) == F.col(renamed[name]) for name in self._cell), close]
-        return (
-            self._placed(probes)
-            .join(self._copied(targets).withColumnsRenamed(renamed), condition, how)
-            .drop("_cell", *(renamed[name] for name in self._cell))
-        )
-
-    def _probes_in(self, probes: DataFrame, cells: DataFrame, how: str = "left_semi") -> DataFrame:
-        cells = broadcast_if_small(materialize(cells))
-        return self._placed(probes).join(cells, self._cell, how).select(*probes.columns)
 
-    def _crowded_cells(self, targets: DataFrame) -> DataFrame:
-        limit = size_limit(targets.sparkSession, MAX_CELL_POINTS)
-        sizes = self._copied(targets).groupBy(*self._cell).count()
-        return sizes.where(F.col("count") > limit).drop("count")
+    def _joined(self, probes: DataFrame, how: str) -> DataFrame:
+        """The close pairs. A left join leaves a row for every slice in which a probe finds none.
 
-    def _candidates(
-        self, probes: DataFrame, targets: DataFrame, wanted: "_Wanted", how: str
-    ) -> DataFrame:
+        With a bounded number of targets under each key, a task's work follows its bytes, which
+        is what adaptive execution balances when it splits a key with very many probes.
+        """
+        grid, placed, copies = self.grid, self.grid.placed(probes), self._copies
+        if self._crowded is not None:
+            slices = F.coalesce("_slices", F.lit(1))
+            every = F.explode(F.sequence(F.lit(0), slices - 1))
+            one = F.pmod(F.xxhash64(*self.rows.columns), slices)
+            placed, copies = self._sliced(placed, every), self._sliced(grid.copied(self.rows), one)
+            grid = replace(grid, on=[*grid.on, "_slice"])
+        separation = grid.metric.separation(position(), position("target_ra", "target_dec"))
+        return grid.join(placed, copies, how).drop("_slice").withColumn("sep_arcsec", separation)
+
+    def _sliced(self, rows: DataFrame, number: Column) -> DataFrame:
+        counted = rows.join(self._crowded, self.grid.keys, "left")
+        return counted.select(*rows.columns, number.alias("_slice"))
+
+    def _divided(self, probes: DataFrame) -> list[DataFrame]:
+        """The probes in crowded cells, and the others."""
+        placed = self.grid.placed(probes)
+        return [
+            placed.join(self._crowded, self.grid.keys, how).select(*probes.columns)
+            for how in ("left_semi", "left_anti")
+        ]
+
+    def _crowds(self) -> DataFrame:
+        """The targets that a probe in a crowded cell can reach."""
+        place = ["ra", "dec", *self.grid.on]
+        reaching = self.grid.copied(self.rows).join(self._crowded, self.grid.keys, "left_semi")
+        return self.rows.join(materialize(reaching.select(*place).distinct()), place, "left_semi")
+
+    def _candidates(self, probes: DataFrame, wanted: _Wanted, how: str) -> DataFrame:
         """Pairs that are sure to include each probe's nearest targets.
 
         In crowded cells a narrower search runs first. A probe that finds enough targets there
         has no need of farther ones, and only the few that do not search the full radius.
         """
-        crowded = self._crowded_cells(targets)
-        narrow = replace(self, radius_arcsec=self.radius_arcsec / NARROWING)
-        if narrow.radius_arcsec < wanted.tie_arcsec + RESOLUTION_ARCSEC or crowded.isEmpty():
-            return self.pairs(probes, targets, how)
+        narrow = self.grid.radius_arcsec / NARROWING
+        if self._crowded is None or narrow < wanted.tie_arcsec + RESOLUTION_ARCSEC:
+            return self._joined(probes, how)
 
+        keys, metric, on = wanted.probe_keys, self.grid.metric, self.grid.on
+        in_crowds, elsewhere = self._divided(probes)
+        in_crowds = materialize(spread(in_crowds.dropDuplicates(keys), *keys))
         # Of many targets at one position only the smallest ids can win.
-        targets = materialize(
-            first_rows(targets, ["ra", "dec", *self.on], [wanted.target_id], wanted.count)
-        )
-        crowded = materialize(self._crowded_cells(targets))
-        hard = self._probes_in(probes, crowded).dropDuplicates(wanted.probe_keys)
-        hard = materialize(spread(hard, *wanted.probe_keys))
-        close_by = self._copied(targets).join(broadcast_if_small(crowded), self._cell, "left_semi")
-        close_by = materialize(close_by.select(*targets.columns).distinct())
-        found = materialize(narrow._candidates(hard, close_by, wanted, "inner"))
+        rivals = first_rows(self._crowds(), ["ra", "dec", *on], [wanted.target_id], wanted.count)
+        close_by = Targets(rivals, narrow, metric, on)
+        found = materialize(close_by._candidates(in_crowds, wanted, "inner"))
         settled = materialize(
-            found.where(F.col("sep_arcsec") + wanted.tie_arcsec < narrow.radius_arcsec)
-            .groupBy(*wanted.probe_keys)
+            found.where(F.col("sep_arcsec") + wanted.tie_arcsec < narrow)
+            .groupBy(*keys)
             .count()
             .where(F.col("count") >= wanted.count)
         )
-        unsettled = spread(hard.join(settled, wanted.probe_keys, "left_anti"), *wanted.probe_keys)
-        rest = self._probes_in(probes, crowded, "left_anti").unionByName(unsettled)
-        return self.pairs(rest, targets, how).unionByName(
-            found.join(settled, wanted.probe_keys, "left_semi")
-        )
-
-    def _tallies_by_box(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """Count whole boxes of targets, and open only those that the edge of a circle cuts."""
-        labels = [name for name in targets.columns if name not in ("ra", "dec")]
-        kept = probes.columns + [name for name in labels if name not in self.on]
-        located = dict(zip(_AXES, SPHERE.coordinates(position())))
-        chord = SPHERE.chord(self.radius_arcsec)
-        side = grid.box_side(chord / 2)
-        widest, *finer = _nested_boxes(targets.withColumns(located), labels, side)
-
-        probe, box = [(F.col(axis), F.col(axis)) for axis in _AXES], grid.extent_of(_AXES)
-        inside = grid.squared_span(probe, box) < chord * chord
-        cut = (grid.squared_gap(probe, box) < chord * chord) & ~inside
-        # A box stands at one of its targets, and all the others lie within two radii of that one.
-        wide = replace(self, radius_arcsec=3 * self.radius_arcsec)
-        levels = [wide.pairs(materialize(spread(probes.withColumns(located), "ra", "dec")), widest)]
-        for boxes in finer:
-            opened = levels[-1].where(cut).select(*kept, *_AXES, F.col("_box").alias("_parent"))
-            boxes = broadcast_if_small(boxes.drop("ra", "dec"))
-            levels.append(opened.join(boxes, ["_parent", *labels]))
-        return union_all(level.where(inside).select(*kept, "n_targets") for level in levels)
-
-
-@dataclass(frozen=True)
-class _Wanted:
-    """What a nearest-neighbour search has to find for each probe."""
-
-    probe_keys: list[str]
-    target_id: str
-    count: int
-    tie_arcsec: float
-
-
-def _nested_boxes(targets: DataFrame, labels: Sequence[str], side: float) -> list[DataFrame]:
-    """Ever finer boxes with their extent and number of targets; the last are single positions."""
-    boxes = materialize(
-        targets.groupBy("ra", "dec", *_AXES, *labels).agg(F.count("*").alias("n_targets"))
-    )
-    levels, parent_side = [], side
-    while True:
-        parent, box = grid.box_key(_AXES, parent_side), grid.box_key(_AXES, side)
-        level = materialize(
-            boxes.groupBy(parent.alias("_parent"), box.alias("_box"), *labels)
-            .agg(
-                *grid.extent_aggregates(_AXES),
-                F.min(F.struct("ra", "dec")).alias("_at"),
-                F.sum("n_targets").alias("n_targets"),
-                F.count("*").alias("_positions"),
-            )
-            .select("*", "_at.*")
+        farther = Targets(close_by.rows, self.grid.radius_arcsec, metric, on)
+        return (
+            self._joined(elsewhere, how)
+            .unionByName(found.join(settled, keys, "left_semi"))
+            .unionByName(farther._joined(in_crowds.join(settled, keys, "left_anti"), how))
         )
-        levels.append(level.drop("_at", "_positions"))
-        if not side:
-            return levels
-        fine_enough = level.where(F.col("_positions") > NARROWING**2).isEmpty()
-        parent_side = side
-        side = 0.0 if fine_enough or side < RESOLUTION_ARCSEC / 3600 else side / NARROWING

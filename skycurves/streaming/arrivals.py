@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skycurves.functions.measurements import unix_seconds
 from skycurves.operators.conversion import Headers
 from skycurves.schemas import RAW_DETECTIONS
-from skycurves.sources.folders import Folder, write_by_key
+from skycurves.sources.folders import Folder
 
 
 class DetectionStream(ABC):
@@ -68,9 +68,10 @@ def replay(stream: DetectionStream, archived: DataFrame, deliveries: int = 3) ->
     ends = archived.agg(F.percentile_approx(received, shares, 100)).first()[0] or []
     number = sum(((received > end).cast("int") for end in ends[:-1]), F.lit(0))
     with stream.output.staging() as staging:
-        waiting = write_by_key(archived.withColumn("delivery", number), "delivery", staging / "all")
+        waiting = staging / "deliveries"
+        archived.withColumn("delivery", number).write.parquet(waiting.path, partitionBy="delivery")
         for delivery in range(deliveries):
-            if waiting(delivery).exists():
-                waiting(delivery).move_to(stream.landing / f"delivery-{delivery:06d}")
+            if (folder := waiting / f"delivery={delivery}").exists():
+                folder.move_to(stream.landing / f"delivery-{delivery:06d}")
                 stream.catch_up()
     return stream.result()

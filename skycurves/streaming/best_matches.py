@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC, best_per_exposure, match_all
+from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC, best_per_exposure
 from skycurves.scaling.frames import materialize
 from skycurves.sources.keyed import KeyedTable
+from skycurves.spatial.neighbours import Targets
 from skycurves.streaming.arrivals import DetectionStream
 
 _SCHEMA = (
@@ -25,8 +26,7 @@ class BestMatchStream(DetectionStream):
         radius_arcsec: float = CATALOG_RADIUS_ARCSEC,
     ):
         super().__init__(landing_path, output_path, matchfiles)
-        self.objects = materialize(objects.select("objid", "ra", "dec"))
-        self.radius_arcsec = radius_arcsec
+        self.objects = Targets(objects.select("objid", "ra", "dec"), radius_arcsec)
         # Exposure ids rise with time, so as the first key they let a lookup skip older files.
         self.matches = KeyedTable(self.spark, f"{output_path}/matches", _SCHEMA, ["expid", "objid"])
 
@@ -35,7 +35,7 @@ class BestMatchStream(DetectionStream):
         return accepted.select("expid", "det_id", "filterid", "mjd", "mag", "ra", "dec")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        best = best_per_exposure(match_all(batch, self.objects, self.radius_arcsec))
+        best = best_per_exposure(self.objects.pairs(batch))
         challengers = materialize(best.select(*self.matches.schema.names))
         holders = self.matches.lookup(challengers, batch_id - 1)
         contest = challengers.withColumn("is_new", F.lit(True)).unionByName(

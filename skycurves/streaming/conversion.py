@@ -46,7 +46,7 @@ class ConversionStream(DetectionStream):
         span = batch.selectExpr("string(min(received_at))", "string(max(received_at))").first()
         in_span = F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
         seen = without_zone_copies(self.result()).where(in_span).select("det_id")
-        new = distinct_detections(self._accepted(batch)).join(seen, "det_id", "left_anti")
+        new = self._accepted(distinct_detections(batch)).join(seen, "det_id", "left_anti")
         with by_zone(with_zone_copies(new)) as arranged:
             target.publish(arranged, ZONE_BAND)
 

@@ -7,7 +7,7 @@ from skycurves.operators.conversion import distinct_detections
 from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC
 from skycurves.scaling.frames import materialize
 from skycurves.sources.keyed import KeyedTable
-from skycurves.spatial.neighbours import Search
+from skycurves.spatial.neighbours import Targets
 from skycurves.streaming.arrivals import DetectionStream
 
 # A precursor lies this close to a detection, and this many days before it.
@@ -30,7 +30,7 @@ class TransientConfirmationStream(DetectionStream):
         self, landing_path: str, output_path: str, matchfiles: DataFrame, objects: DataFrame
     ):
         super().__init__(landing_path, output_path, matchfiles)
-        self.objects = materialize(objects.select("ra", "dec"))
+        self.objects = Targets(objects.select("ra", "dec"), CATALOG_RADIUS_ARCSEC)
         self.seen = KeyedTable(self.spark, f"{output_path}/seen", _SEEN, ["mjd", "det_id"])
         self.confirmed = KeyedTable(
             self.spark, f"{output_path}/confirmed", _CONFIRMED, ["mjd", "det_id"]
@@ -43,8 +43,7 @@ class TransientConfirmationStream(DetectionStream):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rows = materialize(self._with_surroundings(batch, batch_id))
         columns = self.seen.schema.names
-        gained = Search(CATALOG_RADIUS_ARCSEC).unmatched(_new_precursors(rows), self.objects)
-        gained = materialize(gained)
+        gained = materialize(self.objects.unmatched(_new_precursors(rows)))
         totals = (
             gained.unionByName(self.confirmed.lookup(gained, batch_id - 1))
             .groupBy(*columns)
@@ -83,8 +82,8 @@ def _new_precursors(rows: DataFrame) -> DataFrame:
     )
     lead = F.col("mjd") - F.col("earlier_mjd")
     return (
-        Search(PRECURSOR_ARCSEC, on=["period"])
-        .tallies(rows.withColumn("period", period), precursors)
+        Targets(precursors, PRECURSOR_ARCSEC, on=["period"])
+        .tallies(rows.withColumn("period", period))
         .where(lead.between(MIN_LEAD_DAYS, MAX_LEAD_DAYS) & F.expr("is_new OR earlier_is_new"))
         .groupBy("det_id", "ra", "dec", "mjd")
         .agg(F.sum("n_targets").alias("n_precursors"), F.min("earlier_mjd").alias("first_mjd"))

@@ -5,7 +5,7 @@ import pytest
 
 from skycurves.functions.metrics import FLAT, SPHERE
 from skycurves.spatial.linking import POINTS_PER_CELL, link_points
-from skycurves.spatial.neighbours import Search
+from skycurves.spatial.neighbours import Targets
 from tests.archives import ARCSEC, moved
 from tests.brute_force import separations, smallest_reachable
 from tests.tables import assert_rows
@@ -37,28 +37,35 @@ def table(spark, rows, id_column):
     return spark.createDataFrame(rows, f"{id_column} long, ra double, dec double")
 
 
-def sides(spark):
-    return table(spark, PROBES, "probe"), table(spark, TARGETS, "target")
+@pytest.fixture
+def probes(either_session):
+    return table(either_session, PROBES, "probe")
 
 
-def test_every_close_pair_is_found_once(spark):
-    found = Search(RADIUS).pairs(*sides(spark)).select("probe", "sep_arcsec", "target")
-    assert_rows(found, [(probe, *near) for probe, each in IN_REACH.items() for near in each])
+@pytest.fixture
+def targets(either_session):
+    return Targets(table(either_session, TARGETS, "target"), RADIUS)
 
 
-def test_unmatched_probes(either_session):
-    found = Search(RADIUS).unmatched(*sides(either_session)).select("probe")
+def test_every_close_pair_is_found_once(probes, targets):
+    found = targets.pairs(probes)
+    expected = [(probe, *near) for probe, each in IN_REACH.items() for near in each]
+    assert_rows(found.select("probe", "sep_arcsec", "target"), expected)
+
+
+def test_unmatched_probes(probes, targets):
+    found = targets.unmatched(probes).select("probe")
     assert_rows(found, [(probe,) for probe, near in IN_REACH.items() if not near])
 
 
-def test_nearest_target_with_ties_and_unmatched_probes(either_session):
-    found = Search(RADIUS).nearest(*sides(either_session), ["probe"], "target", how="left")
+def test_nearest_target_with_ties_and_unmatched_probes(probes, targets):
+    found = targets.nearest(probes, ["probe"], "target", how="left")
     expected = [(probe, near[0][1] if near else None) for probe, near in IN_REACH.items()]
     assert_rows(found.select("probe", "target"), expected)
 
 
-def test_three_nearest_targets(either_session):
-    found = Search(RADIUS).nearest_few(*sides(either_session), ["probe"], "target", 3)
+def test_three_nearest_targets(probes, targets):
+    found = targets.nearest_few(probes, ["probe"], "target", 3)
     expected = [
         (probe, rank, target)
         for probe, near in IN_REACH.items()
@@ -67,15 +74,15 @@ def test_three_nearest_targets(either_session):
     assert_rows(found.select("probe", "rank", "target"), expected)
 
 
-def test_tallies_count_what_pairs_would_list(either_session):
-    found = Search(RADIUS).tallies(*sides(either_session)).groupBy("probe").sum("n_targets")
+def test_tallies_count_what_pairs_would_list(probes, targets):
+    found = targets.tallies(probes).groupBy("probe").sum("n_targets")
     assert_rows(found, [(probe, len(near)) for probe, near in IN_REACH.items() if near])
 
 
 def test_a_crowd_is_counted_without_a_row_per_pair(cramped):
     offsets = np.random.default_rng(4).normal(0, 0.1, (1000, 2))
     crowd = table(cramped, [(n, *moved(10, 10, *by)) for n, by in enumerate(offsets)], "probe")
-    tallies = Search(RADIUS).tallies(crowd, crowd.drop("probe"))
+    tallies = Targets(crowd.drop("probe"), RADIUS).tallies(crowd)
     rows, pairs = tallies.selectExpr("count(*)", "sum(n_targets)").first()
     assert pairs == 1000 * 1000 and rows <= 8 * 1000
 
