@@ -19,7 +19,7 @@ from skycurves.operators.positions import spherical_positions
 from skycurves.scaling.frames import materialize, spread
 from skycurves.scaling.groups import GroupedRows, Groups
 from skycurves.schemas import FAMILY_ARRAYS, FILTERS
-from skycurves.session import MAX_CURVE_POINTS, size_limit
+from skycurves.session import MAX_CURVE_POINTS, MAX_GROUP_ROWS, size_limit
 
 ARRAYS = ["combined_matchids", *FAMILY_ARRAYS]
 
@@ -44,9 +44,10 @@ def join_light_curves(
     continued in further rows of the same `matchid`, each covering the next stretch of time.
     """
     limit = size_limit(detections.sparkSession, MAX_CURVE_POINTS)
+    stretch = min(limit, size_limit(detections.sparkSession, MAX_GROUP_ROWS))
     packed = _families(detections, pairs, limit).apply(
         lambda family: family.aggregate(**_curve_aggregates(order)),
-        lambda family: _cut_oversized(family, limit, order).drop("segment"),
+        lambda family: _cut_oversized(family, stretch, order).drop("segment"),
     )
     return _unpacked(packed)
 
