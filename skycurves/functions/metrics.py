@@ -10,7 +10,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skycurves.functions.sphere import Position, separation_arcsec, unit_vector
+from skycurves.functions.sphere import (
+    ARCSEC_PER_RADIAN,
+    Position,
+    haversine,
+    separation_arcsec,
+    unit_vector,
+)
 
 
 class Metric(ABC):
@@ -65,7 +71,8 @@ class SphereMetric(Metric):
     def within(self, first: Position, second: Position, arcsec: float | Column) -> Column:
         # Declination alone rules out most candidates before any trigonometry.
         close_in_dec = F.abs(first[1] - second[1]) <= arcsec / 3599
-        return close_in_dec & (separation_arcsec(first, second) < arcsec)
+        limit = F.pow(F.sin(F.lit(arcsec) / (2 * ARCSEC_PER_RADIAN)), 2)
+        return close_in_dec & (haversine(first, second) < limit)
 
 
 FLAT = FlatMetric()

@@ -41,14 +41,19 @@ def ra_difference(ra: Column, origin: Column) -> Column:
     return difference - 360 * F.rint(difference / 360)
 
 
-def separation_arcsec(first: Position, second: Position) -> Column:
-    """Great-circle angle by the haversine formula, which keeps its precision at tiny angles."""
+def haversine(first: Position, second: Position) -> Column:
+    """The squared sine of half the great-circle angle, which keeps its precision at tiny angles."""
     north = F.sin(F.radians(first[1] - second[1]) / 2)
     east = F.sin(F.radians(ra_difference(first[0], second[0])) / 2)
     narrowing = F.cos(F.radians(first[1])) * F.cos(F.radians(second[1]))
-    haversine = F.pow(north, 2) + narrowing * F.pow(east, 2)
-    # Between antipodes the sum can exceed 1 by a few bits, where the arcsine is NaN.
-    return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (2 * ARCSEC_PER_RADIAN)
+    return F.pow(north, 2) + narrowing * F.pow(east, 2)
+
+
+def separation_arcsec(first: Position, second: Position) -> Column:
+    """The great-circle angle between two positions."""
+    # Between antipodes the haversine can exceed 1 by a few bits, where the arcsine is NaN.
+    half_angle = F.nanvl(F.asin(F.sqrt(haversine(first, second))), F.lit(math.pi / 2))
+    return half_angle * (2 * ARCSEC_PER_RADIAN)
 
 
 def offsets_arcsec(at: Position, origin: Position) -> tuple[Column, Column]:

@@ -53,9 +53,13 @@ def missed_exposures(accepted: DataFrame) -> DataFrame:
 
 
 def observing_seasons(clean: DataFrame, members: DataFrame, gap_days: float = 60.0) -> DataFrame:
-    """Split each family's distinct times wherever more than `gap_days` pass between two."""
-    times = clean.select("matchid", "mjd").join(members.select("matchid", "family_id"), "matchid")
-    times = materialize(times.select("family_id", "mjd").distinct())
+    """Split each family's distinct times wherever more than `gap_days` pass between two.
+
+    `members` holds each source's `family_id`, and its number of detections as `nrec`.
+    """
+    members = materialize(members.select("matchid", "family_id", "nrec"))
+    sizes = members.groupBy("family_id").agg(F.sum("nrec").alias("count"))
+    times = clean.join(members, "matchid").select("family_id", "mjd")
     step = F.col("mjd") - F.col("previous_mjd")
     in_season = step <= gap_days
     same_night = in_season & (F.floor("mjd") == F.floor("previous_mjd"))
@@ -74,7 +78,7 @@ def observing_seasons(clean: DataFrame, members: DataFrame, gap_days: float = 60
             )
         )
 
-    seasons = Groups.of(times, ["family_id"]).apply(split)
+    seasons = Groups.of(times, ["family_id"], sizes).first_per("mjd", ["mjd"]).apply(split)
     return seasons.withColumn("season_no", F.col("season_no").cast("int"))
 
 

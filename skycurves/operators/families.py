@@ -1,19 +1,23 @@
 """Match families: the sources of different fields, channels and filters that are one star."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import FLAT, Metric
+from skycurves.functions.sphere import position
 from skycurves.functions.zones import subzone_of
+from skycurves.scaling.arrays import gather
 from skycurves.scaling.components import connected_components, relabel
 from skycurves.scaling.frames import materialize, suffixed
-from skycurves.scaling.groups import with_group_totals
+from skycurves.scaling.groups import GroupedRows, Groups, with_group_totals
 from skycurves.spatial.grid import JoinGrid
 from skycurves.spatial.linking import link_points
 from skycurves.spatial.neighbours import Targets
 
 MATCH_RADIUS_ARCSEC = 1.5
 
+_VIEW = ["primary_id", "subzone"]
+
 
 def self_match_pairs(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
     """All ordered pairs of close sources within each subzone, each source with itself too."""
@@ -33,18 +37,15 @@ def self_match_pairs(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSE
 
 
 def subzone_families(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
-    """Each subzone's view of its families, and whether that view is the one `kept`."""
-    return (
-        _subzone_members(zoned, radius_arcsec)
-        .groupBy("subzone", "primary_id")
-        .agg(
-            F.sort_array(F.collect_list("matchid")).alias("members"),
-            F.count("*").alias("n_members"),
-            F.avg("ra").alias("ra"),
-            F.avg("dec").alias("dec"),
-        )
-        .withColumn("kept", _lies_in_subzone("ra", "dec"))
-    )
+    """Each subzone's view of its families, and whether that view is the one `kept`.
+
+    A list of `members` too long for any one row continues in further rows.
+    """
+    totals = ["n_members", "ra", "dec", "kept"]
+    listed = {"members": F.sort_array(F.collect_list("matchid"))}
+    members, sizes = _subzone_members(zoned, radius_arcsec)
+    views = gather(members, [*_VIEW, *totals], ["matchid"], listed, sizes)
+    return views.select("subzone", "primary_id", "members", *totals)
 
 
 def resolved_pairs(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
@@ -52,24 +53,25 @@ def resolved_pairs(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC)
 
     Edge copies let several subzones see a family. The one that holds its mean position keeps it.
     """
-    members = with_group_totals(
-        _subzone_members(zoned, radius_arcsec),
-        ["primary_id", "subzone"],
-        mean_ra=F.avg("ra"),
-        mean_dec=F.avg("dec"),
-    )
-    kept = members.where(_lies_in_subzone("mean_ra", "mean_dec"))
-    return kept.selectExpr("primary_id AS id1", "matchid AS id2").distinct()
+    members, _ = _subzone_members(zoned, radius_arcsec)
+    return members.where("kept").selectExpr("primary_id AS id1", "matchid AS id2").distinct()
 
 
-def _subzone_members(zoned: DataFrame, radius_arcsec: float) -> DataFrame:
-    sources = zoned.select("subzone", "matchid", "ra", "dec")
-    linked = link_points(sources, "matchid", radius_arcsec, FLAT, within="subzone")
-    return linked.withColumnRenamed("group_id", "primary_id")
+def _subzone_members(zoned: DataFrame, radius_arcsec: float) -> tuple[DataFrame, DataFrame]:
+    """Each source with the description of its family in each subzone, and the families' sizes."""
 
+    def describe(view: GroupedRows) -> DataFrame:
+        totals = {"n_members": F.count("*"), "mean_ra": F.avg("ra"), "mean_dec": F.avg("dec")}
+        return view.with_totals(**totals).rows.selectExpr(
+            *_VIEW, "matchid", "n_members", "mean_ra AS ra", "mean_dec AS dec"
+        )
 
-def _lies_in_subzone(ra: str, dec: str) -> Column:
-    return subzone_of(F.col(ra), F.col(dec)) == F.col("subzone")
+    sources = zoned.select("subzone", "matchid", "ra", "dec")
+    linked = link_points(sources, "matchid", radius_arcsec, FLAT, within="subzone")
+    linked = materialize(linked.withColumnRenamed("group_id", "primary_id"))
+    sizes = linked.groupBy(*_VIEW).count()
+    members = Groups.of(linked, _VIEW, sizes).apply(describe)
+    return members.withColumn("kept", subzone_of(*position()) == F.col("subzone")), sizes
 
 
 def greedy_families(pairs: DataFrame) -> DataFrame:

@@ -1,11 +1,6 @@
-"""Family light curves: all photometry of a match family as one row of aligned arrays.
-
-Each detection travels as one struct and the arrays are cut from the sorted structs. Collecting
-column by column instead would skip nulls and shift the arrays against each other.
-"""
+"""Family light curves: all photometry of a match family as one row of aligned arrays."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +11,10 @@ from skycurves.functions.metrics import SPHERE
 from skycurves.functions.sphere import direction_of, position, unit_vector
 from skycurves.operators.families import assign_families
 from skycurves.operators.positions import spherical_positions
-from skycurves.scaling.frames import materialize, spread
-from skycurves.scaling.groups import GroupedRows, Groups
+from skycurves.scaling.arrays import gather, gather_in_segments, sorted_points
+from skycurves.scaling.frames import materialize
+from skycurves.scaling.groups import Groups
 from skycurves.schemas import FAMILY_ARRAYS, FILTERS
-from skycurves.session import MAX_CURVE_POINTS, MAX_GROUP_ROWS, size_limit
 
 ARRAYS = ["combined_matchids", *FAMILY_ARRAYS]
 
@@ -29,27 +24,17 @@ BY_TIME = ("mjd", "det_id")
 BY_TIME_AND_SOURCE = ("mjd", "combined_matchids", "det_id")
 
 
-def sorted_points(order: Sequence[str], columns: Sequence[str]) -> Column:
-    """Aggregate: the group's rows as an array of structs, ascending by the `order` columns."""
-    fields = ", ".join(dict.fromkeys([*order, *columns]))
-    return F.expr(f"sort_array(collect_list(struct({fields})))")
-
-
 def join_light_curves(
     detections: DataFrame, pairs: DataFrame, order: Sequence[str] = BY_TIME
 ) -> DataFrame:
     """One row per primary of `pairs`, with the long-layout detections of all its members.
 
-    A row cannot exceed 2 GB. A family of more than `MAX_CURVE_POINTS` detections is therefore
-    continued in further rows of the same `matchid`, each covering the next stretch of time.
+    A family too large for any one row continues in further rows of the same `matchid`, each
+    covering the next stretch of time.
     """
-    limit = size_limit(detections.sparkSession, MAX_CURVE_POINTS)
-    stretch = min(limit, size_limit(detections.sparkSession, MAX_GROUP_ROWS))
-    packed = _families(detections, pairs, limit).apply(
-        lambda family: family.aggregate(**_curve_aggregates(order)),
-        lambda family: _cut_oversized(family, stretch, order).drop("segment"),
-    )
-    return _unpacked(packed)
+    rows, sizes = _family_rows(detections, pairs)
+    packed = gather(rows, ["matchid"], order, _curve_aggregates(order), sizes)
+    return _unpacked(packed.drop("segment"))
 
 
 def spherical_light_curves(accepted: DataFrame) -> DataFrame:
@@ -72,45 +57,19 @@ def join_light_curve_segments(
     detections: DataFrame, pairs: DataFrame, max_points: int, order: Sequence[str] = BY_TIME
 ) -> DataFrame:
     """The same curves cut into rows of at most `max_points`, numbered from 0 in `segment`."""
-
-    def cut(family: GroupedRows) -> DataFrame:
-        segment = F.expr(f"int((place - 1) DIV {max_points})")
-        numbered = family.with_rank("place", order).with_columns(segment=segment)
-        return numbered.aggregate("segment", **_curve_aggregates(order))
-
-    cut_oversized = partial(_cut_oversized, max_points=max_points, order=order)
-    return _unpacked(_families(detections, pairs).apply(cut, cut_oversized))
+    rows, sizes = _family_rows(detections, pairs)
+    families = Groups.of(rows, ["matchid"], sizes)
+    return _unpacked(gather_in_segments(families, order, _curve_aggregates(order), max_points))
 
 
-def _families(detections: DataFrame, pairs: DataFrame, max_rows: int | None = None) -> Groups:
-    """The detections grouped by primary. Sizing them reads only their ids and joins only counts."""
+def _family_rows(detections: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The detections by primary, and the families' sizes, for which only counts are joined."""
     member = "combined_matchids"
     primaries = pairs.selectExpr(f"id2 AS {member}", "id1 AS matchid")
     points = detections.withColumnRenamed("matchid", member).select("det_id", "ra", "dec", *ARRAYS)
     counts = points.groupBy(member).count().join(primaries, member)
     sizes = counts.groupBy("matchid").agg(F.sum("count").alias("count"))
-    return Groups.of(points.join(primaries, member), ["matchid"], sizes, max_rows)
-
-
-def _cut_oversized(family: GroupedRows, max_points: int, order: Sequence[str]) -> DataFrame:
-    """Packed segments of families that no task could hold.
-
-    The copies of one detection may fill many segments, so they travel as one row and a count
-    until each segment has a task.
-    """
-    values = {name: F.first(name) for name in family.rows.drop("matchid", *order).columns}
-    distinct = family.holding(family.aggregate(*order, copies=F.count("*"), **values))
-    segments = f"sequence(int((last - copies) DIV {max_points}), int((last - 1) DIV {max_points}))"
-    start = f"bigint(segment) * {max_points}"
-    places = f"sequence(greatest(last - copies, {start}) + 1, least(last, {start} + {max_points}))"
-    return (
-        distinct.with_running_sums(order, last=F.col("copies"))
-        .rows.withColumn("segment", F.explode(F.expr(segments)))
-        .transform(spread, "matchid", "segment")
-        .withColumn("place", F.explode(F.expr(places)))
-        .groupBy("matchid", "segment")
-        .agg(*(value.alias(name) for name, value in _curve_aggregates(order).items()))
-    )
+    return points.join(primaries, member), sizes
 
 
 def _curve_aggregates(order: Sequence[str]) -> dict[str, Column]:

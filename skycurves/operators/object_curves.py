@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.measurements import is_good_measurement
 from skycurves.functions.zones import band_of, zone_of
-from skycurves.operators.family_curves import sorted_points
 from skycurves.operators.matching import best_per_exposure
+from skycurves.scaling.arrays import sorted_points
 from skycurves.scaling.frames import first_rows, materialize
 from skycurves.schemas import CATALOG_MAGNITUDES, CURVE_POINT, FILTERS, OBJECT_ARRAYS, OBJECT_CURVES
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skycurves.functions import measurements
 from skycurves.functions.measurements import inverse_variance, is_good_measurement, weighted_mean
-from skycurves.operators.family_curves import sorted_points
+from skycurves.scaling.arrays import sorted_points
 from skycurves.scaling.frames import materialize
 from skycurves.scaling.groups import GroupedRows, Groups
 

@@ -1,5 +1,6 @@
 """The conversion job: from raw detections to the outputs of each match file."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,8 @@ from skycurves.sources import archive
 from skycurves.sources.folders import Folder, read_folders
 from skycurves.sources.outputs import StagedOutputs, list_outputs, read_data, read_positions
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -64,7 +67,9 @@ class Conversion:
         self._claim(root)
         plan = materialize(self.plan(finished))
         pending = plan.where("outcome = 'converted'")
-        outputs = {} if pending.isEmpty() else self._outputs(Headers(pending))
+        n_pending = pending.count()
+        log.info("converting %d match files into %s", n_pending, root.path)
+        outputs = self._outputs(Headers(pending)) if n_pending else {}
         with root.staging() as staging:
             jobs: list[Callable] = [
                 partial(StagedOutputs.write, rows, columns, staging / f"files{suffix}")

@@ -1,5 +1,6 @@
 """Building a release: detection table, band shards, published object table and validation."""
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import partial
@@ -22,6 +23,8 @@ from skycurves.sources import archive
 from skycurves.sources.shards import ShardSet
 from skycurves.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Names of a release's tables.
 DETECTIONS = "detections"
 CATALOG = "catalog"
@@ -69,6 +72,7 @@ def build_shards(
     """
     finished = shards.finished_bands()
     bands = [band for band in zones.bands_overlapping(zone_range) if band not in finished]
+    log.info("building %d bands; %d were finished", len(bands), len(finished))
     if not bands:
         return bands
     margin = math.ceil(radius_arcsec / zones.ZONE_HEIGHT_ARCSEC)

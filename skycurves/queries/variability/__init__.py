@@ -75,5 +75,5 @@ def missed_exposures(spark: SparkSession, path: str) -> DataFrame:
 def observing_seasons(spark: SparkSession, path: str) -> DataFrame:
     """Each family's observations split into seasons, with their cadence."""
     inputs = Inputs(spark, path)
-    members = assign_families(inputs.sources.select("matchid", "ra", "dec"))
+    members = assign_families(inputs.sources.select("matchid", "ra", "dec", "nrec"))
     return cadence.observing_seasons(clean_detections(inputs.accepted), members)

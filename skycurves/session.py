@@ -1,12 +1,14 @@
 """Session settings, and the shared folder that holds checkpoints and scratch outputs."""
 
+import posixpath
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,17 +21,21 @@ MAX_GROUP_ROWS = "spark.skycurves.maxGroupRows"
 MAX_CELL_POINTS = "spark.skycurves.maxCellPoints"
 MAX_BROADCAST_ROWS = "spark.skycurves.maxBroadcastRows"
 
-# The most detections in one row of a family light curve; a longer curve takes several rows.
-MAX_CURVE_POINTS = "spark.skycurves.maxCurvePoints"
+# The most entries in the arrays of one row; a longer light curve or list takes several rows.
+MAX_ARRAY_LENGTH = "spark.skycurves.maxArrayLength"
 
 DEFAULT_LIMITS = {
     MAX_GROUP_ROWS: 500_000,
     MAX_CELL_POINTS: 1_000,
     MAX_BROADCAST_ROWS: 2_000_000,
-    MAX_CURVE_POINTS: 8_000_000,
+    MAX_ARRAY_LENGTH: 8_000_000,
 }
 
+# The JVM only interprets methods of over 8000 bytes, which the widest tables would lead to.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -65,16 +71,24 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def overridden(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a runtime setting for the duration of a block.
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings for the duration of a block.
 
-    Blocks may overlap across threads; the last one to end restores the setting.
+    Blocks may overlap across threads; the last one to end restores a setting.
     """
+    with ExitStack() as changes:
+        for name, value in settings.items():
+            changes.enter_context(_overridden(spark, name, value))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     key = (spark, name)
     with _override_lock:
         original, users = _overrides.get(key) or (spark.conf.get(name, None), 0)
         _overrides[key] = (original, users + 1)
-        spark.conf.set(name, str(value))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
@@ -100,12 +114,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
+    in_use = context.getCheckpointDir() or ""
+    if configured:
+        if posixpath.normpath(urlparse(configured).path or "/") not in in_use:
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skycurves-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skycurves-"))
     return context.getCheckpointDir()
 
 

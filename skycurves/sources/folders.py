@@ -14,13 +14,16 @@ from functools import cached_property
 from typing import Self
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skycurves.session import overridden
+from skycurves.session import COMPILABLE_CODE, overridden
 
-# Lets even a small table be written by all cores when it is headed for many files.
-_SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+_WRITE_SETTINGS = {
+    **COMPILABLE_CODE,
+    # Lets even a small table be written by all cores when it is headed for many files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -129,17 +132,18 @@ def read_folders(
 
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block Spark lists many folders with a task per core, not a task per folder."""
-    return overridden(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return overridden(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
 
 
 @contextmanager
-def clustered(rows: DataFrame, key: str, order: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """The rows arranged for a write that keeps each key's rows together and sorted.
+def clustered(rows: DataFrame, key: Column, order: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows arranged for a write: each key's rows together, and each task's rows in order.
 
     Rebalancing, unlike repartitioning, splits a key that is too large for one task.
     """
-    with overridden(rows.sparkSession, *_SMALLEST_TASK):
-        yield rows.hint("rebalance", key).sortWithinPartitions(key, *order)
+    keyed = rows.withColumn("_cluster", key)
+    with overridden(rows.sparkSession, _WRITE_SETTINGS):
+        yield keyed.hint("rebalance", "_cluster").drop("_cluster").sortWithinPartitions(*order)
 
 
 def write_by_key(
@@ -155,7 +159,7 @@ def write_by_key(
     after the shuffle, so that it moves the narrower form. Returns a function that names the
     folder of a value; for a value without rows that folder does not exist.
     """
-    with clustered(rows, key, order) as arranged:
+    with clustered(rows, rows[key], [key, *order]) as arranged:
         stored = arranged.selectExpr(key, *columns) if columns else arranged
         stored.write.partitionBy(key).parquet(target.path)
     return lambda value: target / f"{key}={value}"

@@ -60,12 +60,16 @@ class KeyedTable:
         return rows.drop("_version")
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The stored rows whose keys occur in `wanted`, which should be cheap to read again."""
-        keys, lead = wanted.select(*self.keys), F.col(self.keys[0])
+        """The stored rows whose keys occur in `wanted`, which should be cheap to read again.
+
+        `wanted` needs only the first key; keys that it lacks may have any value.
+        """
+        keys = wanted.select(*(key for key in self.keys if key in wanted.columns))
+        lead = F.col(self.keys[0])
         count, low, high = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
         keys = broadcast_if_small(keys.distinct(), count)
         layers = [
-            layer.where(lead.between(low, high)).join(keys, self.keys, "left_semi")
+            layer.where(lead.between(low, high)).join(keys, keys.columns, "left_semi")
             for layer in self._read_layers(version)
         ]
         return self._resolved(layers).drop("_version")

@@ -7,6 +7,7 @@ writes a new version folder and points the name at it; the files of older versio
 
 import hashlib
 import json
+import logging
 import re
 from contextlib import AbstractContextManager
 from functools import reduce
@@ -19,15 +20,22 @@ from pyspark.sql.types import StructType
 from skycurves.functions.zones import ZoneRange, band_of, bands_overlapping
 from skycurves.sources.folders import Folder, clustered
 
+log = logging.getLogger(__name__)
+
 ZONE_BAND = "zone_band"
 
+# A band is written in strips of this many zones, so that a file spans only a part of its band.
+ZONES_PER_STRIP = 25
+
 # Appears last in a version folder, and so marks the version as finished.
 _SCHEMA_FILE = "_schema.json"
 
 
 def by_zone(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     """Zoned rows arranged for a write that is partitioned by `ZONE_BAND`."""
-    return clustered(rows.withColumn(ZONE_BAND, band_of(F.col("zone"))), ZONE_BAND, ["zone", "ra"])
+    zone = F.col("zone")
+    banded = rows.withColumn(ZONE_BAND, band_of(zone))
+    return clustered(banded, F.floor(zone / ZONES_PER_STRIP), [ZONE_BAND, "zone", "ra"])
 
 
 class Warehouse:
@@ -68,32 +76,37 @@ class Warehouse:
         return rows.drop(ZONE_BAND)
 
     def sql_name(self, name: str) -> str:
-        """The name under which SQL finds a stored table."""
+        """Point Spark's catalog at a table's newest version, and return its name there."""
         version = self._current(name)
         if version is None:
             raise LookupError(f"no finished table {name!r} in {self.folder.path}")
         qualified, catalog = f"{self.database}.{name}", self.spark.catalog
-        known = catalog.tableExists(qualified)
-        if not known or catalog.getTable(qualified).description != version.path:
-            self._register(qualified, version)
+        if catalog.tableExists(qualified):
+            entry = catalog.getTable(qualified)
+            if entry.description == version.path:
+                return qualified
+            # Dropping an external table removes no file. Any other kind is somebody else's.
+            if entry.tableType != "EXTERNAL":
+                raise FileExistsError(f"{qualified} is a table that this warehouse did not make")
+            self.spark.sql(f"DROP TABLE {qualified}")
+        self._register(qualified, version)
         return qualified
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         table = self.folder / _checked(name)
         version = table / f"v{max(self._version_numbers(table), default=0) + 1:06d}"
+        log.info("writing %s", version.path)
         rows.write.parquet(version.path, partitionBy=partition_by)
         with version.staging() as staged:
             staged.write_file(_SCHEMA_FILE, rows.schema.json().encode())
             (staged / _SCHEMA_FILE).move_to(version / _SCHEMA_FILE)
-        self._register(f"{self.database}.{name}", version)
+        self.sql_name(name)
 
     def _register(self, qualified: str, version: Folder) -> None:
-        """Point a name at a version. The tables are external, so dropping one removes no file."""
         schema = StructType.fromJson(json.loads(version.read_file(_SCHEMA_FILE)))
         partitioning = f"PARTITIONED BY ({ZONE_BAND})" if ZONE_BAND in schema.names else ""
         root, location = _quoted(self.folder.path), _quoted(version.path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {root}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(
             f"CREATE TABLE {qualified} ({schema.toNullable().toDDL()}) USING parquet "
             f"{partitioning} LOCATION {location} COMMENT {location}"

@@ -35,7 +35,8 @@ def cell_key(indexes: Iterable[Column]) -> Column:
         F.shiftleft(index.bitwiseAND(2**_BITS_PER_AXIS - 1), axis * _BITS_PER_AXIS)
         for axis, index in enumerate(indexes)
     )
-    return reduce(add, fields)
+    # A key that cannot be null keeps Spark from computing it twice, once more for a null check.
+    return F.coalesce(reduce(add, fields), F.lit(0))
 
 
 def home_cell(coordinates: Sequence[Column], side: float | Column) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.operators.conversion import distinct_detections
-from skycurves.operators.family_curves import sorted_points
+from skycurves.operators.family_curves import BY_TIME
+from skycurves.scaling.arrays import gather, sorted_points
 from skycurves.sources.keyed import KeyedTable
 from skycurves.streaming.arrivals import DetectionStream
 
@@ -20,30 +21,38 @@ _POINT = {
 
 
 class LightCurveStream(DetectionStream):
-    """Keeps one row per source. Each batch rewrites only the sources that it touches."""
+    """Keeps one row per source. Each batch rewrites only the sources that it touches.
+
+    A source too large for any one row continues in further rows, as a family light curve does.
+    """
 
     def __init__(self, landing_path: str, output_path: str, matchfiles: DataFrame):
         super().__init__(landing_path, output_path, matchfiles)
         point = ", ".join(f"{name}: {kind}" for name, kind in _POINT.items())
-        schema = f"matchid long, nobs long, ra double, dec double, points array<struct<{point}>>"
-        self.curves = KeyedTable(self.spark, f"{output_path}/curves", schema, ["matchid"])
+        summary = "matchid long, segment int, nobs long, ra double, dec double"
+        self.curves = KeyedTable(
+            self.spark,
+            f"{output_path}/curves",
+            f"{summary}, points array<struct<{point}>>",
+            ["matchid", "segment"],
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return self.headers.accept(arrivals).select("matchid", *_POINT)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.curves.lookup(batch, batch_id - 1).select("matchid", F.inline("points"))
-        curves = (
-            distinct_detections(batch.unionByName(earlier))
-            .groupBy("matchid")
-            .agg(
-                F.count("*").alias("nobs"),
-                F.avg("ra").alias("ra"),
-                F.avg("dec").alias("dec"),
-                sorted_points(["mjd", "det_id"], list(_POINT)).alias("points"),
-            )
-        )
-        self.curves.upsert(curves, batch_id)
+        stored = self.curves.lookup(batch, batch_id - 1)
+        earlier = stored.select("matchid", F.inline("points"))
+        points = distinct_detections(batch.unionByName(earlier))
+        counts = stored.select("matchid", "nobs").union(batch.groupBy("matchid").count())
+        sizes = counts.groupBy("matchid").agg(F.sum("nobs").alias("count"))
+        curve = {
+            "nobs": F.count("*"),
+            "ra": F.avg("ra"),
+            "dec": F.avg("dec"),
+            "points": sorted_points(BY_TIME, list(_POINT)),
+        }
+        self.curves.upsert(gather(points, ["matchid"], BY_TIME, curve, sizes), batch_id)
 
     def result(self) -> DataFrame:
         arrays = (f"points.{name} AS {name}" for name in ("mjd", "mag", "magerr", "catflags"))

@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -40,6 +42,14 @@ def cramped(spark: SparkSession) -> SparkSession:
     return other
 
 
+@pytest.fixture(scope="session")
+def short_rows(spark: SparkSession) -> SparkSession:
+    """A session in which the arrays of one row hold at most 16 entries."""
+    other = spark.newSession()
+    other.conf.set(session.MAX_ARRAY_LENGTH, 16)
+    return other
+
+
 @pytest.fixture(params=["spark", "cramped"])
 def either_session(request: pytest.FixtureRequest) -> SparkSession:
     """Runs a test once with the ordinary plans and once with those for large input."""

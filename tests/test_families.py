@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skycurves import session
 from skycurves.operators import families, family_curves
 from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.merges import FamilyStore
@@ -94,10 +93,15 @@ def test_a_family_on_a_zone_edge_is_kept_once(spark):
     )
 
 
-def test_a_curve_too_long_for_one_row_continues_in_the_next(spark, awkward):
-    limited = spark.newSession()
-    limited.conf.set(session.MAX_CURVE_POINTS, 16)
-    inputs = Inputs(limited, awkward)
+def test_a_list_of_members_too_long_for_one_row_continues_in_the_next(short_rows):
+    chain = in_a_line(short_rows, {number: 10.0 + number for number in range(20)})
+    views = families.subzone_families(with_subzone_copies(chain))
+    parts = [list(range(16)), list(range(16, 20))]
+    assert_rows(views, [(5400010, 0, part, 20, 10.5, 19.5 * ARCSEC, True) for part in parts])
+
+
+def test_a_curve_too_long_for_one_row_continues_in_the_next(short_rows, awkward):
+    inputs = Inputs(short_rows, awkward)
     rows = records(family_curves.join_light_curves(inputs.accepted, inputs.pairs))
     assert all(row["nobs_avail"] == len(row["mag"]) <= 16 for row in rows)
 

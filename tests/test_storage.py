@@ -58,6 +58,14 @@ def test_a_catalog_that_does_not_know_a_table_finds_it_in_the_folder(spark, tmp_
         fresh.load("planets")
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.sql("CREATE DATABASE shared")
+    spark.range(2).write.saveAsTable("shared.stars")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path), database="shared").save("stars", spark.range(5))
+    assert spark.table("shared.stars").count() == 2
+
+
 def test_merges_by_key_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "CHANGES_PER_SNAPSHOT", 2)
     schema = "id long, value string"

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skycurves.queries.inputs import Inputs
+from skycurves.queries.streams import stream_source_light_curves
 from skycurves.sources.archive import MATCHFILES, SOURCES, TRANSIENTS
 from skycurves.streaming.alerts import BrighteningAlertStream
 from skycurves.streaming.best_matches import BestMatchStream
@@ -14,7 +15,7 @@ from skycurves.streaming.light_curves import LightCurveStream
 from skycurves.streaming.nightly_counts import NightlyCountStream
 from skycurves.streaming.transients import TransientConfirmationStream
 from tests.faults import stopped_before
-from tests.tables import assert_rows, assert_same_table, sql_result, tuples
+from tests.tables import assert_rows, assert_same_table, records, sql_result, tuples
 
 
 def shuffled(rows: pa.Table) -> np.ndarray:
@@ -66,6 +67,16 @@ def test_light_curves(check_stream):
     check_stream(LightCurveStream, "stream_source_light_curves", "curves")
 
 
+def test_a_source_that_outgrows_its_row_continues_in_the_next(short_rows, awkward):
+    found = stream_source_light_curves(short_rows, awkward).select("matchid", "det_ids", "mag")
+    expected = [
+        (curve["matchid"], curve["det_ids"][start : start + 16], curve["mag"][start : start + 16])
+        for curve in records(sql_result(awkward, "stream_source_light_curves"))
+        for start in range(0, curve["nobs"], 16)
+    ]
+    assert_rows(found, expected)
+
+
 def test_nightly_counts(check_stream):
     check_stream(NightlyCountStream, "stream_nightly_counts", "totals")
 
