@@ -1,5 +1,7 @@
 """Crossmatches of detections, sources and star lists with catalogs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from skycurves.functions.sphere import has_valid_position, offsets_arcsec, posit
 from skycurves.operators.zoning import without_zone_copies
 from skycurves.scaling.frames import first_rows, materialize, suffixed
 from skycurves.scaling.groups import Groups
+from skycurves.spatial.grid import JoinGrid
 from skycurves.spatial.neighbours import Targets
 
 CATALOG_RADIUS_ARCSEC = 2.0
@@ -15,6 +18,7 @@ CATALOG_RADIUS_ARCSEC = 2.0
 # therefore a tie.
 TIE_ARCSEC = 1e-6
 
+OBJECT_KEY = ("objid",)
 DETECTION_KEY = ["det_id", "origin"]
 MATCH_COLUMNS = "origin det_id objid expid filterid mjd sep_arcsec east_arcsec north_arcsec".split()
 
@@ -43,13 +47,15 @@ def match_nearest(
     return _with_offsets(targets.nearest(detections, _detection_key(detections), "objid", how=how))
 
 
-def best_per_exposure(matches: DataFrame, *tie_breakers: str) -> DataFrame:
-    """The closest detection of each object in each exposure.
+def best_per_exposure(
+    matches: DataFrame, *tie_breakers: str, keys: Sequence[str] = OBJECT_KEY
+) -> DataFrame:
+    """The closest detection of each object, as named by `keys`, in each exposure.
 
     Ties go to the current data before an earlier release, then to the smallest `det_id`.
     """
     order = ["sep_arcsec", *reversed(_detection_key(matches)), *tie_breakers]
-    return first_rows(matches, ["objid", "expid"], order)
+    return first_rows(matches, [*keys, "expid"], order)
 
 
 def _detection_key(rows: DataFrame) -> list[str]:
@@ -64,12 +70,14 @@ def _with_offsets(pairs: DataFrame) -> DataFrame:
 def match_stars(
     stars: DataFrame, curves: DataFrame, radius_arcsec: float = CATALOG_RADIUS_ARCSEC
 ) -> DataFrame:
-    """Each listed star that has a light curve nearby, with the nearest one's id and counts."""
+    """Each listed star that has a light curve nearby, with the nearest one's id and counts.
+
+    A list is far smaller than the curves, so those far from every star are dropped first.
+    """
+    stars = stars.where(has_valid_position())
     objects = curves.select("objid", "ra", "dec", "nobs_g", "nobs_r", "nobs_i")
-    matched = Targets(objects, radius_arcsec).nearest(
-        stars.where(has_valid_position()), ["star_id"], "objid", TIE_ARCSEC
-    )
-    return matched.drop("target_ra", "target_dec")
+    close_by = Targets(JoinGrid(radius_arcsec).near_any(objects, stars), radius_arcsec)
+    return close_by.nearest(stars, ["star_id"], "objid", TIE_ARCSEC).drop("target_ra", "target_dec")
 
 
 def flag_listed(

@@ -12,50 +12,68 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.measurements import is_good_measurement
 from skycurves.functions.zones import band_of, zone_of
-from skycurves.operators.matching import best_per_exposure
+from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC, OBJECT_KEY, best_per_exposure
 from skycurves.scaling.arrays import sorted_points
 from skycurves.scaling.frames import first_rows, materialize
 from skycurves.schemas import CATALOG_MAGNITUDES, CURVE_POINT, FILTERS, OBJECT_ARRAYS, OBJECT_CURVES
+from skycurves.spatial.tiles import TILE, summarise_pairs
 
 # The field of a point that each published array is cut from.
 _ARRAY_FIELDS = {name: "filter_expid" if name == "expid" else name for name in OBJECT_ARRAYS}
 
-_OBJECT_COLUMNS = ["objid", "zone", *CATALOG_MAGNITUDES]
+_OBJECT_COLUMNS = ["zone", *CATALOG_MAGNITUDES]
 
 # The fields of a point that all published arrays need, and those that `good_points` needs.
 PUBLISHED_FIELDS = ("filterid", "ra", "dec", *_ARRAY_FIELDS.values())
 PHOTOMETRY_FIELDS = ("filterid", "filter_expid", "mjd", "mag", "magerr", "fieldid", "catflags")
 
 
-def object_light_curves(best: DataFrame, fields: Sequence[str] = PUBLISHED_FIELDS) -> DataFrame:
+def object_light_curves(
+    best: DataFrame, fields: Sequence[str] = PUBLISHED_FIELDS, keys: Sequence[str] = OBJECT_KEY
+) -> DataFrame:
     """One row per object, from its best match in each exposure. Arrays ascend by exposure.
 
     Spark cannot prune inside collected structs, so a caller that needs only some of the arrays
     names their `fields`.
     """
-    return unpack_curves(pack_curves(curve_points(best), fields))
+    return unpack_curves(pack_curves(curve_points(best, keys), fields, keys))
+
+
+def match_light_curves(
+    detections: DataFrame, objects: DataFrame, radius_arcsec: float = CATALOG_RADIUS_ARCSEC
+) -> DataFrame:
+    """From long-layout detections to object light curves, with one shuffle for all steps."""
+    keys = [*OBJECT_KEY, TILE]
+
+    def assemble(matches: DataFrame) -> DataFrame:
+        return object_light_curves(best_per_exposure(matches, keys=keys), keys=keys)
+
+    return summarise_pairs(detections, objects, radius_arcsec, assemble)
 
 
-def curve_points(best: DataFrame) -> DataFrame:
+def curve_points(best: DataFrame, keys: Sequence[str] = OBJECT_KEY) -> DataFrame:
     """What a curve keeps of long-layout matches. `zone` is that of the catalog position."""
     zoned = best.withColumn("zone", zone_of(F.col("target_dec")))
-    return zoned.selectExpr(*_OBJECT_COLUMNS, *CURVE_POINT.names)
+    return zoned.selectExpr(*keys, *_OBJECT_COLUMNS, *CURVE_POINT.names)
 
 
 def pack_curves(
-    points: DataFrame, fields: Sequence[str] = tuple(CURVE_POINT.names), **more_aggregates: str
+    points: DataFrame,
+    fields: Sequence[str] = tuple(CURVE_POINT.names),
+    keys: Sequence[str] = OBJECT_KEY,
+    **more_aggregates: str,
 ) -> DataFrame:
     """One packed curve per object."""
     # The summary has aggregates of its own, so a query that reads no array never builds one.
     summary = {
-        **{name: f"max({name})" for name in _OBJECT_COLUMNS[1:]},
+        **{name: f"max({name})" for name in _OBJECT_COLUMNS},
         **{name: f"avg({name})" for name in ("ra", "dec")},
         **{f"{name}_stddev": f"stddev_samp({name})" for name in ("ra", "dec")},
         **{f"mean_mag_{f}": f"avg(if(filterid = {n}, mag, NULL))" for n, f in FILTERS.items()},
         **{f"nobs_{f}": f"count_if(filterid = {n})" for n, f in FILTERS.items()},
         **more_aggregates,
     }
-    return points.groupBy("objid").agg(
+    return points.groupBy(*keys).agg(
         *(F.expr(f"{sql} AS {name}") for name, sql in summary.items()),
         sorted_points(["expid"], fields).alias("points"),
     )
@@ -88,7 +106,7 @@ def merge_into_curves(stored: DataFrame, points: DataFrame) -> DataFrame:
     `stored` must hold the packed curves of all matched objects that have one. A detection that
     is stored already wins against its own copy, so merging it again changes nothing.
     """
-    old = stored.select(*_OBJECT_COLUMNS, F.inline("points")).withColumn("is_new", F.lit(False))
+    old = stored.select("objid", *_OBJECT_COLUMNS, F.inline("points"), F.lit(False).alias("is_new"))
     new = points.withColumn("is_new", F.lit(True))
     chosen = best_per_exposure(old.unionByName(new), "is_new")
     return pack_curves(chosen, changed="bool_or(is_new)").where("changed").drop("changed")

@@ -13,15 +13,16 @@ from skycurves.functions.sphere import has_valid_position
 from skycurves.functions.zones import ALL_ZONES, ZoneRange
 from skycurves.operators import histograms, matching
 from skycurves.operators.conversion import to_long
-from skycurves.operators.object_curves import object_light_curves
+from skycurves.operators.object_curves import match_light_curves
 from skycurves.operators.releases import unite_releases
 from skycurves.operators.zoning import with_zone_copies, without_zone_copies
 from skycurves.plans.conversion import Conversion
 from skycurves.scaling.frames import union_all
-from skycurves.session import run_together
+from skycurves.session import overridden, run_together
 from skycurves.sources import archive
 from skycurves.sources.shards import ShardSet
 from skycurves.sources.warehouse import Warehouse
+from skycurves.spatial.tiles import TILE_SETTINGS
 
 log = logging.getLogger(__name__)
 
@@ -79,12 +80,13 @@ def build_shards(
     runs = _zone_runs(bands)
     objects = without_zone_copies(warehouse.load(CATALOG, *runs))
     detections = warehouse.load(DETECTIONS, *((low - margin, high + margin) for low, high in runs))
-    matches = matching.match_all(
+    curves = match_light_curves(
         to_long(without_zone_copies(detections).drop("zone", "dup")),
         objects.drop("zone", "dup"),
         radius_arcsec,
     )
-    shards.write(object_light_curves(matching.best_per_exposure(matches)), bands)
+    with overridden(warehouse.spark, TILE_SETTINGS):
+        shards.write(curves, bands)
     return bands
 
 

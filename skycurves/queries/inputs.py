@@ -18,7 +18,7 @@ from skycurves.sources import archive
 
 
 class Inputs:
-    """Lazy plans over one archive. Spark prunes each to the columns that a query uses."""
+    """Plans over one archive, made on first use. Spark prunes each to the columns needed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

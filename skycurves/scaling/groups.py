@@ -190,15 +190,10 @@ class Groups:
         """
         keys = list(keys)
         sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-        max_rows = max_rows or size_limit(rows.sparkSession, MAX_GROUP_ROWS)
-        large = sizes.where(F.col("count") > max_rows).drop("count")
-        if large.isEmpty():
-            return cls(WholeGroups(rows, keys))
-        large = broadcast_if_small(materialize(large))
-        return cls(
-            WholeGroups(rows.join(large, large.columns, "left_anti"), keys),
-            SlicedGroups(materialize(rows.join(large, large.columns, "left_semi")), keys),
-        )
+        ordinary, oversized = split_by_size(rows, sizes, max_rows)
+        if oversized is None:
+            return cls(WholeGroups(ordinary, keys))
+        return cls(WholeGroups(ordinary, keys), SlicedGroups(materialize(oversized), keys))
 
     def first_per(self, key: str, order: Order) -> Self:
         """Keep in each group only the first row for each value of a further key.
@@ -236,6 +231,19 @@ class Groups:
         return union_all(results)
 
 
+def split_by_size(
+    rows: DataFrame, sizes: DataFrame, max_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys whose `count` in `sizes` suits one task, and the others if there are any."""
+    max_rows = max_rows or size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+    large = sizes.where(F.col("count") > max_rows).drop("count")
+    if large.isEmpty():
+        return rows, None
+    large = broadcast_if_small(materialize(large))
+    keys = large.columns
+    return rows.join(large, keys, "left_anti"), rows.join(large, keys, "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group to the row."""
     groups = Groups.of(materialize(rows), keys)

@@ -2,11 +2,12 @@
 
 A merge writes only the rows it changes, as a numbered folder that appears atomically; for each
 key the highest number counts. So a merge costs what it changes, an interrupted one leaves no
-trace, and repeating one is harmless. Now and then a full snapshot keeps reading cheap.
+trace, and repeating one is harmless.
 """
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 from skycurves.scaling.frames import broadcast_if_small, first_rows
 from skycurves.sources.folders import Folder, read_folders
 
-CHANGES_PER_SNAPSHOT = 16
+# This many merges are combined into one folder, as many of those into another, and so on. Reading
+# then opens few folders, and no row is rewritten more than a few times.
+COMBINED_AT_ONCE = 16
+
+
+class _Span(NamedTuple):
+    """The numbers of the first and the last merge that a folder holds."""
+
+    first: int
+    last: int
 
 
 class KeyedTable:
@@ -33,7 +43,7 @@ class KeyedTable:
 
     def last_version(self) -> int:
         """Number of the latest merge, or -1 before the first."""
-        return max(self._versions("changes") + self._versions("snapshot"), default=-1)
+        return max((span.last for span in self._spans()), default=-1)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Insert or replace rows, at most one per key, and return the number of this merge.
@@ -44,9 +54,10 @@ class KeyedTable:
         last = self.last_version()
         version = last + 1 if version is None else version
         if version > last:
-            self._write("changes", version, rows)
-            if len(self._layers(version)[1]) >= CHANGES_PER_SNAPSHOT:
-                self._write("snapshot", version, self.read(version))
+            rows = rows.select(*self.schema.names).to(self.schema.toNullable())
+            stamped = rows.withColumn("_version", F.lit(version).cast("long"))
+            self._write(_Span(version, version), stamped)
+            self._combine_up_to(version)
         return version
 
     def read(self, version: int | None = None, version_column: str | None = None) -> DataFrame:
@@ -54,7 +65,7 @@ class KeyedTable:
 
         `version_column` names an added column with the merge that last wrote each row.
         """
-        rows = self._resolved(self._read_layers(version))
+        rows = self._resolved(self._layers(self._spans(version)))
         if version_column:
             return rows.withColumnRenamed("_version", version_column)
         return rows.drop("_version")
@@ -70,10 +81,35 @@ class KeyedTable:
         keys = broadcast_if_small(keys.distinct(), count)
         layers = [
             layer.where(lead.between(low, high)).join(keys, keys.columns, "left_semi")
-            for layer in self._read_layers(version)
+            for layer in self._layers(self._spans(version))
         ]
         return self._resolved(layers).drop("_version")
 
+    def _combine_up_to(self, version: int) -> None:
+        length = COMBINED_AT_ONCE
+        while (version + 1) % length == 0:
+            whole = _Span(version + 1 - length, version)
+            parts = [span for span in self._spans(version) if span.first >= whole.first]
+            self._write(whole, self._resolved(self._layers(parts)))
+            length *= COMBINED_AT_ONCE
+
+    def _spans(self, version: int | None = None) -> list[_Span]:
+        """The fewest folders that hold all merges up to a version, oldest first."""
+        names = (re.fullmatch(r"changes-(\d+)-(\d+)", name) for name in self.folder.names())
+        stored = (_Span(int(name[1]), int(name[2])) for name in names if name)
+        chosen: list[_Span] = []
+        for span in sorted(stored, key=lambda span: (span.first, -span.last)):
+            covered = chosen and span.last <= chosen[-1].last
+            if not covered and (version is None or span.last <= version):
+                chosen.append(span)
+        return chosen
+
+    def _layers(self, spans: Sequence[_Span]) -> list[DataFrame]:
+        """The rows of the oldest folder, which is usually the largest, and those of any others."""
+        stored = StructType([*self.schema, StructField("_version", LongType())])
+        layers = [spans[:1], spans[1:]] if spans[1:] else [spans]
+        return [read_folders(self.folder.spark, map(self._folder, each), stored) for each in layers]
+
     def _resolved(self, layers: Sequence[DataFrame]) -> DataFrame:
         rows = layers[0]
         for changes in layers[1:]:
@@ -81,31 +117,8 @@ class KeyedTable:
             rows = untouched.unionByName(first_rows(changes, self.keys, [F.desc("_version")]))
         return rows.select(*self.schema.names, "_version")
 
-    def _layers(self, version: int) -> tuple[list[Folder], list[Folder]]:
-        """The newest full copy of the table up to a version, and the changes made since."""
-        snapshots = [number for number in self._versions("snapshot") if number <= version][-1:]
-        since = max(snapshots, default=-1)
-        folders = [self._folder("snapshot", number) for number in snapshots] + [
-            self._folder("changes", number)
-            for number in self._versions("changes")
-            if since < number <= version
-        ]
-        return folders[:1], folders[1:]
-
-    def _read_layers(self, version: int | None) -> list[DataFrame]:
-        base, changes = self._layers(self.last_version() if version is None else version)
-        stored = StructType([*self.schema, StructField("_version", LongType())])
-        layers = [base, changes] if changes else [base]
-        return [read_folders(self.folder.spark, folders, stored) for folders in layers]
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows = rows.select(*self.schema.names).to(self.schema.toNullable())
-        stamped = rows.withColumn("_version", F.lit(version).cast("long"))
-        self._folder(kind, version).publish(stamped.sortWithinPartitions(*self.keys))
-
-    def _folder(self, kind: str, version: int) -> Folder:
-        return self.folder / f"{kind}-{version:010d}"
+    def _write(self, span: _Span, rows: DataFrame) -> None:
+        self._folder(span).publish(rows.sortWithinPartitions(*self.keys))
 
-    def _versions(self, kind: str) -> list[int]:
-        found = (re.fullmatch(rf"{kind}-(\d+)", name) for name in self.folder.names())
-        return [int(name[1]) for name in found if name]
+    def _folder(self, span: _Span) -> Folder:
+        return self.folder / f"changes-{span.first:010d}-{span.last:010d}"

@@ -9,7 +9,7 @@ pair either, and the one that must cuts the cell into slices for many tasks.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import SPHERE, Metric
@@ -92,7 +92,7 @@ class Targets:
         pairs = self._candidates(probes, _Wanted(list(probe_keys), target_id, 1, tie_arcsec), how)
         distance = F.col("sep_arcsec")
         if tie_arcsec:
-            pairs = with_group_totals(pairs, probe_keys, _closest=F.min(distance))
+            pairs = self._with_closest(pairs, probe_keys)
             distance = distance - F.col("_closest") > tie_arcsec
         order = [distance.asc_nulls_last(), target_id]
         return first_rows(pairs, probe_keys, order).drop("_closest")
@@ -122,6 +122,13 @@ class Targets:
             count_by_boxes(in_crowds, self._crowds(), self.grid)
         )
 
+    def with_cost(self, probes: DataFrame) -> DataFrame:
+        """Add `cost`: the number of slices that a probe has to visit, 1 outside crowded cells."""
+        if self._crowded is None:
+            return probes.withColumn("cost", F.lit(1))
+        placed = self.grid.placed(probes).join(self._crowded, self.grid.keys, "left")
+        return placed.select(*probes.columns, F.coalesce("_slices", F.lit(1)).alias("cost"))
+
     def _joined(self, probes: DataFrame, how: str) -> DataFrame:
         """The close pairs. A left join leaves a row for every slice in which a probe finds none.
 
@@ -138,6 +145,13 @@ class Targets:
         separation = grid.metric.separation(position(), position("target_ra", "target_dec"))
         return grid.join(placed, copies, how).drop("_slice").withColumn("sep_arcsec", separation)
 
+    def _with_closest(self, pairs: DataFrame, probe_keys: Sequence[str]) -> DataFrame:
+        """Add each probe's smallest separation. Only in a crowd can a probe have many pairs."""
+        closest = F.min("sep_arcsec")
+        if self._crowded is None:
+            return pairs.withColumn("_closest", closest.over(Window.partitionBy(*probe_keys)))
+        return with_group_totals(pairs, probe_keys, _closest=closest)
+
     def _sliced(self, rows: DataFrame, number: Column) -> DataFrame:
         counted = rows.join(self._crowded, self.grid.keys, "left")
         return counted.select(*rows.columns, number.alias("_slice"))

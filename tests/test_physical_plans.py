@@ -7,10 +7,14 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
+from skycurves.operators.conversion import to_long
+from skycurves.operators.object_curves import match_light_curves
 from skycurves.plans.release import read_region, store_catalog
 from skycurves.queries import find_queries
 from skycurves.queries.inputs import Inputs
+from skycurves.session import MAX_BROADCAST_ROWS, overridden
 from skycurves.sources.warehouse import Warehouse
+from skycurves.spatial.tiles import TILE_SETTINGS
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -28,8 +32,8 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
         ("variability_indices", 1),
         ("recompute_source_statistics", 1),
         ("outburst_episodes", 1),
-        ("best_match_per_exposure", 2),
-        ("compact_object_light_curves", 3),
+        ("best_match_per_exposure", 1),
+        ("compact_object_light_curves", 2),
     ],
 )
 def test_shuffles_are_few_and_all_work_stays_in_the_jvm(spark, small, name, shuffles):
@@ -52,6 +56,15 @@ def test_the_best_match_is_chosen_before_the_shuffle_too(spark, small):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(Inputs(spark, small).best_matches))
 
 
+def test_object_curves_take_one_shuffle_of_each_side(spark, small):
+    unbroadcast = {MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    inputs = Inputs(spark, small)
+    detections = to_long(inputs.detections)
+    with overridden(spark, TILE_SETTINGS | unbroadcast):
+        plan = plan_of(match_light_curves(detections, inputs.objects))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["tile", "target_tile"]
+
+
 def test_a_region_reads_only_its_own_band(spark, small, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     store_catalog(warehouse, "stars", Inputs(spark, small).stars)

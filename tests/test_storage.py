@@ -66,16 +66,18 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
     assert spark.table("shared.stars").count() == 2
 
 
-def test_merges_by_key_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "CHANGES_PER_SNAPSHOT", 2)
+def test_merges_by_key_across_combined_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "COMBINED_AT_ONCE", 2)
     schema = "id long, value string"
     table = keyed.KeyedTable(spark, str(tmp_path), schema, ["id"])
     assert table.read().isEmpty()
-    for rows in ([(1, "a"), (2, "b")], [(2, None)], [], [(3, "c"), (1, "d")]):
+    for rows in ([(1, "a"), (2, "b")], [(2, None)], [], [(3, "x"), (1, "d")], [(3, "c")]):
         table.upsert(spark.createDataFrame(rows, schema))
     table.upsert(spark.createDataFrame([(9, "repeated merge")], schema), version=3)
     assert_rows(table.read(), [(1, "d"), (2, None), (3, "c")])
     assert_rows(table.read(version=0), [(1, "a"), (2, "b")])
+    assert_rows(table.read(version=2), [(1, "a"), (2, None)])
+    assert_rows(table.read(version_column="merge").drop("value"), [(1, 3), (2, 1), (3, 4)])
     assert_rows(table.lookup(spark.range(2, 9)), [(2, None), (3, "c")])
 
 
