@@ -74,47 +74,6 @@ def _subzone_members(zoned: DataFrame, radius_arcsec: float) -> tuple[DataFrame,
     return members.withColumn("kept", subzone_of(*position()) == F.col("subzone")), sizes
 
 
-def greedy_families(pairs: DataFrame) -> DataFrame:
-    """The families that older releases formed in one pass over each subzone's sorted pairs.
-
-    `pairs` is the output of `self_match_pairs`. The pass lets each source, in order of id, claim
-    its neighbours for its own primary. What that ends in follows from each source's neighbours
-    alone, so no subzone has to be walked through by one task:
-
-    - The primaries are the sources without a smaller neighbour.
-    - A primary claims only neighbours that nobody smaller has reached.
-    - Any other source claims all its neighbours but primaries, also those claimed before. So on
-      its own turn it belongs to whoever claimed it last: its largest smaller neighbour that is
-      no primary or, failing that, its smallest neighbour.
-
-    Returns how often each primary (`id1`) came to claim each member (`id2`), as `n_emitted`.
-    """
-    pairs = materialize(pairs.selectExpr("subzone AS scope", "id1", "id2"))
-    smallest = pairs.groupBy("scope", F.col("id1").alias("id")).agg(F.min("id2").alias("smallest"))
-    smallest = materialize(smallest)
-    by_primary = F.col("smallest1") == F.col("id1")
-    claimed = F.when(by_primary, F.col("smallest2") == F.col("id1")).otherwise(
-        F.col("smallest2") != F.col("id2")
-    )
-    claims = materialize(
-        pairs.join(suffixed(smallest, "1", keep=["scope"]), ["id1", "scope"])
-        .join(suffixed(smallest, "2", keep=["scope"]), ["id2", "scope"])
-        .where(claimed)
-        .select("scope", "id1", "id2")
-    )
-    last_claims = (
-        claims.where("id1 < id2")
-        .groupBy("scope", F.col("id2").alias("node_b"))
-        .agg(F.max("id1").alias("node_a"))
-    )
-    primaries = connected_components(last_claims.withColumn("tile", F.col("scope")))
-    return (
-        relabel(claims, "id1", primaries)
-        .groupBy(F.col("scope").alias("subzone"), "id1", "id2")
-        .agg(F.count("*").alias("n_emitted"))
-    )
-
-
 def assign_families(
     sources: DataFrame, metric: Metric = FLAT, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import SPHERE
-from skycurves.operators import families
+from skycurves.operators import families, greedy
 from skycurves.operators.positions import spherical_positions
 from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.ingest import crossmatch
@@ -31,7 +31,7 @@ def subzone_families(spark: SparkSession, path: str) -> DataFrame:
 
 def greedy_families(spark: SparkSession, path: str) -> DataFrame:
     """The families by the one-pass rule of older releases, for comparison with them."""
-    return families.greedy_families(self_match_pairs(spark, path))
+    return greedy.greedy_families(with_subzone_copies(Inputs(spark, path).sources))
 
 
 def global_families(spark: SparkSession, path: str) -> DataFrame:

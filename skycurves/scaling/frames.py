@@ -25,7 +25,7 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out rows by key over a fixed number of tasks.
+    """Share out rows over a fixed number of tasks, by key or else in turn.
 
     This is for rows that cost far more to process than their bytes suggest, which adaptive
     execution would otherwise merge into a few tasks.

@@ -3,7 +3,7 @@
 Make the smaller table the targets and pass the larger one as the probes. The targets are counted
 per grid cell first. If they are few they are broadcast, and the probes are not shuffled at all.
 If some cell is crowded with them, the searches that need not list every pair do not visit every
-pair either, and the one that must cuts the cell into slices for many tasks.
+pair either, and the one that must shares the cell among many tasks.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from skycurves.functions.metrics import SPHERE, Metric
 from skycurves.functions.sphere import position
 from skycurves.scaling.frames import broadcast_if_small, first_rows, materialize, spread
 from skycurves.scaling.groups import with_group_totals
-from skycurves.session import MAX_CELL_POINTS, size_limit
+from skycurves.session import MAX_BROADCAST_ROWS, MAX_CELL_POINTS, size_limit
 from skycurves.spatial.counting import count_by_boxes
 from skycurves.spatial.grid import RESOLUTION_ARCSEC, JoinGrid
 
@@ -53,6 +53,7 @@ class Targets:
         copies = self.grid.copied(self.rows)
         sizes = copies.groupBy(*self.grid.keys).count()
         n_copies, fullest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+        self._few = n_copies <= size_limit(rows.sparkSession, MAX_BROADCAST_ROWS)
         self._copies = broadcast_if_small(copies, n_copies)
 
         limit = size_limit(rows.sparkSession, MAX_CELL_POINTS)
@@ -132,11 +133,14 @@ class Targets:
     def _joined(self, probes: DataFrame, how: str) -> DataFrame:
         """The close pairs. A left join leaves a row for every slice in which a probe finds none.
 
-        With a bounded number of targets under each key, a task's work follows its bytes, which
-        is what adaptive execution balances when it splits a key with very many probes.
+        Broadcast targets are at hand everywhere, so the probes of a crowd can be dealt out evenly.
+        Otherwise slices bound the targets under each key. A task's work then follows its bytes,
+        which is what adaptive execution balances when it splits a key with very many probes.
         """
         grid, placed, copies = self.grid, self.grid.placed(probes), self._copies
-        if self._crowded is not None:
+        if self._crowded is not None and self._few:
+            placed = spread(placed)
+        elif self._crowded is not None:
             slices = F.coalesce("_slices", F.lit(1))
             every = F.explode(F.sequence(F.lit(0), slices - 1))
             one = F.pmod(F.xxhash64(*self.rows.columns), slices)
@@ -183,6 +187,9 @@ class Targets:
         keys, metric, on = wanted.probe_keys, self.grid.metric, self.grid.on
         in_crowds, elsewhere = self._divided(probes)
         in_crowds = materialize(spread(in_crowds.dropDuplicates(keys), *keys))
+        if in_crowds.isEmpty():
+            return self._joined(probes, how)
+
         # Of many targets at one position only the smallest ids can win.
         rivals = first_rows(self._crowds(), ["ra", "dec", *on], [wanted.target_id], wanted.count)
         close_by = Targets(rivals, narrow, metric, on)

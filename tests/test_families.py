@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skycurves.operators import families, family_curves
+from skycurves.operators.greedy import greedy_families
 from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.merges import FamilyStore
+from skycurves.queries import find_queries
 from skycurves.queries.inputs import Inputs
 from tests.archives import ARCSEC
 from tests.faults import stopped_before
@@ -34,49 +36,53 @@ def one_pass(pairs: list[tuple[int, int, int]]) -> list[tuple]:
     return [(*claim, times) for claim, times in claims.items()]
 
 
-def as_match_pairs(subzone: int, links: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    return sorted({(subzone, a, b) for link in links for a in link for b in link})
-
-
 def in_a_line(spark, norths: dict[int, float]):
     rows = [(matchid, 10.5, north * ARCSEC) for matchid, north in norths.items()]
     return spark.createDataFrame(rows, SOURCES)
 
 
-def test_one_pass_families_of_small_graphs(spark):
+def test_one_pass_families_of_short_chains(spark):
+    # Ids in the order in which they stand, each within reach of the next unless None parts them.
     cases = [
-        ([(1, 5)], {1: [1, 5]}),
-        ([(1, 5), (9, 1)], {1: [1, 5, 9]}),
-        ([(1, 5), (5, 9), (9, 10)], {1: [1, 5, 9, 10]}),
-        ([(23, 19), (4, 4), (2, 9), (1, 3)], {19: [19, 23], 4: [4], 2: [2, 9], 1: [1, 3]}),
+        ([1, 5], {1: [1, 5]}),
+        ([5, 1, 9], {1: [1, 5, 9]}),
+        ([1, 5, 9, 10], {1: [1, 5, 9, 10]}),
+        ([23, 19, None, 4, None, 2, 9], {19: [19, 23], 4: [4], 2: [2, 9]}),
         # Two primaries stay apart though a later source bridges them.
-        ([(1, 9), (5, 9)], {1: [1, 9], 5: [5]}),
+        ([1, 9, 5], {1: [1, 9], 5: [5]}),
+    ]
+    rows = [
+        (subzone, matchid, 1.0, place * ARCSEC)
+        for subzone, (chain, _) in enumerate(cases)
+        for place, matchid in enumerate(chain)
+        if matchid
     ]
-    pairs = [pair for case, (links, _) in enumerate(cases) for pair in as_match_pairs(case, links)]
-    found = families.greedy_families(spark.createDataFrame(pairs, ["subzone", "id1", "id2"]))
     expected = [
-        (case, primary, member)
-        for case, (_, grouping) in enumerate(cases)
+        (subzone, primary, member)
+        for subzone, (_, grouping) in enumerate(cases)
         for primary, members in grouping.items()
         for member in members
     ]
+    found = greedy_families(spark.createDataFrame(rows, f"subzone long, {SOURCES}"))
     assert_rows(found.drop("n_emitted"), expected)
 
 
-def test_one_pass_families_of_random_graphs(spark):
-    random = np.random.default_rng(7)
-    graphs = (random.integers(0, 14, (1 + size % 25, 2)).tolist() for size in range(400))
-    pairs = [pair for number, links in enumerate(graphs) for pair in as_match_pairs(number, links)]
-    found = families.greedy_families(spark.createDataFrame(pairs, ["subzone", "id1", "id2"]))
-    assert_rows(found, one_pass(pairs))
+def test_one_pass_families_of_random_fields(either_session):
+    random, rows, pairs = np.random.default_rng(7), [], []
+    for subzone in range(300):
+        places = random.uniform(0, 7, (1 + subzone % 60, 2))
+        rows += [(subzone, n, *place) for n, place in enumerate((places * ARCSEC).tolist())]
+        close = np.argwhere(np.linalg.norm(places[:, None] - places, axis=2) < 1.5)
+        pairs += [(subzone, a, b) for a, b in close.tolist()]
+    zoned = either_session.createDataFrame(rows, f"subzone long, {SOURCES}")
+    assert_rows(greedy_families(zoned), one_pass(pairs))
 
 
 @pytest.mark.parametrize("archive", ["awkward", "small"])
 def test_one_pass_families_of_an_archive(spark, archive, request):
     path = request.getfixturevalue(archive)
-    pairs = families.self_match_pairs(with_subzone_copies(Inputs(spark, path).sources))
-    expected = tuples(sql_result(path, "self_match_pairs").select(["subzone", "id1", "id2"]))
-    assert_rows(families.greedy_families(pairs), one_pass(expected))
+    pairs = tuples(sql_result(path, "self_match_pairs").select(["subzone", "id1", "id2"]))
+    assert_rows(find_queries()["greedy_families"](spark, path), one_pass(pairs))
 
 
 def test_a_family_on_a_zone_edge_is_kept_once(spark):
