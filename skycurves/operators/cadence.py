@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.scaling.frames import materialize
-from skycurves.scaling.groups import GroupedRows, Groups
+from skycurves.operators.object_curves import good_points
+from skycurves.scaling.frames import broadcast_if_small, materialize
+from skycurves.scaling.groups import GroupedRows, Groups, WholeGroups
 
 
 def missed_exposures(accepted: DataFrame) -> DataFrame:
@@ -13,7 +14,7 @@ def missed_exposures(accepted: DataFrame) -> DataFrame:
     The exposures of each file are numbered, and runs of misses are the gaps between the numbers
     in which a source was seen. No row is ever made for a miss.
     """
-    seen = materialize(accepted.select("file_id", "expid", "matchid").distinct())
+    seen = accepted.select("file_id", "expid", "matchid")
     latest_first = [F.bitwise_not("expid")]
 
     def number(file: GroupedRows) -> DataFrame:
@@ -39,8 +40,10 @@ def missed_exposures(accepted: DataFrame) -> DataFrame:
         )
 
     exposures = materialize(seen.select("file_id", "expid").distinct())
-    sightings = seen.join(Groups.of(exposures, ["file_id"]).apply(number), ["expid", "file_id"])
-    gaps = Groups.of(sightings, ["matchid"], seen.groupBy("matchid").count()).apply(measure)
+    numbered = Groups.of(exposures, ["file_id"]).apply(number)
+    sightings = seen.join(broadcast_if_small(numbered, exposures.count()), ["expid", "file_id"])
+    sources = Groups.of(sightings, ["matchid"], seen.groupBy("matchid").count())
+    gaps = sources.first_per("countdown", ["countdown"]).apply(measure)
     return gaps.selectExpr(
         "matchid",
         "n_exposures",
@@ -82,27 +85,24 @@ def observing_seasons(clean: DataFrame, members: DataFrame, gap_days: float = 60
     return seasons.withColumn("season_no", F.col("season_no").cast("int"))
 
 
-def near_simultaneous_colors(points: DataFrame, max_days: float = 0.25) -> DataFrame:
-    """Pair each g point with its object's r point closest in time.
+def near_simultaneous_colors(curves: DataFrame, max_days: float = 0.25) -> DataFrame:
+    """Pair each good g point of an object light curve with its r point closest in time.
 
     The points of both filters are walked through once forward and once backward, each g point
-    noting the last r point passed, so g and r points are never joined with each other.
+    noting the last r point passed, so g and r points are never joined with each other. An
+    object's points come out of a single row, so they are known to fit a task.
     """
-    columns = ["point_index", "mjd", "mag", "magerr"]
-    points = materialize(points.where("filterid IN (1, 2)").select("objid", "filterid", *columns))
-    r_point = F.when(F.col("filterid") == 2, F.struct(*columns))
+    r_point = F.when(F.col("filterid") == 2, F.struct("point_index", "mjd", "mag", "magerr"))
     # At one time the r points come first, and of those the smallest index comes last.
     at_one_time = [-F.col("filterid"), -F.col("point_index")]
-
-    def flank(curve: GroupedRows) -> DataFrame:
-        return (
-            curve.with_previous([F.col("mjd"), *at_one_time], before=r_point)
-            .with_previous([-F.col("mjd"), *at_one_time], after=r_point)
-            .rows.where("filterid = 1")
-        )
-
     closer = "if(before IS NULL OR after.mjd - mjd < mjd - before.mjd, after, before)"
-    flanked = Groups.of(points, ["objid"]).apply(flank).withColumn("r", F.expr(closer))
+    flanked = (
+        WholeGroups(good_points(curves).where("filterid IN (1, 2)"), ["objid"])
+        .with_previous([F.col("mjd"), *at_one_time], before=r_point)
+        .with_previous([-F.col("mjd"), *at_one_time], after=r_point)
+        .rows.where("filterid = 1")
+        .withColumn("r", F.expr(closer))
+    )
     return flanked.where(F.expr("abs(r.mjd - mjd)") <= max_days).selectExpr(
         "objid",
         "point_index AS index_g",

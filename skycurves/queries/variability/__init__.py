@@ -6,7 +6,6 @@ from skycurves.operators import cadence, clipping, periods, variability
 from skycurves.operators.conversion import clean_curves, clean_detections
 from skycurves.operators.families import assign_families
 from skycurves.operators.matching import flag_listed, match_stars
-from skycurves.operators.object_curves import good_points
 from skycurves.queries.inputs import Inputs
 from skycurves.scaling.frames import materialize
 from skycurves.scaling.groups import Groups
@@ -64,7 +63,7 @@ def phase_folded_curves(spark: SparkSession, path: str) -> DataFrame:
 
 def near_simultaneous_colors(spark: SparkSession, path: str) -> DataFrame:
     """Colour curves: each g measurement with the object's r measurement closest in time."""
-    return cadence.near_simultaneous_colors(good_points(Inputs(spark, path).object_curves))
+    return cadence.near_simultaneous_colors(Inputs(spark, path).object_curves)
 
 
 def missed_exposures(spark: SparkSession, path: str) -> DataFrame:

@@ -25,8 +25,6 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 @dataclass(frozen=True)
 class Folder:
@@ -132,7 +130,13 @@ def read_folders(
 
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block Spark lists many folders with a task per core, not a task per folder."""
-    return overridden(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Looking for a stream's log under a pattern would only print a warning.
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+    }
+    return overridden(spark, settings)
 
 
 @contextmanager

@@ -6,16 +6,22 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skycurves.operators.conversion import to_long
+from skycurves.operators.family_curves import join_light_curves
+from skycurves.operators.matching import match_all
 from skycurves.operators.object_curves import match_light_curves
 from skycurves.plans.release import read_region, store_catalog
 from skycurves.queries import find_queries
 from skycurves.queries.inputs import Inputs
+from skycurves.scaling.frames import materialize
 from skycurves.session import MAX_BROADCAST_ROWS, overridden
 from skycurves.sources.warehouse import Warehouse
 from skycurves.spatial.tiles import TILE_SETTINGS
 
+NO_BROADCAST = {MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
@@ -57,14 +63,33 @@ def test_the_best_match_is_chosen_before_the_shuffle_too(spark, small):
 
 
 def test_object_curves_take_one_shuffle_of_each_side(spark, small):
-    unbroadcast = {MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     inputs = Inputs(spark, small)
     detections = to_long(inputs.detections)
-    with overridden(spark, TILE_SETTINGS | unbroadcast):
+    with overridden(spark, TILE_SETTINGS | NO_BROADCAST):
         plan = plan_of(match_light_curves(detections, inputs.objects))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["tile", "target_tile"]
 
 
+def test_joins_split_a_source_that_holds_a_third_of_the_rows(spark, small):
+    inputs = Inputs(spark, small)
+    hot = {"matchid": inputs.pairs.first()["id2"], "ra": 10.0, "dec": 10.0}
+    in_third = F.col("det_id") % 3 == 0
+    skewed = materialize(
+        inputs.accepted.repartition(8).withColumns(
+            {name: F.when(in_third, value).otherwise(F.col(name)) for name, value in hot.items()}
+        )
+    )
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with overridden(spark, NO_BROADCAST | scaled_down):
+        for rows in (join_light_curves(skewed, inputs.pairs), match_all(skewed, inputs.objects)):
+            rows.toArrow()
+            assert "SortMergeJoin(skew=true)" in plan_of(rows)
+
+
 def test_a_region_reads_only_its_own_band(spark, small, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     store_catalog(warehouse, "stars", Inputs(spark, small).stars)
