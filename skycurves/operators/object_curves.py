@@ -28,42 +28,38 @@ PUBLISHED_FIELDS = ("filterid", "ra", "dec", *_ARRAY_FIELDS.values())
 PHOTOMETRY_FIELDS = ("filterid", "filter_expid", "mjd", "mag", "magerr", "fieldid", "catflags")
 
 
-def object_light_curves(
-    best: DataFrame, fields: Sequence[str] = PUBLISHED_FIELDS, keys: Sequence[str] = OBJECT_KEY
-) -> DataFrame:
+def object_light_curves(best: DataFrame, fields: Sequence[str] = PUBLISHED_FIELDS) -> DataFrame:
     """One row per object, from its best match in each exposure. Arrays ascend by exposure.
 
     Spark cannot prune inside collected structs, so a caller that needs only some of the arrays
     names their `fields`.
     """
-    return unpack_curves(pack_curves(curve_points(best, keys), fields, keys))
+    return unpack_curves(_packed(_zoned(best), OBJECT_KEY, fields))
 
 
-def match_light_curves(
-    detections: DataFrame, objects: DataFrame, radius_arcsec: float = CATALOG_RADIUS_ARCSEC
+def match_into_curves(
+    detections: DataFrame,
+    objects: DataFrame,
+    fields: Sequence[str],
+    radius_arcsec: float = CATALOG_RADIUS_ARCSEC,
 ) -> DataFrame:
-    """From long-layout detections to object light curves, with one shuffle for all steps."""
+    """From long-layout detections to packed curves, with one shuffle for all steps."""
     keys = [*OBJECT_KEY, TILE]
 
-    def assemble(matches: DataFrame) -> DataFrame:
-        return object_light_curves(best_per_exposure(matches, keys=keys), keys=keys)
+    def pack(matches: DataFrame) -> DataFrame:
+        return _packed(_zoned(best_per_exposure(matches, keys=keys)), keys, fields).drop(TILE)
 
-    return summarise_pairs(detections, objects, radius_arcsec, assemble)
+    return summarise_pairs(detections, objects, radius_arcsec, pack)
 
 
-def curve_points(best: DataFrame, keys: Sequence[str] = OBJECT_KEY) -> DataFrame:
-    """What a curve keeps of long-layout matches. `zone` is that of the catalog position."""
-    zoned = best.withColumn("zone", zone_of(F.col("target_dec")))
-    return zoned.selectExpr(*keys, *_OBJECT_COLUMNS, *CURVE_POINT.names)
+def _zoned(matches: DataFrame) -> DataFrame:
+    """A curve's `zone` is that of the catalog position."""
+    return matches.withColumn("zone", zone_of(F.col("target_dec")))
 
 
-def pack_curves(
-    points: DataFrame,
-    fields: Sequence[str] = tuple(CURVE_POINT.names),
-    keys: Sequence[str] = OBJECT_KEY,
-    **more_aggregates: str,
+def _packed(
+    points: DataFrame, keys: Sequence[str], fields: Sequence[str], **more_aggregates: str
 ) -> DataFrame:
-    """One packed curve per object."""
     # The summary has aggregates of its own, so a query that reads no array never builds one.
     summary = {
         **{name: f"max({name})" for name in _OBJECT_COLUMNS},
@@ -100,16 +96,22 @@ def unpack_curves(packed: DataFrame, *keep: str) -> DataFrame:
     return with_parts.selectExpr(*columns, *keep)
 
 
-def merge_into_curves(stored: DataFrame, points: DataFrame) -> DataFrame:
-    """The packed curves that new points create or change.
+def merge_curves(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The packed curves that those of a delivery create or change.
 
-    `stored` must hold the packed curves of all matched objects that have one. A detection that
-    is stored already wins against its own copy, so merging it again changes nothing.
+    `stored` must hold the curves of all delivered objects that have one. A detection that is
+    stored already wins against its own copy, so merging it again changes nothing.
     """
-    old = stored.select("objid", *_OBJECT_COLUMNS, F.inline("points"), F.lit(False).alias("is_new"))
-    new = points.withColumn("is_new", F.lit(True))
-    chosen = best_per_exposure(old.unionByName(new), "is_new")
-    return pack_curves(chosen, changed="bool_or(is_new)").where("changed").drop("changed")
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        delivered.withColumn("is_new", F.lit(True))
+    )
+    # An object has at most two rows here, so its curves can meet in one task while still packed.
+    points = both.repartition("objid").select(
+        "objid", *_OBJECT_COLUMNS, "is_new", F.inline("points")
+    )
+    chosen = best_per_exposure(points, "is_new")
+    merged = _packed(chosen, OBJECT_KEY, CURVE_POINT.names, changed="bool_or(is_new)")
+    return merged.where("changed").drop("changed")
 
 
 def good_points(curves: DataFrame, *keep: str) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves import schemas
-from skycurves.operators import families, matching, object_curves
+from skycurves.operators import families, object_curves
 from skycurves.scaling.frames import materialize
+from skycurves.session import overridden
 from skycurves.sources.keyed import KeyedTable
+from skycurves.spatial.tiles import TILE_SETTINGS
 
 
 class FamilyStore:
@@ -48,12 +50,13 @@ class ObjectCurveStore:
 
         Only the curves of matched objects are read, and only those that change are written.
         """
-        best = matching.best_per_exposure(matching.match_all(detections, objects))
-        points = object_curves.curve_points(best)
-        if self.table.last_version() < 0:
-            return self.table.upsert(object_curves.pack_curves(points))
-        points = materialize(points)
-        return self.table.upsert(object_curves.merge_into_curves(self.table.lookup(points), points))
+        delivered = object_curves.match_into_curves(detections, objects, schemas.CURVE_POINT.names)
+        with overridden(detections.sparkSession, TILE_SETTINGS):
+            if self.table.last_version() < 0:
+                return self.table.upsert(delivered)
+            delivered = materialize(delivered)
+        stored = self.table.lookup(delivered)
+        return self.table.upsert(object_curves.merge_curves(stored, delivered))
 
     def curves(self, version: int | None = None) -> DataFrame:
         """The light curves in their published columns."""

@@ -13,7 +13,7 @@ from skycurves.functions.sphere import has_valid_position
 from skycurves.functions.zones import ALL_ZONES, ZoneRange
 from skycurves.operators import histograms, matching
 from skycurves.operators.conversion import to_long
-from skycurves.operators.object_curves import match_light_curves
+from skycurves.operators.object_curves import PUBLISHED_FIELDS, match_into_curves, unpack_curves
 from skycurves.operators.releases import unite_releases
 from skycurves.operators.zoning import with_zone_copies, without_zone_copies
 from skycurves.plans.conversion import Conversion
@@ -80,13 +80,14 @@ def build_shards(
     runs = _zone_runs(bands)
     objects = without_zone_copies(warehouse.load(CATALOG, *runs))
     detections = warehouse.load(DETECTIONS, *((low - margin, high + margin) for low, high in runs))
-    curves = match_light_curves(
+    packed = match_into_curves(
         to_long(without_zone_copies(detections).drop("zone", "dup")),
         objects.drop("zone", "dup"),
+        PUBLISHED_FIELDS,
         radius_arcsec,
     )
     with overridden(warehouse.spark, TILE_SETTINGS):
-        shards.write(curves, bands)
+        shards.write(unpack_curves(packed), bands)
     return bands
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skycurves.operators.conversion import to_long
 from skycurves.operators.family_curves import join_light_curves
 from skycurves.operators.matching import match_all
-from skycurves.operators.object_curves import match_light_curves
+from skycurves.operators.object_curves import PUBLISHED_FIELDS, match_into_curves
 from skycurves.plans.release import read_region, store_catalog
 from skycurves.queries import find_queries
 from skycurves.queries.inputs import Inputs
@@ -66,7 +66,7 @@ def test_object_curves_take_one_shuffle_of_each_side(spark, small):
     inputs = Inputs(spark, small)
     detections = to_long(inputs.detections)
     with overridden(spark, TILE_SETTINGS | NO_BROADCAST):
-        plan = plan_of(match_light_curves(detections, inputs.objects))
+        plan = plan_of(match_into_curves(detections, inputs.objects, PUBLISHED_FIELDS))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["tile", "target_tile"]
 
 

@@ -3,6 +3,8 @@
 import os
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -86,6 +88,13 @@ def test_input_tables_can_be_queried_by_name(spark, awkward):
     assert_rows(spark.sql("SELECT count(*) FROM matchfiles"), [(8,)])
 
 
+def test_unsigned_input_columns_are_widened_on_reading(spark, tmp_path):
+    columns = {"expid": pa.array([2**32 - 1], "uint32"), "catflags": pa.array([65535], "uint16")}
+    pq.write_table(pa.table(columns), tmp_path / "sourcedata.parquet")
+    rows = archive.read_table(spark, str(tmp_path), archive.SOURCES)
+    assert_rows(rows.select(*columns), [(2**32 - 1, 65535)])
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     folder = Folder.at(spark, session.shared_folder(spark))
     before = set(folder.names())
