@@ -65,11 +65,15 @@ class KeyedTable:
 
         `version_column` names an added column with the merge that last wrote each row.
         """
-        rows = self._resolved(self._layers(self._spans(version)))
+        rows = self._resolved(self._spans(version))
         if version_column:
             return rows.withColumnRenamed("_version", version_column)
         return rows.drop("_version")
 
+    def appended(self, version: int | None = None) -> DataFrame:
+        """The same as `read`, without any shuffle, for a table in which no row is ever replaced."""
+        return self._rows(self._spans(version)).drop("_version")
+
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows whose keys occur in `wanted`, which should be cheap to read again.
 
@@ -79,18 +83,17 @@ class KeyedTable:
         lead = F.col(self.keys[0])
         count, low, high = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
         keys = broadcast_if_small(keys.distinct(), count)
-        layers = [
-            layer.where(lead.between(low, high)).join(keys, keys.columns, "left_semi")
-            for layer in self._layers(self._spans(version))
-        ]
-        return self._resolved(layers).drop("_version")
+        spans = self._spans(version)
+        found = self._rows(spans).where(lead.between(low, high))
+        found = found.join(keys, keys.columns, "left_semi")
+        return (self._newest(found) if spans[1:] else found).select(*self.schema.names)
 
     def _combine_up_to(self, version: int) -> None:
         length = COMBINED_AT_ONCE
         while (version + 1) % length == 0:
             whole = _Span(version + 1 - length, version)
             parts = [span for span in self._spans(version) if span.first >= whole.first]
-            self._write(whole, self._resolved(self._layers(parts)))
+            self._write(whole, self._resolved(parts))
             length *= COMBINED_AT_ONCE
 
     def _spans(self, version: int | None = None) -> list[_Span]:
@@ -104,18 +107,21 @@ class KeyedTable:
                 chosen.append(span)
         return chosen
 
-    def _layers(self, spans: Sequence[_Span]) -> list[DataFrame]:
-        """The rows of the oldest folder, which is usually the largest, and those of any others."""
+    def _rows(self, spans: Sequence[_Span]) -> DataFrame:
         stored = StructType([*self.schema, StructField("_version", LongType())])
-        layers = [spans[:1], spans[1:]] if spans[1:] else [spans]
-        return [read_folders(self.folder.spark, map(self._folder, each), stored) for each in layers]
+        return read_folders(self.folder.spark, map(self._folder, spans), stored)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self.keys, [F.desc("_version")])
 
-    def _resolved(self, layers: Sequence[DataFrame]) -> DataFrame:
-        rows = layers[0]
-        for changes in layers[1:]:
+    def _resolved(self, spans: Sequence[_Span]) -> DataFrame:
+        """The newest row of each key. The oldest folder, usually the largest, is not ranked."""
+        rows = self._rows(spans[:1])
+        if spans[1:]:
+            changes = self._rows(spans[1:])
             untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-            rows = untouched.unionByName(first_rows(changes, self.keys, [F.desc("_version")]))
-        return rows.select(*self.schema.names, "_version")
+            rows = self._newest(changes).unionByName(untouched)
+        return rows
 
     def _write(self, span: _Span, rows: DataFrame) -> None:
         self._folder(span).publish(rows.sortWithinPartitions(*self.keys))

@@ -49,7 +49,7 @@ class BrighteningAlertStream(DetectionStream):
         self.histories.upsert(totals, batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.appended()
 
     def _alerts_of(self, source: GroupedRows) -> DataFrame:
         """A source's stored history has no `received_at`, and so sorts before its new rows."""

@@ -60,7 +60,7 @@ class TransientConfirmationStream(DetectionStream):
         first, last = batch.agg(
             F.min("mjd") - MAX_LEAD_DAYS - 1, F.max("mjd") + MAX_LEAD_DAYS + 1
         ).first()
-        stored = self.seen.read(batch_id - 1).where(F.col("mjd").between(first, last))
+        stored = self.seen.appended(batch_id - 1).where(F.col("mjd").between(first, last))
         new = distinct_detections(batch).join(stored.select("det_id"), "det_id", "left_anti")
         return new.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
