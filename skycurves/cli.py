@@ -1,4 +1,4 @@
-"""Runs the jobs from the command line. Spark's settings come from spark-submit, as usual."""
+"""Runs the jobs from the command line. Master and resources come from spark-submit, as usual."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -17,6 +17,7 @@ from skycurves.session import build_session
 from skycurves.sources.folders import Folder
 from skycurves.sources.shards import ShardSet
 from skycurves.sources.warehouse import Warehouse
+from skycurves.streaming.jobs import STREAMS, open_stream
 
 Job = Callable[[SparkSession, Namespace], None]
 
@@ -24,6 +25,7 @@ _PATHS = {
     "archive": "folder of the input tables",
     "output": "folder to write to",
     "data": "folder of the converted outputs",
+    "landing": "folder in which raw detections arrive",
     "tables": "folder of the zoned detection table and catalog",
 }
 
@@ -76,6 +78,15 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
     job.rebuild().orderBy("measure").show(truncate=False)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Process the detections that have landed, once or at intervals."""
+    stream = open_stream(spark, options.name, options.archive, options.landing, options.output)
+    if options.every:
+        stream.start(processingTime=options.every).awaitTermination()
+    else:
+        stream.catch_up()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query and store its result as Parquet."""
     Folder.at(spark, options.output).publish(find_queries()[options.name](spark, options.archive))
@@ -115,6 +126,10 @@ def _parser() -> ArgumentParser:
     command = add("rebuild", _rebuild, "archive", "output")
     command.add_argument("name", help="name of the release")
 
+    command = add("stream", _stream, "archive", "landing", "output")
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--every", help="keep running, with a batch every '1 hour', say")
+
     command = add("query", _query, "archive", "output")
     command.add_argument("name", choices=sorted(find_queries()), metavar="name", help="%(choices)s")
     return parser

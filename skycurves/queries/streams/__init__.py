@@ -2,56 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skycurves.queries.inputs import Inputs
 from skycurves.session import scratch_path
 from skycurves.sources import archive
-from skycurves.streaming.alerts import BrighteningAlertStream
-from skycurves.streaming.arrivals import DetectionStream, replay
-from skycurves.streaming.best_matches import BestMatchStream
-from skycurves.streaming.conversion import ConversionStream
-from skycurves.streaming.light_curves import LightCurveStream
-from skycurves.streaming.nightly_counts import NightlyCountStream
-from skycurves.streaming.transients import TransientConfirmationStream
+from skycurves.streaming.arrivals import replay
+from skycurves.streaming.jobs import open_stream
 
 
-def _backfill(
-    inputs: Inputs, table: str, job: type[DetectionStream], *arguments: DataFrame
-) -> DataFrame:
-    folder = scratch_path(inputs.spark, "stream")
-    matchfiles = inputs.table(archive.MATCHFILES)
-    stream = job(f"{folder}/landing", f"{folder}/output", matchfiles, *arguments)
-    return replay(stream, inputs.table(table))
+def _backfill(spark: SparkSession, path: str, job: str, table: str = archive.SOURCES) -> DataFrame:
+    folder = scratch_path(spark, "stream")
+    stream = open_stream(spark, job, path, f"{folder}/landing", f"{folder}/output")
+    return replay(stream, archive.read_table(spark, path, table))
 
 
 def stream_convert_detections(spark: SparkSession, path: str) -> DataFrame:
     """Convert detections as they arrive, appending each exactly once to a zoned table."""
-    return _backfill(Inputs(spark, path), archive.SOURCES, ConversionStream).select(
+    return _backfill(spark, path, "convert").select(
         *"det_id dup zone matchid expid filterid mjd ra dec mag magerr catflags".split()
     )
 
 
 def stream_source_light_curves(spark: SparkSession, path: str) -> DataFrame:
     """Keep each source's position and light curve up to date as detections arrive."""
-    return _backfill(Inputs(spark, path), archive.SOURCES, LightCurveStream)
+    return _backfill(spark, path, "light-curves")
 
 
 def stream_best_matches(spark: SparkSession, path: str) -> DataFrame:
     """Keep the closest detection so far of each catalog object in each exposure."""
-    inputs = Inputs(spark, path)
-    return _backfill(inputs, archive.SOURCES, BestMatchStream, inputs.objects)
+    return _backfill(spark, path, "best-matches")
 
 
 def stream_nightly_counts(spark: SparkSession, path: str) -> DataFrame:
     """Keep running totals per night, field and filter, late arrivals included."""
-    return _backfill(Inputs(spark, path), archive.SOURCES, NightlyCountStream)
+    return _backfill(spark, path, "nightly-counts")
 
 
 def stream_brightening_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Raise an alert when a source arrives much brighter than its history."""
-    return _backfill(Inputs(spark, path), archive.SOURCES, BrighteningAlertStream)
+    return _backfill(spark, path, "alerts")
 
 
 def stream_confirm_transients(spark: SparkSession, path: str) -> DataFrame:
     """Confirm transients that are seen again at one place and are in no catalog."""
-    inputs = Inputs(spark, path)
-    return _backfill(inputs, archive.TRANSIENTS, TransientConfirmationStream, inputs.objects)
+    return _backfill(spark, path, "transients", archive.TRANSIENTS)

@@ -71,7 +71,7 @@ def test_an_ingest_survives_a_stop_in_every_stage(spark, awkward, tmp_path):
             ingest.run()
         assert finished < written_files(tmp_path)
         finished = written_files(tmp_path)
-    ingest.run("publish")
+    main(["ingest", awkward, str(tmp_path), "--stage", "publish"])
     assert_rows(
         ingest.light_curves().select(sql_result(awkward, "ingest_end_to_end").column_names),
         tuples(sql_result(awkward, "ingest_end_to_end")),
@@ -87,8 +87,9 @@ def test_a_release_survives_stops_and_builds_each_band_once(spark, awkward, tmp_
     assert release.build_shards(job.warehouse, job.shards, (6000, 7001)) == [7000]
 
     # Shards whose base name merely starts alike are no part of the release.
-    others = ShardSet(spark, job.shards.folder.path, "objects_zone")
-    release.build_shards(job.warehouse, others, (5350, 5500))
+    tables, shards = job.warehouse.folder.path, job.shards.folder.path
+    main(["bands", tables, shards, "--base-name", "objects_zone", "--zones", "5350", "5500"])
+    assert ShardSet(spark, shards, "objects_zone").finished_bands() == {5350}
     with stopped_before("tables/report"):
         job.rebuild()
     assert_same_table(job.rebuild(), sql_result(awkward, "rebuild_release"))

@@ -1,16 +1,20 @@
 """The streaming jobs, with deliveries out of order and a failure in the middle of a batch."""
 
+import shutil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from skycurves.cli import main
 from skycurves.queries.inputs import Inputs
 from skycurves.queries.streams import stream_source_light_curves
 from skycurves.sources.archive import MATCHFILES, SOURCES, TRANSIENTS
 from skycurves.streaming.alerts import BrighteningAlertStream
 from skycurves.streaming.best_matches import BestMatchStream
 from skycurves.streaming.conversion import ConversionStream
+from skycurves.streaming.jobs import open_stream
 from skycurves.streaming.light_curves import LightCurveStream
 from skycurves.streaming.nightly_counts import NightlyCountStream
 from skycurves.streaming.transients import TransientConfirmationStream
@@ -81,6 +85,17 @@ def test_nightly_counts(check_stream):
     check_stream(NightlyCountStream, "stream_nightly_counts", "totals")
 
 
+def test_the_command_line_catches_up_with_what_has_landed(spark, awkward, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    landing.mkdir()
+    shutil.copy(f"{awkward}/{SOURCES}.parquet", landing)
+    folders = [awkward, str(landing), str(output)]
+    for _ in range(2):
+        main(["stream", *folders, "nightly-counts"])
+    totals = open_stream(spark, "nightly-counts", *folders).result()
+    assert_same_table(totals, sql_result(awkward, "stream_nightly_counts"))
+
+
 def test_best_matches(check_stream, spark, awkward):
     check_stream(BestMatchStream, "stream_best_matches", "matches", Inputs(spark, awkward).objects)
 
