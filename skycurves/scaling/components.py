@@ -86,14 +86,14 @@ def _chunk_roots(edges: pa.Table) -> pa.RecordBatch:
     vertices, ends = np.unique(
         np.tile(scope_numbers, 2) * len(nodes) + node_numbers, return_inverse=True
     )
-    root = _smallest_connected(ends.reshape(2, -1), len(vertices))
+    root = smallest_connected(ends.reshape(2, -1), len(vertices))
     names = nodes[vertices % len(nodes)]
     return pa.record_batch(
         {"scope": scopes[vertices // len(nodes)], "node": names, "root": names[root]}
     )
 
 
-def _smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
     """For vertices 0 to size-1, the smallest vertex each is connected to."""
     root = np.arange(size)
     while ends.size:
