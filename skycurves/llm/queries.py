@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves.llm import (
+    jaccard_join,
     languages,
+    line_dedup,
+    neighbours,
     packing,
     pieces,
     quality,
@@ -21,6 +24,7 @@ PACKING_END_ID = 2
 SEQUENCE_TOKENS = 4096
 SHARDS = 40
 FOLDS = 5
+QUERY_EVERY = 100
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +57,23 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near copies by 5-word shingles, and its number of links."""
+    return jaccard_join.similar_documents(read_documents(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, its ten nearest among all others."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    asked = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_graph(embeddings), asked)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that nearly repeat an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+
+
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of tokens in its likeliest cut into pieces."""
     return token_counts.count_tokens(read_documents(spark, folder), vocabulary_path(PIECE_MODEL))
