@@ -141,7 +141,8 @@ def retrieval_order(index: Bm25Index, tokens: np.ndarray, window: int, filled: i
         if not len(waiting):
             return order
         ranked = waiting[np.argsort(-index.scores(order[-1])[waiting], kind="stable")]
-        taken = ranked[: np.searchsorted(np.cumsum(tokens[ranked]), window - filled) + 1]
+        room = -filled % window
+        taken = ranked[: np.searchsorted(np.cumsum(tokens[ranked]), room) + 1]
 
 
 def word_lexicon(vocabulary: bytes) -> Lexicon:

@@ -136,7 +136,8 @@ class PieceEncoder:
         ours = list(map(self._word_ids, words))
         plain = [word.removeprefix(self._added_prefix) for word in words]
         for word, ids, expected in zip(words, ours, self._library.encode(plain, num_threads=1)):
-            if ids != expected:
+            # The library cannot be asked about a lone space, since it adds one itself.
+            if ids != expected and word != self._added_prefix:
                 raise ValueError(f"sentencepiece encodes {word!r} as {expected}, merging as {ids}")
         return pa.record_batch({"ids": pa.array(ours, pa.list_(pa.int32()))})
 

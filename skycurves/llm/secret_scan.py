@@ -147,7 +147,10 @@ def _reported_parts(docs: DataFrame, detectors: Sequence[Detector], reach: int)
 
 
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Every part of every distinct text, with its place and the number of its paragraph."""
+    """The parts of every distinct text, each with its place and the number of its paragraph.
+
+    A weak part inside a strong one says nothing new, and is left out.
+    """
     matches = F.concat(*(_matches(number, each) for number, each in enumerate(detectors)))
     of_kind = Window.partitionBy("digest", "detector").orderBy("pos")
     in_text = Window.partitionBy("digest").orderBy("start")
@@ -163,8 +166,9 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .withColumn("start_byte", F.col("end_byte") - F.col("bytes"))
         .where("long_enough")
         .withColumn("scope", F.count_if(F.col("role") == SCOPE_END).over(in_text))
-        .where(F.col("role") != SCOPE_END)
-        .drop("pos", "advance", "advance_bytes", "length", "bytes", "long_enough")
+        .withColumn("strong_to", F.max(F.expr("if(weak, 0, end)")).over(in_text))
+        .where((F.col("role") != SCOPE_END) & F.expr("NOT weak OR end > strong_to"))
+        .drop("pos", "advance", "advance_bytes", "length", "bytes", "long_enough", "strong_to")
     )
 
 
