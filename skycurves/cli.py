@@ -10,10 +10,13 @@ from skycurves.functions import paths
 from skycurves.functions.zones import ALL_ZONES
 from skycurves.operators.families import MATCH_RADIUS_ARCSEC
 from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC
-from skycurves.plans import ingest, release
+from skycurves.plans import ingest, release, tables
 from skycurves.plans.conversion import Conversion
+from skycurves.plans.merges import ObjectCurveStore
+from skycurves.plans.refresh import RefreshedIngest
 from skycurves.queries import find_queries
 from skycurves.session import build_session
+from skycurves.sources import archive
 from skycurves.sources.folders import Folder
 from skycurves.sources.shards import ShardSet
 from skycurves.sources.warehouse import Warehouse
@@ -26,7 +29,9 @@ _PATHS = {
     "output": "folder to write to",
     "data": "folder of the converted outputs",
     "landing": "folder in which raw detections arrive",
-    "tables": "folder of the zoned detection table and catalog",
+    "tables": "folder of named zoned tables, such as the detection table and catalog",
+    "pairs": "Parquet table of id pairs",
+    "curves": "folder of a store of object light curves",
 }
 
 
@@ -66,6 +71,37 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     ingest.Ingest(spark, options.archive, options.output).run(options.stage)
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Replace the match files that have detections in an archive, in a finished ingest."""
+    files = archive.read_table(spark, options.archive, archive.SOURCES).select("file_id").distinct()
+    RefreshedIngest(spark, options.data).refresh(options.archive, files)
+
+
+def _families(spark: SparkSession, options: Namespace) -> None:
+    """Group a table of id pairs into families."""
+    tables.group_stored_pairs(spark, options.pairs, options.output, options.ids)
+
+
+def _match(spark: SparkSession, options: Namespace) -> None:
+    """Crossmatch two stored tables."""
+    sides = (tables.Side(*each[:2], each[2:]) for each in (options.left, options.right))
+    warehouse = Warehouse(spark, options.tables)
+    matches = tables.crossmatch_tables(warehouse, *sides, options.radius, options.mode)
+    Folder.at(spark, options.output).publish(matches)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Store the result of an SQL query over converted outputs and named tables."""
+    views = tables.stored_views(spark, options.data, options.tables)
+    Folder.at(spark, options.output).publish(tables.answer_sql(spark, options.statement, views))
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the archive's withdrawn exposures out of stored object light curves."""
+    notices = archive.read_table(spark, options.archive, archive.WITHDRAWN_EXPOSURES)
+    ObjectCurveStore(spark, options.curves).withdraw(notices)
+
+
 def _bands(spark: SparkSession, options: Namespace) -> None:
     """Build the missing band shards of object light curves."""
     shards = ShardSet(spark, options.output, options.base_name)
@@ -74,7 +110,7 @@ def _bands(spark: SparkSession, options: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Build and validate a whole release."""
-    job = release.Release(spark, options.archive, options.output, options.name)
+    job = release.Release(spark, options.archive, options.output, options.name, options.previous)
     job.rebuild().orderBy("measure").show(truncate=False)
 
 
@@ -118,6 +154,23 @@ def _parser() -> ArgumentParser:
     command = add("ingest", _ingest, "archive", "output")
     command.add_argument("--stage", choices=["all", *ingest.STAGES], default="all")
 
+    add("refresh", _refresh, "archive", "data")
+    add("withdraw", _withdraw, "archive", "curves")
+
+    command = add("families", _families, "pairs", "output")
+    command.add_argument("--ids", nargs=2, default=["id1", "id2"], help="the two id columns")
+
+    command = add("match", _match, "tables", "output")
+    for side in ("--left", "--right"):
+        command.add_argument(side, nargs="+", required=True, help="table, id column, more columns")
+    command.add_argument("--mode", choices=tables.MATCH_MODES, default="nearest")
+    command.add_argument("--radius", type=float, default=CATALOG_RADIUS_ARCSEC, help="in arcsec")
+
+    command = add("sql", _sql, "output")
+    command.add_argument("statement")
+    for source in ("data", "tables"):
+        command.add_argument(f"--{source}", help=_PATHS[source])
+
     command = add("bands", _bands, "tables", "output")
     command.add_argument("--base-name", default=release.OBJECTS, help="start of each shard's name")
     command.add_argument("--zones", type=int, nargs=2, default=ALL_ZONES, metavar=("FROM", "UP_TO"))
@@ -125,6 +178,7 @@ def _parser() -> ArgumentParser:
 
     command = add("rebuild", _rebuild, "archive", "output")
     command.add_argument("name", help="name of the release")
+    command.add_argument("--previous", help="name of the release in the same folder to build on")
 
     command = add("stream", _stream, "archive", "landing", "output")
     command.add_argument("name", choices=STREAMS)

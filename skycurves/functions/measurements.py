@@ -1,5 +1,7 @@
 """Expressions over the measured values of a detection."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def is_good_measurement() -> Column:
-    """Whether a detection is unflagged and has a magnitude with a positive error."""
-    return F.expr("catflags = 0 AND mag IS NOT NULL AND magerr > 0")
+def is_good_measurement(point: Column | None = None) -> Column:
+    """Whether a row, or a struct in it, is unflagged and has a magnitude with a positive error."""
+    field = F.col if point is None else point.getField
+    return (field("catflags") == 0) & field("mag").isNotNull() & (field("magerr") > 0)
 
 
 def is_catalog_magnitude(value: Column) -> Column:
@@ -55,6 +58,11 @@ def unix_seconds(timestamp: Column) -> Column:
     return elapsed.cast("decimal(18,6)").cast("double")
 
 
+def received_before(moment: datetime) -> str:
+    """SQL for whether a raw detection reached the archive before a time in UTC."""
+    return f"(received_at < TIMESTAMP_NTZ '{moment.isoformat()}')"
+
+
 def hours_after(timestamp: Column, mjd: Column) -> Column:
     """Hours from a modified Julian date to a UTC timestamp."""
     return (unix_seconds(timestamp) - (mjd - UNIX_EPOCH_MJD) * 86400) / 3600

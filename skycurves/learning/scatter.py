@@ -24,8 +24,8 @@ _LOG_STDDEV_AXIS = (-12.0, 4.0, 0.05)
 # Width of the ridge of steady stars, in the logarithm of the scatter.
 RIDGE_WIDTH = 0.35
 
-# A filter with fewer sources than this uses the model of all filters together.
-MIN_SOURCES = 200
+# Each filter is shrunk toward all filters together, which weigh as much as this many sources.
+PRIOR_SOURCES = 200
 
 
 @dataclass(frozen=True)
@@ -57,13 +57,13 @@ def expected_scatter(train: DataFrame) -> Column:
     )
     if histogram.empty:
         return F.lit(None).cast("double")
-    mag = F.col("median_mag")
-    own = (
-        F.when(F.col("filterid") == int(filterid), _ridge(cells).expected(mag))
-        for filterid, cells in histogram.groupby("filterid")
-        if cells["n"].sum() >= MIN_SOURCES
-    )
-    return F.coalesce(*own, _ridge(histogram).expected(mag))
+
+    def fitted(filterid: int | None) -> Column:
+        weights = (histogram["filterid"] == filterid) + PRIOR_SOURCES / histogram["n"].sum()
+        return _ridge(histogram.assign(n=histogram["n"] * weights)).expected(F.col("median_mag"))
+
+    own = (F.when(F.col("filterid") == filterid, fitted(filterid)) for filterid in FILTERS)
+    return F.coalesce(*own, fitted(None))
 
 
 def scatter_excess(indices: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from skycurves.schemas import FILTERS
 
 PULSATOR_TYPES = ("rrab", "rrc", "long_period")
 
-MIN_POINTS = 8
+# What a fit finds besides one mean magnitude per filter: period, phase and amplitude.
+FREE_PARAMETERS = 3
 
 # A shape is measured in this many phase bins, smoothed to this many harmonics, and tabulated, and
 # later shifted, in this many steps.
@@ -32,18 +33,23 @@ PHASE_BINS = 25
 HARMONICS = 5
 PHASE_STEPS = 64
 
-# Trial frequencies per cycle per day, and how many periodogram peaks get a full template fit.
+# Trial frequencies per cycle per day. Every peak of the periodogram gets a full template fit.
 FREQUENCY_STEPS = 10_000
-TRIAL_PEAKS = 24
+
+_PEAKS_AT_ONCE = 256
 
 
 class Fit(NamedTuple):
-    """How a template fits an object; all null if none does.
+    """How a template fits an object, or a `status` that says why none does.
+
+    That is `underdetermined` for fewer points than unknowns, `constant` for a curve that does not
+    vary, and `no_template` if no shape explains any of its variance.
 
     `amplitude` is the range in r, `phase` the phase at mjd 0, `epoch_mjd` the first time of phase
     0 among the observations, and `explained` the share of the variance that the fit explains.
     """
 
+    status: str
     template: str | None = None
     period_days: float | None = None
     amplitude: float | None = None
@@ -77,10 +83,13 @@ def learn_templates(
     known = with_usable_ephemeris(stars).withColumn("label", type_label())
     known = known.where(F.col("label").isin(*types))
     known = materialize(known.select("objid", "label", "period_days", "epoch_mjd"))
+    # The only point of a filter is its own median, and so says nothing about the shape.
     points = (
         centred_points(curves.join(known, "objid", "left_semi"))
-        .with_totals(size=F.count("*"), scale=F.stddev_pop("deviation"))
-        .rows.where(f"size >= {MIN_POINTS} AND scale > 0")
+        .with_totals(scale=F.stddev_pop("deviation"))
+        .divided_by("filterid")
+        .with_totals(size=F.count("*"))
+        .rows.where("size > 1 AND scale > 0")
     )
     phase = phase_of(F.col("mjd"), F.col("epoch_mjd"), F.col("period_days"))
     phase_bin = (F.floor(phase * PHASE_BINS) % PHASE_BINS).alias("phase_bin")
@@ -133,14 +142,15 @@ def fit_templates(curves: DataFrame, templates: Sequence[Template]) -> DataFrame
             yield batch.join(pd.DataFrame(fits, batch.index, list(Fit._fields)))
 
     fields = ("mjd", "filterid", "deviation", "weight")
-    numbers = ", ".join(f"{name} double" for name in Fit._fields[1:])
+    numbers = ", ".join(f"{name} double" for name in Fit._fields[2:])
     fitted = (
         centred_points(curves)
         .aggregate(n_points=F.count("*"), points=fit_points())
         .select("objid", "n_points", *(f"points.{name}" for name in fields))
-        .mapInPandas(fit, f"objid long, n_points long, template string, {numbers}")
+        .mapInPandas(fit, f"objid long, n_points long, status string, template string, {numbers}")
     )
-    return curves.select("objid").join(fitted, "objid", "left").fillna(0, ["n_points"])
+    without_points = {"n_points": 0, "status": "underdetermined"}
+    return curves.select("objid").join(fitted, "objid", "left").fillna(without_points)
 
 
 def _best_fit(
@@ -150,25 +160,33 @@ def _best_fit(
     mags: np.ndarray,
     weights: np.ndarray,
 ) -> Fit:
-    if len(times) < MIN_POINTS:
-        return Fit()
+    if len(times) < len(set(filters)) + FREE_PARAMETERS:
+        return Fit("underdetermined")
     rows = filters - 1
     mags = mags - np.bincount(rows, weights * mags)[rows] / np.bincount(rows, weights)[rows]
     if not weights @ mags**2 > 0:
-        return Fit()
-    fits = (_fit(template, times, rows, mags, weights) for template in templates)
+        return Fit("constant")
+    fits = (
+        _fit(template, trials, times, rows, mags, weights)
+        for template in templates
+        for trials in _peaks(template.grid, chi_square_drop(template.grid, times, mags, weights)[0])
+    )
     useful = [fit for fit in fits if fit.explained > 0]
-    return max(useful, key=lambda fit: fit.explained, default=Fit())
+    return max(useful, key=lambda fit: fit.explained, default=Fit("no_template"))
 
 
 def _fit(
-    template: Template, times: np.ndarray, rows: np.ndarray, mags: np.ndarray, weights: np.ndarray
+    template: Template,
+    trials: np.ndarray,
+    times: np.ndarray,
+    rows: np.ndarray,
+    mags: np.ndarray,
+    weights: np.ndarray,
 ) -> Fit:
-    """Try every shift of a template at the strongest periods. `rows` holds each point's filter.
+    """Try every shift of a template at some frequencies. `rows` holds each point's filter.
 
     Folded into phase steps, the least-squares sums for all shifts are circular correlations.
     """
-    trials = _peaks(template.grid, chi_square_drop(template.grid, times, mags, weights)[0])
     steps = np.rint(np.outer(trials, times) * PHASE_STEPS).astype(int) % PHASE_STEPS
     layout = (len(FILTERS), len(trials), PHASE_STEPS)
     cells = np.ravel_multi_index((rows, np.arange(len(trials))[:, None], steps), layout).ravel()
@@ -186,11 +204,12 @@ def _fit(
     best = np.unravel_index(explained.argmax(), explained.shape)
     period, phase = 1 / trials[best[0]], best[1] / PHASE_STEPS
     epoch = (np.ceil(times[0] / period + phase) - phase) * period
-    return Fit(template.name, period, amplitudes[best], phase, epoch, explained[best])
+    return Fit("fitted", template.name, period, amplitudes[best], phase, epoch, explained[best])
 
 
-def _peaks(grid: FrequencyGrid, power: np.ndarray) -> np.ndarray:
-    """The frequencies of the highest local maxima."""
+def _peaks(grid: FrequencyGrid, power: np.ndarray) -> list[np.ndarray]:
+    """The frequencies of all local maxima, a few at a time."""
     rising = np.concatenate([[True], power[1:] > power[:-1], [False]])
     tops = np.flatnonzero(rising[:-1] & ~rising[1:])
-    return (grid.first + tops[np.argsort(power[tops])[-TRIAL_PEAKS:]]) / grid.steps_per_cycle
+    frequencies = (grid.first + tops) / grid.steps_per_cycle
+    return np.array_split(frequencies, len(tops) // _PEAKS_AT_ONCE + 1)

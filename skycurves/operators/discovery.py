@@ -1,6 +1,6 @@
 """Finding what no catalog lists: overlooked stars and moving objects."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import SPHERE
@@ -14,6 +14,11 @@ from skycurves.spatial.neighbours import Targets
 _NIGHT = ["file_id", "night"]
 _EPOCH = [*_NIGHT, "mjd"]
 
+# Two times of one night belong to the shortest of these spans, in days, that holds their lag. The
+# night is cut into slots of that span, and the pair is found in the slot of its earlier time.
+_SPANS = [2.0**-halvings for halvings in range(7)]
+_SLOT = [*_NIGHT, "span", "slot"]
+
 
 def cluster_orphans(
     accepted: DataFrame,
@@ -44,16 +49,16 @@ def link_moving_objects(
 ) -> DataFrame:
     """Straight, steady three-point tracks among the one-off transients of a file and night.
 
-    The two ends of a track are found by a search as wide as an object can travel in that night.
-    Each exposure time between them gives one place at which to look for the middle point.
+    The two ends of a track are found by a search about as wide as an object can travel between
+    their times. Each exposure time between them gives one place to look for the middle point.
     """
     points = _one_off_detections(transients)
-    reach = max_arcsec_per_day * (F.col("dawn") - F.col("dusk")) + max_miss_arcsec
-    ends = _track_ends(points, reach).where(
+    ends = _track_ends(points, max_arcsec_per_day).where(
         (F.col("sep_arcsec") >= min_travel_arcsec) & (F.col("speed") <= max_arcsec_per_day)
     )
     middles = points.selectExpr("det_id AS det_id2", *_EPOCH, "ra", "dec")
-    expected = _places_between(ends, materialize(points.select(*_EPOCH).distinct()))
+    epochs = points.select(*_EPOCH, "dusk", "dawn").distinct()
+    expected = _places_between(ends, materialize(_in_slots(epochs, "dawn - dusk", slots_back=1)))
     tracks = Targets(middles, max_miss_arcsec, on=_EPOCH).pairs(expected)
     return tracks.select("det_id1", "det_id2", "det_id3", *_NIGHT, "speed")
 
@@ -73,17 +78,32 @@ def _one_off_detections(transients: DataFrame) -> DataFrame:
     return materialize(spread(points.join(nights.where("n >= 3").drop("n"), _NIGHT), "det_id"))
 
 
-def _track_ends(points: DataFrame, reach_arcsec: Column) -> DataFrame:
-    """Each detection with the later ones of its night that lie within reach, and the `speed`."""
-    first, last = (
-        points.withColumnsRenamed({"det_id": f"det_id{place}", "mjd": f"mjd{place}"})
-        for place in (1, 3)
+def _in_slots(rows: DataFrame, longest_lag: str, slots_back: int) -> DataFrame:
+    """Each row for every span that its lags can belong to, in its own slot and some before it."""
+    useful = (F.col("span") / 2 < F.expr(longest_lag)) | (F.col("span") == _SPANS[-1])
+    own_slot = F.floor(F.col("mjd") / F.col("span"))
+    return (
+        rows.withColumn("span", F.explode(F.lit(_SPANS)))
+        .where(useful)
+        .withColumn("slot", F.explode(F.sequence(own_slot - slots_back, own_slot)))
     )
+
+
+def _track_ends(points: DataFrame, max_arcsec_per_day: float) -> DataFrame:
+    """Each detection with the later ones of its night that lie within reach, and the `speed`."""
+
+    def end(rows: DataFrame, place: int) -> DataFrame:
+        renamed = (f"{name} AS {name}{place}" for name in ("det_id", "mjd"))
+        return rows.selectExpr(*_SLOT, "ra", "dec", *renamed)
+
+    first = end(_in_slots(points.where("mjd < dawn"), "dawn - mjd", slots_back=0), 1)
+    last = end(_in_slots(points.where("mjd > dusk"), "mjd - dusk", slots_back=1), 3)
+    span, lag = F.col("span"), F.col("mjd3") - F.col("mjd1")
     return (
-        Targets(last.where("mjd3 > dusk"), reach_arcsec, on=[*_NIGHT, "dusk", "dawn"])
-        .pairs(first.where("mjd1 < dawn"))
-        .where("mjd1 < mjd3")
-        .withColumn("speed", F.expr("try_divide(sep_arcsec, mjd3 - mjd1)"))
+        Targets(last, max_arcsec_per_day * span + 1, on=_SLOT, stored=True)
+        .pairs(first)
+        .where((lag > F.when(span > _SPANS[-1], span / 2).otherwise(0)) & (lag <= span))
+        .withColumn("speed", F.try_divide("sep_arcsec", lag))
     )
 
 
@@ -97,7 +117,7 @@ def _places_between(ends: DataFrame, epochs: DataFrame) -> DataFrame:
     )
     ra, dec = direction_of([F.col(axis) for axis in "xyz"])
     return (
-        ends.join(broadcast_if_small(epochs), _NIGHT)
+        ends.join(broadcast_if_small(epochs), _SLOT)
         .where("mjd1 < mjd AND mjd < mjd3")
         .withColumns(dict(zip("xyz", heading)))
         .select("det_id1", "det_id3", "speed", *_EPOCH, ra.alias("ra"), dec.alias("dec"))

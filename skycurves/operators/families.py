@@ -1,6 +1,6 @@
 """Match families: the sources of different fields, channels and filters that are one star."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import FLAT, Metric
@@ -37,15 +37,11 @@ def self_match_pairs(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSE
 
 
 def subzone_families(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
-    """Each subzone's view of its families, and whether that view is the one `kept`.
-
-    A list of `members` too long for any one row continues in further rows.
-    """
-    totals = ["n_members", "ra", "dec", "kept"]
-    listed = {"members": F.sort_array(F.collect_list("matchid"))}
+    """Each subzone's view of its families, and whether that view is the one `kept`."""
+    described = ["n_members", "ra", "dec", "kept"]
     members, sizes = _subzone_members(zoned, radius_arcsec)
-    views = gather(members, [*_VIEW, *totals], ["matchid"], listed, sizes)
-    return views.select("subzone", "primary_id", "members", *totals)
+    views = gather(members, [*_VIEW, *described], ["matchid"], ["matchid"], {}, sizes)
+    return views.selectExpr("subzone", "primary_id", "matchid AS members", *described)
 
 
 def resolved_pairs(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
@@ -57,6 +53,38 @@ def resolved_pairs(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC)
     return members.where("kept").selectExpr("primary_id AS id1", "matchid AS id2").distinct()
 
 
+def refreshed_pairs(
+    pairs: DataFrame,
+    zoned: DataFrame,
+    moved: DataFrame,
+    radius_arcsec: float = MATCH_RADIUS_ARCSEC,
+) -> DataFrame:
+    """The `resolved_pairs` of `zoned`, given those from before some sources changed.
+
+    `moved` holds the old and the new rows of those sources. Only a source that shares a subzone
+    with one of them can get other primaries, and only its own subzones decide which.
+    """
+
+    def sharing(column: str, rows: DataFrame) -> DataFrame:
+        return zoned.join(rows.select(column), column, "left_semi")
+
+    shaken = sharing("subzone", moved).select("matchid").union(moved.select("matchid"))
+    shaken = materialize(shaken.distinct())
+    fresh = resolved_pairs(sharing("subzone", sharing("matchid", shaken)), radius_arcsec)
+    standing = pairs.join(shaken.toDF("id2"), "id2", "left_anti")
+    return standing.unionByName(fresh.join(shaken.toDF("id2"), "id2")).select("id1", "id2")
+
+
+def families_of_pairs(pairs: DataFrame, first: Column, second: Column) -> DataFrame:
+    """Each id of a table of pairs as `id2`, with the smallest id that chains lead to as `id1`.
+
+    Order and direction do not matter, and a pair with a null is ignored.
+    """
+    edges = pairs.select(*(end.cast("long") for end in (F.lit(0), first, second)))
+    labels = connected_components(edges.toDF("scope", "node_a", "node_b").dropna().distinct())
+    return labels.selectExpr("component AS id1", "node AS id2")
+
+
 def _subzone_members(zoned: DataFrame, radius_arcsec: float) -> tuple[DataFrame, DataFrame]:
     """Each source with the description of its family in each subzone, and the families' sizes."""
 

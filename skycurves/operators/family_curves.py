@@ -10,8 +10,8 @@ from skycurves.functions.measurements import PUBLIC_PROGRAM
 from skycurves.functions.metrics import SPHERE
 from skycurves.functions.sphere import direction_of, position, unit_vector
 from skycurves.operators.families import assign_families
-from skycurves.operators.positions import spherical_positions
-from skycurves.scaling.arrays import gather, gather_in_segments, sorted_points
+from skycurves.operators.positions import mean_directions
+from skycurves.scaling.arrays import gather, gather_in_segments
 from skycurves.scaling.frames import materialize
 from skycurves.scaling.groups import Groups
 from skycurves.schemas import FAMILY_ARRAYS, FILTERS
@@ -25,32 +25,37 @@ BY_TIME_AND_SOURCE = ("mjd", "combined_matchids", "det_id")
 
 
 def join_light_curves(
-    detections: DataFrame, pairs: DataFrame, order: Sequence[str] = BY_TIME
+    detections: DataFrame,
+    pairs: DataFrame,
+    order: Sequence[str] = BY_TIME,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """One row per primary of `pairs`, with the long-layout detections of all its members.
 
-    A family too large for any one row continues in further rows of the same `matchid`, each
-    covering the next stretch of time.
+    Given the sources' `positions`, their `nrec` saves a pass over the detections.
     """
-    rows, sizes = _family_rows(detections, pairs)
-    packed = gather(rows, ["matchid"], order, _curve_aggregates(order), sizes)
-    return _unpacked(packed.drop("segment"))
+    rows, sizes = _family_rows(detections, pairs, positions)
+    return gather(rows, ["matchid"], order, ARRAYS, _curve_totals(), sizes)
 
 
 def spherical_light_curves(accepted: DataFrame) -> DataFrame:
     """Light curves of the families on the sphere, each at the mean direction of its sources.
 
     Unlike the per-subzone crossmatch this neither loses nor doubles a detection at a cell edge,
-    and it keeps a star at ra 0/360 or near a pole in one piece.
+    and it keeps a star at ra 0/360 or near a pole in one piece. A source whose detections have no
+    mean direction is a family of its own, with a null position.
     """
-    sources = spherical_positions(accepted).select("matchid", "ra", "dec")
-    members = materialize(assign_families(sources, SPHERE))
+    sources = materialize(mean_directions(accepted))
+    members = materialize(assign_families(sources.where("ra IS NOT NULL"), SPHERE)).unionByName(
+        sources.where("ra IS NULL").withColumn("family_id", F.col("matchid"))
+    )
     pairs = members.selectExpr("family_id AS id1", "matchid AS id2")
     ra, dec = direction_of([F.sum(component) for component in unit_vector(position())])
     centres = members.groupBy(F.col("family_id").alias("matchid")).agg(
         ra.alias("ra"), dec.alias("dec")
     )
-    return centres.join(join_light_curves(accepted, pairs).drop("ra", "dec"), "matchid")
+    curves = join_light_curves(accepted, pairs, positions=sources)
+    return centres.join(curves.drop("ra", "dec"), "matchid")
 
 
 def join_light_curve_segments(
@@ -59,31 +64,25 @@ def join_light_curve_segments(
     """The same curves cut into rows of at most `max_points`, numbered from 0 in `segment`."""
     rows, sizes = _family_rows(detections, pairs)
     families = Groups.of(rows, ["matchid"], sizes)
-    return _unpacked(gather_in_segments(families, order, _curve_aggregates(order), max_points))
+    return gather_in_segments(families, order, ARRAYS, _curve_totals(), max_points)
 
 
-def _family_rows(detections: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _family_rows(
+    detections: DataFrame, pairs: DataFrame, positions: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The detections by primary, and the families' sizes, for which only counts are joined."""
     member = "combined_matchids"
     primaries = pairs.selectExpr(f"id2 AS {member}", "id1 AS matchid")
     points = detections.withColumnRenamed("matchid", member).select("det_id", "ra", "dec", *ARRAYS)
-    counts = points.groupBy(member).count().join(primaries, member)
-    sizes = counts.groupBy("matchid").agg(F.sum("count").alias("count"))
+    if positions is None:
+        positions = detections.groupBy("matchid").agg(F.count("*").alias("nrec"))
+    counts = positions.selectExpr(f"matchid AS {member}", "nrec").join(primaries, member)
+    sizes = counts.groupBy("matchid").agg(F.sum("nrec").alias("count"))
     return points.join(primaries, member), sizes
 
 
-def _curve_aggregates(order: Sequence[str]) -> dict[str, Column]:
-    return {
-        "ra": F.avg("ra"),
-        "dec": F.avg("dec"),
-        "nobs_avail": F.count("*"),
-        "points": sorted_points(order, ARRAYS),
-    }
-
-
-def _unpacked(packed: DataFrame) -> DataFrame:
-    arrays = (f"points.{name} AS {name}" for name in ARRAYS)
-    return packed.selectExpr(*packed.drop("points").columns, *arrays)
+def _curve_totals() -> dict[str, Column]:
+    return {"ra": F.avg("ra"), "dec": F.avg("dec"), "nobs_avail": F.count("*")}
 
 
 def is_public_and_good(point: Column) -> Column:
@@ -99,13 +98,11 @@ def mask_light_curves(
     # Exploding a one-element array keeps Spark from masking twice, once more for the filter.
     kept = F.explode(F.array(F.filter(F.arrays_zip(*ARRAYS), keep)))
     masked = curves.select("matchid", "nobs_avail", kept.alias("points")).where("size(points) > 0")
-    return _unpacked(
-        masked.selectExpr(
-            "matchid",
-            "bigint(size(points)) AS nobs_avail",
-            "nobs_avail - size(points) AS n_removed",
-            "points",
-        )
+    return masked.selectExpr(
+        "matchid",
+        "bigint(size(points)) AS nobs_avail",
+        "nobs_avail - size(points) AS n_removed",
+        *(f"points.{name} AS {name}" for name in ARRAYS),
     )
 
 

@@ -9,7 +9,7 @@ in follows from each source's neighbours alone, so no subzone has to be walked t
   to whoever claimed it last: the largest smaller follower near it or, failing that, its smallest
   neighbour.
 
-Pairs are aggregated by the task that finds them, and are never stored or shuffled.
+No step lists the pairs of a clump.
 """
 
 from functools import partial
@@ -18,11 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import FLAT
+from skycurves.functions.sphere import position
 from skycurves.operators.families import MATCH_RADIUS_ARCSEC
 from skycurves.scaling.components import connected_components, relabel
 from skycurves.scaling.frames import materialize
+from skycurves.spatial.grid import home_cell
 from skycurves.spatial.neighbours import Targets
 
+# Chains of claims are first followed within tiles this wide, and in a crowd this many ids long.
+TILE_DEGREES = 0.125
+TILE_RANKS = 100_000
+
 _PLACE = ["scope", "ra", "dec"]
 
 
@@ -31,18 +37,19 @@ def greedy_families(zoned: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC
     among = partial(Targets, radius_arcsec=radius_arcsec, metric=FLAT, on=["scope"])
     everyone = among(zoned.selectExpr("subzone AS scope", "ra", "dec", "matchid AS neighbour"))
     sources = materialize(
-        everyone.pairs(everyone.rows.withColumnRenamed("neighbour", "id"))
+        everyone.tallies(everyone.rows.withColumnRenamed("neighbour", "id"), lowest=["neighbour"])
         .groupBy("id", *_PLACE)
         .agg(F.min("neighbour").alias("smallest"))
     )
     primaries, followers = sources.where("smallest = id"), sources.where("smallest < id")
 
-    last_claims = (
-        among(followers.selectExpr(*_PLACE, "id AS neighbour"))
-        .pairs(followers)
-        .groupBy("id", "scope", "smallest")
-        .agg(F.expr("max(if(neighbour < id, neighbour, smallest)) AS claimer"))
-        .selectExpr("scope", "claimer AS node_a", "id AS node_b", "scope AS tile")
+    stretch = F.expr(f"if(rank IS NULL, NULL, struct(_cell, rank DIV {TILE_RANKS}))")
+    tile = F.xxhash64("scope", home_cell(FLAT.coordinates(position()), TILE_DEGREES), stretch)
+    last_claims = everyone.grid.placed(among(followers, stored=True).predecessors()).select(
+        "scope",
+        F.coalesce("previous", "smallest").alias("node_a"),
+        F.col("id").alias("node_b"),
+        tile.alias("tile"),
     )
     claimers = followers.selectExpr(*_PLACE, "id AS primary")
     claimers = relabel(claimers, "primary", connected_components(last_claims))

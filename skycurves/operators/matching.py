@@ -58,6 +58,15 @@ def best_per_exposure(
     return first_rows(matches, [*keys, "expid"], order)
 
 
+def match_best(
+    detections: DataFrame, objects: Targets, keys: Sequence[str] = OBJECT_KEY
+) -> DataFrame:
+    """The `best_per_exposure` of all matches, found without listing the pairs of a crowd."""
+    order = _detection_key(detections)[::-1]
+    contenders = objects.contenders(detections, OBJECT_KEY, "expid", order)
+    return _with_offsets(best_per_exposure(contenders, keys=keys))
+
+
 def _detection_key(rows: DataFrame) -> list[str]:
     return [name for name in DETECTION_KEY if name in rows.columns]
 
@@ -123,17 +132,19 @@ def mutual_best_matches(
 ) -> DataFrame:
     """Pairs of a family, at its members' mean position, and an object that choose each other."""
     families = members.groupBy("family_id").agg(F.avg("ra").alias("ra"), F.avg("dec").alias("dec"))
-    candidates = Targets(objects.select("objid", "ra", "dec"), radius_arcsec).pairs(families)
-    candidates = materialize(candidates.select("family_id", "objid", "sep_arcsec"))
+    sides = {
+        "family_id": Targets(families, radius_arcsec),
+        "objid": Targets(objects.select("objid", "ra", "dec"), radius_arcsec),
+    }
 
     def choices(chooser: str, chosen: str, count: str) -> DataFrame:
-        closest = F.min(F.struct("sep_arcsec", chosen)).alias("closest")
-        grouped = candidates.groupBy(chooser).agg(closest, F.count("*").alias(count))
-        return grouped.select(chooser, "closest.*", count)
+        probes, targets = sides[chooser].rows, sides[chosen]
+        counts = targets.tallies(probes, lowest=[chosen]).groupBy(chooser)
+        nearest = targets.nearest(probes, [chooser], chosen).select(chooser, chosen, "sep_arcsec")
+        return nearest.join(counts.agg(F.sum("n_targets").alias(count)), chooser)
 
-    return choices("family_id", "objid", "n_objects_near").join(
-        choices("objid", "family_id", "n_families_near"), ["family_id", "objid", "sep_arcsec"]
-    )
+    by_objects = choices("objid", "family_id", "n_families_near").drop("sep_arcsec")
+    return choices("family_id", "objid", "n_objects_near").join(by_objects, ["family_id", "objid"])
 
 
 def blended_objects(best: DataFrame) -> DataFrame:

@@ -7,15 +7,21 @@ published arrays from it, row by row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.functions.measurements import is_good_measurement
 from skycurves.functions.zones import band_of, zone_of
-from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC, OBJECT_KEY, best_per_exposure
+from skycurves.operators.matching import (
+    CATALOG_RADIUS_ARCSEC,
+    OBJECT_KEY,
+    best_per_exposure,
+    match_best,
+)
 from skycurves.scaling.arrays import sorted_points
 from skycurves.scaling.frames import first_rows, materialize
 from skycurves.schemas import CATALOG_MAGNITUDES, CURVE_POINT, FILTERS, OBJECT_ARRAYS, OBJECT_CURVES
+from skycurves.spatial.neighbours import Targets
 from skycurves.spatial.tiles import TILE, summarise_pairs
 
 # The field of a point that each published array is cut from.
@@ -42,14 +48,18 @@ def match_into_curves(
     objects: DataFrame,
     fields: Sequence[str],
     radius_arcsec: float = CATALOG_RADIUS_ARCSEC,
+    stored: bool = False,
 ) -> DataFrame:
-    """From long-layout detections to packed curves, with one shuffle for all steps."""
+    """From long-layout detections to packed curves, with one shuffle for all steps.
+
+    `stored` says that the objects come straight from a stored table and need no checkpoint.
+    """
     keys = [*OBJECT_KEY, TILE]
 
-    def pack(matches: DataFrame) -> DataFrame:
-        return _packed(_zoned(best_per_exposure(matches, keys=keys)), keys, fields).drop(TILE)
+    def pack(targets: Targets, probes: DataFrame) -> DataFrame:
+        return _packed(_zoned(match_best(probes, targets, keys)), keys, fields).drop(TILE)
 
-    return summarise_pairs(detections, objects, radius_arcsec, pack)
+    return summarise_pairs(detections, objects, radius_arcsec, pack, stored)
 
 
 def _zoned(matches: DataFrame) -> DataFrame:
@@ -114,28 +124,50 @@ def merge_curves(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return merged.where("changed").drop("changed")
 
 
+def without_exposures(packed: DataFrame, exposures: DataFrame) -> DataFrame:
+    """Packed curves without the points whose `expid` is listed; an emptied one has null points."""
+    points = packed.repartition("objid").select("objid", *_OBJECT_COLUMNS, F.inline("points"))
+    repacked = _packed(points.join(exposures, "expid", "left_anti"), OBJECT_KEY, CURVE_POINT.names)
+    return packed.select("objid", "zone").join(repacked.drop("zone"), "objid", "left")
+
+
 def good_points(curves: DataFrame, *keep: str) -> DataFrame:
     """One row per usable measurement, with its index in the arrays of its filter."""
-    fields = ["expid", "mjd", "mag", "magerr", "fieldid", "catflags"]
-    per_filter = ", ".join(
-        f"{number}, " + ", ".join(f"{name}_{letter}" for name in fields)
-        for number, letter in FILTERS.items()
-    )
-    names = ", ".join(fields)
     return (
-        curves.selectExpr(
-            "objid", *keep, f"stack({len(FILTERS)}, {per_filter}) AS (filterid, {names})"
-        )
-        .selectExpr(
-            "objid", *keep, "filterid", f"posexplode(arrays_zip({names})) AS (point_index, point)"
-        )
+        _by_filter(curves, ["expid", "mjd", "mag", "magerr", "fieldid", "catflags"], *keep)
+        .selectExpr("objid", *keep, "filterid", "posexplode(points) AS (point_index, point)")
+        .where(_is_usable(F.col("point")))
         .select("objid", *keep, "filterid", "point_index", "point.*")
-        .where(is_good_measurement() & F.col("mjd").isNotNull())
         .withColumns({name: F.col(name).cast("double") for name in ("mag", "magerr")})
         .drop("catflags")
     )
 
 
+def good_arrays(curves: DataFrame) -> DataFrame:
+    """Per object and filter, the `mjd`, `mag` and `magerr` of the same measurements as arrays."""
+    return (
+        _by_filter(curves, ["mjd", "mag", "magerr", "catflags"])
+        .withColumn("points", F.filter("points", _is_usable))
+        .select("objid", "filterid", "points.mjd", "points.mag", "points.magerr")
+    )
+
+
+def _by_filter(curves: DataFrame, fields: Sequence[str], *keep: str) -> DataFrame:
+    """One row per object and filter, with that filter's arrays zipped into `points`."""
+    per_filter = ", ".join(
+        f"{number}, " + ", ".join(f"{name}_{letter}" for name in fields)
+        for number, letter in FILTERS.items()
+    )
+    names = ", ".join(fields)
+    return curves.selectExpr(
+        "objid", *keep, f"stack({len(FILTERS)}, {per_filter}) AS (filterid, {names})"
+    ).selectExpr("objid", *keep, "filterid", f"arrays_zip({names}) AS points")
+
+
+def _is_usable(point: Column) -> Column:
+    return is_good_measurement(point) & point["mjd"].isNotNull()
+
+
 def sample_by_band(curves: DataFrame, per_band: int, seed: int) -> DataFrame:
     """A uniform draw of `per_band` curves from each band, weighted to stand for the band.
 

@@ -29,13 +29,18 @@ def mean_positions(accepted: DataFrame) -> DataFrame:
     return means.withColumns({"zone": zones.zone_of(dec), "subzone": zones.subzone_of(ra, dec)})
 
 
+def mean_directions(accepted: DataFrame) -> DataFrame:
+    """Every source with its `nrec`, at the direction of its summed unit vectors or else at null."""
+    return _vector_moments(accepted).select("matchid", "ra", "dec", "nrec")
+
+
 def spherical_positions(accepted: DataFrame) -> DataFrame:
     """The direction of each source's summed unit vectors, and the rms angle around it.
 
     The variances of the vector components give the rms chord in the same pass as the mean. Only
     sources too wide for chords to stand in for angles need a second look at their detections.
     """
-    sources = materialize(_vector_moments(accepted))
+    sources = materialize(_vector_moments(accepted).where("ra IS NOT NULL"))
     result = ["matchid", "ra", "dec", "nrec", "scatter_arcsec"]
     wide = sources.where("NOT compact")
     n_wide = wide.count()
@@ -65,10 +70,11 @@ def _vector_moments(accepted: DataFrame) -> DataFrame:
     ra, dec = sphere.direction_of(mean)
     rms_chord = F.sqrt(2 * F.col("variance") / (1 + length))
     diagonal = F.sqrt(boxes.squared_span(boxes.extent_of(_AXES), boxes.extent_of(_AXES)))
-    return moments.where(length * F.col("nrec") >= MIN_RESULTANT).select(
+    directed = length * F.col("nrec") >= MIN_RESULTANT
+    return moments.select(
         "matchid",
-        ra.alias("ra"),
-        dec.alias("dec"),
+        F.when(directed, ra).alias("ra"),
+        F.when(directed, dec).alias("dec"),
         "nrec",
         F.when(F.col("scattered"), rms_chord * sphere.ARCSEC_PER_RADIAN).alias("scatter_arcsec"),
         (diagonal * sphere.ARCSEC_PER_RADIAN <= COMPACT_ARCSEC).alias("compact"),

@@ -14,7 +14,7 @@ CURRENT = "current"
 RELEASE = "release"
 
 # Columns of either side that the detection table does not carry.
-DROPPED_COLUMNS = "out_path zone dup psfmag psfmagerr relphotflags sid snr x y z".split()
+DROPPED_COLUMNS = "origin out_path zone dup psfmag psfmagerr relphotflags sid snr x y z".split()
 
 LONG_COLUMNS = (
     "det_id matchid expid filterid ra dec mjd mag magerr psfmag psfmagerr psfflux psffluxerr "

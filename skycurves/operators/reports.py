@@ -14,6 +14,7 @@ from skycurves.functions.measurements import is_catalog_magnitude
 from skycurves.functions.sphere import position
 from skycurves.functions.zones import band_of, subzone_of, zone_of
 from skycurves.operators.conversion import distinct_detections, has_usable_header, header_channel
+from skycurves.operators.releases import CURRENT, RELEASE
 from skycurves.scaling.frames import materialize, union_all
 
 FLAG_BITS = 16
@@ -153,6 +154,22 @@ def zoned_table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def zone_census(detections: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per zone of a release, its new, carried and copied detections and its published objects."""
+    seen = detections.groupBy("zone").agg(
+        F.expr(f"count_if(dup = 0 AND origin = '{CURRENT}') AS n_current"),
+        F.expr(f"count_if(dup = 0 AND origin = '{RELEASE}') AS n_carried"),
+        F.expr("count_if(dup = 1) AS n_copies"),
+    )
+    published = objects.groupBy("zone").agg(
+        F.expr("count_if(dup = 0) AS n_objects"),
+        F.expr("sum(if(dup = 0, nobs_g + nobs_r + nobs_i, 0)) AS n_obs"),
+        F.expr("avg(if(dup = 0, mean_mag_r, NULL)) AS mean_mag_r"),
+    )
+    both = seen.join(published, "zone", "full")
+    return both.fillna(0, [name for name in both.columns if name.startswith("n_")])
+
+
 def catalog_completeness(
     objects: DataFrame, detections: DataFrame, matches: DataFrame, well_observed: int = 10
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skycurves.functions import zones
 from skycurves.functions.sphere import has_valid_position
-from skycurves.scaling.frames import materialize
+from skycurves.scaling.frames import first_rows, materialize
 
 
 def with_zone_copies(
@@ -27,6 +27,12 @@ def without_zone_copies(rows: DataFrame) -> DataFrame:
     return rows.where("dup = 0")
 
 
+def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each id once: by its own row, or by its edge copy if that alone has a valid position."""
+    soundest_first = [has_valid_position().eqNullSafe(True).desc(), F.col("dup").asc_nulls_last()]
+    return first_rows(rows, [id_column], soundest_first)
+
+
 def with_subzone_copies(
     positions: DataFrame,
     zone_margin_arcsec: float = zones.ZONE_MARGIN_ARCSEC,

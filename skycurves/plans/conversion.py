@@ -1,11 +1,12 @@
 """The conversion job: from raw detections to the outputs of each match file."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves import schemas
@@ -14,6 +15,7 @@ from skycurves.operators.conversion import Headers, has_usable_header, wide_colu
 from skycurves.operators.positions import mean_positions
 from skycurves.operators.zoning import with_subzone_copies
 from skycurves.scaling.frames import materialize, union_all
+from skycurves.scaling.waves import plan_waves
 from skycurves.session import run_together
 from skycurves.sources import archive
 from skycurves.sources.folders import Folder, read_folders
@@ -21,6 +23,28 @@ from skycurves.sources.outputs import StagedOutputs, list_outputs, read_data, re
 
 log = logging.getLogger(__name__)
 
+# Empty folders that record how an output folder was begun, and which runs began and finished.
+_TRANSIENT_MARKERS = {True: "_with_transients", False: "_without_transients"}
+_RUNS = "_runs"
+_FINISHED = "finished"
+
+# Rows and columns of each kind of output by its file ending, in order of publication.
+_Outputs = dict[str, tuple[DataFrame, list[str]]]
+
+
+def has_transients(root: Folder) -> bool:
+    """Whether the outputs in a folder include the transients."""
+    return (root / _TRANSIENT_MARKERS[True]).exists()
+
+
+def require_converted(root: Folder) -> None:
+    """Refuse a folder in which no conversion ran, or in which one has not finished."""
+    kinds = [root / _RUNS / name for name in (root / _RUNS).names()]
+    if not kinds:
+        raise FileNotFoundError(f"{root.path} holds no conversion; run 'convert' first")
+    if not all((kind / kind.names()[-1] / _FINISHED).exists() for kind in kinds):
+        raise RuntimeError(f"a conversion into {root.path} has not finished; run it again first")
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -28,7 +52,8 @@ class Conversion:
 
     A file is done once its data output exists or, with `positions_only`, its position output.
     That output always appears last, and atomically, so the job can be stopped and run again at
-    any time.
+    any time. Files are converted and published in waves, so a stop loses one wave at most.
+    `condition` is SQL that a raw detection must meet to be read at all.
     """
 
     spark: SparkSession
@@ -37,6 +62,7 @@ class Conversion:
     pattern: str = paths.MATCHFILE_PATTERN
     positions_only: bool = False
     with_transients: bool = False
+    condition: str = "true"
 
     def plan(self, finished: DataFrame | None = None) -> DataFrame:
         """Each file's header, `out_path` and `outcome`: skipped, rejected or to be converted.
@@ -61,25 +87,16 @@ class Conversion:
             .drop("done")
         )
 
-    def run(self, finished: DataFrame | None = None) -> DataFrame:
-        """Carry out the `plan`, and return it."""
+    def run(self, finished: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Carry out the `plan`, or its part for the `file_id`s in `only`, and return that."""
         root = Folder.at(self.spark, self.output_path)
-        self._claim(root)
-        plan = materialize(self.plan(finished))
-        pending = plan.where("outcome = 'converted'")
-        n_pending = pending.count()
-        log.info("converting %d match files into %s", n_pending, root.path)
-        outputs = self._outputs(Headers(pending)) if n_pending else {}
-        with root.staging() as staging:
-            jobs: list[Callable] = [
-                partial(StagedOutputs.write, rows, columns, staging / f"files{suffix}")
-                for suffix, (rows, columns) in outputs.items()
-            ]
-            if not self.positions_only:
-                jobs.append(partial(self._set_aside_rejected, plan))
-            for suffix, staged in zip(outputs, run_together(self.spark, *jobs)):
-                out_path = paths.output_path_of(F.col("file_path"), suffix)
-                staged.publish(root, pending.select("file_id", out_path).toLocalIterator())
+        record, plan = self._begin(root), self.plan(finished)
+        plan = materialize(plan if only is None else plan.join(only, "file_id", "left_semi"))
+        jobs: list[Callable] = [partial(self._convert, plan.where("outcome = 'converted'"), root)]
+        if not self.positions_only:
+            jobs.append(partial(self._set_aside_rejected, plan))
+        run_together(self.spark, *jobs)
+        (record / _FINISHED).create()
         return plan
 
     def matchfiles(self) -> DataFrame:
@@ -88,16 +105,18 @@ class Conversion:
 
     def raw(self) -> DataFrame:
         """The raw detections of the tables that this job converts."""
-        return archive.read_detections(self.spark, self.input_path, self._tables)
+        rows = archive.read_detections(self.spark, self.input_path, self._tables)
+        return rows.where(self.condition)
 
     def positions(self) -> DataFrame:
         """The position outputs in the output folder."""
         pattern = self._output_pattern(paths.POSITION_SUFFIX)
-        return read_positions(self.spark, self.output_path, pattern)
+        return read_positions(self.spark, self.output_path, pattern, missing_ok=True)
 
     def data(self) -> DataFrame:
         """The data outputs in the output folder."""
-        return read_data(self.spark, self.output_path, self._output_pattern(paths.DATA_SUFFIX))
+        pattern = self._output_pattern(paths.DATA_SUFFIX)
+        return read_data(self.spark, self.output_path, pattern, missing_ok=True)
 
     def rejected(self) -> DataFrame:
         """The rows that runs with photometry have set aside."""
@@ -122,20 +141,42 @@ class Conversion:
     def _output_pattern(self, suffix: str) -> str:
         return "/".join([*self.pattern.split("/")[:-1], f"*{suffix}"])
 
-    def _claim(self, root: Folder) -> None:
-        """Refuse to mix outputs with and without transients, which look alike from outside."""
-        markers = {True: root / "_with_transients", False: root / "_without_transients"}
-        if markers[not self.with_transients].exists():
+    def _begin(self, root: Folder) -> Folder:
+        """Record a new run. Outputs with and without transients look alike, and must not mix."""
+        if (root / _TRANSIENT_MARKERS[not self.with_transients]).exists():
             raise ValueError(f"{root.path} was begun with another setting for transients")
-        markers[self.with_transients].create()
+        (root / _TRANSIENT_MARKERS[self.with_transients]).create()
+        kind = hashlib.sha256(f"{self.positions_only} {self.pattern}".encode()).hexdigest()
+        runs = root / _RUNS / kind[:16]
+        record = runs / f"{len(runs.names()):06d}"
+        record.create()
+        return record
+
+    def _convert(self, pending: DataFrame, root: Folder) -> None:
+        for wave in plan_waves(self.raw(), F.col("file_id")):
+            in_wave = F.col("file_id").between(*wave)
+            files = pending.where(in_wave)
+            if n_files := files.count():
+                log.info("converting %d match files into %s", n_files, root.path)
+                self._publish(self._outputs(Headers(files), in_wave), files, root)
+
+    def _publish(self, outputs: _Outputs, files: DataFrame, root: Folder) -> None:
+        with root.staging() as staging:
+            jobs = (
+                partial(StagedOutputs.write, rows, columns, staging / f"files{suffix}")
+                for suffix, (rows, columns) in outputs.items()
+            )
+            for suffix, staged in zip(outputs, run_together(self.spark, *jobs)):
+                out_path = paths.output_path_of(F.col("file_path"), suffix)
+                staged.publish(root, files.select("file_id", out_path).toLocalIterator())
+
+    def _outputs(self, headers: Headers, in_wave: Column) -> _Outputs:
+        def raw(table: str) -> DataFrame:
+            rows = archive.read_table(self.spark, self.input_path, table)
+            return rows.where(in_wave).where(self.condition)
 
-    def _outputs(self, headers: Headers) -> dict[str, tuple[DataFrame, list[str]]]:
-        """Rows and columns of each kind of output by its file ending, in order of publication."""
         accepted = union_all(
-            headers.accept(
-                archive.read_table(self.spark, self.input_path, table), table == archive.TRANSIENTS
-            )
-            for table in self._tables
+            headers.accept(raw(table), table == archive.TRANSIENTS) for table in self._tables
         )
         zoned = with_subzone_copies(mean_positions(accepted))
         outputs = {paths.POSITION_SUFFIX: (zoned, schemas.POSITION_OUTPUT.names)}

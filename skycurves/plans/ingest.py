@@ -1,10 +1,9 @@
 """The ingest: conversion, crossmatch, photometry join, and a zoned table of family curves."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from skycurves import schemas
 from skycurves.functions.paths import DATA_PATTERN, POSITION_PATTERN
@@ -13,7 +12,8 @@ from skycurves.operators.conversion import to_long
 from skycurves.operators.families import MATCH_RADIUS_ARCSEC, resolved_pairs
 from skycurves.operators.reports import ingest_ledger
 from skycurves.operators.zoning import with_zone_copies, without_zone_copies
-from skycurves.plans.conversion import Conversion
+from skycurves.plans.conversion import Conversion, require_converted
+from skycurves.scaling.frames import materialize
 from skycurves.sources.folders import Folder
 from skycurves.sources.outputs import read_data, read_positions
 from skycurves.sources.warehouse import Warehouse
@@ -24,6 +24,7 @@ STAGES = ("convert", "crossmatch", "joindata", "publish")
 
 # Names of what the stages hand to each other.
 RESOLVED_PAIRS = "resolved_pairs.parquet"
+SOURCE_SIZES = "source_sizes.parquet"
 BIG_JOIN = "big_join.parquet"
 LIGHT_CURVES = "light_curves"
 
@@ -37,15 +38,18 @@ def crossmatch(
 ) -> DataFrame:
     """Group the sources of the position outputs into families and store the resolved pairs.
 
-    They go to `output_path`, by default the data folder. Pairs that lie there already are reused.
+    They go to `output_path`, by default the data folder. Pairs that lie there already are reused
+    if they were made with the same pattern and radius from as many sources, and refused otherwise.
     """
-
-    def build() -> DataFrame:
-        return resolved_pairs(read_positions(spark, data_path, pattern), radius_arcsec)
-
-    _require(Folder.at(spark, data_path), "convert")
-    target = Folder.at(spark, output_path or data_path) / RESOLVED_PAIRS
-    return _stored_once(target, build, schemas.RESOLVED_PAIRS)
+    require_converted(Folder.at(spark, data_path))
+    positions = read_positions(spark, data_path, pattern)
+    positions = materialize(positions.select("subzone", "matchid", "ra", "dec", "nrec"))
+    output = Folder.at(spark, output_path or data_path)
+    read, pairs = {"pattern": pattern, "rows": positions.count()}, output / RESOLVED_PAIRS
+    (output / SOURCE_SIZES).publish_once(positions.select("matchid", "nrec").distinct, read)
+    settings = {**read, "radius_arcsec": radius_arcsec}
+    pairs.publish_once(lambda: resolved_pairs(positions, radius_arcsec), settings)
+    return pairs.read(schemas.RESOLVED_PAIRS)
 
 
 def joindata(
@@ -57,16 +61,21 @@ def joindata(
 ) -> DataFrame:
     """Join the data outputs to the stored resolved pairs and store one light curve per family.
 
-    Pairs and curves lie in `output_path`, by default the data folder. Stored curves are reused.
+    Pairs and curves lie in `output_path`, by default the data folder. Stored curves are reused
+    if they were made with the same pattern and order, and refused otherwise.
     """
     output = Folder.at(spark, output_path or data_path)
 
     def build() -> DataFrame:
-        pairs = _require(output / RESOLVED_PAIRS, "crossmatch").read(schemas.RESOLVED_PAIRS)
+        pairs = require_stage(output / RESOLVED_PAIRS, "crossmatch").read(schemas.RESOLVED_PAIRS)
+        sizes = output / SOURCE_SIZES
+        sizes = sizes.read("matchid long, nrec long") if sizes.exists() else None
         detections = to_long(read_data(spark, data_path, pattern))
-        return family_curves.join_light_curves(detections, pairs, order)
+        return family_curves.join_light_curves(detections, pairs, order, sizes)
 
-    return _stored_once(output / BIG_JOIN, build, schemas.FAMILY_CURVES)
+    require_converted(Folder.at(spark, data_path))
+    (output / BIG_JOIN).publish_once(build, {"pattern": pattern, "order": list(order)})
+    return (output / BIG_JOIN).read(schemas.FAMILY_CURVES)
 
 
 class Ingest:
@@ -116,19 +125,12 @@ class Ingest:
 
     def _publish(self) -> None:
         if not self.warehouse.has(LIGHT_CURVES):
-            curves = _require(self.work / BIG_JOIN, "joindata").read(schemas.FAMILY_CURVES)
+            curves = require_stage(self.work / BIG_JOIN, "joindata").read(schemas.FAMILY_CURVES)
             self.warehouse.save(LIGHT_CURVES, with_zone_copies(curves))
 
 
-def _require(folder: Folder, stage: str) -> Folder:
+def require_stage(folder: Folder, stage: str) -> Folder:
+    """The folder that a stage makes, which must exist."""
     if not folder.exists():
         raise FileNotFoundError(f"{folder.path} is missing; run {stage!r} first")
     return folder
-
-
-def _stored_once(target: Folder, build: Callable[[], DataFrame], schema: StructType) -> DataFrame:
-    if target.exists():
-        log.warning("reusing %s", target.path)
-    else:
-        target.publish(build())
-    return target.read(schema)

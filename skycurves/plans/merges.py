@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves import schemas
+from skycurves.functions.zones import band_of
 from skycurves.operators import families, object_curves
-from skycurves.scaling.frames import materialize
+from skycurves.scaling.frames import broadcast_if_small, materialize
 from skycurves.session import overridden
 from skycurves.sources.keyed import KeyedTable
 from skycurves.spatial.tiles import TILE_SETTINGS
@@ -40,15 +41,20 @@ class FamilyStore:
 
 
 class ObjectCurveStore:
-    """Object light curves, kept packed so that a later detection can displace a stored one."""
+    """Object light curves, kept packed so that a later detection can displace a stored one.
+
+    They lie in the band of their catalog position, which must stay the same between deliveries. A
+    row without points stands for a deleted curve.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, schemas.PACKED_CURVES, ["objid"])
+        band = band_of(F.col("zone"))
+        self.table = KeyedTable(spark, path, schemas.PACKED_CURVES, ["objid"], band)
 
     def merge(self, detections: DataFrame, objects: DataFrame) -> int:
         """Match a delivery of long-layout detections and return the version of the table it made.
 
-        Only the curves of matched objects are read, and only those that change are written.
+        Only the bands of matched objects are read, and only the curves that change are written.
         """
         delivered = object_curves.match_into_curves(detections, objects, schemas.CURVE_POINT.names)
         with overridden(detections.sparkSession, TILE_SETTINGS):
@@ -58,17 +64,41 @@ class ObjectCurveStore:
         stored = self.table.lookup(delivered)
         return self.table.upsert(object_curves.merge_curves(stored, delivered))
 
+    def withdraw(self, exposures: DataFrame) -> int:
+        """Take the listed `expid`s out of all curves and return the version of the table it made.
+
+        Curves that lose nothing are not rewritten, and emptied ones are deleted. An interrupted
+        withdrawal is completed by running it again.
+        """
+        exposures = broadcast_if_small(materialize(exposures.select("expid").distinct()))
+        seen = self._packed().selectExpr("objid", "zone", "explode(points.expid) AS expid")
+        hit = materialize(seen.join(exposures, "expid", "left_semi").drop("expid").distinct())
+        return self.table.upsert(object_curves.without_exposures(self.table.lookup(hit), exposures))
+
     def curves(self, version: int | None = None) -> DataFrame:
         """The light curves in their published columns."""
-        return object_curves.unpack_curves(self.table.read(version))
+        return object_curves.unpack_curves(self._packed(version))
 
     def curves_since(self, version: int) -> DataFrame:
         """The current curves with an `outcome`: inserted, updated or unchanged since a version."""
-        earlier = self.table.read(version).select("objid", F.lit(True).alias("existed"))
+        earlier = self._packed(version).select("objid", F.lit(True).alias("existed"))
         outcome = (
             F.when(F.col("written_in") <= version, "unchanged")
             .when(F.col("existed"), "updated")
             .otherwise("inserted")
         )
-        packed = self.table.read(version_column="written_in").join(earlier, "objid", "left")
+        packed = self._packed().join(earlier, "objid", "left")
         return object_curves.unpack_curves(packed.withColumn("outcome", outcome), "outcome")
+
+    def losses_since(self, version: int) -> DataFrame:
+        """The curves that have lasted since a version, each with the `n_removed` of its points."""
+
+        def sizes(packed: DataFrame, name: str) -> DataFrame:
+            return packed.withColumn(name, F.expr("nobs_g + nobs_r + nobs_i"))
+
+        earlier = sizes(self._packed(version), "had").select("objid", "had")
+        packed = sizes(self._packed(), "has").join(earlier, "objid")
+        return object_curves.unpack_curves(packed, "had - has AS n_removed")
+
+    def _packed(self, version: int | None = None) -> DataFrame:
+        return self.table.read(version, "written_in").where("nobs_g IS NOT NULL")

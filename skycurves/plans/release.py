@@ -15,9 +15,11 @@ from skycurves.operators import histograms, matching
 from skycurves.operators.conversion import to_long
 from skycurves.operators.object_curves import PUBLISHED_FIELDS, match_into_curves, unpack_curves
 from skycurves.operators.releases import unite_releases
+from skycurves.operators.reports import zoned_table_counts
 from skycurves.operators.zoning import with_zone_copies, without_zone_copies
 from skycurves.plans.conversion import Conversion
 from skycurves.scaling.frames import union_all
+from skycurves.scaling.waves import plan_waves
 from skycurves.session import overridden, run_together
 from skycurves.sources import archive
 from skycurves.sources.shards import ShardSet
@@ -32,6 +34,7 @@ CATALOG = "catalog"
 OBJECTS = "objects"
 OBJECT_FOOTPRINT = "object_footprint"
 VARIABLE_STAR_FOOTPRINT = "variable_star_footprint"
+COUNTS = "counts"
 REPORT = "report"
 
 
@@ -68,14 +71,25 @@ def build_shards(
 ) -> list[int]:
     """Build the object light curves of the unfinished bands that overlap a range of zones.
 
-    One job builds them all. It reads only these bands of the stored tables, and the zones just
-    beyond them from which a detection can still match. Returns the bands it worked on.
+    The bands are built and published in waves, so a stop loses one wave at most. A wave reads only
+    its own bands, and the zones just beyond them from which a detection can still match. Returns
+    the bands that were worked on.
     """
     finished = shards.finished_bands()
     bands = [band for band in zones.bands_overlapping(zone_range) if band not in finished]
     log.info("building %d bands; %d were finished", len(bands), len(finished))
     if not bands:
         return bands
+    detections = warehouse.load(DETECTIONS, *_zone_runs(bands))
+    for low, high in plan_waves(detections, zones.band_of(F.col("zone"))):
+        wave = [band for band in bands if low <= band <= high]
+        _build_wave(warehouse, shards, wave, radius_arcsec)
+    return bands
+
+
+def _build_wave(
+    warehouse: Warehouse, shards: ShardSet, bands: Sequence[int], radius_arcsec: float
+) -> None:
     margin = math.ceil(radius_arcsec / zones.ZONE_HEIGHT_ARCSEC)
     runs = _zone_runs(bands)
     objects = without_zone_copies(warehouse.load(CATALOG, *runs))
@@ -85,10 +99,10 @@ def build_shards(
         objects.drop("zone", "dup"),
         PUBLISHED_FIELDS,
         radius_arcsec,
+        stored=True,
     )
     with overridden(warehouse.spark, TILE_SETTINGS):
         shards.write(unpack_curves(packed), bands)
-    return bands
 
 
 def _zone_runs(bands: Sequence[int]) -> list[ZoneRange]:
@@ -104,12 +118,26 @@ def publish_objects(warehouse: Warehouse, shards: ShardSet) -> None:
 
 
 class Release:
-    """One named release, kept in a folder of that name. A restart reuses finished stages."""
+    """One named release, kept in a folder of that name. A restart reuses finished stages.
+
+    It adds the raw detections that meet the SQL `condition` to those of the finished release named
+    `previous` in the same output folder or, without that, to the archive's earlier release.
+    """
 
-    def __init__(self, spark: SparkSession, input_path: str, output_path: str, name: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_path: str,
+        output_path: str,
+        name: str,
+        previous: str | None = None,
+        condition: str = "true",
+    ):
         self.spark = spark
         self.input_path = input_path
-        self.conversion = Conversion(spark, input_path, f"{output_path}/{name}/converted")
+        self._previous = Warehouse(spark, f"{output_path}/{previous}/tables") if previous else None
+        converted = f"{output_path}/{name}/converted"
+        self.conversion = Conversion(spark, input_path, converted, condition=condition)
         self.warehouse = Warehouse(spark, f"{output_path}/{name}/tables")
         self.shards = ShardSet(spark, f"{output_path}/{name}/shards", OBJECTS)
 
@@ -122,8 +150,8 @@ class Release:
     def build_detections(self) -> None:
         """Convert the match files and store them with the earlier release."""
         if not self.warehouse.has(DETECTIONS):
+            earlier = self._previous_tables()[DETECTIONS]
             self.conversion.run()
-            earlier = archive.read_table_as_stored(self.spark, self.input_path, archive.RELEASE)
             store_detections(self.warehouse, self.conversion.data(), earlier)
 
     def build_catalog(self) -> None:
@@ -137,19 +165,34 @@ class Release:
             build_shards(self.warehouse, self.shards)
             publish_objects(self.warehouse, self.shards)
 
+    def count_tables(self) -> DataFrame:
+        """Store the counts of this release's tables beside its predecessor's, and return them."""
+        if not self.warehouse.has(COUNTS):
+            own = {name: self.warehouse.load(name) for name in (DETECTIONS, OBJECTS)}
+            earlier = {f"previous_{name}": rows for name, rows in self._previous_tables().items()}
+            self.warehouse.save(COUNTS, zoned_table_counts(own | earlier))
+        return self.warehouse.load(COUNTS)
+
     def validate(self) -> DataFrame:
-        """Store both footprint grids and the report, and return the report."""
+        """Store the counts, both footprint grids and the report, and return the report."""
         if not self.warehouse.has(REPORT):
             objects = self.warehouse.load(OBJECTS)
             coverage = histograms.object_footprint(objects)
             run_together(
                 self.spark,
+                self.count_tables,
                 partial(self.warehouse.save, OBJECT_FOOTPRINT, coverage),
                 partial(self._store_star_footprint, objects),
             )
             self.warehouse.save(REPORT, self._report())
         return self.warehouse.load(REPORT)
 
+    def _previous_tables(self) -> dict[str, DataFrame]:
+        if self._previous is None:
+            earlier = archive.read_table_as_stored(self.spark, self.input_path, archive.RELEASE)
+            return {DETECTIONS: earlier}
+        return {name: self._previous.load(name) for name in (OBJECTS, DETECTIONS)}
+
     def _input(self, name: str) -> DataFrame:
         return archive.read_table(self.spark, self.input_path, name)
 
@@ -167,7 +210,7 @@ class Release:
                 min_zone="min(zone)",
                 max_zone="max(zone)",
             ),
-            _measures(self._input(archive.RELEASE), previous_detection_rows="count(*)"),
+            _measures(self._previous_tables()[DETECTIONS], previous_detection_rows="count(*)"),
             _measures(
                 load(OBJECTS),
                 object_rows="count(*)",

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves import schemas
+from skycurves.functions.measurements import received_before
 from skycurves.operators import family_curves, object_curves
 from skycurves.operators.conversion import to_long, to_wide
 from skycurves.operators.releases import CURRENT, unite_releases
 from skycurves.plans.ingest import Ingest, crossmatch, joindata
 from skycurves.plans.merges import ObjectCurveStore
+from skycurves.plans.refresh import RefreshedIngest
 from skycurves.queries.inputs import Inputs
 from skycurves.session import scratch_path
 from skycurves.sources import archive
@@ -39,6 +41,21 @@ def reconcile_ingest(spark: SparkSession, path: str) -> DataFrame:
     return ingest.ledger()
 
 
+def refresh_ingest(
+    spark: SparkSession, path: str, redelivered_from: datetime = datetime(2020, 2, 1)
+) -> DataFrame:
+    """Ingest what had arrived by a time (UTC), replace the files that grew, and show the changes."""
+    inputs, early = Inputs(spark, path), received_before(redelivered_from)
+    work_path = inputs.convert(condition=early).output_path
+    crossmatch(spark, work_path)
+    joindata(spark, work_path)
+    ingest = RefreshedIngest(spark, work_path)
+    late = inputs.table(archive.SOURCES).where(f"NOT {early}")
+    ingest.refresh(path, late.select("file_id").distinct())
+    shown = ["outcome", "old_nobs", "nobs_avail", "ra", "dec", "combined_matchids", "mjd", "mag"]
+    return ingest.curves_since(0).select("matchid", *shown)
+
+
 def spherical_light_curves(spark: SparkSession, path: str) -> DataFrame:
     """Family light curves by true angular distance: every detection is in exactly one."""
     return family_curves.spherical_light_curves(Inputs(spark, path).accepted)
@@ -98,7 +115,7 @@ def upsert_object_light_curves(
     """Store the curves as they stood at a time (UTC), then merge in all that arrived since."""
     inputs = Inputs(spark, path)
     raw = inputs.table(archive.SOURCES)
-    delivered = F.col("received_at") >= F.lit(delivered_from.isoformat()).cast("timestamp_ntz")
+    delivered = ~F.expr(received_before(delivered_from))
     old, new = (to_wide(inputs.headers.accept(raw.where(each))) for each in (~delivered, delivered))
 
     store = ObjectCurveStore(spark, scratch_path(spark, "object-curves"))
@@ -111,3 +128,12 @@ def upsert_object_light_curves(
         for letter in schemas.FILTERS.values()
     )
     return store.curves_since(before).select("objid", "outcome", "ra", "dec", *per_filter)
+
+
+def withdraw_exposures(spark: SparkSession, path: str) -> DataFrame:
+    """Store the object light curves, then take the withdrawn exposures out of the stored rows."""
+    inputs, store = Inputs(spark, path), ObjectCurveStore(spark, scratch_path(spark, "curves"))
+    before = store.merge(to_long(inputs.detections), inputs.objects)
+    store.withdraw(inputs.table(archive.WITHDRAWN_EXPOSURES))
+    first, *others = schemas.OBJECT_CURVES.names
+    return store.losses_since(before).select(first, "n_removed", *others)

@@ -9,9 +9,34 @@ from skycurves.operators.positions import spherical_positions
 from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.ingest import crossmatch
 from skycurves.plans.merges import FamilyStore
+from skycurves.plans.tables import answer_sql, group_stored_pairs, stored_views
 from skycurves.queries.inputs import Inputs
 from skycurves.scaling.frames import materialize
 from skycurves.session import run_together, scratch_path
+from skycurves.sources.folders import Folder
+
+# How far the median magnitudes of the same stars differ between each two overlapping fields.
+FIELD_STEPS_SQL = """
+WITH own_filter AS (
+    SELECT det_id, matchid, filterid,
+        decode(filterid, 1, mag_g, 2, mag_r, 3, mag_i) AS mag,
+        decode(filterid, 1, catflags_g, 2, catflags_r, 3, catflags_i) AS catflags,
+        decode(filterid, 1, fieldid_g, 2, fieldid_r, 3, fieldid_i) AS fieldid
+    FROM data
+),
+good AS (SELECT DISTINCT * FROM own_filter WHERE catflags = 0 AND mag IS NOT NULL),
+levels AS (
+    SELECT id1, filterid, fieldid, median(double(mag)) AS level
+    FROM good JOIN resolved_pairs ON matchid = id2
+    GROUP BY ALL
+    HAVING count(*) >= 3
+)
+SELECT filterid, a.fieldid AS field_a, b.fieldid AS field_b, count(*) AS n_families,
+    median(a.level - b.level) AS median_step, sqrt(avg(pow(a.level - b.level, 2))) AS rms_step
+FROM levels a JOIN levels b USING (id1, filterid)
+WHERE a.fieldid < b.fieldid
+GROUP BY ALL
+"""
 
 
 def crossmatch_resolved_pairs(spark: SparkSession, path: str) -> DataFrame:
@@ -84,3 +109,20 @@ def field_overlap_gain(spark: SparkSession, path: str) -> DataFrame:
     """The families and detections that each pair of fields shares."""
     sources = Inputs(spark, path).sources.select("matchid", "ra", "dec", "fieldid", "nrec")
     return families.field_overlaps(families.assign_families(sources))
+
+
+def families_from_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Store which sources gave detections to which catalog objects, and group those id pairs."""
+    inputs, work = Inputs(spark, path), Folder.at(spark, scratch_path(spark, "pairs"))
+    shared = inputs.best_matches.selectExpr("objid AS id1", "matchid AS id2")
+    (work / "pairs").publish(shared.union(inputs.sources.select("matchid", "matchid")))
+    members = group_stored_pairs(spark, (work / "pairs").path, work.path)
+    sized = families.with_family_sizes(members.toDF("family_id", "matchid"))
+    return sized.withColumnRenamed("matchid", "member_id")
+
+
+def query_sql_views(spark: SparkSession, path: str, statement: str = FIELD_STEPS_SQL) -> DataFrame:
+    """Convert, crossmatch, and answer SQL over the stored views: the steps between fields."""
+    data_path = Inputs(spark, path).convert().output_path
+    crossmatch(spark, data_path)
+    return answer_sql(spark, statement, stored_views(spark, data_path))

@@ -15,6 +15,7 @@ from skycurves.plans.conversion import Conversion
 from skycurves.scaling.frames import materialize
 from skycurves.session import scratch_path
 from skycurves.sources import archive
+from skycurves.spatial.neighbours import Targets
 
 
 class Inputs:
@@ -28,7 +29,7 @@ class Inputs:
         """An input table as it is."""
         return archive.read_table(self.spark, self.path, name)
 
-    def convert(self, **options: bool) -> Conversion:
+    def convert(self, **options: bool | str) -> Conversion:
         """Run a conversion of the archive into a new folder, and return the finished job."""
         job = Conversion(self.spark, self.path, scratch_path(self.spark, "converted"), **options)
         job.run()
@@ -82,7 +83,8 @@ class Inputs:
     @cached_property
     def best_matches(self) -> DataFrame:
         """The closest detection of each object in each exposure."""
-        return matching.best_per_exposure(self.matches)
+        objects = Targets(self.objects, matching.CATALOG_RADIUS_ARCSEC)
+        return matching.match_best(to_long(self.detections), objects)
 
     @cached_property
     def object_curves(self) -> DataFrame:

@@ -1,17 +1,22 @@
 """Queries that build, read and validate the zoned tables of a release."""
 
+from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skycurves.functions.measurements import received_before
 from skycurves.functions.zones import ZoneRange
 from skycurves.operators import histograms, matching, releases, zoning
 from skycurves.operators.conversion import to_wide
-from skycurves.operators.reports import zoned_table_counts
+from skycurves.operators.reports import zone_census
 from skycurves.plans import release
 from skycurves.plans.release import DETECTIONS, OBJECTS, Release
+from skycurves.plans.tables import MATCH_MODES, Side, crossmatch_tables
 from skycurves.queries.inputs import Inputs
+from skycurves.scaling.frames import materialize, union_all
 from skycurves.schemas import CATALOG_OBJECTS, FILTERS
 from skycurves.session import run_together, scratch_path
 from skycurves.sources import archive
@@ -78,9 +83,7 @@ def validate_release_counts(spark: SparkSession, path: str) -> DataFrame:
     """Row counts and zone extents of the stored tables, beside those of the earlier release."""
     job = _ready_for_shards(spark, path)
     job.build_objects()
-    stored = {name: job.warehouse.load(name) for name in (DETECTIONS, OBJECTS)}
-    earlier = archive.read_table(spark, path, archive.RELEASE)
-    return zoned_table_counts({**stored, "previous_detections": earlier})
+    return job.count_tables()
 
 
 def rebuild_release(spark: SparkSession, path: str) -> DataFrame:
@@ -88,6 +91,48 @@ def rebuild_release(spark: SparkSession, path: str) -> DataFrame:
     return _new_release(spark, path).rebuild()
 
 
+def rebuild_on_stored_release(
+    spark: SparkSession, path: str, second_from: datetime = datetime(2019, 10, 1)
+) -> DataFrame:
+    """Release what had arrived by a time (UTC), release the rest on top, and count both by zone."""
+    output, early = scratch_path(spark, "releases"), received_before(second_from)
+
+    def census(name: str, previous: str | None, condition: str) -> DataFrame:
+        job = Release(spark, path, output, name, previous, condition)
+        run_together(spark, job.build_detections, job.build_catalog)
+        job.build_objects()
+        job.count_tables()
+        zones = zone_census(job.warehouse.load(DETECTIONS), job.warehouse.load(OBJECTS))
+        return zones.select(F.lit(name).alias("release_name"), "*")
+
+    return census("first", None, early).union(census("second", "first", f"{early} IS NOT TRUE"))
+
+
+def crossmatch_stored_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Match stored stars to published objects and those to the catalog, by name, in both modes."""
+    job = _ready_for_shards(spark, path)
+    job.build_objects()
+    tables = Warehouse(spark, scratch_path(spark, "catalogs"))
+    listed = archive.read_table(spark, path, archive.VARIABLE_STARS)
+    run_together(
+        spark,
+        partial(release.store_catalog, tables, "stars", listed),
+        partial(tables.save, OBJECTS, job.warehouse.load(OBJECTS)),
+        partial(tables.save, "catalog", archive.read_table(spark, path, archive.CATALOG)),
+    )
+
+    def matches(left: Side, right: Side, mode: str) -> DataFrame:
+        labels = {"left_table": left.table, "right_table": right.table, "match_mode": mode}
+        return crossmatch_tables(tables, left, right, mode=mode).select(
+            *(F.lit(label).alias(name) for name, label in labels.items()),
+            *"left_id right_id left_ra left_dec right_ra right_dec sep_arcsec".split(),
+        )
+
+    chain = [Side("stars", "star_id"), Side(OBJECTS, "objid"), Side("catalog", "objid")]
+    jobs = (partial(matches, *sides, mode) for sides in pairwise(chain) for mode in MATCH_MODES)
+    return union_all(run_together(spark, *jobs))
+
+
 def object_footprint(spark: SparkSession, path: str) -> DataFrame:
     """A dense map of where on the sky the published objects lie."""
     positions = Inputs(spark, path).object_curves.select("ra", "dec")
@@ -129,10 +174,11 @@ def audit_zone_copies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def repair_zoned_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Store the object catalog with its zones and edge copies made anew, and load it."""
-    job = _new_release(spark, path)
-    job.build_catalog()
-    return job.warehouse.load(release.CATALOG).select(*CATALOG_OBJECTS.names)
+    """Store every catalog object with zones and edge copies made anew, bad positions set aside."""
+    warehouse = Warehouse(spark, scratch_path(spark, "catalogs"))
+    objects = zoning.one_row_per_id(archive.read_table(spark, path, archive.CATALOG), "objid")
+    release.store_catalog(warehouse, release.CATALOG, materialize(objects))
+    return warehouse.load(release.CATALOG).select(*CATALOG_OBJECTS.names)
 
 
 def plan_zone_bands(spark: SparkSession, path: str) -> DataFrame:

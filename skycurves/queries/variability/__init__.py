@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skycurves.operators import cadence, clipping, periods, variability
+from skycurves.operators import cadence, clipping, periods, structure, variability
 from skycurves.operators.conversion import clean_curves, clean_detections
 from skycurves.operators.families import assign_families
 from skycurves.operators.matching import flag_listed, match_stars
@@ -61,6 +61,11 @@ def phase_folded_curves(spark: SparkSession, path: str) -> DataFrame:
     return periods.phase_folded_curves(match_stars(inputs.stars, curves), curves)
 
 
+def structure_functions(spark: SparkSession, path: str) -> DataFrame:
+    """How much each object varies on every time scale, to find variability without a period."""
+    return structure.structure_functions(materialize(Inputs(spark, path).object_curves))
+
+
 def near_simultaneous_colors(spark: SparkSession, path: str) -> DataFrame:
     """Colour curves: each g measurement with the object's r measurement closest in time."""
     return cadence.near_simultaneous_colors(Inputs(spark, path).object_curves)

@@ -1,4 +1,4 @@
-"""Gathering a group's rows into ordered arrays, also where one row could not hold them all.
+"""Gathering a group's rows into ordered arrays, also where one task could not sort them all.
 
 Each row travels as one struct and the arrays are cut from the sorted structs. Collecting column by
 column instead would skip nulls and shift the arrays against each other.
@@ -11,9 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.scaling.frames import spread
+from skycurves.scaling.frames import materialize, spread
 from skycurves.scaling.groups import GroupedRows, Groups
-from skycurves.session import MAX_ARRAY_LENGTH, MAX_GROUP_ROWS, size_limit
+from skycurves.session import MAX_GROUP_ROWS, size_limit
+
+# A Spark row ends at 2 GB, of which the keys and totals take a little.
+MAX_ROW_BYTES = 2**31 - 2**20
 
 
 def sorted_points(order: Sequence[str], columns: Sequence[str]) -> Column:
@@ -26,33 +29,63 @@ def gather(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    aggregates: Mapping[str, Column],
+    arrays: Sequence[str],
+    totals: Mapping[str, Column],
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply aggregates that collect arrays to each group, as its `segment` 0.
+    """One row per group: the keys, the aggregates in `totals`, and the columns in `arrays`.
 
-    A row cannot exceed 2 GB. A group of more than `MAX_ARRAY_LENGTH` rows is therefore cut, in
-    order, into numbered segments that are aggregated one by one. `sizes` is as in `Groups.of`.
+    An oversized group is sorted in segments by many tasks, and their plain arrays are joined end to
+    end. One that no row can hold fails the job. `sizes` is as in `Groups.of`.
     """
-    limit = size_limit(rows.sparkSession, MAX_ARRAY_LENGTH)
-    length = min(limit, size_limit(rows.sparkSession, MAX_GROUP_ROWS))
-    return Groups.of(rows, keys, sizes, limit).apply(
-        lambda group: group.aggregate(segment=F.lit(0), **aggregates),
-        lambda group: _cut_oversized(group, order, aggregates, length),
+    points = {"points": sorted_points(order, arrays)}
+
+    def in_segments(group: GroupedRows) -> DataFrame:
+        summary = materialize(group.aggregate(_size=F.count("*"), **totals))
+        _refuse_beyond_one_row(summary.select(*keys, "_size"), rows.select(*arrays))
+        length = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+        segments = group.holding(_unpacked(_cut_oversized(group, order, points, length), arrays))
+        joined = segments.aggregate(parts=sorted_points(["segment"], arrays)).join(summary, [*keys])
+        return joined.selectExpr(*keys, *totals, *(f"flatten(parts.{a}) AS {a}" for a in arrays))
+
+    return Groups.of(rows, keys, sizes).apply(
+        lambda group: _unpacked(group.aggregate(**totals, **points), arrays), in_segments
     )
 
 
 def gather_in_segments(
-    groups: Groups, order: Sequence[str], aggregates: Mapping[str, Column], length: int
+    groups: Groups,
+    order: Sequence[str],
+    arrays: Sequence[str],
+    totals: Mapping[str, Column],
+    length: int,
 ) -> DataFrame:
-    """Apply aggregates to every run of `length` rows of each group, numbered in `segment`."""
+    """The same for every run of `length` rows of each group, numbered in `segment`."""
+    aggregates = {**totals, "points": sorted_points(order, arrays)}
 
     def cut(group: GroupedRows) -> DataFrame:
         segment = F.expr(f"int((_place - 1) DIV {length})")
         numbered = group.with_rank("_place", order).with_columns(segment=segment)
         return numbered.aggregate("segment", **aggregates)
 
-    return groups.apply(cut, lambda group: _cut_oversized(group, order, aggregates, length))
+    packed = groups.apply(cut, lambda group: _cut_oversized(group, order, aggregates, length))
+    return _unpacked(packed, arrays)
+
+
+def _unpacked(packed: DataFrame, arrays: Sequence[str]) -> DataFrame:
+    cut = (f"points.{name} AS {name}" for name in arrays)
+    return packed.selectExpr(*packed.drop("points").columns, *cut)
+
+
+def _refuse_beyond_one_row(sizes: DataFrame, entries: DataFrame) -> None:
+    # Each value also takes a bit that tells whether it is null.
+    entry_bytes = sum(4.125 if kind in ("int", "float") else 8.125 for _, kind in entries.dtypes)
+    if found := sizes.where(F.col("_size") * entry_bytes > MAX_ROW_BYTES).first():
+        key = found.asDict()
+        raise ValueError(
+            f"no Spark row holds the {key.pop('_size')} entries of {key}; "
+            "segment_light_curves stores such a light curve in several rows"
+        )
 
 
 def _cut_oversized(

@@ -176,21 +176,15 @@ class Groups:
     oversized: SlicedGroups | None = None
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        sizes: DataFrame | None = None,
-        max_rows: int | None = None,
-    ) -> Self:
-        """Count the groups and set apart those of more than `max_rows`.
+    def of(cls, rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> Self:
+        """Count the groups and set apart those of more than `MAX_GROUP_ROWS`.
 
         A caller that can count more cheaply than by reading `rows` passes `sizes`: some or all of
         the keys, with a `count` that none of their groups exceeds.
         """
         keys = list(keys)
         sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-        ordinary, oversized = split_by_size(rows, sizes, max_rows)
+        ordinary, oversized = split_by_size(rows, sizes)
         if oversized is None:
             return cls(WholeGroups(ordinary, keys))
         return cls(WholeGroups(ordinary, keys), SlicedGroups(materialize(oversized), keys))
@@ -231,15 +225,13 @@ class Groups:
         return union_all(results)
 
 
-def split_by_size(
-    rows: DataFrame, sizes: DataFrame, max_rows: int | None = None
-) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(rows: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys whose `count` in `sizes` suits one task, and the others if there are any."""
-    max_rows = max_rows or size_limit(rows.sparkSession, MAX_GROUP_ROWS)
-    large = sizes.where(F.col("count") > max_rows).drop("count")
+    max_rows = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+    large = materialize(sizes.where(F.col("count") > max_rows).drop("count"))
     if large.isEmpty():
         return rows, None
-    large = broadcast_if_small(materialize(large))
+    large = broadcast_if_small(large)
     keys = large.columns
     return rows.join(large, keys, "left_anti"), rows.join(large, keys, "left_semi")
 

@@ -125,6 +125,8 @@ VARIABLE_STARS = schema_of(
     remarks=STRING,
 )
 
+WITHDRAWN_EXPOSURES = schema_of(notice_id=LONG, expid=LONG, reason=STRING, issued_at=TIMESTAMP)
+
 REJECTED_DETECTIONS = schema_of(source_table=STRING, **_RAW_TYPES, reason=STRING)
 
 POSITION_OUTPUT = schema_of(

@@ -1,7 +1,7 @@
 """Session settings, and the shared folder that holds checkpoints and scratch outputs."""
 
 import posixpath
-import tempfile
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -14,21 +14,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 
 # Sizes beyond which an operator changes to a plan made for large or crowded input. They decide
 # how a result is computed, never what it is.
 MAX_GROUP_ROWS = "spark.skycurves.maxGroupRows"
 MAX_CELL_POINTS = "spark.skycurves.maxCellPoints"
 MAX_BROADCAST_ROWS = "spark.skycurves.maxBroadcastRows"
-
-# The most entries in the arrays of one row; a longer light curve or list takes several rows.
-MAX_ARRAY_LENGTH = "spark.skycurves.maxArrayLength"
+MAX_WAVE_ROWS = "spark.skycurves.maxWaveRows"
 
 DEFAULT_LIMITS = {
     MAX_GROUP_ROWS: 500_000,
     MAX_CELL_POINTS: 1_000,
     MAX_BROADCAST_ROWS: 2_000_000,
-    MAX_ARRAY_LENGTH: 8_000_000,
+    MAX_WAVE_ROWS: 5_000_000_000,
 }
 
 # The JVM only interprets methods of over 8000 bytes, which the widest tables would lead to.
@@ -114,17 +113,17 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Without that setting it lies in the session's warehouse. On a cluster, a warehouse on the local
+    file system is refused.
     """
-    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
+    context, root = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     in_use = context.getCheckpointDir() or ""
-    if configured:
-        if posixpath.normpath(urlparse(configured).path or "/") not in in_use:
-            context.setCheckpointDir(configured)
-    elif not in_use:
-        if not context.master.startswith("local"):
+    if not root and not in_use:
+        root = f"{spark.conf.get(WAREHOUSE_DIR)}/checkpoints"
+        if urlparse(root).scheme == "file" and not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skycurves-"))
+    if root and posixpath.normpath(urlparse(root).path or "/") not in in_use:
+        context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 

@@ -15,6 +15,7 @@ CONVERTED_FILES = "converted_files"
 RELEASE = "release_detections"
 CATALOG = "catalog_objects"
 VARIABLE_STARS = "variable_stars"
+WITHDRAWN_EXPOSURES = "withdrawn_exposures"
 
 TABLES = {
     SOURCES: schemas.RAW_DETECTIONS,
@@ -24,6 +25,7 @@ TABLES = {
     RELEASE: schemas.RELEASE_DETECTIONS,
     CATALOG: schemas.CATALOG_OBJECTS,
     VARIABLE_STARS: schemas.VARIABLE_STARS,
+    WITHDRAWN_EXPOSURES: schemas.WITHDRAWN_EXPOSURES,
 }
 
 

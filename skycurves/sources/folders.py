@@ -5,9 +5,11 @@ output that exists is finished, which is all that a restart needs to know. Nothi
 or overwrites an output.
 """
 
+import json
+import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -19,6 +21,11 @@ from pyspark.sql.types import StructType
 
 from skycurves.session import COMPILABLE_CODE, overridden
 
+log = logging.getLogger(__name__)
+
+# Lies beside a result, and says with which parameters it was made.
+_SETTINGS_FILE = "_settings.json"
+
 _WRITE_SETTINGS = {
     **COMPILABLE_CODE,
     # Lets even a small table be written by all cores when it is headed for many files.
@@ -48,6 +55,10 @@ class Folder:
             raise ValueError(f"{name!r} leads out of {self.path}")
         return replace(self, path=f"{self.path}/{name}")
 
+    def beside(self, path: str) -> Self:
+        """The folder at another full path on the same file system."""
+        return replace(self, path=path)
+
     @cached_property
     def _handle(self) -> JavaObject:
         return self._path_class(self.path)
@@ -66,6 +77,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._handle)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any path below this folder matches a pattern with wildcards."""
+        return bool(self._files.globStatus(self._path_class(f"{self.literal}/{pattern}")))
+
     def names(self) -> list[str]:
         """Sorted names of what the folder holds; none if it does not exist."""
         entries = self._files.listStatus(self._handle) if self.exists() else []
@@ -115,6 +130,22 @@ class Folder:
             rows.write.parquet((staged / "rows").path, partitionBy=partition_by)
             (staged / "rows").move_to(self)
 
+    def publish_once(self, build: Callable[[], DataFrame], settings: Mapping[str, object]) -> None:
+        """Create this folder from rows made with some settings, unless it holds them already."""
+        if not self.exists():
+            with self.parent.staging() as staged:
+                build().write.parquet((staged / "rows").path)
+                (staged / "rows").write_file(_SETTINGS_FILE, json.dumps(settings).encode())
+                (staged / "rows").move_to(self)
+        elif (stored := self.settings()) == settings:
+            log.warning("reusing %s", self.path)
+        else:
+            raise ValueError(f"{self.path} was made with {stored}, not {settings}; use a new folder")
+
+    def settings(self) -> dict:
+        """The settings that `publish_once` recorded."""
+        return json.loads(self.read_file(_SETTINGS_FILE))
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet rows in the folder."""
         return read_folders(self.spark, [self], schema)

@@ -6,15 +6,15 @@ trace, and repeating one is harmless.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skycurves.scaling.frames import broadcast_if_small, first_rows
-from skycurves.sources.folders import Folder, read_folders
+from skycurves.sources.folders import Folder, clustered, read_folders
 
 # This many merges are combined into one folder, as many of those into another, and so on. Reading
 # then opens few folders, and no row is rewritten more than a few times.
@@ -32,14 +32,22 @@ class KeyedTable:
     """A stored table with one row per key.
 
     Files are sorted by the keys, so a lookup skips the pages outside its range of first keys.
+    `part` is a whole number with few values, such as a field or a band, that never changes for a
+    key. Each value then has its own folders, and a lookup opens only those that it touches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        part: Column | None = None,
     ):
         self.folder = Folder.at(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.part = part
 
     def last_version(self) -> int:
         """Number of the latest merge, or -1 before the first."""
@@ -77,14 +85,15 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows whose keys occur in `wanted`, which should be cheap to read again.
 
-        `wanted` needs only the first key; keys that it lacks may have any value.
+        `wanted` needs the first key and the columns of `part`; other keys may have any value.
         """
         keys = wanted.select(*(key for key in self.keys if key in wanted.columns))
         lead = F.col(self.keys[0])
-        count, low, high = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
+        touched = F.lit(None) if self.part is None else F.collect_set(self.part)
+        count, low, high, parts = wanted.agg(F.count("*"), F.min(lead), F.max(lead), touched).first()
         keys = broadcast_if_small(keys.distinct(), count)
         spans = self._spans(version)
-        found = self._rows(spans).where(lead.between(low, high))
+        found = self._rows(spans, parts).where(lead.between(low, high))
         found = found.join(keys, keys.columns, "left_semi")
         return (self._newest(found) if spans[1:] else found).select(*self.schema.names)
 
@@ -107,9 +116,18 @@ class KeyedTable:
                 chosen.append(span)
         return chosen
 
-    def _rows(self, spans: Sequence[_Span]) -> DataFrame:
+    def _rows(self, spans: Sequence[_Span], parts: Collection[int] | None = None) -> DataFrame:
         stored = StructType([*self.schema, StructField("_version", LongType())])
-        return read_folders(self.folder.spark, map(self._folder, spans), stored)
+        folders = [self._folder(span) for span in spans]
+        if self.part is not None:
+            folders = [
+                folder / name
+                for folder in folders
+                for name in folder.names()
+                if (part := re.fullmatch(r"part=(-?\d+)", name))
+                and (parts is None or int(part[1]) in parts)
+            ]
+        return read_folders(self.folder.spark, folders, stored)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_rows(rows, self.keys, [F.desc("_version")])
@@ -124,7 +142,12 @@ class KeyedTable:
         return rows
 
     def _write(self, span: _Span, rows: DataFrame) -> None:
-        self._folder(span).publish(rows.sortWithinPartitions(*self.keys))
+        if self.part is None:
+            self._folder(span).publish(rows.sortWithinPartitions(*self.keys))
+            return
+        parted = rows.withColumn("part", self.part)
+        with clustered(parted, F.col("part"), ["part", *self.keys]) as arranged:
+            self._folder(span).publish(arranged, "part")
 
     def _folder(self, span: _Span) -> Folder:
         return self.folder / f"changes-{span.first:010d}-{span.last:010d}"

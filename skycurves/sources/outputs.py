@@ -25,21 +25,26 @@ _RENAMES_PER_BATCH = 10_000
 
 
 def read_positions(
-    spark: SparkSession, data_path: str, pattern: str = POSITION_PATTERN
+    spark: SparkSession, data_path: str, pattern: str = POSITION_PATTERN, missing_ok: bool = False
 ) -> DataFrame:
-    """The position outputs that match a pattern, with each row's `out_path`."""
-    return _read_outputs(Folder.at(spark, data_path), pattern, schemas.POSITION_OUTPUT)
+    """The position outputs that match a pattern, with each row's `out_path`.
 
+    Unless `missing_ok`, a pattern that matches none of the outputs in the folder is an error.
+    """
+    return _read_outputs(Folder.at(spark, data_path), pattern, schemas.POSITION_OUTPUT, missing_ok)
 
-def read_data(spark: SparkSession, data_path: str, pattern: str = DATA_PATTERN) -> DataFrame:
-    """The data outputs that match a pattern, with each row's `out_path`."""
-    return _read_outputs(Folder.at(spark, data_path), pattern, schemas.DATA_OUTPUT)
+
+def read_data(
+    spark: SparkSession, data_path: str, pattern: str = DATA_PATTERN, missing_ok: bool = False
+) -> DataFrame:
+    """The same for the data outputs."""
+    return _read_outputs(Folder.at(spark, data_path), pattern, schemas.DATA_OUTPUT, missing_ok)
 
 
 def list_outputs(spark: SparkSession, data_path: str, pattern: str) -> DataFrame:
     """The `out_path` of every output that matches a pattern. No file is opened."""
     root = Folder.at(spark, data_path)
-    parts = _load_matching(spark.read.format("binaryFile"), root, pattern)
+    parts = _load_matching(spark.read.format("binaryFile"), root, pattern, missing_ok=True)
     return parts.select(_out_path(root, pattern).alias("out_path")).distinct()
 
 
@@ -83,12 +88,15 @@ class StagedOutputs:
         return template.read_file(next(n for n in template.names() if n.endswith(".parquet")))
 
 
-def _read_outputs(root: Folder, pattern: str, schema: StructType) -> DataFrame:
-    rows = _load_matching(root.spark.read.format("parquet").schema(schema), root, pattern)
+def _read_outputs(root: Folder, pattern: str, schema: StructType, missing_ok: bool) -> DataFrame:
+    reader = root.spark.read.format("parquet").schema(schema)
+    rows = _load_matching(reader, root, pattern, missing_ok)
     return rows.select(_out_path(root, pattern).alias("out_path"), "*")
 
 
-def _load_matching(reader: DataFrameReader, root: Folder, pattern: str) -> DataFrame:
+def _load_matching(
+    reader: DataFrameReader, root: Folder, pattern: str, missing_ok: bool
+) -> DataFrame:
     # A recursive lookup never takes a folder name such as "batch=7" for a partition column.
     reader = reader.option("recursiveFileLookup", True)
     try:
@@ -97,6 +105,8 @@ def _load_matching(reader: DataFrameReader, root: Folder, pattern: str) -> DataF
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        if not missing_ok and root.holds(POSITION_PATTERN):
+            raise FileNotFoundError(f"no output in {root.path} matches {pattern!r}") from error
         return reader.load([])
 
 

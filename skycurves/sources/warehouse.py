@@ -30,6 +30,8 @@ ZONES_PER_STRIP = 25
 # Appears last in a version folder, and so marks the version as finished.
 _SCHEMA_FILE = "_schema.json"
 
+_NAME = re.compile(r"[a-z][a-z0-9_]*")
+
 
 def by_zone(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     """Zoned rows arranged for a write that is partitioned by `ZONE_BAND`."""
@@ -66,6 +68,10 @@ class Warehouse:
         """Whether a finished table is stored under the name."""
         return self._current(name) is not None
 
+    def names(self) -> list[str]:
+        """The names of all finished tables."""
+        return [name for name in self.folder.names() if _NAME.fullmatch(name) and self.has(name)]
+
     def load(self, name: str, *zone_ranges: ZoneRange) -> DataFrame:
         """A stored table, or only its rows in the given ranges of zones, edge copies included."""
         rows = self.spark.table(self.sql_name(name))
@@ -125,7 +131,7 @@ class Warehouse:
 
 
 def _checked(name: str) -> str:
-    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+    if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is no valid name: use lower-case letters, digits and '_'")
     return name
 

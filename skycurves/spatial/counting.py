@@ -19,18 +19,21 @@ from skycurves.spatial.grid import RESOLUTION_ARCSEC, JoinGrid
 PARTS_PER_AXIS = 4
 
 
-def count_by_boxes(probes: DataFrame, targets: DataFrame, grid: JoinGrid) -> DataFrame:
+def count_by_boxes(
+    probes: DataFrame, targets: DataFrame, grid: JoinGrid, lowest: Sequence[str] = ()
+) -> DataFrame:
     """For each probe some rows whose `n_targets` add up to its targets within the radius.
 
-    Targets are counted together only if they agree in all columns but the position.
+    Targets are counted together only if they agree in all columns but the position and those in
+    `lowest`, of which a row holds the smallest values.
     """
     coordinates = grid.metric.coordinates(position())
     located = {f"_x{axis}": coordinate for axis, coordinate in enumerate(coordinates)}
     axes, chord = list(located), grid.metric.chord(grid.radius_arcsec)
-    labels = targets.drop("ra", "dec").columns
+    labels = targets.drop("ra", "dec", *lowest).columns
     kept = probes.columns + [name for name in labels if name not in grid.on]
     side = boxes.box_side(chord / 2)
-    widest, *finer = _nested_boxes(targets.withColumns(located), axes, labels, side)
+    widest, *finer = _nested_boxes(targets.withColumns(located), axes, labels, lowest, side)
 
     probe, box = [(F.col(axis), F.col(axis)) for axis in axes], boxes.extent_of(axes)
     inside = boxes.squared_span(probe, box) < chord * chord
@@ -43,15 +46,20 @@ def count_by_boxes(probes: DataFrame, targets: DataFrame, grid: JoinGrid) -> Dat
         opened = levels[-1].where(cut).select(*kept, *axes, F.col("_box").alias("_parent"))
         parts = broadcast_if_small(level.drop("ra", "dec"))
         levels.append(opened.join(parts, ["_parent", *labels]))
-    return union_all(level.where(inside).select(*kept, "n_targets") for level in levels)
+    return union_all(level.where(inside).select(*kept, *lowest, "n_targets") for level in levels)
 
 
 def _nested_boxes(
-    targets: DataFrame, axes: Sequence[str], labels: Sequence[str], side: float
+    targets: DataFrame,
+    axes: Sequence[str],
+    labels: Sequence[str],
+    lowest: Sequence[str],
+    side: float,
 ) -> list[DataFrame]:
     """Ever finer boxes with their extent and number of targets; the last are single positions."""
+    minima = [F.min(name).alias(name) for name in lowest]
     places = materialize(
-        targets.groupBy("ra", "dec", *axes, *labels).agg(F.count("*").alias("n_targets"))
+        targets.groupBy("ra", "dec", *axes, *labels).agg(F.count("*").alias("n_targets"), *minima)
     )
     levels, parent_side = [], side
     while True:
@@ -60,6 +68,7 @@ def _nested_boxes(
             places.groupBy(parent.alias("_parent"), box.alias("_box"), *labels)
             .agg(
                 *boxes.extent_aggregates(axes),
+                *minima,
                 F.min(F.struct("ra", "dec")).alias("_at"),
                 F.sum("n_targets").alias("n_targets"),
                 F.count("*").alias("_places"),

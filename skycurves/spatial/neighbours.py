@@ -7,7 +7,9 @@ pair either, and the one that must shares the cell among many tasks.
 """
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from skycurves.scaling.groups import with_group_totals
 from skycurves.session import MAX_BROADCAST_ROWS, MAX_CELL_POINTS, size_limit
 from skycurves.spatial.counting import count_by_boxes
 from skycurves.spatial.grid import RESOLUTION_ARCSEC, JoinGrid
+from skycurves.spatial.predecessors import predecessors_by_rank
 
 # Factor by which a search in a crowded cell narrows from one level to the next.
 NARROWING = 4
@@ -38,7 +41,8 @@ class Targets:
     """Rows with `ra` and `dec`, prepared once to be searched by any number of probe tables.
 
     A pair must be less than the radius apart and agree in the `on` columns. For `pairs`, the
-    radius may be an expression over those columns.
+    radius may be an expression over those columns. The rows are checkpointed unless they are
+    `stored` already.
     """
 
     def __init__(
@@ -47,8 +51,9 @@ class Targets:
         radius_arcsec: float | Column,
         metric: Metric = SPHERE,
         on: Sequence[str] = (),
+        stored: bool = False,
     ):
-        self.rows = materialize(rows)
+        self.rows = rows if stored else materialize(rows)
         self.grid = JoinGrid(radius_arcsec, metric, on)
         copies = self.grid.copied(self.rows)
         sizes = copies.groupBy(*self.grid.keys).count()
@@ -62,6 +67,17 @@ class Targets:
             slices = sizes.select(*self.grid.keys, F.ceil(F.col("count") / limit).alias("_slices"))
             self._crowded = broadcast_if_small(materialize(slices.where("_slices > 1")))
 
+    @property
+    def crowded_cells(self) -> DataFrame | None:
+        """The keys of the cells that are crowded with targets, if there are any."""
+        return self._crowded
+
+    def outside_crowds(self) -> Self:
+        """The same targets with the plain plans, for probes known to lie in no crowded cell."""
+        plain = copy(self)
+        plain._crowded = None
+        return plain
+
     def pairs(self, probes: DataFrame) -> DataFrame:
         """Every probe with every target within the radius.
 
@@ -70,12 +86,36 @@ class Targets:
         """
         return self._joined(probes, "inner")
 
+    def contenders(
+        self, probes: DataFrame, target_keys: Sequence[str], per: str, order: Sequence[str]
+    ) -> DataFrame:
+        """Some of the `pairs`, among them each target's nearest probe for each value of `per`.
+
+        Of equally near probes the first by `order` is sure to be there. In crowded cells the roles
+        are swapped: each target searches the probes, once per value that its cells have.
+        """
+        if self._crowded is None:
+            return self.pairs(probes)
+        grid, (in_crowds, elsewhere) = self.grid, self._divided(probes)
+        # In a struct, a null is a value like any other.
+        keyed = in_crowds.withColumns({"_per": F.struct(per), "_order": F.struct(*order)})
+        rivals = Targets(keyed, grid.radius_arcsec, grid.metric, [*grid.on, "_per"])
+        occasions = grid.placed(rivals.rows).select(*grid.keys, "_per").distinct()
+        askers = materialize(grid.copied(self.rows).join(occasions, grid.keys).drop("_cell"))
+        won = rivals.nearest(askers, [*target_keys, "_per"], "_order").drop("_per", "_order")
+        swapped = {"ra": "target_ra", "dec": "target_dec", "target_ra": "ra", "target_dec": "dec"}
+        won = won.toDF(*(swapped.get(name, name) for name in won.columns))
+        return self.outside_crowds().pairs(elsewhere).unionByName(won)
+
     def unmatched(self, probes: DataFrame) -> DataFrame:
         """The probes that have no target within the radius."""
-        places = self._copies
-        if self._crowded is not None:
-            places = places.select("ra", "dec", *self.grid.keys).distinct()
-        return self.grid.join(self.grid.placed(probes), places, "left_anti")
+        if self._crowded is None:
+            return self.grid.join(self.grid.placed(probes), self._copies, "left_anti")
+        place, (in_crowds, elsewhere) = ["ra", "dec", *self.grid.on], self._divided(probes)
+        places, crowds = in_crowds.select(*place).distinct(), self._crowds().select(*place)
+        matched = count_by_boxes(places, crowds, self.grid).select(*place).distinct()
+        missed = in_crowds.join(matched, place, "left_anti")
+        return self.outside_crowds().unmatched(elsewhere).unionByName(missed)
 
     def nearest(
         self,
@@ -105,30 +145,44 @@ class Targets:
         pairs = self._candidates(probes, _Wanted(list(probe_keys), target_id, count), "inner")
         return first_rows(pairs, probe_keys, ["sep_arcsec", target_id], count, "rank")
 
-    def tallies(self, probes: DataFrame) -> DataFrame:
+    def tallies(self, probes: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
         """Count the targets without listing them: sum `n_targets` over a probe's rows.
 
         Returns the probe's columns, `n_targets`, and the target columns other than the position,
-        by which the count may be filtered or divided. Probes without a target give no row.
+        by which the count may be filtered or divided. Of those in `lowest`, a row holds only the
+        smallest value among its targets. Probes without a target give no row.
         """
 
         def one_by_one(few: DataFrame) -> DataFrame:
-            pairs = self.pairs(few).drop("target_ra", "target_dec", "sep_arcsec")
+            pairs = self.outside_crowds().pairs(few).drop("target_ra", "target_dec", "sep_arcsec")
             return pairs.withColumn("n_targets", F.lit(1).cast("long"))
 
         if self._crowded is None:
             return one_by_one(probes)
         in_crowds, elsewhere = self._divided(probes)
         return one_by_one(elsewhere).unionByName(
-            count_by_boxes(in_crowds, self._crowds(), self.grid)
+            count_by_boxes(in_crowds, self._crowds(), self.grid, lowest)
         )
 
-    def with_cost(self, probes: DataFrame) -> DataFrame:
-        """Add `cost`: the number of slices that a probe has to visit, 1 outside crowded cells."""
+    def predecessors(self) -> DataFrame:
+        """The targets, which have an `id`, with `previous`: the largest smaller id in reach.
+
+        Targets in crowded cells also get their `rank` by id there, and the others null.
+        """
+
+        def one_by_one(few: DataFrame) -> DataFrame:
+            others = self._copies.selectExpr(*self.grid.keys, "ra", "dec", "id AS other")
+            return (
+                self.grid.join(self.grid.placed(few), others, "inner")
+                .groupBy(*few.columns, F.lit(None).cast("long").alias("rank"))
+                .agg(F.expr("max(if(other < id, other, NULL)) AS previous"))
+            )
+
         if self._crowded is None:
-            return probes.withColumn("cost", F.lit(1))
-        placed = self.grid.placed(probes).join(self._crowded, self.grid.keys, "left")
-        return placed.select(*probes.columns, F.coalesce("_slices", F.lit(1)).alias("cost"))
+            return one_by_one(self.rows)
+        crowds = self.grid.copied(self.rows).join(self._crowded, self.grid.keys, "left_semi")
+        _, elsewhere = self._divided(self.rows)
+        return one_by_one(elsewhere).unionByName(predecessors_by_rank(crowds, self.grid))
 
     def _joined(self, probes: DataFrame, how: str) -> DataFrame:
         """The close pairs. A left join leaves a row for every slice in which a probe finds none.
@@ -202,7 +256,8 @@ class Targets:
         )
         farther = Targets(close_by.rows, self.grid.radius_arcsec, metric, on)
         return (
-            self._joined(elsewhere, how)
+            self.outside_crowds()
+            ._joined(elsewhere, how)
             .unionByName(found.join(settled, keys, "left_semi"))
             .unionByName(farther._joined(in_crowds.join(settled, keys, "left_anti"), how))
         )

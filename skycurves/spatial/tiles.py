@@ -2,10 +2,11 @@
 
 The sky is cut into tiles many radii wide. A target stays in its own tile, and the few probes near
 an edge are copied across it. Once the probes are shuffled by tile, a task holds everything that
-concerns its targets. Tiles too full for one task take the general plan instead, which shuffles
-before each step and so can split them.
+concerns its targets. Tiles with a crowd, or too full for one task, take the general plan instead,
+which shuffles before each step and so can split them.
 """
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from skycurves.functions.metrics import SPHERE
 from skycurves.functions.sphere import position
-from skycurves.scaling.frames import union_all
 from skycurves.scaling.groups import split_by_size
 from skycurves.spatial import grid
 from skycurves.spatial.neighbours import Targets
@@ -31,20 +31,29 @@ def summarise_pairs(
     probes: DataFrame,
     targets: DataFrame,
     radius_arcsec: float,
-    summarise: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[Targets, DataFrame], DataFrame],
+    stored: bool = False,
 ) -> DataFrame:
-    """Apply a function that works target by target to the pairs within the radius.
+    """Apply a function that searches the targets with some probes, and then works target by target.
 
-    The pairs are those of `Targets.pairs`, with the target's `TILE`. A window or aggregation that
-    has this column among its keys needs no shuffle when it runs under `TILE_SETTINGS`.
+    Targets and probes get the column `TILE`. A window or aggregation that has it among its keys
+    needs no shuffle when it runs under `TILE_SETTINGS`. `stored` is as in `Targets`.
     """
     coordinates = SPHERE.coordinates(position())
     reach = (radius_arcsec + grid.RESOLUTION_ARCSEC) / 3600
-    homes = targets.withColumn(TILE, grid.home_cell(coordinates, TILE_RADII * reach))
-    search = Targets(homes, radius_arcsec, on=[TILE])
-    copies = grid.copy_to_cells(probes, coordinates, TILE_RADII * reach, reach)
-    copies = copies.withColumnRenamed("_cell", TILE)
-    loads = search.with_cost(copies).groupBy(TILE).agg(F.sum("cost").alias("count"))
-    ordinary, overfull = split_by_size(copies, loads)
-    parts = [ordinary.repartition(TILE), overfull]
-    return union_all(summarise(search.pairs(part)) for part in parts if part is not None)
+    side = TILE_RADII * reach
+
+    def in_tiles(rows: DataFrame, within: float) -> DataFrame:
+        return grid.copy_to_cells(rows, coordinates, side, within).withColumnRenamed("_cell", TILE)
+
+    homes = targets.withColumn(TILE, grid.home_cell(coordinates, side))
+    search = Targets(homes, radius_arcsec, on=[TILE], stored=stored)
+    # Counting by rounded position needs no trigonometry per probe, and never undercounts a tile.
+    step = side / 2
+    patches = probes.groupBy(*((F.rint(probes[c] / step) * step).alias(c) for c in ("ra", "dec")))
+    loads = in_tiles(patches.count(), reach + step).groupBy(TILE).agg(F.sum("count").alias("count"))
+    if search.crowded_cells is not None:
+        loads = loads.union(search.crowded_cells.select(TILE, F.lit(sys.maxsize)))
+    ordinary, overfull = split_by_size(in_tiles(probes, reach), loads)
+    summary = summarise(search.outside_crowds(), ordinary.repartition(TILE))
+    return summary if overfull is None else summary.unionByName(summarise(search, overfull))

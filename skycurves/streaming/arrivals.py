@@ -1,8 +1,9 @@
 """What all streaming jobs share: the landing folder, the query around a job, and replays."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,6 +58,16 @@ class DetectionStream(ABC):
         self.start(availableNow=True).awaitTermination()
 
 
+def in_periods(time: Column, periods: Collection[int], start_of: Callable[[int], Column]) -> Column:
+    """Whether a time lies in one of some numbered periods, as ranges that reach a Parquet scan."""
+    firsts = sorted(period for period in periods if period - 1 not in periods)
+    lasts = sorted(period for period in periods if period + 1 not in periods)
+    tests = [(time >= start_of(a)) & (time < start_of(b + 1)) for a, b in zip(firsts, lasts)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0] if tests else F.lit(False)
+
+
 def replay(stream: DetectionStream, archived: DataFrame, deliveries: int = 3) -> DataFrame:
     """Backfill a new stream from archived detections, and return its result.
 

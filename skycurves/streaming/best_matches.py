@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC, best_per_exposure
+from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC, best_per_exposure, match_best
 from skycurves.scaling.frames import materialize
 from skycurves.sources.keyed import KeyedTable
 from skycurves.spatial.neighbours import Targets
@@ -35,7 +35,7 @@ class BestMatchStream(DetectionStream):
         return accepted.select("expid", "det_id", "filterid", "mjd", "mag", "ra", "dec")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        best = best_per_exposure(self.objects.pairs(batch))
+        best = match_best(batch, self.objects)
         challengers = materialize(best.select(*self.matches.schema.names))
         holders = self.matches.lookup(challengers, batch_id - 1)
         contest = challengers.withColumn("is_new", F.lit(True)).unionByName(

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.operators.conversion import distinct_detections
@@ -11,7 +11,7 @@ from skycurves.schemas import LONG, RAW_DETECTIONS
 from skycurves.session import run_together
 from skycurves.sources.folders import Folder, read_folders
 from skycurves.sources.warehouse import ZONE_BAND, by_zone
-from skycurves.streaming.arrivals import DetectionStream
+from skycurves.streaming.arrivals import DetectionStream, in_periods
 
 
 class ConversionStream(DetectionStream):
@@ -19,7 +19,7 @@ class ConversionStream(DetectionStream):
 
     A repeat may come at any time, so the table itself is the memory of what has been seen. A
     repeat has the `received_at` of its original, which confines the check to the stored files
-    of the batch's own span of time.
+    of the days that the batch touches.
     """
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,9 +43,15 @@ class ConversionStream(DetectionStream):
         return self.headers.accept(raw, keep=["received_at"])
 
     def _append(self, batch: DataFrame, target: Folder) -> None:
-        span = batch.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-        in_span = F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-        seen = without_zone_copies(self.result()).where(in_span).select("det_id")
+        def midnight(day: int) -> Column:
+            return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
+
+        received = F.col("received_at")
+        days, undated = batch.agg(
+            F.collect_set(F.unix_date(received.cast("date"))), F.count_if(received.isNull()) > 0
+        ).first()
+        touched = in_periods(received, set(days), midnight) | (received.isNull() & undated)
+        seen = without_zone_copies(self.result()).where(touched).select("det_id")
         new = self._accepted(distinct_detections(batch)).join(seen, "det_id", "left_anti")
         with by_zone(with_zone_copies(new)) as arranged:
             target.publish(arranged, ZONE_BAND)

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skycurves.functions.ids import id_part
 from skycurves.operators.conversion import distinct_detections
 from skycurves.operators.family_curves import BY_TIME
-from skycurves.scaling.arrays import gather, sorted_points
+from skycurves.scaling.arrays import gather
 from skycurves.sources.keyed import KeyedTable
 from skycurves.streaming.arrivals import DetectionStream
 
 _POINT = {
     "mjd": "double",
     "det_id": "long",
-    "ra": "double",
-    "dec": "double",
+    "at_ra": "double",
+    "at_dec": "double",
     "mag": "float",
     "magerr": "float",
     "catflags": "int",
@@ -21,41 +22,33 @@ _POINT = {
 
 
 class LightCurveStream(DetectionStream):
-    """Keeps one row per source. Each batch rewrites only the sources that it touches.
-
-    A source too large for any one row continues in further rows, as a family light curve does.
-    """
+    """Keeps one row per source. A batch reads only its own fields, and rewrites only its sources."""
 
     def __init__(self, landing_path: str, output_path: str, matchfiles: DataFrame):
         super().__init__(landing_path, output_path, matchfiles)
-        point = ", ".join(f"{name}: {kind}" for name, kind in _POINT.items())
-        summary = "matchid long, segment int, nobs long, ra double, dec double"
+        arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _POINT.items())
         self.curves = KeyedTable(
             self.spark,
             f"{output_path}/curves",
-            f"{summary}, points array<struct<{point}>>",
-            ["matchid", "segment"],
+            f"matchid long, nobs long, ra double, dec double, {arrays}",
+            ["matchid"],
+            part=id_part(F.col("matchid"), "field"),
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return self.headers.accept(arrivals).select("matchid", *_POINT)
+        seen = self.headers.accept(arrivals).withColumnsRenamed({"ra": "at_ra", "dec": "at_dec"})
+        return seen.select("matchid", *_POINT)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.curves.lookup(batch, batch_id - 1)
-        earlier = stored.select("matchid", F.inline("points"))
+        earlier = stored.select("matchid", F.inline(F.arrays_zip(*_POINT)))
         points = distinct_detections(batch.unionByName(earlier))
         counts = stored.select("matchid", "nobs").union(batch.groupBy("matchid").count())
         sizes = counts.groupBy("matchid").agg(F.sum("nobs").alias("count"))
-        curve = {
-            "nobs": F.count("*"),
-            "ra": F.avg("ra"),
-            "dec": F.avg("dec"),
-            "points": sorted_points(BY_TIME, list(_POINT)),
-        }
-        self.curves.upsert(gather(points, ["matchid"], BY_TIME, curve, sizes), batch_id)
+        totals = {"nobs": F.count("*"), "ra": F.avg("at_ra"), "dec": F.avg("at_dec")}
+        self.curves.upsert(gather(points, ["matchid"], BY_TIME, [*_POINT], totals, sizes), batch_id)
 
     def result(self) -> DataFrame:
-        arrays = (f"points.{name} AS {name}" for name in ("mjd", "mag", "magerr", "catflags"))
         return self.curves.read().selectExpr(
-            "matchid", "nobs", "ra", "dec", "points.det_id AS det_ids", *arrays
+            "matchid", "nobs", "ra", "dec", "det_id AS det_ids", "mjd", "mag", "magerr", "catflags"
         )

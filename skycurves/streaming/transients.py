@@ -7,14 +7,18 @@ from skycurves.operators.conversion import distinct_detections
 from skycurves.operators.matching import CATALOG_RADIUS_ARCSEC
 from skycurves.scaling.frames import materialize
 from skycurves.sources.keyed import KeyedTable
+from skycurves.spatial.grid import JoinGrid
 from skycurves.spatial.neighbours import Targets
-from skycurves.streaming.arrivals import DetectionStream
+from skycurves.streaming.arrivals import DetectionStream, in_periods
 
 # A precursor lies this close to a detection, and this many days before it.
 PRECURSOR_ARCSEC = 1.5
 MIN_LEAD_DAYS = 0.02
 MAX_LEAD_DAYS = 5.0
 
+# Time is cut into periods of this many days, so a pair lies in one period or in two that adjoin.
+PERIOD_DAYS = MAX_LEAD_DAYS + 1
+
 _SEEN = "det_id long, ra double, dec double, mjd double"
 _CONFIRMED = f"{_SEEN}, n_precursors long, first_mjd double"
 
@@ -43,7 +47,7 @@ class TransientConfirmationStream(DetectionStream):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rows = materialize(self._with_surroundings(batch, batch_id))
         columns = self.seen.schema.names
-        gained = materialize(self.objects.unmatched(_new_precursors(rows)))
+        gained = materialize(self.objects.unmatched(new_precursors(rows)))
         totals = (
             gained.unionByName(self.confirmed.lookup(gained, batch_id - 1))
             .groupBy(*columns)
@@ -56,35 +60,37 @@ class TransientConfirmationStream(DetectionStream):
         return self.confirmed.read()
 
     def _with_surroundings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's rows and the stored ones close in time, once each; `is_new` if not stored."""
-        first, last = batch.agg(
-            F.min("mjd") - MAX_LEAD_DAYS - 1, F.max("mjd") + MAX_LEAD_DAYS + 1
-        ).first()
-        stored = self.seen.appended(batch_id - 1).where(F.col("mjd").between(first, last))
+        """The batch's rows and the stored ones near them, once each; `is_new` if not stored."""
+        periods = batch.agg(F.collect_set(F.floor(F.col("mjd") / PERIOD_DAYS))).first()[0]
+        adjoining = {period + step for period in periods for step in (-1, 0, 1)}
+        in_reach = in_periods(F.col("mjd"), adjoining, lambda period: F.lit(period * PERIOD_DAYS))
+        stored = self.seen.appended(batch_id - 1).where(in_reach)
+        stored = JoinGrid(PRECURSOR_ARCSEC).near_any(stored, batch)
         new = distinct_detections(batch).join(stored.select("det_id"), "det_id", "left_anti")
         return new.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
 
 
-def _new_precursors(rows: DataFrame) -> DataFrame:
+def new_precursors(rows: DataFrame) -> DataFrame:
     """Per detection, the number and first time of its precursors in pairs that have a new row.
 
-    Time is part of the join key, so a place that flares for years is paired only within weeks.
+    Time is part of the join key, so a place that flares for years is paired only within weeks. So
+    is `is_new`: a stored row is offered to new rows alone, and never meets another stored one.
     """
-    period = F.floor(F.col("mjd") / (MAX_LEAD_DAYS + 1))
-    precursors = rows.select(
+    period = F.floor(F.col("mjd") / PERIOD_DAYS)
+    precursors = rows.withColumn("period", F.explode(F.array(period, period + 1))).selectExpr(
         "ra",
         "dec",
-        F.col("mjd").alias("earlier_mjd"),
-        F.col("is_new").alias("earlier_is_new"),
-        F.explode(F.array(period, period + 1)).alias("period"),
+        "mjd AS earlier_mjd",
+        "period",
+        "explode(if(is_new, array(true, false), array(true))) AS is_new",
     )
     lead = F.col("mjd") - F.col("earlier_mjd")
     return (
-        Targets(precursors, PRECURSOR_ARCSEC, on=["period"])
+        Targets(precursors, PRECURSOR_ARCSEC, on=["period", "is_new"])
         .tallies(rows.withColumn("period", period))
-        .where(lead.between(MIN_LEAD_DAYS, MAX_LEAD_DAYS) & F.expr("is_new OR earlier_is_new"))
+        .where(lead.between(MIN_LEAD_DAYS, MAX_LEAD_DAYS))
         .groupBy("det_id", "ra", "dec", "mjd")
         .agg(F.sum("n_targets").alias("n_precursors"), F.min("earlier_mjd").alias("first_mjd"))
     )

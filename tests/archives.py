@@ -264,6 +264,11 @@ def _add_dirt(sky: Sky, files: list[int]) -> None:
     sky.listed_star(10.5, 10.505, period_days=NAN, var_type="")
     sky.listed_star(60.0, 15.007, epoch_mjd=None, var_type="Eruptive ")
 
+    withdrawn = [2**31 - 10 + exposure for exposure in (3, 3, 4, 20)] + [5, 105, 77, None]
+    sky.tables[archive.WITHDRAWN_EXPOSURES] = [
+        {"notice_id": number, "expid": expid} for number, expid in enumerate(withdrawn)
+    ]
+
     listed = ["rc10/batch=7/file1_data.parquet", "rc12/plain/file4_pos.parquet"] * 2
     listed += ["RC12/plain/file4_data.parquet", "rc10/plain/file6_pos.parquet", "gone_pos.parquet"]
     sky.tables[archive.CONVERTED_FILES] = [

@@ -41,14 +41,6 @@ def cramped(spark: SparkSession) -> SparkSession:
     return other
 
 
-@pytest.fixture(scope="session")
-def short_rows(spark: SparkSession) -> SparkSession:
-    """A session in which the arrays of one row hold at most 16 entries."""
-    other = spark.newSession()
-    other.conf.set(session.MAX_ARRAY_LENGTH, 16)
-    return other
-
-
 @pytest.fixture(params=["spark", "cramped"])
 def either_session(request: pytest.FixtureRequest) -> SparkSession:
     """Runs a test once with the ordinary plans and once with those for large input."""
@@ -65,11 +57,24 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"), {})
 
 
+def _sample_archive(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample archives", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_archive("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd(small: str) -> str:
+    """The small archive with nulls and repeats strewn in, where the samples include that."""
+    path = _sample_archive("odd")
+    return path if os.path.isdir(path) else small

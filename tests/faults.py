@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from skycurves.sources.folders import Folder
 
@@ -26,6 +27,20 @@ def stopped_before(target: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def tasks_failing(module: object, operator: str, condition: str) -> Iterator[None]:
+    """The block must fail in a task, as a row that meets a condition enters an operator."""
+    real = getattr(module, operator)
+
+    def failing(rows, *others, **options):
+        sound = F.assert_true(~F.expr(condition), _MESSAGE).isNull()
+        return real(rows.withColumn("ra", F.when(sound, F.col("ra"))), *others, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
+        patch.setattr(module, operator, failing)
+        yield
+
+
 def written_files(folder: Path) -> set[tuple[Path, int]]:
     """Every file below a folder with the time at which it was last written."""
     return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}

@@ -12,9 +12,10 @@ from skycurves.operators.zoning import with_subzone_copies
 from skycurves.plans.merges import FamilyStore
 from skycurves.queries import find_queries
 from skycurves.queries.inputs import Inputs
-from tests.archives import ARCSEC
+from skycurves.scaling import arrays
+from tests.archives import ARCSEC, Sky, write_archive
 from tests.faults import stopped_before
-from tests.tables import assert_rows, records, sql_result, tuples
+from tests.tables import assert_rows, sql_result, tuples
 
 SOURCES = "matchid long, ra double, dec double"
 
@@ -99,28 +100,21 @@ def test_a_family_on_a_zone_edge_is_kept_once(spark):
     )
 
 
-def test_a_list_of_members_too_long_for_one_row_continues_in_the_next(short_rows):
-    chain = in_a_line(short_rows, {number: 10.0 + number for number in range(20)})
-    views = families.subzone_families(with_subzone_copies(chain))
-    parts = [list(range(16)), list(range(16, 20))]
-    assert_rows(views, [(5400010, 0, part, 20, 10.5, 19.5 * ARCSEC, True) for part in parts])
+def test_a_family_that_no_row_can_hold_is_named_in_an_error(cramped, monkeypatch):
+    monkeypatch.setattr(arrays, "MAX_ROW_BYTES", 200)
+    chain = in_a_line(cramped, {number: 10.0 + number for number in range(7, 37)})
+    with pytest.raises(ValueError, match="30 entries of {'primary_id': 7.*segment_light_curves"):
+        families.subzone_families(with_subzone_copies(chain))
 
 
-def test_a_curve_too_long_for_one_row_continues_in_the_next(short_rows, awkward):
-    inputs = Inputs(short_rows, awkward)
-    rows = records(family_curves.join_light_curves(inputs.accepted, inputs.pairs))
-    assert all(row["nobs_avail"] == len(row["mag"]) <= 16 for row in rows)
-
-    def entries(curves: list[dict]) -> Counter:
-        return Counter(
-            (curve["matchid"], entry)
-            for curve in curves
-            for entry in zip(*(curve[name] for name in family_curves.ARRAYS), strict=True)
-        )
-
-    whole = records(sql_result(awkward, "join_light_curves"))
-    assert entries(rows) == entries(whole)
-    assert len(rows) == sum(-(-curve["nobs_avail"] // 16) for curve in whole)
+def test_a_source_without_a_mean_direction_is_a_family_of_its_own(spark, tmp_path):
+    sky = Sky()
+    file_id = sky.file()
+    sky.source(file_id, 10.0, 0.0, range(3), scatter=0)
+    sky.source(file_id, 10.0, 0.0, range(2), scatter=0)[0]["ra"] = 190.0
+    accepted = Inputs(spark, write_archive(tmp_path, sky.tables)).accepted
+    curves = family_curves.spherical_light_curves(accepted)
+    assert_rows(curves.select("nobs_avail", "ra", "dec"), [(3, 10.0, 0.0), (2, None, None)])
 
 
 def test_masking_again_removes_nothing(spark, awkward):

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from skycurves.cli import main
 from skycurves.operators.conversion import to_long
 from skycurves.operators.releases import SchemaMismatch, checked_union
-from skycurves.plans import release
+from skycurves.plans import conversion, release
 from skycurves.plans.conversion import Conversion
 from skycurves.plans.ingest import Ingest
 from skycurves.plans.merges import ObjectCurveStore
 from skycurves.queries.inputs import Inputs
+from skycurves.session import MAX_WAVE_ROWS
 from skycurves.sources.shards import ShardSet
-from tests.faults import stopped_before, written_files
+from tests.faults import stopped_before, tasks_failing, written_files
 from tests.tables import assert_rows, assert_same_table, sql_result, tuples
 
 
@@ -38,6 +39,26 @@ def test_a_stopped_conversion_is_completed_by_a_restart(spark, awkward, tmp_path
     assert len({pq.read_schema(part).remove_metadata() for part in parts}) == 1
 
 
+def test_a_task_that_fails_late_leaves_the_earlier_waves_finished(spark, awkward, tmp_path):
+    in_waves = spark.newSession()
+    in_waves.conf.set(MAX_WAVE_ROWS, 1100)
+    job = release.Release(in_waves, awkward, str(tmp_path), "spring")
+    with tasks_failing(conversion, "mean_positions", "file_id = 4"):
+        job.build_detections()
+    outcomes = dict(tuples(job.conversion.plan().select("file_id", "outcome")))
+    assert (outcomes[1], outcomes[4]) == ("skipped", "converted")
+    finished = written_files(tmp_path)
+
+    with tasks_failing(release, "match_into_curves", "dec > 89"):
+        job.rebuild()
+    built = job.shards.finished_bands()
+    assert finished < written_files(tmp_path) and 5350 in built and 10750 not in built
+    finished = written_files(tmp_path)
+    assert built.isdisjoint(release.build_shards(job.warehouse, job.shards))
+    assert finished < written_files(tmp_path)
+    assert_same_table(job.shards.read(), sql_result(awkward, "build_object_light_curves"))
+
+
 def test_conversion_keeps_to_its_pattern_and_mode(spark, awkward, tmp_path):
     main(["convert", awkward, str(tmp_path), "--pattern", "rc1?/b*/*.pytable", "--positions-only"])
     written = [str(path.relative_to(tmp_path)) for path in tmp_path.glob("rc*/*/*")]
@@ -47,10 +68,18 @@ def test_conversion_keeps_to_its_pattern_and_mode(spark, awkward, tmp_path):
 
 
 def test_the_command_line_leads_from_detections_to_light_curves(spark, awkward, tmp_path):
+    with stopped_before("file2_data.parquet"):
+        main(["convert", awkward, str(tmp_path)])
+    with pytest.raises(RuntimeError, match="has not finished"):
+        main(["crossmatch", str(tmp_path)])
     main(["convert", awkward, str(tmp_path)])
+    with pytest.raises(FileNotFoundError, match="no output .* matches"):
+        main(["crossmatch", str(tmp_path), "--pattern", "rc??/*/*_pso.parquet"])
     with pytest.raises(FileNotFoundError, match="crossmatch"):
         main(["joindata", str(tmp_path)])
     main(["crossmatch", str(tmp_path)])
+    with pytest.raises(ValueError, match="was made with"):
+        main(["crossmatch", str(tmp_path), "--radius", "2"])
     main(["joindata", str(tmp_path)])
     stored = pq.read_table(tmp_path / "big_join.parquet")
     assert_same_table(stored, sql_result(awkward, "join_light_curves"))

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from skycurves.functions.metrics import FLAT, SPHERE
+from skycurves.operators.matching import match_best
+from skycurves.spatial.grid import JoinGrid
 from skycurves.spatial.linking import POINTS_PER_CELL, link_points
 from skycurves.spatial.neighbours import Targets
 from tests.archives import ARCSEC, moved
@@ -87,6 +89,27 @@ def test_a_crowd_is_counted_without_a_row_per_pair(cramped):
     assert pairs == 1000 * 1000 and rows <= 8 * 1000
 
 
+def test_each_target_finds_the_largest_smaller_id_in_reach(either_session):
+    expected = [
+        (own, max((n for s, (n, *_) in zip(row, TARGETS) if s < RADIUS and n < own), default=None))
+        for (own, *_), row in zip(TARGETS, separations(TARGETS, TARGETS))
+    ]
+    found = Targets(table(either_session, TARGETS, "id"), RADIUS).predecessors()
+    assert_rows(found.select("id", "previous"), expected)
+
+
+def test_a_crowd_is_matched_from_a_few_candidates_each(cramped, monkeypatch):
+    listed, join = [], JoinGrid.join
+    monkeypatch.setattr(JoinGrid, "join", lambda *given: listed.append(join(*given)) or listed[-1])
+    size, offsets = 1000, np.random.default_rng(9).uniform(0, 1, (3000, 2))
+    rows = [(n, *moved(10, 10, *by)) for n, by in enumerate(offsets)]
+    objects = Targets(table(cramped, rows[:size], "objid"), RADIUS)
+    detections = table(cramped, rows[size:], "det_id").selectExpr("*", "bigint(NULL) AS expid")
+    nearest = size + separations(rows[:size], rows[size:]).argmin(axis=1)
+    assert_rows(match_best(detections, objects).select("objid", "det_id"), enumerate(nearest.tolist()))
+    assert sum(pairs.count() for pairs in listed) <= 20 * size
+
+
 @pytest.mark.parametrize("metric", [FLAT, SPHERE], ids=["flat", "sphere"])
 def test_linked_groups_follow_every_chain(spark, metric):
     places = np.array([row[1:] for row in TARGETS])

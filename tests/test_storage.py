@@ -103,7 +103,16 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert folder.parent.path.endswith(spark.conf.get(session.CHECKPOINT_DIR))
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_setting_checkpoints_go_to_a_warehouse_that_all_executors_reach():
+    def folder_for(master: str, warehouse: str) -> str:
+        chosen = [None]
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        )
+        conf = {session.WAREHOUSE_DIR: warehouse}
+        return session.shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+
+    assert folder_for("yarn", "hdfs:///tables") == "hdfs:///tables/checkpoints"
+    assert folder_for("local[2]", "file:/tables") == "file:/tables/checkpoints"
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folder_for("yarn", "file:/tables")

@@ -9,7 +9,6 @@ import pytest
 
 from skycurves.cli import main
 from skycurves.queries.inputs import Inputs
-from skycurves.queries.streams import stream_source_light_curves
 from skycurves.sources.archive import MATCHFILES, SOURCES, TRANSIENTS
 from skycurves.streaming.alerts import BrighteningAlertStream
 from skycurves.streaming.best_matches import BestMatchStream
@@ -17,9 +16,10 @@ from skycurves.streaming.conversion import ConversionStream
 from skycurves.streaming.jobs import open_stream
 from skycurves.streaming.light_curves import LightCurveStream
 from skycurves.streaming.nightly_counts import NightlyCountStream
-from skycurves.streaming.transients import TransientConfirmationStream
+from skycurves.streaming.transients import TransientConfirmationStream, new_precursors
+from tests.archives import Sky, write_archive
 from tests.faults import stopped_before
-from tests.tables import assert_rows, assert_same_table, records, sql_result, tuples
+from tests.tables import assert_rows, assert_same_table, sql_result, tuples
 
 
 def shuffled(rows: pa.Table) -> np.ndarray:
@@ -71,14 +71,23 @@ def test_light_curves(check_stream):
     check_stream(LightCurveStream, "stream_source_light_curves", "curves")
 
 
-def test_a_source_that_outgrows_its_row_continues_in_the_next(short_rows, awkward):
-    found = stream_source_light_curves(short_rows, awkward).select("matchid", "det_ids", "mag")
-    expected = [
-        (curve["matchid"], curve["det_ids"][start : start + 16], curve["mag"][start : start + 16])
-        for curve in records(sql_result(awkward, "stream_source_light_curves"))
-        for start in range(0, curve["nobs"], 16)
-    ]
-    assert_rows(found, expected)
+def test_repeats_of_an_oversized_source_count_once_and_other_fields_stay_unread(cramped, tmp_path):
+    sky, landing = Sky(), tmp_path / "landing"
+    for n_points in (13, 1):
+        sky.source(sky.file(), 10.0, 10.0, range(n_points))
+    archive = write_archive(tmp_path, sky.tables)
+    stream = open_stream(cramped, "light-curves", archive, str(landing), f"{tmp_path}/output")
+    rows = pq.read_table(f"{archive}/{SOURCES}.parquet")
+    landing.mkdir()
+    for number, delivery in enumerate([[*range(12), 13], [*range(6)] * 2, [12]]):
+        pq.write_table(rows.take(delivery), landing / f"{number}.parquet")
+        stream.catch_up()
+    ids = rows["det_id"].to_pylist()
+    assert_rows(stream.result().select("nobs", "det_ids"), [(13, ids[:13]), (1, ids[13:])])
+
+    wanted = cramped.createDataFrame([(1_0202_10_1_000001,)], "matchid long")
+    found = stream.curves.lookup(wanted)
+    assert found.count() == 1 and [path.split("/")[-2] for path in found.inputFiles()] == ["part=202"]
 
 
 def test_nightly_counts(check_stream):
@@ -108,3 +117,9 @@ def test_alerts(check_stream):
 def test_transient_confirmation(check_stream, spark, awkward):
     job, objects = TransientConfirmationStream, Inputs(spark, awkward).objects
     check_stream(job, "stream_confirm_transients", "seen", objects, table=TRANSIENTS)
+
+
+def test_stored_transients_are_not_paired_with_each_other_again(spark):
+    rows = [(day, 5.0, 5.0, 58200.0 + day, day == 3) for day in (1, 2, 3, 4)]
+    rows = spark.createDataFrame(rows, "det_id long, ra double, dec double, mjd double, is_new boolean")
+    assert_rows(new_precursors(rows).select("det_id", "n_precursors"), [(3, 2), (4, 1)])
