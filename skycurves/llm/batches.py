@@ -11,12 +11,16 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 LEXICON_WORDS = 1_000_000
 
+# What a row weighs in a slice besides its text.
+ROW_BYTES = 128
+
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows whose `text` takes about `size` bytes."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        for first, length in zip(*runs(starts // size)):
+        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
+        parts = max(round(offsets[-1] / size), 1)
+        for first, length in zip(*runs(offsets[:-1] * parts // offsets[-1])):
             yield batch.slice(first, length)
 
 

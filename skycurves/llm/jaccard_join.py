@@ -5,7 +5,7 @@ no shingle and lie at distance 1, where no pivot tells them apart. So the first
 from the shingles themselves, in two steps that lose no link:
 
 1. A document of which too many shingles occur nowhere else is further than the radius from every
-   other. One shuffle of packed hashes finds those documents, which are most of a corpus.
+   other. A census of packed hashes finds those documents, which are most of a corpus.
 2. Of the others, equal sets become one. Each shared shingle has one of its holders as its pivot,
    and a set enters the regions of the pivots of its rarest shingles: enough of them that two
    linked sets always have a region in common.
@@ -18,19 +18,21 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from skycurves.llm.batches import as_lists, flattened, offsets_of, runs, slices
+from skycurves.llm.batches import as_lists, offsets_of, runs, slices
 from skycurves.llm.metric_join import MetricJoin
 from skycurves.llm.storage import Store, stored, workspace
 from skycurves.llm.texts import whole_text
 from skycurves.scaling.components import connected_components
 from skycurves.scaling.frames import broadcast_if_small, first_rows, spread
 
-# How much text a task hashes at a time, and how much one bucket's shingles stand for.
-CENSUS_BYTES = 8 << 20
+# How much text a task hashes at a time, and how much one bucket's shingles stand for. Such a slice
+# has few enough rows to number them with 16 bits.
+CENSUS_BYTES = 4 << 20
 
 # An odd multiplier that spreads a word's hash over all 64 bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -110,8 +112,13 @@ def _labels(docs: DataFrame, width: int, join: MetricJoin) -> DataFrame:
             .agg(F.min("key").alias("node"), F.count("*").alias("copies"), first_row.alias("first"))
         )
         sets = store(first_rows(rows, ["digest"], ["key"]).selectExpr("key AS node", "shingles"))
-        members = _first_regions(sets, join.percent, store).join(classes, "node")
-        links = store(join.run(members.drop("digest", "first"), store))
+        entries = _first_regions(sets, join.percent, store).join(classes, "node")
+        members = (
+            sets.join(store(entries.select("node", "copies", "regions")), "node")
+            .selectExpr("*", "posexplode(regions) AS (place, region)")
+            .selectExpr("region", "node", "copies", "shingles", "slice(regions, 1, place) AS marks")
+        )
+        links = store(join.run(store(members), store))
         labelled = rows.select("key", "digest", "n_shingles").distinct()
         labelled = labelled.join(_components(classes, links, store), "digest", "left")
         everything = labelled.drop("digest").unionByName(isolated, allowMissingColumns=True)
@@ -121,75 +128,80 @@ def _labels(docs: DataFrame, width: int, join: MetricJoin) -> DataFrame:
 def _isolated(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The `key` and `n_shingles` of the rows that share too few shingles to have a link.
 
-    Shingles travel as 32 bits within a bucket. Two that collide look shared, which is the safe
-    side. One that a task sees repeatedly is sent once, so a common shingle overloads no bucket.
+    Each slice of the texts sends its shingles to buckets, and gets back which were alone there.
+    They travel as 32 bits; two that collide look shared, which is the safe side. One that a slice
+    has repeatedly is sent once, so a common shingle overloads no bucket.
     """
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CENSUS_BYTES + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, CENSUS_BYTES):
-            yield _packed_shingles(batch, width, buckets)
+            yield from _parcels(batch, width, buckets)
 
-    packed = texts.mapInArrow(
-        pack,
-        "bucket long, shared binary, once binary, keys array<long>, sizes array<int>,"
-        " counts array<int>",
-    )
-    return (
-        spread(packed, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_unshared, "key long, n_shingles long, unshared long")
-        .groupBy("key", "n_shingles")
-        .agg(F.sum("unshared").alias("unshared"))
-        .where(100 * (F.col("n_shingles") - F.col("unshared")) < percent * F.col("n_shingles"))
-        .drop("unshared")
-    )
+    def decide(parcels: pa.Table) -> pa.Table:
+        rows = pa.Table.from_struct_array(parcels["rows"].drop_null()[0].values)
+        sizes = rows["n_shingles"].to_numpy()
+        unshared = np.bincount(_unpacked(parcels["owners"], np.uint16), minlength=len(sizes))
+        return rows.filter(100 * (sizes - unshared) < percent * sizes)
 
+    returned = "slice binary, rows array<struct<key: long, n_shingles: long>>, owners binary"
+    sent = texts.mapInArrow(pack, f"bucket long, repeated binary, once binary, {returned}")
+    sifted = spread(sent, "bucket").groupBy("bucket").applyInArrow(_keep_unshared, returned)
+    by_slice = spread(sifted, "slice").groupBy("slice")
+    return by_slice.applyInArrow(decide, "key long, n_shingles long").distinct()
 
-def _packed_shingles(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """Per bucket, the shingles that the batch has repeatedly, and those it has `once` by row."""
+
+def _parcels(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Per bucket, the shingles that a slice has `repeated`, and `once` with their rows' numbers.
+
+    One of the parcels also lists the slice's `rows`.
+    """
     sets = [shingle_set(text, width) for text in batch["text"].to_pylist()]
-    sizes = np.array(list(map(len, sets)), np.int32)
-    codes = np.concatenate(sets) % (buckets << 32)
+    sizes, codes = list(map(len, sets)), np.concatenate(sets) % (buckets << 32)
+    if not len(codes):
+        return
     order = np.argsort(codes)
     starts, holders = runs(codes[order])
-    shared, once = codes[order[starts[holders > 1]]], order[starts[holders == 1]]
-    once = np.sort(codes[once] >> 32 << 32 | once) & 0xFFFFFFFF
-    owners, once = np.repeat(np.arange(len(sets)), sizes)[once], codes[once]
-    firsts, counts = runs(once >> 32 << 32 | owners)
-    names = np.union1d(shared >> 32, once[firsts] >> 32)
-
-    def bounds(sorted_codes: np.ndarray) -> np.ndarray:
-        return np.append(np.searchsorted(sorted_codes >> 32, names), len(sorted_codes))
+    repeated, once = order[starts[holders > 1]], order[starts[holders == 1]]
+    owners, names = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes), np.unique(codes >> 32)
 
-    def blobs(sorted_codes: np.ndarray) -> pa.Array:
-        parts = np.split(sorted_codes.astype(np.uint32), bounds(sorted_codes))[1:-1]
-        return pa.array([part.tobytes() for part in parts], pa.binary())
+    def by_bucket(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
+        return _packed(values[chosen], np.searchsorted(codes[chosen] >> 32, names))
 
-    by_bucket = bounds(once[firsts])
-    return pa.record_batch(
+    name = xxh3_128_digest(batch["key"].to_numpy().tobytes())
+    rows = pa.StructArray.from_arrays([batch["key"], sizes], ["key", "n_shingles"])
+    listing = np.arange(len(names)) == int.from_bytes(name) % len(names)
+    yield pa.record_batch(
         {
             "bucket": names,
-            "shared": blobs(shared),
-            "once": blobs(once),
-            "keys": as_lists(batch["key"].take(owners[firsts]), by_bucket),
-            "sizes": as_lists(sizes[owners[firsts]], by_bucket),
-            "counts": as_lists(counts.astype(np.int32), by_bucket),
+            "repeated": by_bucket(codes.astype(np.uint32), repeated),
+            "once": by_bucket(codes.astype(np.uint32), once),
+            "slice": pa.repeat(name, len(names)),
+            "rows": as_lists(rows, [0, len(rows)]).take(pa.array(0 * names, mask=~listing)),
+            "owners": by_bucket(owners, once),
         }
     )
 
 
-def _count_unshared(bucket: pa.Table) -> pa.Table:
-    """For each row, how many of its shingles in this bucket no other row has."""
-    once, shared = (
-        np.frombuffer(b"".join(bucket[name].to_pylist()), np.uint32) for name in ("once", "shared")
-    )
-    keys, sizes, counts = (flattened(bucket[name])[0] for name in ("keys", "sizes", "counts"))
-    owners = np.repeat(np.arange(len(keys) + 1), np.append(counts, len(shared)))
-    owned = np.sort(np.concatenate([once, shared]).astype(np.int64) << 31 | owners)
-    starts, holders = runs(owned >> 31)
-    unshared = np.bincount(owned[starts[holders == 1]] & 0x7FFFFFFF, minlength=len(keys) + 1)
-    return pa.table({"key": keys, "n_shingles": sizes.astype(np.int64), "unshared": unshared[:-1]})
+def _keep_unshared(parcels: pa.Table) -> pa.Table:
+    """A bucket's parcels with only the `owners` of shingles that no other row has."""
+    once, repeated = (_unpacked(parcels[name], np.uint32) for name in ("once", "repeated"))
+    codes = np.concatenate([once, repeated])
+    order = np.argsort(codes)
+    starts, holders = runs(codes[order])
+    alone = np.sort(order[starts[holders == 1]])
+    alone = alone[alone < len(once)]
+    firsts = offsets_of(pc.binary_length(parcels["once"]).to_numpy() // once.itemsize)[:-1]
+    owners = _packed(_unpacked(parcels["owners"], np.uint16)[alone], np.searchsorted(alone, firsts))
+    return parcels.select(["slice", "rows"]).append_column("owners", owners)
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.array([part.tobytes() for part in np.split(values, starts[1:])], pa.binary())
+
+
+def _unpacked(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), kind)
 
 
 def _with_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -213,10 +225,10 @@ def _with_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _first_regions(sets: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Each set in the regions of the pivots of its rarest shared shingles.
+    """The sorted `regions` of each `node`: those of the pivots of its rarest shared shingles.
 
     The rarest shingle that two linked sets share is followed, in both, by all else that they share:
-    at least `percent` of each. A set's earlier regions become its marks.
+    at least `percent` of each. A region that only one set enters is left out.
     """
     postings = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
     pivots = store(
@@ -239,9 +251,6 @@ def _first_regions(sets: DataFrame, percent: int, store: Store) -> DataFrame:
         entries.join(populated, "region", "left_semi")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list("region")).alias("regions"))
-        .join(sets, "node")
-        .selectExpr("*", "posexplode(regions) AS (place, region)")
-        .selectExpr("region", "node", "shingles", "slice(regions, 1, place) AS marks")
     )
 
 

@@ -19,8 +19,12 @@ Store = Callable[[DataFrame], DataFrame]
 
 MAX_VOCABULARY_BYTES = 256 << 20
 
-# Once a step's table is written, nothing reads its shuffle files again.
-_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step's table is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers outlive their steps, and keep the memory that their largest batch took.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -37,7 +41,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    with overridden(rows.sparkSession, _DISCARD_SHUFFLES):
+    with overridden(rows.sparkSession, _STEP_SETTINGS):
         rows.write.parquet(folder.path)
     return folder.read(rows.schema)
 

@@ -1,5 +1,6 @@
 """The similarity join against comparing every document with every other."""
 
+from collections import defaultdict
 from dataclasses import replace
 from itertools import permutations
 
@@ -34,11 +35,13 @@ def by_brute_force(rows: list[tuple], width: int = 5, percent: int = 75) -> list
         and linked(sets[a], sets[b])
     ]
     labels = smallest_reachable([*links, *((row, row) for row in range(len(rows)))])
-    results = []
+    partners, results = defaultdict(set), []
+    for a, b in links:
+        partners[a].add(b)
+        partners[b].add(a)
     for row, (doc_id, _) in enumerate(rows):
         ids = {rows[other][0] for other in labels if labels[other] == labels[row]} - {None}
-        partners = {other for link in links if row in link for other in link} - {row}
-        results.append((doc_id, len(sets[row]), min(ids, default=None), len(partners)))
+        results.append((doc_id, len(sets[row]), min(ids, default=None), len(partners[row])))
     return results
 
 
@@ -72,8 +75,8 @@ def test_windows_lose_and_double_no_link_between_cells(spark):
     spans = [(start, end) for start in range(0, 80, 4) for end in range(100, 200, 4)]
     rows = list(enumerate(" ".join(words[start:end]) for start, end in spans))
     rows += [(1000 + n, " ".join(words[:80] + words[100:] + [f"x{n}"])) for n in range(520)]
-    found = similar_documents(documents(spark, rows), 1, replace(CRAMPED, percent=95, task_sets=120))
-    assert_rows(found, by_brute_force(rows, 1, 95))
+    join = replace(CRAMPED, percent=95, task_sets=120)
+    assert_rows(similar_documents(documents(spark, rows), 1, join), by_brute_force(rows, 1, 95))
 
 
 def test_one_row_of_each_component_stays(cramped):
