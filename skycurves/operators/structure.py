@@ -58,6 +58,6 @@ def _lag_bins(times: np.ndarray, mags: np.ndarray, errors: np.ndarray) -> np.nda
     squares = over_partners(mags**2) - 2 * mags * over_partners(mags) + partners * mags**2
     noise = over_partners(variances) + partners * variances
     pairs = partners.sum(axis=1)
-    lag, square, noise = (each.sum(axis=1) / np.maximum(pairs, 1) for each in (lags, squares, noise))
+    lag, square, noise = np.sum([lags, squares, noise], axis=2) / np.maximum(pairs, 1)
     rows = np.column_stack([bins, pairs, lag, np.sqrt(np.maximum(square, 0)), square - noise])
     return rows[pairs > 0].astype(float)

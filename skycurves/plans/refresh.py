@@ -45,9 +45,7 @@ class RefreshedIngest:
 
         old, new = self._newest_outputs(earlier), self._newest_outputs([*earlier, delivery])
         replaced = new.where(F.col("folder") == delivery.path).select("out_path")
-        moved = materialize(
-            self._read(old.union(new).join(replaced, "out_path"), POSITION_SUFFIX).drop("nrec")
-        )
+        moved = materialize(self._read(old.union(new).join(replaced, "out_path"), POSITION_SUFFIX))
         positions = self._positions([*earlier, delivery], new)
         old_pairs, settings = self.pairs(), (self.work / RESOLVED_PAIRS).settings()
         radius = settings["radius_arcsec"]
@@ -117,8 +115,8 @@ class RefreshedIngest:
     def _read(self, outputs: DataFrame, suffix: str) -> DataFrame:
         """One kind of output of the listed match files alone."""
         folders = (
-            self.work.beside(output.folder) / (output.out_path.removesuffix(POSITION_SUFFIX) + suffix)
-            for output in outputs.toLocalIterator()
+            self.work.beside(folder) / (out_path.removesuffix(POSITION_SUFFIX) + suffix)
+            for folder, out_path in outputs.select("folder", "out_path").toLocalIterator()
         )
         schema = schemas.DATA_OUTPUT if suffix == DATA_SUFFIX else schemas.POSITION_OUTPUT
         return read_folders(self.spark, folders, schema)

@@ -44,7 +44,7 @@ def reconcile_ingest(spark: SparkSession, path: str) -> DataFrame:
 def refresh_ingest(
     spark: SparkSession, path: str, redelivered_from: datetime = datetime(2020, 2, 1)
 ) -> DataFrame:
-    """Ingest what had arrived by a time (UTC), replace the files that grew, and show the changes."""
+    """Ingest what had arrived by a time (UTC), replace the files that grew, show the changes."""
     inputs, early = Inputs(spark, path), received_before(redelivered_from)
     work_path = inputs.convert(condition=early).output_path
     crossmatch(spark, work_path)

@@ -140,7 +140,7 @@ class Folder:
         elif (stored := self.settings()) == settings:
             log.warning("reusing %s", self.path)
         else:
-            raise ValueError(f"{self.path} was made with {stored}, not {settings}; use a new folder")
+            raise ValueError(f"{self.path} was made with {stored}, not {settings}; use a new path")
 
     def settings(self) -> dict:
         """The settings that `publish_once` recorded."""

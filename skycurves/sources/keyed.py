@@ -90,7 +90,8 @@ class KeyedTable:
         keys = wanted.select(*(key for key in self.keys if key in wanted.columns))
         lead = F.col(self.keys[0])
         touched = F.lit(None) if self.part is None else F.collect_set(self.part)
-        count, low, high, parts = wanted.agg(F.count("*"), F.min(lead), F.max(lead), touched).first()
+        summary = wanted.agg(F.count("*"), F.min(lead), F.max(lead), touched)
+        count, low, high, parts = summary.first()
         keys = broadcast_if_small(keys.distinct(), count)
         spans = self._spans(version)
         found = self._rows(spans, parts).where(lead.between(low, high))

@@ -22,7 +22,7 @@ _POINT = {
 
 
 class LightCurveStream(DetectionStream):
-    """Keeps one row per source. A batch reads only its own fields, and rewrites only its sources."""
+    """Keeps one row per source. A batch reads only its fields, and rewrites only its sources."""
 
     def __init__(self, landing_path: str, output_path: str, matchfiles: DataFrame):
         super().__init__(landing_path, output_path, matchfiles)

@@ -106,7 +106,8 @@ def test_a_crowd_is_matched_from_a_few_candidates_each(cramped, monkeypatch):
     objects = Targets(table(cramped, rows[:size], "objid"), RADIUS)
     detections = table(cramped, rows[size:], "det_id").selectExpr("*", "bigint(NULL) AS expid")
     nearest = size + separations(rows[:size], rows[size:]).argmin(axis=1)
-    assert_rows(match_best(detections, objects).select("objid", "det_id"), enumerate(nearest.tolist()))
+    best = match_best(detections, objects)
+    assert_rows(best.select("objid", "det_id"), enumerate(nearest.tolist()))
     assert sum(pairs.count() for pairs in listed) <= 20 * size
 
 

@@ -41,19 +41,20 @@ def test_a_repaired_catalog_keeps_every_placed_object_and_has_no_fault(spark, aw
 def test_two_tables_are_matched_by_name_with_their_columns_apart(spark, tmp_path):
     warehouse, schema = Warehouse(spark, f"{tmp_path}/t"), "id long, ra double, dec double, mag int"
     right = [(7, 359.9999, 0.0, 1), (7, 359.9999, 0.0, 1), (8, 0.0001 - 1e-10, 0.0, 2)]
-    store_catalog(warehouse, "a", spark.createDataFrame([(7, 0.0, 0.0, 3), (1, 9.0, 0.0, 4)], schema))
-    store_catalog(warehouse, "b", spark.createDataFrame(right, schema))
+    for name, rows in {"a": [(7, 0.0, 0.0, 3), (1, 9.0, 0.0, 4)], "b": right}.items():
+        store_catalog(warehouse, name, spark.createDataFrame(rows, schema))
 
     def matched(mode: str, table: str = "b"):
         sides = ["--left", "a", "id", "mag", "--right", table, "id", "mag"]
         main(["match", f"{tmp_path}/t", f"{tmp_path}/{mode}", *sides, "--mode", mode])
-        return pq.read_table(tmp_path / mode).select(["left_id", "right_id", "left_mag", "right_mag"])
+        return pq.read_table(tmp_path / mode, columns="left_id right_id left_mag right_mag".split())
 
     with pytest.raises(LookupError):
         matched("all", "unknown")
     assert_rows(matched("all"), [(7, 7, 3, 1), (7, 8, 3, 2)])
     assert_rows(matched("nearest"), [(7, 7, 3, 1)])
-    main(["sql", f"{tmp_path}/n", "SELECT sum(mag) FROM b WHERE dup = 0", "--tables", f"{tmp_path}/t"])
+    statement = "SELECT sum(mag) FROM b WHERE dup = 0"
+    main(["sql", f"{tmp_path}/n", statement, "--tables", f"{tmp_path}/t"])
     assert_rows(pq.read_table(tmp_path / "n"), [(4,)])
 
 
@@ -147,7 +148,8 @@ def test_a_refreshed_ingest_equals_a_new_one_and_touches_no_file(spark, awkward,
 
     new = dict(tuples(whole.select(["matchid", "combined_matchids"])))
     outcomes = dict.fromkeys(old, "retired") | dict.fromkeys(new, "inserted")
-    outcomes |= {key: "unchanged" if old[key] == new[key] else "updated" for key in old.keys() & new}
+    for key in old.keys() & new:
+        outcomes[key] = "unchanged" if old[key] == new[key] else "updated"
     expected = [(key, outcome, len(old.get(key, []))) for key, outcome in outcomes.items()]
     assert len(set(outcomes.values())) == 4
     assert_rows(job.curves_since(0).select("matchid", "outcome", "old_nobs"), expected)

@@ -87,7 +87,8 @@ def test_repeats_of_an_oversized_source_count_once_and_other_fields_stay_unread(
 
     wanted = cramped.createDataFrame([(1_0202_10_1_000001,)], "matchid long")
     found = stream.curves.lookup(wanted)
-    assert found.count() == 1 and [path.split("/")[-2] for path in found.inputFiles()] == ["part=202"]
+    assert found.count() == 1
+    assert [path.split("/")[-2] for path in found.inputFiles()] == ["part=202"]
 
 
 def test_nightly_counts(check_stream):
@@ -121,5 +122,5 @@ def test_transient_confirmation(check_stream, spark, awkward):
 
 def test_stored_transients_are_not_paired_with_each_other_again(spark):
     rows = [(day, 5.0, 5.0, 58200.0 + day, day == 3) for day in (1, 2, 3, 4)]
-    rows = spark.createDataFrame(rows, "det_id long, ra double, dec double, mjd double, is_new boolean")
+    rows = spark.createDataFrame(rows, ["det_id", "ra", "dec", "mjd", "is_new"])
     assert_rows(new_precursors(rows).select("det_id", "n_precursors"), [(3, 2), (4, 1)])
