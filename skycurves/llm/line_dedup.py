@@ -6,24 +6,33 @@ one of their first few. So only those prefixes are joined, under filters on leng
 pairs that remain are verified on the words themselves. All of it is built-in functions.
 
 One earlier match settles a line, so a large group never needs all its pairs. Equal sets are merged
-first. Then the lines of a crowd try the crowd's earliest lines, and only those still unmatched
-probe the whole index.
+first. Then every line probes a small index of the earliest lines of crowds, and only those still
+unmatched probe the whole index.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skycurves.llm.storage import Store, stored, workspace
-from skycurves.llm.texts import bound, whole_text, words_of
-from skycurves.scaling.frames import broadcast_if_small, suffixed
+from skycurves.llm.texts import bound, whole_text
+from skycurves.scaling.frames import broadcast_if_small, first_rows, suffixed, union_all
+
+# Words are counted by this many bits of their hash, in a table that every task holds. Words that
+# share a count look commoner than they are, which costs time but no match.
+RARITY_BITS = 20
 
-# Words are counted in this many hash buckets, one byte each, which every task holds. Words that
-# share a bucket look commoner than they are, which costs time but no match.
-RARITY_BUCKETS = 1 << 20
+# Lines of more words than this get 128 parity bits instead of 64.
+LONG_LINE = 80
 
 # Lines are a crowd if more than this many have the same two words in their prefixes.
 CROWD = 8
 
+# The small index holds this many of a crowd's lines.
+HEADS = 4
+
 _PAGE = 4096
 
 # A line is named, and ordered, by these two numbers.
@@ -32,7 +41,7 @@ _OTHER = ["doc_b", "line_b"]
 
 
 def drop_repeated_lines(
-    docs: DataFrame, percent: int = 80, rarity_buckets: int = RARITY_BUCKETS
+    docs: DataFrame, percent: int = 80, rarity_bits: int = RARITY_BITS
 ) -> DataFrame:
     """All rows and columns, without the lines of `text` that match an earlier line.
 
@@ -46,7 +55,7 @@ def drop_repeated_lines(
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity lies from 1 to 100 percent")
-    kept = _kept_lines(docs, percent, rarity_buckets)
+    kept = _kept_lines(docs, percent, rarity_bits)
 
     def rebuilt(lines: Column) -> Column:
         blanks = F.array_compact(F.transform(lines, lambda at, i: F.when(~at.rlike(r"\S"), i)))
@@ -70,20 +79,25 @@ def _document_key() -> list[Column]:
     return [doc.alias("doc"), F.shiftright(F.xxhash64(whole_text()), 1).alias("first_line")]
 
 
-def _kept_lines(docs: DataFrame, percent: int, rarity_buckets: int) -> DataFrame:
+def _kept_lines(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     """Per document, the `numbers` of its lines that have a word and match no earlier line."""
-    lines = (
-        docs.select(*_document_key(), whole_text().alias("text"))
-        .selectExpr("doc", "first_line", r"posexplode(split(text, '\n')) AS (number, text)")
-        .selectExpr("doc", "first_line + number AS line", "number", "text")
-    )
+    lines = _worded_lines(docs)
     with workspace(docs.sparkSession) as store:
-        rarity = store(_rarity(docs, rarity_buckets)).scalar()
-        sets = store(_distinct_sets(lines, rarity, rarity_buckets, percent))
-        in_crowds = _later_matches(_crowd_pairs(sets, percent, store), lines, percent, store)
-        flags = broadcast_if_small(in_crowds).withColumn("settled", F.lit(True))
-        flagged = sets.join(flags, _LINE, "left").fillna(False, "settled")
-        others = _later_matches(_prefix_pairs(flagged, percent), lines, percent, store)
+        rarity = store(_rarity(lines, rarity_bits)).scalar()
+        sets = store(_distinct_sets(lines, rarity, rarity_bits, percent))
+        likeliest = first_rows(
+            _candidates(sets, broadcast_if_small(_crowd_index(sets, store)), percent),
+            _LINE,
+            ["differing", *_OTHER],
+        )
+        in_crowds = _later_matches(likeliest, lines, percent, store)
+
+        matched = broadcast_if_small(in_crowds)
+        settled, waiting = (sets.join(matched, _LINE, how) for how in ("left_semi", "left_anti"))
+        # As both sides of a join of their own, the waiting lines are shuffled only once.
+        whole_index = (_postings(waiting), broadcast_if_small(store(_postings(settled))))
+        pairs = union_all(_candidates(waiting, part, percent) for part in whole_index)
+        others = _later_matches(pairs.distinct(), lines, percent, store)
         kept = (
             sets.join(broadcast_if_small(in_crowds.unionByName(others)), _LINE, "left_anti")
             .groupBy("doc", (F.col("line") - F.col("number")).alias("first_line"))
@@ -92,13 +106,26 @@ def _kept_lines(docs: DataFrame, percent: int, rarity_buckets: int) -> DataFrame
         return stored(kept, "kept-lines")
 
 
-def _rarity(docs: DataFrame, buckets: int) -> DataFrame:
-    """One array that gives for each bucket the logarithm of how often its words occur."""
-    words = docs.select(F.explode(words_of(whole_text())).alias("word"))
-    seen = words.select(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id"))
+def _worded_lines(docs: DataFrame) -> DataFrame:
+    """The lines that have a word, with single spaces between words, which split fastest."""
+    text, odd_gaps = whole_text(), ["  ", *"\t\v\f\r"]
+    spaced = F.regexp_replace(text, r"[^\S\n]+", " ")
+    text = F.when(reduce(or_, map(text.contains, odd_gaps)), spaced).otherwise(text)
+    return (
+        docs.select(*_document_key(), text.alias("text"))
+        .selectExpr("doc", "first_line", r"posexplode(split(text, '\n')) AS (number, text)")
+        .selectExpr("doc", "first_line + number AS line", "number", "trim(text) AS text")
+        .where("text != ''")
+    )
+
+
+def _rarity(lines: DataFrame, bits: int) -> DataFrame:
+    """One array that gives for each hash bucket the logarithm of how often its words occur."""
+    words = lines.selectExpr("explode(split(text, ' ')) AS word")
     level = F.least(F.log2(F.count("*")) * 4, F.lit(127)).cast("tinyint")
     return (
-        seen.unionByName(docs.sparkSession.range(buckets))
+        words.selectExpr(f"hash(word) & {2**bits - 1} AS id")
+        .unionByName(lines.sparkSession.range(2**bits))
         .groupBy("id")
         .agg(level.alias("level"))
         .groupBy(F.floor(F.col("id") / _PAGE).alias("page"))
@@ -108,101 +135,80 @@ def _rarity(docs: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _distinct_sets(lines: DataFrame, rarity: Column, buckets: int, percent: int) -> DataFrame:
+def _distinct_sets(lines: DataFrame, rarity: Column, bits: int, percent: int) -> DataFrame:
     """The earliest line of each set of words, with the set's `size`, `prefix` and parity bits.
 
-    Each word flips one of 128 bits. Two sets differ in at least as many words as bits, which rules
-    out nearly all pairs that share a rare word by chance (Sandes, Teodoro and Melo, "Bitmap
-    Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017).
+    Each word flips one bit of `parity`, and in a long line half of the words also flip that bit of
+    `half_parity`. Two sets differ in at least as many words as bits, which rules out nearly all
+    pairs that share a rare word by chance (Sandes, Teodoro and Melo, "Bitmap Filter: Speeding up
+    Exact Set Similarity Joins with Bitwise Operations", 2017).
     """
-    hashes = F.array_distinct(F.transform(words_of(F.col("text")), lambda word: F.xxhash64(word)))
-    ranked = f"shiftleft(bigint(levels[int(pmod(h, {buckets:d}))]), 56) | shiftrightunsigned(h, 8)"
-    parity = "aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(shiftright({}, 6) & 1, int(t & 63)))"
+    level = f"shiftleft(bigint(levels[hash(word) & {2**bits - 1}]), 56)"
+    tokens = f"transform(split(text, ' '), word -> {level} | shiftrightunsigned(xxhash64(word), 8))"
+    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
+    half_parity = parity.format("shiftright(token, 6) & 1")
     prefix = f"slice(tokens, 1, int(size(tokens) * {100 - percent:d}L DIV 100) + 1)"
+    # Spark merges the first two steps, so the levels are never copied into a row. Exploding one
+    # element keeps it from merging the later steps too, which would compute the tokens repeatedly.
     return (
-        lines.select(*_LINE, "number", hashes.alias("hashes"), rarity.alias("levels"))
-        .selectExpr("*", f"explode(array(sort_array(transform(hashes, h -> {ranked})))) AS tokens")
-        .where("size(tokens) > 0")
+        lines.withColumn("levels", rarity)
+        .selectExpr(*_LINE, "number", f"{tokens} AS tokens")
+        .selectExpr(*_LINE, "number", "explode(array(sort_array(array_distinct(tokens)))) tokens")
         .selectExpr(
             "xxhash64(tokens) AS fingerprint",
             "size(tokens) AS size",
-            f"{parity.format('t')} AS bits_high",
-            f"{parity.format('~t')} AS bits_low",
+            f"{parity.format('1L')} AS parity",
+            f"if(size(tokens) > {LONG_LINE}, {half_parity}, NULL) AS half_parity",
             f"struct(doc, line, number, transform({prefix}, t -> hash(t)) AS prefix) AS holder",
         )
-        .groupBy("fingerprint", "size", "bits_high", "bits_low")
+        .groupBy("fingerprint", "size", "parity", "half_parity")
         .agg(F.min("holder").alias("holder"))
-        .select("holder.*", "size", "bits_high", "bits_low")
+        .select("holder.*", "size", "parity", "half_parity")
     )
 
 
-def _may_match(percent: int) -> str:
-    """The length filter and the parity filter, on a line's columns and another's ending in `_b`."""
-    differing = "bit_count(bits_high ^ bits_high_b) + bit_count(bits_low ^ bits_low_b)"
-    return (
-        f"greatest(abs(size - size_b), {differing}) * {100 + percent:d}L"
-        f" <= (size + size_b) * {100 - percent:d}L"
+def _postings(sets: DataFrame, *more: str) -> DataFrame:
+    """A row for each word of each prefix; `rest` counts the line's words from that one on."""
+    return sets.selectExpr("*", "posexplode(prefix) AS (place, token)").selectExpr(
+        "token", *_LINE, "size", "size - place AS rest", "parity", "half_parity", *more
     )
 
 
-def _crowd_pairs(sets: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Each line of a crowd with the crowd's earliest line.
-
-    A line has three anchors, each two words of its prefix. Two of them also hold a few bits of the
-    line's own hash, so that the line tries different partners.
-    """
-    anchors = """array(
-        xxhash64(ends[0], get(ends, 1)),
-        xxhash64(ends[0], element_at(ends, -1), line & 1),
-        xxhash64(element_at(ends, -1), try_element_at(ends, -2), line & 6))"""
-    anchored = (
-        sets.withColumn("ends", F.sort_array("prefix"))
-        .withColumn("anchor", F.explode(F.expr(anchors)))
-        .select("anchor", *_LINE, "size", "bits_high", "bits_low")
-    )
-    crowds = store(anchored.groupBy("anchor").count().where(F.col("count") > CROWD).drop("count"))
-    crowded = store(anchored.join(broadcast_if_small(crowds), "anchor", "left_semi"))
-    earliest = F.min(F.struct(*crowded.drop("anchor").columns)).alias("earliest")
-    heads = crowded.groupBy("anchor").agg(earliest).select("anchor", "earliest.*")
-    return (
-        crowded.join(store(suffixed(heads, "_b", keep=["anchor"])), "anchor")
-        .where(f"(doc != doc_b OR line != line_b) AND {_may_match(percent)}")
-        .select(*_LINE, *_OTHER)
-    )
+def _crowd_index(sets: DataFrame, store: Store) -> DataFrame:
+    """Postings of the earliest lines of crowds: per word and rough size, of the largest crowd."""
+    anchored = sets.withColumn("anchor", F.xxhash64(F.array_min("prefix"), F.array_max("prefix")))
+    crowds = store(anchored.groupBy("anchor").count().where(F.col("count") > CROWD))
+    crowded = anchored.join(broadcast_if_small(crowds), "anchor")
+    heads = _postings(first_rows(crowded, ["anchor"], _LINE, HEADS), "count")
+    sized = heads.withColumn("scale", F.floor(F.log2("size") * 2))
+    index = first_rows(sized, ["token", "scale"], [F.desc("count"), *_LINE], HEADS)
+    return store(index.drop("count", "scale"))
 
 
-def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Each line that is not `settled` with every earlier line that passes the filters.
+def _candidates(sets: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """Lines with the earlier lines of an index that pass the filters, once per shared word.
 
-    `rest` counts a line's words from the joined one on. From their first common word on, both
-    lines must still hold the overlap that a match needs.
+    From their first common word on, both lines must still hold the overlap that a match needs. And
+    neither their sizes nor their parity bits may prove too many `differing` words.
     """
-    postings = sets.selectExpr("*", "posexplode(prefix) AS (place, token)").selectExpr(
-        "token", *_LINE, "settled", "size", "size - place AS rest", "bits_high", "bits_low"
-    )
-    passing = f"""token = token_b
-        AND least(rest, rest_b) * {100 + percent:d}L >= (size + size_b) * {percent:d}L
-        AND {_may_match(percent)}
-        AND if(doc > doc_b OR doc = doc_b AND line > line_b, NOT settled, false)"""
-    others = suffixed(postings, "_b")
-    return postings.join(others, F.expr(passing)).select(*_LINE, *_OTHER)
+    whole, half = "parity_a ^ parity_b", "half_parity_a ^ half_parity_b"
+    bits = f"coalesce(bit_count({half}) + bit_count({half} ^ {whole}), bit_count({whole}))"
+    differing = f"greatest(abs(size_a - size_b), {bits})"
+    passing = f"""token_a = token_b
+        AND least(rest_a, rest_b) * {100 + percent:d}L >= (size_a + size_b) * {percent:d}L
+        AND {differing} * {100 + percent:d}L <= (size_a + size_b) * {100 - percent:d}L
+        AND (doc_a > doc_b OR doc_a = doc_b AND line_a > line_b)"""
+    pairs = suffixed(_postings(sets), "_a").join(suffixed(index, "_b"), F.expr(passing))
+    return pairs.selectExpr("doc_a AS doc", "line_a AS line", *_OTHER, f"{differing} AS differing")
 
 
 def _later_matches(pairs: DataFrame, lines: DataFrame, percent: int, store: Store) -> DataFrame:
     """Verify pairs of a later and an earlier line, and return the later ones that match."""
-    pairs = store(pairs.distinct())
+    pairs = store(pairs.select(*_LINE, *_OTHER))
     wanted = store(pairs.select(*_LINE).union(pairs.select(*_OTHER)).distinct())
-    texts = store(lines.drop("number").join(broadcast_if_small(wanted), _LINE, "left_semi"))
-    ours, theirs = (F.array_distinct(words_of(F.col(name))) for name in ("text", "text_b"))
-
-    def similar(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        return common * (100 + percent) >= (F.size(sets[0]) + F.size(sets[1])) * F.lit(percent * 1.0)
-
-    return store(
-        pairs.join(suffixed(texts, "_b"), _OTHER)
-        .join(texts, _LINE)
-        .where(bound(F.array(ours, theirs), similar))
-        .select(*_LINE)
-        .distinct()
-    )
+    words = F.array_distinct(F.split("text", " ")).alias("words")
+    sets = store(lines.join(broadcast_if_small(wanted), _LINE, "left_semi").select(*_LINE, words))
+    similar = f"""size(array_intersect(words, words_b)) * {100 + percent:d}L
+        >= (size(words) + size(words_b)) * {percent:d}L"""
+    both = pairs.join(suffixed(sets, "_b"), _OTHER).join(sets, _LINE)
+    return store(both.where(similar).select(*_LINE).distinct())

@@ -4,8 +4,8 @@ from skycurves.llm.line_dedup import drop_repeated_lines
 from tests.llm.corpora import ODD_ROWS, altered, documents, prose, words_in
 from tests.tables import assert_rows, tuples
 
-# Few buckets make the words' order coarse, which must not change any result.
-BUCKETS = 5000
+# Few bits make the words' order coarse, which must not change any result.
+RARITY_BITS = 13
 
 
 def by_brute_force(rows: list[tuple], percent: int = 80) -> list[tuple]:
@@ -53,17 +53,17 @@ def test_odd_rows_crowds_and_long_lines(either_session):
     ]
     texts += [altered(long_line, seed, 400 * seed) for seed in range(4)]
     rows = [*ODD_ROWS, *enumerate(texts, start=100)]
-    found = deduplicated(either_session, rows, rarity_buckets=BUCKETS)
+    found = deduplicated(either_session, rows, rarity_bits=RARITY_BITS)
     assert_rows(found, by_brute_force(rows))
 
 
 def test_of_two_texts_with_one_id_one_keeps_their_common_line(spark):
     rows = [(1, "p q\nfirst"), (1, "p q r\nsecond")]
-    found = tuples(deduplicated(spark, rows, percent=60, rarity_buckets=BUCKETS))
+    found = tuples(deduplicated(spark, rows, percent=60, rarity_bits=RARITY_BITS))
     assert sorted(n_removed for *_, n_removed in found) == [0, 1]
 
 
 def test_no_rows_give_no_rows_with_all_columns(spark):
     nothing = documents(spark, [])
-    found = drop_repeated_lines(nothing, rarity_buckets=BUCKETS)
+    found = drop_repeated_lines(nothing, rarity_bits=RARITY_BITS)
     assert found.isEmpty() and found.columns == [*nothing.columns, "n_removed"]
