@@ -19,9 +19,9 @@ from skycurves.sources.folders import Folder
 FIELD_STEPS_SQL = """
 WITH own_filter AS (
     SELECT det_id, matchid, filterid,
-        decode(filterid, 1, mag_g, 2, mag_r, 3, mag_i) AS mag,
-        decode(filterid, 1, catflags_g, 2, catflags_r, 3, catflags_i) AS catflags,
-        decode(filterid, 1, fieldid_g, 2, fieldid_r, 3, fieldid_i) AS fieldid
+        map(1, mag_g, 2, mag_r, 3, mag_i)[filterid] AS mag,
+        map(1, catflags_g, 2, catflags_r, 3, catflags_i)[filterid] AS catflags,
+        map(1, fieldid_g, 2, fieldid_r, 3, fieldid_i)[filterid] AS fieldid
     FROM data
 ),
 good AS (SELECT DISTINCT * FROM own_filter WHERE catflags = 0 AND mag IS NOT NULL),

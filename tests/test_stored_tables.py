@@ -109,6 +109,7 @@ def test_magnitude_steps_between_fields_worked_by_hand(spark, tmp_path):
                 point.update(mag=mag, catflags=0)
             sky.tables[archive.SOURCES].append(points[0])
     steps = families.query_sql_views(spark, write_archive(tmp_path, sky.tables))
+    assert [kind for _, kind in steps.dtypes] == "int int int bigint double double".split()
     assert_rows(steps, [(2, 201, 202, 2, (1.5 - 2) / 2, math.sqrt((1.5**2 + 2**2) / 2))])
 
 
