@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         parts = max(round(offsets[-1] / size), 1)
         for first, length in zip(*runs(offsets[:-1] * parts // offsets[-1])):
             yield batch.slice(first, length)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
@@ -67,20 +68,31 @@ class Lexicon:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers = defaultdict(count().__next__)
-        self._facts = self._describe([])
+        self._words, self._facts = pa.array([], pa.binary()), self._describe([])
 
     def look_up(self, texts: pa.Array) -> tuple[pa.RecordBatch, np.ndarray]:
         """The facts of every word of the texts in order, and the offsets of the texts in them."""
-        if len(self._numbers) > LEXICON_WORDS:
-            self._forget()
-        numbers = [
-            np.fromiter(map(self._numbers.__getitem__, words), np.int32, len(words))
+        numbers = defaultdict(count().__next__)
+        numbered = [
+            np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
             for words in map(self._split, texts.to_pylist())
         ]
-        fresh = list(islice(self._numbers, self._facts.num_rows, None))
-        self._facts = pa.concat_batches([self._facts, self._describe(fresh)])
-        return self._facts.take(np.concatenate(numbers)), offsets_of(list(map(len, numbers)))
+        rows = self._rows_of(list(numbers))[np.concatenate(numbered)]
+        return self._facts.take(rows), offsets_of(list(map(len, numbered)))
+
+    def _rows_of(self, distinct: list) -> np.ndarray:
+        """Where the facts of some words lie, once the new ones among them are described."""
+        if len(self._words) > LEXICON_WORDS:
+            self._forget()
+        words, rows = pa.array(distinct, pa.binary()), np.full(len(distinct), -1, np.int32)
+        places = pc.index_in(self._words, words)
+        rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        fresh = np.flatnonzero(rows < 0)
+        rows[fresh] = len(self._words) + np.arange(len(fresh))
+        described = self._describe([distinct[place] for place in fresh.tolist()])
+        self._words = pa.concat_arrays([self._words, words.take(fresh)])
+        self._facts = pa.concat_batches([self._facts, described])
+        return rows
 
 
 def ended_ids(word_ids: pa.ListArray, offsets: np.ndarray, end_id: int) -> pa.ListArray:

@@ -18,13 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from skycurves.llm.batches import Lexicon, as_lists, ended_ids, offsets_of, ranges, runs, slices
+from skycurves.llm.batches import (
+    ROW_BYTES,
+    Lexicon,
+    as_lists,
+    ended_ids,
+    offsets_of,
+    ranges,
+    runs,
+    slices,
+)
 from skycurves.llm.storage import shipped_vocabulary
 from skycurves.llm.texts import whole_text
 
 TASK_BYTES = 64 << 20
 SHARD_BYTES = 4 << 20
 
+# Related rows are hashed into this many groups, whose sizes every task knows.
+KIN_GROUPS = 1024
+
 # BM25's customary saturation of term frequency and weight of document length.
 K1, B = 1.2, 0.75
 
@@ -49,7 +61,7 @@ def pack_documents(
 
     A document is its token ids and then `end_id`: `doc_tokens` in all. A piece holds `length` of
     them from `start` on, in `ids` as little-endian 32-bit numbers, and lies at `offset` in the
-    sequence `sequence_id`. Within a task, rows that agree in the `related_by` columns share shards.
+    sequence `sequence_id`. Rows that agree in the `related_by` columns share tasks and shards.
 
     A null or empty text is the end id alone. Every row is packed, also one with a null or repeated
     id. Neighbours of equal score go in the order of their ids. Other columns are ignored. The
@@ -76,15 +88,25 @@ def pack_documents(
     rows = docs.select(
         F.col("doc_id").cast("long"),
         whole_text().alias("text"),
-        F.xxhash64(F.lit(0), *related_by).alias("kin"),
+        F.pmod(F.hash(F.lit(0), *related_by), F.lit(KIN_GROUPS)).alias("kin"),
     )
-    total_bytes = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    # Dealing in turn keeps the tasks even, however many rows are alike.
-    dealt = rows.repartition(total_bytes // task_bytes + 1)
-    ordered = dealt.sortWithinPartitions("kin", "doc_id", "text")
+    ordered = _dealt(rows, task_bytes).sortWithinPartitions("kin", "doc_id", "text")
     return ordered.drop("kin").mapInArrow(pack_task, _PIECES)
 
 
+def _dealt(rows: DataFrame, task_bytes: int) -> DataFrame:
+    """Lay the groups of `kin` end to end by their bytes, and cut that line into equal tasks.
+
+    A row lies at a hashed place in its group's stretch, so a large group spreads over many tasks.
+    """
+    sizes = np.zeros(KIN_GROUPS, np.int64)
+    for kin, size in rows.groupBy("kin").agg(F.sum(F.octet_length("text") + ROW_BYTES)).collect():
+        sizes[kin] = size
+    tasks, kin = int(sizes.sum()) // task_bytes + 1, F.col("kin")
+    place = F.lit(offsets_of(sizes))[kin] + F.pmod(F.xxhash64("doc_id", "text"), F.lit(sizes)[kin])
+    return rows.repartitionById(tasks, (place / (int(sizes.sum()) + 1) * tasks).cast("int"))
+
+
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
     """One row per `sequence_id`: its `doc_ids` and their `lengths` in order, and padded `ids`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
