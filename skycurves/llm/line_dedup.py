@@ -55,7 +55,8 @@ def drop_repeated_lines(
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity lies from 1 to 100 percent")
-    kept = _kept_lines(docs, percent, rarity_bits)
+    texts = docs.select(*_document_key(), whole_text().alias("text"))
+    kept = _kept_lines(texts, percent, rarity_bits)
 
     def rebuilt(lines: Column) -> Column:
         blanks = F.array_compact(F.transform(lines, lambda at, i: F.when(~at.rlike(r"\S"), i)))
@@ -81,23 +82,23 @@ def _document_key() -> list[Column]:
 
 def _kept_lines(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     """Per document, the `numbers` of its lines that have a word and match no earlier line."""
-    lines = _worded_lines(docs)
+    lines = _lines(docs.withColumn("text", _single_spaced())).withColumn("text", F.trim("text"))
     with workspace(docs.sparkSession) as store:
-        rarity = store(_rarity(lines, rarity_bits)).scalar()
-        sets = store(_distinct_sets(lines, rarity, rarity_bits, percent))
+        rarity = store(_rarity(_lines(docs), rarity_bits)).scalar()
+        sets = store(_distinct_sets(lines.where("text != ''"), rarity, rarity_bits, percent))
         likeliest = first_rows(
             _candidates(sets, broadcast_if_small(_crowd_index(sets, store)), percent),
             _LINE,
             ["differing", *_OTHER],
         )
-        in_crowds = _later_matches(likeliest, lines, percent, store)
+        in_crowds = _later_matches(likeliest, docs, percent, store)
 
         matched = broadcast_if_small(in_crowds)
         settled, waiting = (sets.join(matched, _LINE, how) for how in ("left_semi", "left_anti"))
         # As both sides of a join of their own, the waiting lines are shuffled only once.
         whole_index = (_postings(waiting), broadcast_if_small(store(_postings(settled))))
         pairs = union_all(_candidates(waiting, part, percent) for part in whole_index)
-        others = _later_matches(pairs.distinct(), lines, percent, store)
+        others = _later_matches(pairs.distinct(), docs, percent, store)
         kept = (
             sets.join(broadcast_if_small(in_crowds.unionByName(others)), _LINE, "left_anti")
             .groupBy("doc", (F.col("line") - F.col("number")).alias("first_line"))
@@ -106,21 +107,24 @@ def _kept_lines(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
         return stored(kept, "kept-lines")
 
 
-def _worded_lines(docs: DataFrame) -> DataFrame:
-    """The lines that have a word, with single spaces between words, which split fastest."""
-    text, odd_gaps = whole_text(), ["  ", *"\t\v\f\r"]
-    spaced = F.regexp_replace(text, r"[^\S\n]+", " ")
-    text = F.when(reduce(or_, map(text.contains, odd_gaps)), spaced).otherwise(text)
-    return (
-        docs.select(*_document_key(), text.alias("text"))
-        .selectExpr("doc", "first_line", r"posexplode(split(text, '\n')) AS (number, text)")
-        .selectExpr("doc", "first_line + number AS line", "number", "trim(text) AS text")
-        .where("text != ''")
-    )
+def _lines(docs: DataFrame) -> DataFrame:
+    split = docs.selectExpr("doc", "first_line", r"posexplode(split(text, '\n')) AS (number, text)")
+    return split.selectExpr("doc", "first_line + number AS line", "number", "text")
+
+
+def _single_spaced() -> Column:
+    """`text` with one space for each gap within a line, so that no pattern has to find words."""
+    text = F.col("text")
+    odd_gaps = (F.lit(gap.encode()) for gap in ["  ", *"\t\v\f\r"])
+    has_odd_gaps = reduce(or_, (F.contains(text.cast("binary"), gap) for gap in odd_gaps))
+    return F.when(has_odd_gaps, F.regexp_replace(text, r"[^\S\n]+", " ")).otherwise(text)
 
 
 def _rarity(lines: DataFrame, bits: int) -> DataFrame:
-    """One array that gives for each hash bucket the logarithm of how often its words occur."""
+    """One array that gives for each hash bucket the logarithm of how often its words occur.
+
+    Any order of the words gives the same matches, so here only spaces part them.
+    """
     words = lines.selectExpr("explode(split(text, ' ')) AS word")
     level = F.least(F.log2(F.count("*")) * 4, F.lit(127)).cast("tinyint")
     return (
@@ -202,12 +206,14 @@ def _candidates(sets: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     return pairs.selectExpr("doc_a AS doc", "line_a AS line", *_OTHER, f"{differing} AS differing")
 
 
-def _later_matches(pairs: DataFrame, lines: DataFrame, percent: int, store: Store) -> DataFrame:
+def _later_matches(pairs: DataFrame, docs: DataFrame, percent: int, store: Store) -> DataFrame:
     """Verify pairs of a later and an earlier line, and return the later ones that match."""
     pairs = store(pairs.select(*_LINE, *_OTHER))
     wanted = store(pairs.select(*_LINE).union(pairs.select(*_OTHER)).distinct())
-    words = F.array_distinct(F.split("text", " ")).alias("words")
-    sets = store(lines.join(broadcast_if_small(wanted), _LINE, "left_semi").select(*_LINE, words))
+    involved = docs.join(broadcast_if_small(wanted.select("doc")), "doc", "left_semi")
+    lines = store(_lines(involved).join(broadcast_if_small(wanted), _LINE, "left_semi"))
+    words = F.array_distinct(F.split(F.trim(_single_spaced()), " "))
+    sets = lines.select(*_LINE, words.alias("words"))
     similar = f"""size(array_intersect(words, words_b)) * {100 + percent:d}L
         >= (size(words) + size(words_b)) * {percent:d}L"""
     both = pairs.join(suffixed(sets, "_b"), _OTHER).join(sets, _LINE)
