@@ -6,8 +6,8 @@ has met (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction
 Similarity Measures", 2011). A search keeps a beam of the nearest nodes it has seen, and follows the
 links of the beam's new nodes until none is new.
 
-Both are rounds of joins. Neighbourhoods and queries are hashed into blocks of bounded size, a
-vector travels once to each block that needs it, and no task holds the graph.
+Both are rounds of joins. A task holds a block of neighbourhoods or one query at a time, both of
+bounded size, and never the graph.
 """
 
 from collections.abc import Iterator
@@ -22,8 +22,7 @@ from skycurves.llm.batches import as_lists, flattened, offsets_of, ranges, runs
 from skycurves.llm.storage import stored, workspace
 from skycurves.scaling.frames import broadcast_if_small, first_rows, spread, union_all
 
-NODES_PER_BLOCK = 2048
-QUERIES_PER_BLOCK = 32
+NODES_PER_BLOCK = 256
 
 # How many of a neighbourhood's members are proposed to each of them in one round.
 PROPOSALS = 4
@@ -69,7 +68,8 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.05)
 
         meetings, graph = _random_groups(distinct, size, degree), []
         while True:
-            proposals = _delivered(meetings, vectors, blocks).applyInArrow(introduce, _LISTS)
+            located = _in_blocks(meetings.join(vectors, "node"), "centre", blocks)
+            proposals = located.applyInArrow(introduce, _LISTS)
             lists = union_all([proposals.withColumn("proposed", F.lit(True)), *graph])
             merged = store(
                 _in_blocks(lists, "node", blocks).applyInArrow(merge, f"{_LISTS}, replaced long")
@@ -99,24 +99,23 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 2
             .withColumn("nodes", F.array().cast("array<long>"))
             .withColumn("scores", F.array().cast("array<double>"))
         )
-        blocks, schema = searches.count() // QUERIES_PER_BLOCK + 1, searches.schema
-        offers = searches.selectExpr("query_id AS centre", "explode(fresh) AS node")
+        offers = searches.selectExpr("query_id AS asker", "explode(fresh) AS node")
 
-        def advance(states: pa.Table, offered: pa.Table) -> pa.Table:
-            return _advanced(states, offered, max(beam, k + 1))
+        def advance(state: pa.Table, offered: pa.Table) -> pa.Table:
+            return _advanced(state, offered, max(beam, k + 1))
 
         finished, n_fresh = [], None
         while n_fresh != 0:
-            both = _in_blocks(searches.toDF(*searches.columns), "query_id", blocks).cogroup(
-                _delivered(offers, graph.vectors, blocks)
-            )
-            states = store(both.applyInArrow(advance, schema))
+            located = spread(offers.distinct().join(graph.vectors, "node"), "asker")
+            both = spread(searches.toDF(*searches.columns), "query_id").groupBy("query_id")
+            both = both.cogroup(located.groupBy("asker"))
+            states = store(both.applyInArrow(advance, searches.schema))
             finished.append(states.where(F.size("fresh") == 0))
             searches = states.where(F.size("fresh") > 0)
-            frontier = searches.selectExpr("query_id AS centre", "explode(fresh) AS node")
+            frontier = searches.selectExpr("query_id AS asker", "explode(fresh) AS node")
             n_fresh = frontier.count()
             reached = graph.links.join(broadcast_if_small(frontier, n_fresh), "node")
-            offers = reached.selectExpr("centre", "explode(adjacent) AS node")
+            offers = reached.selectExpr("asker", "explode(adjacent) AS node")
 
         nearest = f"inline(slice(arrays_zip(nodes, scores), 1, {k + 1:d})) AS (node, score)"
         found = (
@@ -155,20 +154,9 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     return links.selectExpr("node AS centre", "other AS node").union(inward.select("other", "node"))
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
-
-
 def _in_blocks(rows: DataFrame, key: str, blocks: int) -> GroupedData:
-    return spread(rows.select(_block(key, blocks), "*"), "block").groupBy("block")
-
-
-def _delivered(pairs: DataFrame, vectors: DataFrame, blocks: int) -> GroupedData:
-    """Per block of centres, each `node` that is paired with some `centres`, and its `vector`."""
-    wanted = pairs.groupBy(_block("centre", blocks), "node").agg(
-        F.collect_set("centre").alias("centres")
-    )
-    return spread(wanted.join(vectors, "node"), "block").groupBy("block")
+    block = F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+    return spread(rows.select(block, "*"), "block").groupBy("block")
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:
@@ -178,16 +166,15 @@ def _matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:
     return matrix
 
 
-def _by_centre(delivered: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted centres, and beside each the row of a node that is paired with it."""
-    centres, lengths = flattened(delivered["centres"])
-    order = np.argsort(centres, kind="stable")
-    return centres[order], np.repeat(np.arange(len(lengths)), lengths)[order]
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The first place of each distinct pair, in the order of the pairs."""
+    order = np.lexsort((second, first))
+    repeated = (np.diff(first[order]) == 0) & (np.diff(second[order]) == 0)
+    return np.delete(order, np.flatnonzero(repeated) + 1)
 
 
 def _local_joins(block: pa.Table, degree: int) -> pa.Table:
     """For each node, the nearest nodes that it meets in the block's neighbourhoods."""
-    block = block.sort_by("node")
     nodes, none = block["node"].to_numpy(), np.zeros(0, np.int64)
     parts = zip((none, none, np.zeros(0)), *_nearest_in_groups(block))
     rows, others, distances = map(np.concatenate, parts)
@@ -196,9 +183,9 @@ def _local_joins(block: pa.Table, degree: int) -> pa.Table:
 
 def _nearest_in_groups(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows, their nearest fellow members, and the squared distances; equal sizes go together."""
-    vectors = _matrix(block["vector"])
-    centres, rows = _by_centre(block)
-    starts, sizes = runs(centres)
+    vectors, centres = _matrix(block["vector"]), block["centre"].to_numpy()
+    rows = _distinct_pairs(centres, block["node"].to_numpy())
+    starts, sizes = runs(centres[rows])
     for size in np.unique(sizes[sizes > 1]):
         alike, count = starts[sizes == size], min(PROPOSALS, size - 1)
         for some in np.array_split(alike, len(alike) // _NEIGHBOURHOODS_AT_ONCE + 1):
@@ -228,9 +215,7 @@ def _nearest_lists(
     nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, degree: int
 ) -> tuple[pa.Table, np.ndarray]:
     """Each node's nearest distinct others, and their places; a repeated pair has its first."""
-    order = np.lexsort((others, nodes))
-    repeated = (np.diff(nodes[order]) == 0) & (np.diff(others[order]) == 0)
-    order = np.delete(order, np.flatnonzero(repeated) + 1)
+    order = _distinct_pairs(nodes, others)
     order = order[np.lexsort((distances[order], nodes[order]))]
     starts, lengths = runs(nodes[order])
     lengths = np.minimum(lengths, degree)
@@ -243,19 +228,15 @@ def _nearest_lists(
     return pa.table(lists), chosen
 
 
-def _advanced(states: pa.Table, offered: pa.Table, beam: int) -> pa.Table:
-    """One step of a block's searches: the offered nodes that enter a beam are its `fresh` ones."""
-    vectors = _matrix(offered["vector"], _matrix(states["vector"]).shape[1])
-    targets = _matrix(states["vector"], vectors.shape[1]).astype(np.float64)
-    (centres, rows), names = _by_centre(offered), offered["node"].to_numpy()
-    columns = {"fresh": [], "nodes": [], "scores": []}
-    for target, state in zip(targets, states.select(["query_id", "nodes", "scores"]).to_pylist()):
-        known, unseen = np.array(state["nodes"], np.int64), rows[centres == state["query_id"]]
-        unseen = unseen[~np.isin(names[unseen], known)]
-        nodes = np.concatenate([known, names[unseen]])
-        scores = np.concatenate([state["scores"], np.linalg.norm(vectors[unseen] - target, axis=1)])
-        best = np.lexsort((nodes, scores))[:beam]
-        columns["fresh"].append(nodes[best[best >= len(known)]])
-        columns["nodes"].append(nodes[best])
-        columns["scores"].append(scores[best])
-    return pa.table({"query_id": states["query_id"], "vector": states["vector"], **columns})
+def _advanced(state: pa.Table, offered: pa.Table, beam: int) -> pa.Table:
+    """One step of one search: the offered nodes that enter the beam are its `fresh` ones."""
+    vectors = _matrix(offered["vector"], _matrix(state["vector"]).shape[1])
+    target = _matrix(state["vector"], vectors.shape[1]).astype(np.float64)
+    (known, _), (scores, _) = flattened(state["nodes"]), flattened(state["scores"])
+    unseen = ~np.isin(offered["node"].to_numpy(), known)
+    nodes = np.concatenate([known, offered["node"].to_numpy()[unseen]])
+    scores = np.concatenate([scores, np.linalg.norm(vectors[unseen] - target, axis=1)])
+    best = np.lexsort((nodes, scores))[:beam]
+    lists = {"fresh": nodes[best[best >= len(known)]], "nodes": nodes[best], "scores": scores[best]}
+    kept = {name: state[name] for name in ("query_id", "vector")}
+    return pa.table(kept | {name: [values] for name, values in lists.items()})

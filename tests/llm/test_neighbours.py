@@ -31,9 +31,7 @@ def test_recall_and_exact_scores_on_a_corpus(spark, large):
     assert hits / len(found) >= 0.95
 
 
-def test_new_vectors_find_their_neighbours_through_many_blocks(cramped, monkeypatch):
-    monkeypatch.setattr(neighbours, "NODES_PER_BLOCK", 100)
-    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 8)
+def test_new_vectors_find_their_neighbours_without_broadcasts(cramped):
     indexed, asked = np.split(np.random.default_rng(3).normal(0, 1, (930, 6)), [900])
     graph = neighbours.build_graph(table(cramped, list(enumerate(indexed.tolist()))), degree=12)
     assert graph.links.count() == 900
@@ -55,10 +53,8 @@ def test_odd_vectors_copies_and_ties(spark):
         101: [(100, 0.0), (102, 0.0), (103, 0.0), (104, 0.0)],
         299: [(100, 0.0), (101, 0.0), (102, 0.0), (103, 0.0)],
     }
-    assert_rows(
-        found,
-        [(query, rank, *hit) for query, hits in expected.items() for rank, hit in enumerate(hits, 1)],
-    )
+    ranked = ((query, *hit) for query, hits in expected.items() for hit in enumerate(hits, 1))
+    assert_rows(found, [(query, rank, *neighbour) for query, rank, neighbour in ranked])
 
 
 @pytest.mark.parametrize(
