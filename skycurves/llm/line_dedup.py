@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skycurves.llm.storage import Store, stored, workspace
 from skycurves.llm.texts import bound, whole_text
-from skycurves.scaling.frames import broadcast_if_small, first_rows, suffixed, union_all
+from skycurves.scaling.frames import broadcast_if_small, first_rows, suffixed
 
 # Words are counted by this many bits of their hash, in a table that every task holds. Words that
 # share a count look commoner than they are, which costs time but no match.
@@ -38,6 +38,7 @@ _PAGE = 4096
 # A line is named, and ordered, by these two numbers.
 _LINE = ["doc", "line"]
 _OTHER = ["doc_b", "line_b"]
+_A_IS_LATER = "doc_a > doc_b OR doc_a = doc_b AND line_a > line_b"
 
 
 def drop_repeated_lines(
@@ -58,8 +59,11 @@ def drop_repeated_lines(
     texts = docs.select(*_document_key(), whole_text().alias("text"))
     kept = _kept_lines(texts, percent, rarity_bits)
 
-    def rebuilt(lines: Column) -> Column:
+    def shortened(lines: Column) -> Column:
         blanks = F.array_compact(F.transform(lines, lambda at, i: F.when(~at.rlike(r"\S"), i)))
+        return bound(blanks, lambda found: rebuilt(lines, found))
+
+    def rebuilt(lines: Column, blanks: Column) -> Column:
         worded = F.coalesce("numbers", F.array())
         staying = F.transform(F.sort_array(F.concat(blanks, worded)), lambda i: lines[i])
         n_lines = F.coalesce(F.array_size(lines) - F.array_size(blanks), F.lit(0)).cast("long")
@@ -72,7 +76,7 @@ def drop_repeated_lines(
 
     rows = docs.select(F.struct("*").alias("row"), *_document_key())
     joined = rows.join(kept, ["doc", "first_line"], "left")
-    return joined.select(F.inline(F.array(bound(F.split("row.text", "\n"), rebuilt))))
+    return joined.select(F.inline(F.array(bound(F.split("row.text", "\n"), shortened))))
 
 
 def _document_key() -> list[Column]:
@@ -84,20 +88,17 @@ def _kept_lines(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     """Per document, the `numbers` of its lines that have a word and match no earlier line."""
     lines = _lines(docs.withColumn("text", _single_spaced())).withColumn("text", F.trim("text"))
     with workspace(docs.sparkSession) as store:
-        rarity = store(_rarity(_lines(docs), rarity_bits)).scalar()
+        rarity = store(_rarity(docs, rarity_bits)).scalar()
         sets = store(_distinct_sets(lines.where("text != ''"), rarity, rarity_bits, percent))
-        likeliest = first_rows(
-            _candidates(sets, broadcast_if_small(_crowd_index(sets, store)), percent),
-            _LINE,
-            ["differing", *_OTHER],
-        )
+        heads = broadcast_if_small(_crowd_index(sets, store))
+        proposed = _with_earlier(_postings(sets), heads, percent)
+        likeliest = first_rows(proposed, _LINE, ["differing", *_OTHER])
         in_crowds = _later_matches(likeliest, docs, percent, store)
 
         matched = broadcast_if_small(in_crowds)
         settled, waiting = (sets.join(matched, _LINE, how) for how in ("left_semi", "left_anti"))
-        # As both sides of a join of their own, the waiting lines are shuffled only once.
-        whole_index = (_postings(waiting), broadcast_if_small(store(_postings(settled))))
-        pairs = union_all(_candidates(waiting, part, percent) for part in whole_index)
+        probes, index = _postings(waiting), broadcast_if_small(store(_postings(settled)))
+        pairs = _among(probes, percent).unionByName(_with_earlier(probes, index, percent))
         others = _later_matches(pairs.distinct(), docs, percent, store)
         kept = (
             sets.join(broadcast_if_small(in_crowds.unionByName(others)), _LINE, "left_anti")
@@ -120,16 +121,18 @@ def _single_spaced() -> Column:
     return F.when(has_odd_gaps, F.regexp_replace(text, r"[^\S\n]+", " ")).otherwise(text)
 
 
-def _rarity(lines: DataFrame, bits: int) -> DataFrame:
+def _rarity(docs: DataFrame, bits: int) -> DataFrame:
     """One array that gives for each hash bucket the logarithm of how often its words occur.
 
-    Any order of the words gives the same matches, so here only spaces part them.
+    Any order of the words gives the same matches, so here only spaces and line feeds part them.
     """
-    words = lines.selectExpr("explode(split(text, ' ')) AS word")
-    level = F.least(F.log2(F.count("*")) * 4, F.lit(127)).cast("tinyint")
+    words = docs.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS word")
+    counts = words.groupBy(F.expr(f"hash(word) & {2**bits - 1}").alias("id")).count()
+    # The empty buckets are added after counting, since a union would copy each word into a row.
+    every_bucket = docs.sparkSession.range(2**bits).withColumn("count", F.lit(1))
+    level = F.least(F.log2(F.sum("count")) * 4, F.lit(127)).cast("tinyint")
     return (
-        words.selectExpr(f"hash(word) & {2**bits - 1} AS id")
-        .unionByName(lines.sparkSession.range(2**bits))
+        counts.unionByName(every_bucket)
         .groupBy("id")
         .agg(level.alias("level"))
         .groupBy(F.floor(F.col("id") / _PAGE).alias("page"))
@@ -148,9 +151,11 @@ def _distinct_sets(lines: DataFrame, rarity: Column, bits: int, percent: int) ->
     Exact Set Similarity Joins with Bitwise Operations", 2017).
     """
     level = f"shiftleft(bigint(levels[hash(word) & {2**bits - 1}]), 56)"
-    tokens = f"transform(split(text, ' '), word -> {level} | shiftrightunsigned(xxhash64(word), 8))"
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
-    half_parity = parity.format("shiftright(token, 6) & 1")
+    # Tokens that are known not to be null are sorted as plain numbers, and not as objects.
+    token = f"coalesce({level} | shiftrightunsigned(xxhash64(word), 8), 0L)"
+    tokens = f"transform(split(text, ' '), word -> {token})"
+    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))"
+    half_parity = parity.format("token & 1")
     prefix = f"slice(tokens, 1, int(size(tokens) * {100 - percent:d}L DIV 100) + 1)"
     # Spark merges the first two steps, so the levels are never copied into a row. Exploding one
     # element keeps it from merging the later steps too, which would compute the tokens repeatedly.
@@ -189,8 +194,31 @@ def _crowd_index(sets: DataFrame, store: Store) -> DataFrame:
     return store(index.drop("count", "scale"))
 
 
-def _candidates(sets: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """Lines with the earlier lines of an index that pass the filters, once per shared word.
+def _among(postings: DataFrame, percent: int) -> DataFrame:
+    """The candidates within one table of postings.
+
+    The shorter of two matching lines holds their first common word early in its prefix. So the late
+    postings, whose words are the commonest, never meet each other. Each part is shuffled once.
+    """
+    is_early = F.expr(f"rest * {100 + percent:d}L >= size * {2 * percent:d}L")
+    early, late = postings.where(is_early), postings.where(~is_early)
+    across = _filtered(late, early, percent).where("doc_a != doc_b OR line_a != line_b")
+    return _with_earlier(early, early, percent).unionByName(_later_first(across))
+
+
+def _with_earlier(probes: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The candidates of some lines among the earlier lines of an index."""
+    return _later_first(_filtered(probes, index, percent).where(_A_IS_LATER))
+
+
+def _later_first(pairs: DataFrame) -> DataFrame:
+    later = (f"if({_A_IS_LATER}, {name}_a, {name}_b) AS {name}" for name in _LINE)
+    earlier = (f"if({_A_IS_LATER}, {name}_b, {name}_a) AS {name}_b" for name in _LINE)
+    return pairs.selectExpr(*later, *earlier, "differing")
+
+
+def _filtered(probes: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs of postings that have the same word and pass the filters.
 
     From their first common word on, both lines must still hold the overlap that a match needs. And
     neither their sizes nor their parity bits may prove too many `differing` words.
@@ -200,10 +228,9 @@ def _candidates(sets: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     differing = f"greatest(abs(size_a - size_b), {bits})"
     passing = f"""token_a = token_b
         AND least(rest_a, rest_b) * {100 + percent:d}L >= (size_a + size_b) * {percent:d}L
-        AND {differing} * {100 + percent:d}L <= (size_a + size_b) * {100 - percent:d}L
-        AND (doc_a > doc_b OR doc_a = doc_b AND line_a > line_b)"""
-    pairs = suffixed(_postings(sets), "_a").join(suffixed(index, "_b"), F.expr(passing))
-    return pairs.selectExpr("doc_a AS doc", "line_a AS line", *_OTHER, f"{differing} AS differing")
+        AND {differing} * {100 + percent:d}L <= (size_a + size_b) * {100 - percent:d}L"""
+    pairs = suffixed(probes, "_a").join(suffixed(index, "_b"), F.expr(passing))
+    return pairs.withColumn("differing", F.expr(differing))
 
 
 def _later_matches(pairs: DataFrame, docs: DataFrame, percent: int, store: Store) -> DataFrame:
@@ -211,10 +238,12 @@ def _later_matches(pairs: DataFrame, docs: DataFrame, percent: int, store: Store
     pairs = store(pairs.select(*_LINE, *_OTHER))
     wanted = store(pairs.select(*_LINE).union(pairs.select(*_OTHER)).distinct())
     involved = docs.join(broadcast_if_small(wanted.select("doc")), "doc", "left_semi")
-    lines = store(_lines(involved).join(broadcast_if_small(wanted), _LINE, "left_semi"))
-    words = F.array_distinct(F.split(F.trim(_single_spaced()), " "))
-    sets = lines.select(*_LINE, words.alias("words"))
+    lines = _lines(involved).join(broadcast_if_small(wanted), _LINE, "left_semi")
+    texts = store(lines.select(*_LINE, F.trim(_single_spaced()).alias("text")))
+    # A line is smaller as text than as an array, so it is split after the joins.
+    sets = "array_distinct(split(text, ' ')) words, array_distinct(split(text_b, ' ')) words_b"
+    both = pairs.join(suffixed(texts, "_b"), _OTHER).join(texts, _LINE)
     similar = f"""size(array_intersect(words, words_b)) * {100 + percent:d}L
         >= (size(words) + size(words_b)) * {percent:d}L"""
-    both = pairs.join(suffixed(sets, "_b"), _OTHER).join(sets, _LINE)
-    return store(both.where(similar).select(*_LINE).distinct())
+    verified = both.selectExpr(*_LINE, f"inline(array(struct({sets})))").where(similar)
+    return store(verified.select(*_LINE).distinct())

@@ -57,6 +57,14 @@ def test_odd_rows_crowds_and_long_lines(either_session):
     assert_rows(found, by_brute_force(rows))
 
 
+def test_a_line_matches_one_with_more_rare_words_in_either_order(spark):
+    # The added words are the rarest, so the common ones start at the very end of the prefix.
+    first, second = (" ".join(f"{stem}{i}" for i in range(16)) for stem in "ab")
+    rows = [(1, first), (2, f"{first} p q r s"), (3, f"{second} t u v w"), (4, second)]
+    found = tuples(deduplicated(spark, rows, rarity_bits=RARITY_BITS))
+    assert sorted(doc_id for doc_id, *_, n_removed in found if n_removed) == [2, 4]
+
+
 def test_of_two_texts_with_one_id_one_keeps_their_common_line(spark):
     rows = [(1, "p q\nfirst"), (1, "p q r\nsecond")]
     found = tuples(deduplicated(spark, rows, percent=60, rarity_bits=RARITY_BITS))
