@@ -1,9 +1,12 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-One shuffle deals the documents out to tasks. Each task reads its documents as shards of a few
-megabytes and builds a BM25 inverted index of each. The document that opens a window is its seed,
-and the seed's best unused neighbours fill the window. The neighbour that overflows is cut there,
-and its rest seeds the next window. So only the last sequence of a task needs padding.
+The document that opens a window is its seed, and the seed's best unused BM25 neighbours in the
+whole corpus fill the window. The neighbour that overflows is cut there, and its rest seeds the next
+window of that chain.
+
+Many chains grow side by side: one pass over the corpus ranks it for all their seeds, which then
+choose in turn. Once all that is unused fits one task, the chains hand back their unfinished windows
+and that task packs the remainder as one chain. So only the very last sequence needs padding.
 """
 
 import string
@@ -13,36 +16,29 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from skycurves.llm.batches import (
-    ROW_BYTES,
-    Lexicon,
-    as_lists,
-    ended_ids,
-    offsets_of,
-    ranges,
-    runs,
-    slices,
-)
-from skycurves.llm.storage import shipped_vocabulary
+from skycurves.llm.batches import ROW_BYTES, Lexicon, as_lists, ended_ids, offsets_of, runs, slices
+from skycurves.llm.bm25 import Bm25Index, Corpus, among, ranking, shipped, term_holders, unpacked
+from skycurves.llm.storage import collected, shipped_vocabulary, stored, workspace
 from skycurves.llm.texts import whole_text
+from skycurves.scaling.frames import broadcast_if_small
 
 TASK_BYTES = 64 << 20
 SHARD_BYTES = 4 << 20
 
-# Related rows are hashed into this many groups, whose sizes every task knows.
-KIN_GROUPS = 1024
+# The most chains that grow side by side, and the fewest windows that each should have to fill.
+CHAINS, CHAIN_WINDOWS = 1024, 6
 
-# BM25's customary saturation of term frequency and weight of document length.
-K1, B = 1.2, 0.75
+# The neighbours fetched per seed and pass. A seed that needs more gets them in the next pass.
+PAGE = 1024
 
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
-    " ids binary"
+_ENCODED = (
+    "number long, doc_id long, size long, tokens long, words long, ids binary, terms binary,"
+    " counts binary"
 )
 _PUNCTUATION = string.punctuation.encode()
 _WORDS_PER_CALL = 256
@@ -61,50 +57,152 @@ def pack_documents(
 
     A document is its token ids and then `end_id`: `doc_tokens` in all. A piece holds `length` of
     them from `start` on, in `ids` as little-endian 32-bit numbers, and lies at `offset` in the
-    sequence `sequence_id`. Rows that agree in the `related_by` columns share tasks and shards.
+    sequence `sequence_id`. A task holds about `task_bytes` of text and encodes `shard_bytes` at a
+    time, and rows that agree in the `related_by` columns share tasks. None of these narrows the
+    search, whose work grows with the square of the corpus.
 
     A null or empty text is the end id alone. Every row is packed, also one with a null or repeated
-    id. Neighbours of equal score go in the order of their ids. Other columns are ignored. The
-    tokenizer must drop white space, since each distinct word is encoded once per task.
+    id. Related neighbours of equal score go in the order of their ids. Other columns are ignored.
+    The tokenizer must drop white space, since each distinct word is encoded once per task.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
-    vocabulary = shipped_vocabulary(docs.sparkSession, tokenizer_path)
+    spark = docs.sparkSession
+    vocabulary = shipped_vocabulary(spark, tokenizer_path)
+    rows = _numbered(docs, related_by, task_bytes)
+    with workspace(spark) as store:
+        encoded = store(_encoded(rows, vocabulary, end_id, shard_bytes))
+        corpus = Corpus(encoded, store)
+        chains = _Chains(collected(encoded.select("number", "tokens", "size")), window)
+        chains.grow(corpus, task_bytes)
+        stretches = chains.finish(corpus)
+        placed = broadcast_if_small(spark.createDataFrame(stretches), len(stretches))
+        return stored(_pieces(encoded.join(placed, "number"), window), "pieces")
+
+
+def _numbered(docs: DataFrame, related_by: Sequence[str], task_bytes: int) -> DataFrame:
+    """Every row with its `size` and a unique `number`, which rises with the ids of related rows."""
+    rows = docs.select(
+        F.col("doc_id").cast("long"),
+        whole_text().alias("text"),
+        (F.octet_length(whole_text()).cast("long") + ROW_BYTES).alias("size"),
+        F.hash(F.lit(0), *related_by).alias("kin"),
+        F.xxhash64(whole_text()).alias("digest"),
+    )
+    needed = (rows.agg(F.sum("size")).first()[0] or 0) // task_bytes + 1
+    tasks = max(needed, docs.sparkSession.sparkContext.defaultParallelism)
+    order = ("kin", "doc_id", "digest")
+    return (
+        rows.repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+        .select(F.monotonically_increasing_id().alias("number"), "doc_id", "size", "text")
+    )
+
+
+def _encoded(rows: DataFrame, vocabulary: Broadcast, end_id: int, shard_bytes: int) -> DataFrame:
+    """The rows with their token ids and index terms in place of their texts."""
+
+    def packed(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        return [each.tobytes() for each in np.split(values.astype("<u4"), offsets[1:-1])]
 
-    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, filled = None, 0
-        first_sequence = TaskContext.get().partitionId() << 32
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = None
         for shard in slices(batches, shard_bytes):
             lexicon = lexicon or word_lexicon(vocabulary.value)
             words, offsets = lexicon.look_up(shard["text"])
             ids = ended_ids(words["ids"], offsets, end_id)
-            index = Bm25Index(words["term"].to_numpy(), offsets)
-            order = retrieval_order(index, ids.value_lengths().to_numpy(), window, filled % window)
-            yield _pieces(
-                shard["doc_id"].take(order), ids.take(order), window, filled, first_sequence
+            owners = np.repeat(np.arange(len(shard)), np.diff(offsets))
+            pairs = np.sort(owners << 32 | words["term"].to_numpy())
+            firsts, counts = runs(pairs)
+            distinct = np.searchsorted(firsts, offsets)
+            yield pa.record_batch(
+                {
+                    **{name: shard[name] for name in ("number", "doc_id", "size")},
+                    "tokens": ids.value_lengths().cast(pa.int64()),
+                    "words": np.diff(offsets),
+                    "ids": packed(ids.values.to_numpy(), ids.offsets.to_numpy()),
+                    "terms": packed(pairs[firsts] & 0xFFFFFFFF, distinct),
+                    "counts": packed(counts, distinct),
+                }
             )
-            filled += len(ids.values)
 
-    rows = docs.select(
-        F.col("doc_id").cast("long"),
-        whole_text().alias("text"),
-        F.pmod(F.hash(F.lit(0), *related_by), F.lit(KIN_GROUPS)).alias("kin"),
-    )
-    ordered = _dealt(rows, task_bytes).sortWithinPartitions("kin", "doc_id", "text")
-    return ordered.drop("kin").mapInArrow(pack_task, _PIECES)
+    return rows.mapInArrow(encode, _ENCODED)
+
+
+class _Chains:
+    """For every document, the chain that took it and how many tokens precede it there."""
+
+    def __init__(self, docs: pa.Table, window: int) -> None:
+        docs = docs.sort_by("number")
+        self._numbers, self._tokens = docs["number"].to_numpy(), docs["tokens"].to_numpy()
+        self._sizes, self._window = docs["size"].to_numpy(), window
+        self._chain, self._place = np.full(len(docs), -1), np.zeros(len(docs), np.int64)
+        self._filled = np.zeros(CHAINS, np.int64)
+
+    def grow(self, corpus: Corpus, task_bytes: int) -> None:
+        """Fill windows of many chains, until one task can hold all unused documents."""
+        total = self._sizes.sum()
+        if total <= task_bytes:
+            return
+        windows = self._tokens.sum() / self._window * (1 - task_bytes / total)
+        count = min(CHAINS, int(min(windows, len(self._numbers)) // CHAIN_WINDOWS) + 1)
+        seeds = np.arange(count) * len(self._numbers) // count
+        for chain in range(count):
+            self._append(chain, seeds[chain : chain + 1])
+        while self._sizes[waiting := np.flatnonzero(self._chain < 0)].sum() > task_bytes:
+            pages = corpus.search(self._numbers[seeds], self._numbers[waiting], PAGE)
+            for chain, page in enumerate(pages):
+                ranked, room = waiting[page], -self._filled[chain] % self._window
+                taken = _filling(ranked[self._chain[ranked] < 0], self._tokens, room)
+                self._append(chain, taken)
+                if self._tokens[taken].sum() >= max(room, 1):
+                    seeds[chain] = taken[-1]
+
+    def _append(self, chain: int, taken: np.ndarray) -> None:
+        places = self._filled[chain] + offsets_of(self._tokens[taken])
+        self._chain[taken], self._place[taken], self._filled[chain] = chain, places[:-1], places[-1]
+
+    def finish(self, corpus: Corpus) -> pa.Table:
+        """Make chain 0 of all that lies in no full window, and list the stretches of all chains.
+
+        A stretch is `count` tokens of document `number` from `first` on, at `place` in a `chain`.
+        """
+        full = self._filled[self._chain] // self._window * self._window
+        settled = np.where(self._chain < 0, 0, np.clip(full - self._place, 0, self._tokens))
+        left = self._tokens - settled
+        early, late = np.flatnonzero(settled), np.flatnonzero(left)
+        if len(late):
+            late = late[_last_chain(corpus, self._numbers[late], left[late], self._window)]
+        return pa.table(
+            {
+                "number": self._numbers[np.concatenate([early, late])],
+                "first": np.concatenate([np.zeros_like(early), settled[late]]),
+                "count": np.concatenate([settled[early], left[late]]),
+                "chain": np.concatenate([self._chain[early] + 1, np.zeros_like(late)]),
+                "place": np.concatenate([self._place[early], offsets_of(left[late])[:-1]]),
+            }
+        )
 
 
-def _dealt(rows: DataFrame, task_bytes: int) -> DataFrame:
-    """Lay the groups of `kin` end to end by their bytes, and cut that line into equal tasks.
+def _last_chain(corpus: Corpus, numbers: np.ndarray, tokens: np.ndarray, window: int) -> np.ndarray:
+    """The order of the remaining documents, found in one task with the corpus's statistics."""
+    spark, mean_length = corpus.docs.sparkSession, corpus.mean_length
 
-    A row lies at a hashed place in its group's stretch, so a large group spreads over many tasks.
-    """
-    sizes = np.zeros(KIN_GROUPS, np.int64)
-    for kin, size in rows.groupBy("kin").agg(F.sum(F.octet_length("text") + ROW_BYTES)).collect():
-        sizes[kin] = size
-    tasks, kin = int(sizes.sum()) // task_bytes + 1, F.col("kin")
-    place = F.lit(offsets_of(sizes))[kin] + F.pmod(F.xxhash64("doc_id", "text"), F.lit(sizes)[kin])
-    return rows.repartitionById(tasks, (place / (int(sizes.sum()) + 1) * tasks).cast("int"))
+    def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs = pa.Table.from_batches(batches).sort_by("number")
+        terms = np.repeat(unpacked(docs["terms"])[0], unpacked(docs["counts"])[0])
+        offsets = offsets_of(docs["words"].to_numpy())
+        del docs
+        pa.default_memory_pool().release_unused()
+        index = Bm25Index(terms, offsets, rarity.value, mean_length)
+        yield pa.record_batch({"document": retrieval_order(index, tokens, window)})
+
+    with shipped(spark, numbers) as remaining:
+        rest = among(corpus.docs, "number", remaining)
+        holders = corpus.holders.join(term_holders(rest), "term", "left_semi")
+        with shipped(spark, corpus.rarities(holders)) as rarity:
+            order = collected(rest.repartition(1).mapInArrow(arrange, "document long"))
+    return order["document"].to_numpy()
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -124,47 +222,25 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     )
 
 
-class Bm25Index:
-    """An inverted index of one shard, built from the terms of its documents in order."""
-
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray) -> None:
-        lengths = np.diff(offsets)
-        self._size = len(lengths)
-        pairs = np.sort(terms.astype(np.int64) << 31 | np.repeat(np.arange(self._size), lengths))
-        firsts, frequency = runs(pairs)
-        self._documents = pairs[firsts] & 0x7FFFFFFF
-        self._list_starts, self._list_sizes = runs(pairs[firsts] >> 31)
-
-        rarity = np.log1p((self._size - self._list_sizes + 0.5) / (self._list_sizes + 0.5))
-        damping = K1 * (1 - B + B * lengths / (lengths.mean() or 1))
-        saturated = frequency * (K1 + 1) / (frequency + damping[self._documents])
-        self._weights = np.repeat(rarity, self._list_sizes) * saturated
-
-        lists = np.repeat(np.arange(len(rarity)), self._list_sizes)
-        self._own_lists = np.sort(self._documents << 32 | lists) & 0xFFFFFFFF
-        self._own_offsets = offsets_of(np.bincount(self._documents, minlength=self._size))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's score for the query made of all the seed's distinct terms."""
-        lists = self._own_lists[self._own_offsets[seed] : self._own_offsets[seed + 1]]
-        postings = ranges(self._list_starts[lists], self._list_sizes[lists])
-        return np.bincount(self._documents[postings], self._weights[postings], self._size)
-
-
-def retrieval_order(index: Bm25Index, tokens: np.ndarray, window: int, filled: int) -> list[int]:
-    """The order in which a shard's documents fill windows, the first already `filled` so far."""
+def retrieval_order(index: Bm25Index, tokens: np.ndarray, window: int) -> list[int]:
+    """The order in which the documents of an index fill the windows of one chain."""
     unused = np.ones(len(tokens), bool)
-    order, taken = [], np.array([0])
+    order, taken, room = [], np.array([0]), 0
     while True:
         order.extend(taken.tolist())
         unused[taken] = False
-        filled = (filled + tokens[taken].sum()) % window
+        room = (room - tokens[taken].sum()) % window
         waiting = np.flatnonzero(unused)
         if not len(waiting):
             return order
-        ranked = waiting[np.argsort(-index.scores(order[-1])[waiting], kind="stable")]
-        room = -filled % window
-        taken = ranked[: np.searchsorted(np.cumsum(tokens[ranked]), room) + 1]
+        # Every document has a token, so no more of them fit than there is room for tokens.
+        ranked = ranking(waiting, index.scores(order[-1])[waiting], room + 1)
+        taken = _filling(ranked, tokens, room)
+
+
+def _filling(ranked: np.ndarray, tokens: np.ndarray, room: int) -> np.ndarray:
+    """The first documents, up to the one that leaves no room."""
+    return ranked[: np.searchsorted(np.cumsum(tokens[ranked]), room) + 1]
 
 
 def word_lexicon(vocabulary: bytes) -> Lexicon:
@@ -199,23 +275,19 @@ def word_lexicon(vocabulary: bytes) -> Lexicon:
     return Lexicon(lambda text: text.encode().split(), describe)
 
 
-def _pieces(
-    doc_ids: pa.Array, ids: pa.ListArray, window: int, filled: int, first_sequence: int
-) -> pa.RecordBatch:
-    """Cut documents at every window's end; they follow the task's first `filled` tokens."""
-    bounds = ids.offsets.to_numpy().astype(np.int64)
-    cuts = np.union1d(bounds, np.arange(-filled % window, bounds[-1], window))
-    starts = cuts[:-1]
-    documents = np.searchsorted(bounds, starts, "right") - 1
-    tokens = ids.values.to_numpy().astype("<u4")
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(documents),
-            "start": starts - bounds[documents],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(bounds)[documents],
-            "sequence_id": first_sequence + (filled + starts) // window,
-            "offset": (filled + starts) % window,
-            "ids": pa.array([piece.tobytes() for piece in np.split(tokens, starts[1:])]),
-        }
+def _pieces(stretches: DataFrame, window: int) -> DataFrame:
+    """Cut stretches of documents at every window's end."""
+    windows = F.expr(f"sequence(place div {window:d}, (place + count - 1) div {window:d})")
+    place, opening = F.col("place"), F.col("window") * window
+    begin = F.greatest(place, opening)
+    start = F.col("first") + begin - place
+    length = F.least(place + F.col("count"), opening + window) - begin
+    return stretches.withColumn("window", F.explode(windows)).select(
+        "doc_id",
+        start.alias("start"),
+        length.alias("length"),
+        F.col("tokens").alias("doc_tokens"),
+        (F.shiftleft("chain", 32) + F.col("window")).alias("sequence_id"),
+        (begin - opening).alias("offset"),
+        F.substr("ids", 4 * start + 1, 4 * length).alias("ids"),
     )

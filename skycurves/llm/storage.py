@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,12 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _written(rows, folder / uuid.uuid4().hex)
 
 
+def collected(rows: DataFrame) -> pa.Table:
+    """The few rows that a step ends in, without a table in between."""
+    with overridden(rows.sparkSession, _STEP_SETTINGS):
+        return rows.select("*").toArrow()
+
+
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     with overridden(rows.sparkSession, _STEP_SETTINGS):
         rows.write.parquet(folder.path)

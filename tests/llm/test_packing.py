@@ -70,6 +70,70 @@ def test_a_window_is_filled_with_the_seeds_topic(spark):
     assert np.frombuffer(sequences[-1].ids, "<u4").tolist() == token_ids(topics[2]) * 3 + [7] * 4
 
 
+def test_a_seed_finds_its_copy_in_any_task_and_shard(spark):
+    words = [word for word in sorted(TOKENIZER.get_vocab()) if word.isascii() and word.islower()]
+    words = [word for word in words[::40] if word.isalpha() and len(token_ids(word)) == 2]
+    texts = [" ".join(words[3 * number : 3 * number + 3]) for number in range(13)]
+    docs = documents(spark, list(enumerate([*texts, *texts[1:], texts[0]])))
+    pieces = packing.pack_documents(docs, VOCABULARY, 2, 8, task_bytes=3000, shard_bytes=300)
+    pairs = pieces.toPandas().groupby("sequence_id")["ids"]
+    assert pairs.size().tolist() == [2] * 13 and (pairs.nunique() == 1).all()
+
+
+def corpus_scores(texts: list[str]) -> np.ndarray:
+    """Every text's BM25 score for every seed, by plain loops over all of them."""
+    docs = [Counter(text.split()) for text in texts]
+    holders = Counter(term for doc in docs for term in doc)
+    mean = np.mean([doc.total() for doc in docs])
+
+    def weight(term: str, doc: Counter) -> float:
+        rarity = math.log(1 + (len(docs) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return rarity * doc[term] * 2.2 / (doc[term] + 1.2 * (0.25 + 0.75 * doc.total() / mean))
+
+    return np.array([[sum(weight(term, doc) for term in seed) for doc in docs] for seed in docs])
+
+
+def test_the_last_chain_ranks_by_the_statistics_of_all_shards(spark):
+    texts = [prose(seed, 20 + seed % 17) for seed in range(40)]
+    docs, scores = documents(spark, list(enumerate(texts))), corpus_scores(texts)
+    pieces = packing.pack_documents(docs, VOCABULARY, 2, 256, task_bytes=11_000, shard_bytes=900)
+    last = pieces.toPandas().query("sequence_id < 2**32").sort_values(["sequence_id", "offset"])
+    waiting = set(last["doc_id"])
+    assert 20 < len(waiting) < len(texts)
+    for piece in last.itertuples():
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert piece.doc_id == max(sorted(waiting), key=scores[seed].__getitem__)
+        waiting.discard(piece.doc_id)
+
+
+@pytest.mark.parametrize("page", [3, 1024])
+def test_chains_take_the_best_unused_documents_of_the_corpus(spark, monkeypatch, page):
+    texts = [prose(seed % 50, 20 + seed % 5) for seed in range(60)]
+    docs, scores = documents(spark, list(enumerate(texts))), corpus_scores(texts)
+    turns, append = [], packing._Chains._append
+
+    def watched(chains, chain, taken):
+        turns.extend(taken.tolist())
+        append(chains, chain, taken)
+
+    monkeypatch.setattr(packing._Chains, "_append", watched)
+    monkeypatch.setattr(packing, "PAGE", page)
+    monkeypatch.setattr(packing, "CHAIN_WINDOWS", 2)
+    sizes = {"window": 400, "task_bytes": 6000, "shard_bytes": 900}
+    pieces = packing.pack_documents(docs, VOCABULARY, 2, **sizes).toPandas()
+    seeds = pieces.query("offset == 0").set_index("sequence_id")["doc_id"]
+    neighbours = pieces.query("offset > 0 and sequence_id >= 2**32")
+    assert len(neighbours) > 20 and (neighbours["sequence_id"] // 2**32).nunique() > 1
+    for piece in neighbours.itertuples():
+        unused = sorted(set(range(len(texts))) - set(turns[: turns.index(piece.doc_id)]))
+        assert piece.doc_id == max(unused, key=scores[seeds[piece.sequence_id]].__getitem__)
+    filled = filled_lengths(pieces)
+    assert filled.sum() == sum(len(token_ids(text)) for text in texts)
+    assert (filled != 400).sum() <= 1
+
+
 def test_documents_without_words_and_no_documents(spark):
     pieces = packing.pack_documents(documents(spark, ODD_ROWS[:3]), VOCABULARY, 2, window=2)
     assert filled_lengths(pieces.toPandas()).tolist() == [2, 1]
