@@ -2,7 +2,7 @@
 
 Some patterns are secrets wherever they stand. Others are weak: a user name, a host or a random
 string is harmless alone. An interval join reports a weak part only if a complementary part lies
-nearby in the same paragraph: an identifier or endpoint for a secret, and a secret for those.
+anywhere in the same paragraph: an identifier or endpoint for a secret, and a secret for those.
 
 All of it is built-in functions. The joins move places in texts, once per distinct text.
 """
@@ -18,9 +18,6 @@ from skycurves.scaling.frames import materialize
 
 IDENTIFIER, SECRET, ENDPOINT, SCOPE_END = "identifier", "secret", "endpoint", "scope_end"
 
-# The most characters between two parts of one credential.
-REACH = 200
-
 
 @dataclass(frozen=True)
 class Detector:
@@ -61,13 +58,15 @@ _BLANK_LINE = Detector("blank_line", SCOPE_END, r"\n[ \t\r]*+\n")
 
 
 def find_secrets(
-    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH
+    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int | None = None
 ) -> DataFrame:
     """Each row's `doc_id` and `spans`: the `kind`, `start` and `end` of what its text gives away.
 
     Places count code points from 0, and ends are exclusive. Spans are ordered by start and then as
     their detectors are; those of different kinds may overlap. A null or empty text has none. Every
     row gets the spans of its own text, whatever its id, and other columns are ignored.
+
+    Parts link across their whole paragraph, unless `reach` gives the most characters between them.
     """
     found = F.struct("start", "detector", F.struct("kind", "start", "end").alias("span"))
     spans = (
@@ -85,7 +84,7 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
-    reach: int = REACH,
+    reach: int | None = None,
     marker: str = "[REDACTED]",
 ) -> DataFrame:
     """All rows and columns, with `marker` in `text` for each run of characters in any span.
@@ -124,8 +123,30 @@ def redact_secrets(
     )
 
 
-def _reported_parts(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
-    """The strong parts, and the weak ones within reach of a complementary part.
+def _reported_parts(docs: DataFrame, detectors: Sequence[Detector], reach: int | None) -> DataFrame:
+    """The strong parts, and the weak ones that have a complementary part."""
+    parts = materialize(_parts(docs, [*detectors, _BLANK_LINE]))
+    linked = _linked_in_scope(parts) if reach is None else _linked_in_reach(parts, reach)
+    return parts.where("NOT weak").unionByName(linked)
+
+
+def _linked_in_scope(parts: DataFrame) -> DataFrame:
+    """The weak parts with a complementary part wholly before or after them in their paragraph.
+
+    The earliest end and the latest start of the other side decide that, so no pairs are formed.
+    """
+    sides = parts.groupBy("digest", "scope", (F.col("role") != SECRET).alias("for_secret")).agg(
+        F.min("end").alias("first_end"), F.max("start").alias("last_start")
+    )
+    complements = F.expr(
+        f"""a.digest = b.digest AND a.scope = b.scope AND (a.role = '{SECRET}') = b.for_secret
+        AND (b.first_end <= a.start OR a.end <= b.last_start)"""
+    )
+    return parts.where("weak").alias("a").join(sides.alias("b"), complements, "left_semi")
+
+
+def _linked_in_reach(parts: DataFrame, reach: int) -> DataFrame:
+    """The weak parts within reach of a complementary part in their paragraph.
 
     The join's key holds a stretch of the text, so a part meets only the few parts around it.
     """
@@ -135,7 +156,6 @@ def _reported_parts(docs: DataFrame, detectors: Sequence[Detector], reach: int)
         last = F.floor((F.col("end") + margin) / (reach + 1))
         return parts.withColumn("stretch", F.explode(F.sequence(first, last)))
 
-    parts = materialize(_parts(docs, [*detectors, _BLANK_LINE]))
     complements = F.expr(
         f"""a.digest = b.digest AND a.scope = b.scope AND a.stretch = b.stretch
         AND (a.role = '{SECRET}') != (b.role = '{SECRET}')
@@ -143,7 +163,7 @@ def _reported_parts(docs: DataFrame, detectors: Sequence[Detector], reach: int)
     )
     candidates = in_stretches(parts.where("weak"), reach).alias("a")
     linked = candidates.join(in_stretches(parts, 0).alias("b"), complements, "left_semi")
-    return parts.where("NOT weak").unionByName(linked.drop("stretch").distinct())
+    return linked.drop("stretch").distinct()
 
 
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

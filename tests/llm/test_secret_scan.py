@@ -55,7 +55,7 @@ def test_weak_parts_count_only_beside_their_complements(spark):
         f"{ACCESS_ID} {OPAQUE}": [("access", ACCESS_ID), ("opaque", OPAQUE)],
         f"{ACCESS_ID}\n\n{OPAQUE}": [("access", ACCESS_ID)],
         f"pwd=a!b2{' ' * 194}login:anna": [("passcode", "a!b2"), ("account", "anna")],
-        f"pwd=a!b2{' ' * 195}login:anna": [],
+        f"pwd=a!b2{' ' * 195}login:anna": [("passcode", "a!b2"), ("account", "anna")],
         "🙂 db://anna:x1@example.com/a": [("url_password", "x1"), ("url", "example.com")],
     }
     texts = list(cases)
@@ -71,6 +71,21 @@ def test_random_and_odd_texts(spark):
     expected = [(doc_id, by_brute_force(text or "", 30)) for doc_id, text in rows]
     assert len({span[0] for _, spans in expected for span in spans}) >= 8
     assert sorted(spans_by_id(spark, rows, reach=30), key=repr) == sorted(expected, key=repr)
+    whole = [(doc_id, by_brute_force(text or "", len(text or ""))) for doc_id, text in rows]
+    assert sorted(spans_by_id(spark, rows), key=repr) == sorted(whole, key=repr)
+
+
+def test_parts_far_apart_in_one_paragraph_are_redacted(spark):
+    # The configuration block and its credentials are made up for the test.
+    settings = "retries = 3\n" * 500
+    parted = f"pwd=a!b2\n{settings}\nhost=db.example.com"
+    cases = {
+        f"pwd=a!b2\n{settings}host=db.example.com": f"pwd=[REDACTED]\n{settings}host=[REDACTED]",
+        f"login:anna\n{settings}pwd=a!b2": f"login:[REDACTED]\n{settings}pwd=[REDACTED]",
+        parted: parted,
+    }
+    redacted = redact_secrets(documents(spark, list(enumerate(cases))))
+    assert_rows(redacted.select("doc_id", "text"), list(enumerate(cases.values())))
 
 
 def test_redaction_hides_each_run_once_and_keeps_the_rest(spark):
