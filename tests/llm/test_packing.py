@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from skycurves.llm import packing, queries
+from skycurves.llm import bm25, packing, queries
 from skycurves.llm.batches import offsets_of
-from skycurves.llm.storage import vocabulary_path
+from skycurves.llm.storage import vocabulary_path, workspace
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.tables import records
 
@@ -134,6 +134,25 @@ def test_chains_take_the_best_unused_documents_of_the_corpus(spark, monkeypatch,
     assert (filled != 400).sum() <= 1
 
 
+def test_tasks_send_parts_of_a_page_and_the_page_stays_exact(spark, monkeypatch):
+    words = [np.random.default_rng(seed % 150).integers(0, 80, 12) for seed in range(200)]
+    scores = corpus_scores([" ".join(map(str, each)) for each in words]).astype("f4")
+    rows = [
+        (number, 12, *(part.astype("<u4").tobytes() for part in np.unique_counts(each)))
+        for number, each in enumerate(words)
+    ]
+    docs = spark.createDataFrame(rows, "number long, words long, terms binary, counts binary")
+    seeds, candidates = np.arange(20), np.arange(20, 200)
+    expected = [np.argsort(-scores[seed, 20:], kind="stable")[:60].tolist() for seed in seeds]
+    with workspace(spark) as store:
+        corpus = bm25.Corpus(docs, store)
+        assert [page.tolist() for page in corpus.search(seeds, candidates, 60)] == expected
+        monkeypatch.setattr(bm25, "_DEVIATIONS", 0)
+        monkeypatch.setattr(corpus, "_dealt", corpus._dealt.repartition(4))
+        assert None in corpus._pages(seeds, candidates, 60, in_parts=True)
+        assert [page.tolist() for page in corpus.search(seeds, candidates, 60)] == expected
+
+
 def test_documents_without_words_and_no_documents(spark):
     pieces = packing.pack_documents(documents(spark, ODD_ROWS[:3]), VOCABULARY, 2, window=2)
     assert filled_lengths(pieces.toPandas()).tolist() == [2, 1]
