@@ -28,16 +28,25 @@ PULSATOR_TYPES = ("rrab", "rrc", "long_period")
 FREE_PARAMETERS = 3
 
 # A shape is measured in this many phase bins, smoothed to this many harmonics, and tabulated, and
-# later shifted, in this many steps.
+# later shifted, in this many steps, which are a power of two.
 PHASE_BINS = 25
 HARMONICS = 5
 PHASE_STEPS = 64
 
-# Trial frequencies per cycle per day. Every peak of the periodogram gets a full template fit.
+# Trial frequencies per cycle per day. Every peak of the periodogram is tried at every shift.
 FREQUENCY_STEPS = 10_000
 
 _PEAKS_AT_ONCE = 256
 
+# A template's highest peaks are fitted first, to give all the others a mark to beat.
+_FIRST_PEAKS = 16
+
+# Pairs of a peak and a point that are screened together, few enough to stay in the cache.
+_PAIRS_AT_ONCE = 12_288
+
+# Far more than single precision loses in a sum, relative to its terms, with every term it adds.
+_ROUNDING = 1e-6
+
 
 class Fit(NamedTuple):
     """How a template fits an object, or a `status` that says why none does.
@@ -75,6 +84,27 @@ class Template:
         steps = np.arange(PHASE_STEPS)
         return self.shapes.take(steps[:, None] + steps, axis=1, mode="wrap")
 
+    @cached_property
+    def series(self) -> list[np.ndarray]:
+        """`shifted` and its square as Fourier series in the shift, in single precision.
+
+        Returns the terms of each by filter and step, the waves of each at just enough shifts to fix
+        a square, and the matrix that leads from those shifts to all.
+        """
+        present = np.flatnonzero(np.abs(np.fft.rfft(self.shapes)).max(axis=0) > 1e-10)
+        phases, highest = np.arange(PHASE_STEPS) / PHASE_STEPS, present.max(initial=0)
+        plain, squared = _waves(phases, highest), _waves(phases, 2 * highest)
+        table = self.shifted.reshape(-1, PHASE_STEPS)
+        few = np.unique(np.linspace(0, PHASE_STEPS, 4 * highest + 1, endpoint=False).astype(int))
+        parts = (
+            table @ np.linalg.pinv(plain.T),
+            table**2 @ np.linalg.pinv(squared.T),
+            plain[few],
+            squared[few],
+            squared @ np.linalg.pinv(squared[few]),
+        )
+        return [np.ascontiguousarray(part, np.float32) for part in parts]
+
 
 def learn_templates(
     stars: DataFrame, curves: DataFrame, types: Sequence[str] = PULSATOR_TYPES
@@ -115,20 +145,20 @@ def _grid_around(lower_quartile: float, upper_quartile: float) -> FrequencyGrid:
     return FrequencyGrid(FREQUENCY_STEPS, first, int(fastest * FREQUENCY_STEPS) + 2, "complex64")
 
 
-def _smoothed(profile: pd.DataFrame) -> np.ndarray:
-    """Fourier series through the binned levels. A sparse filter leans on the others."""
+def _waves(phases: np.ndarray, harmonics: int = HARMONICS) -> np.ndarray:
+    angles = 2 * np.pi * np.outer(phases, np.arange(harmonics + 1))
+    return np.hstack([np.cos(angles), np.sin(angles[:, 1:])])
 
-    def waves(phases: np.ndarray) -> np.ndarray:
-        angles = 2 * np.pi * np.outer(phases, np.arange(HARMONICS + 1))
-        return np.hstack([np.cos(angles), np.sin(angles[:, 1:])])
 
-    design = waves((profile["phase_bin"].to_numpy() + 0.5) / PHASE_BINS)
+def _smoothed(profile: pd.DataFrame) -> np.ndarray:
+    """Fourier series through the binned levels. A sparse filter leans on the others."""
+    design = _waves((profile["phase_bin"].to_numpy() + 0.5) / PHASE_BINS)
     shapes = []
     for filterid in FILTERS:
         weighted = design.T * np.where(profile["filterid"] == filterid, profile["n"], 1)
         normal = weighted @ design + np.eye(design.shape[1])
         terms = np.linalg.solve(normal, weighted @ profile["level"].to_numpy())
-        shapes.append(waves(np.arange(PHASE_STEPS) / PHASE_STEPS) @ terms - terms[0])
+        shapes.append(_waves(np.arange(PHASE_STEPS) / PHASE_STEPS) @ terms - terms[0])
     return np.array(shapes) / (np.ptp(shapes[1]) or 1.0)
 
 
@@ -166,15 +196,60 @@ def _best_fit(
     mags = mags - np.bincount(rows, weights * mags)[rows] / np.bincount(rows, weights)[rows]
     if not weights @ mags**2 > 0:
         return Fit("constant")
-    fits = (
-        _fit(template, trials, times, rows, mags, weights)
-        for template in templates
-        for trials in _peaks(template.grid, chi_square_drop(template.grid, times, mags, weights)[0])
-    )
+    points, reached, peaks = (times, rows, mags, weights), 0.0, []
+    for template in templates:
+        power = chi_square_drop(template.grid, times, mags, weights)[0]
+        trials, heights = _peaks(template.grid, power)
+        highest = trials[np.argsort(heights)[-_FIRST_PEAKS:]]
+        reached = max(reached, _fit(template, highest, *points).explained)
+        peaks.append(trials)
+    fits = []
+    for template, trials in zip(templates, peaks):
+        trials = trials[_may_explain(reached, template, trials, *points)]
+        for first in range(0, len(trials), _PEAKS_AT_ONCE):
+            fits.append(_fit(template, trials[first : first + _PEAKS_AT_ONCE], *points))
+            reached = max(reached, fits[-1].explained)
     useful = [fit for fit in fits if fit.explained > 0]
     return max(useful, key=lambda fit: fit.explained, default=Fit("no_template"))
 
 
+def _may_explain(
+    share: float,
+    template: Template,
+    trials: np.ndarray,
+    times: np.ndarray,
+    rows: np.ndarray,
+    mags: np.ndarray,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """False for frequencies at which `_fit` is sure to explain less than a share of the variance.
+
+    There the squared overlap is below that share of the spread at every shift, by more than
+    rounding. A smooth shape has far fewer Fourier terms than shifts, so the sums are taken by term.
+    """
+    terms, square_terms, waves, square_waves, to_all_shifts = template.series
+    weights = weights / weights.sum()
+    by_filter = weights * (rows == np.unique(rows)[:, None])
+    by_filter *= np.sqrt(share / by_filter.sum(axis=1, keepdims=True))
+    mixes = np.vstack([weights * mags / np.sqrt(weights @ mags**2), by_filter], dtype=np.float32)
+    square_mix = (share * weights).astype(np.float32)
+    turns, starts = times[:, None] * PHASE_STEPS, rows[:, None].astype(np.int64) * PHASE_STEPS
+
+    margins, length = [], _PAIRS_AT_ONCE // (len(times) + 2 * len(mixes)) + 1
+    for first in range(0, len(trials), length):
+        steps = np.rint(turns.dot(trials[None, first : first + length])).astype(np.int64)
+        steps &= PHASE_STEPS - 1
+        steps += starts
+        sums = mixes @ terms.take(steps, axis=0, mode="clip").reshape(len(times), -1)
+        squares = square_mix @ square_terms.take(steps, axis=0, mode="clip").reshape(len(times), -1)
+        sums = waves @ sums.reshape(len(mixes), steps.shape[1], -1).mT
+        margin = np.square(sums, out=sums).sum(axis=0)
+        margin -= square_waves @ squares.reshape(steps.shape[1], -1).T
+        margins.append((to_all_shifts @ margin).max(axis=0))
+    slack = _ROUNDING * (len(times) + PHASE_STEPS) * np.abs(template.shapes).max() ** 2
+    return ~(np.concatenate(margins) < -slack)
+
+
 def _fit(
     template: Template,
     trials: np.ndarray,
@@ -207,9 +282,8 @@ def _fit(
     return Fit("fitted", template.name, period, amplitudes[best], phase, epoch, explained[best])
 
 
-def _peaks(grid: FrequencyGrid, power: np.ndarray) -> list[np.ndarray]:
-    """The frequencies of all local maxima, a few at a time."""
+def _peaks(grid: FrequencyGrid, power: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The frequencies and the heights of all local maxima."""
     rising = np.concatenate([[True], power[1:] > power[:-1], [False]])
     tops = np.flatnonzero(rising[:-1] & ~rising[1:])
-    frequencies = (grid.first + tops) / grid.steps_per_cycle
-    return np.array_split(frequencies, len(tops) // _PEAKS_AT_ONCE + 1)
+    return (grid.first + tops) / grid.steps_per_cycle, power[tops]

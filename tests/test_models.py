@@ -113,3 +113,34 @@ def test_templates_recover_the_periods_of_held_out_stars(spark, large):
     assert len(pulsators) >= 100
     assert np.isclose(pulsators["period_days"], pulsators["published"], rtol=0.05).mean() >= 0.7
     assert (pulsators["template"] == pulsators["label"]).mean() >= 0.7
+
+
+@pytest.mark.parametrize("size", [6, 12, 40, 400])
+def test_few_peaks_are_fitted_in_full_and_the_best_of_all_wins(monkeypatch, size):
+    random, steps = np.random.default_rng(size), np.arange(templates.PHASE_STEPS)
+    saw = sum(np.sin(2 * np.pi * n * steps / len(steps)) / (3 * n) for n in range(1, 6))
+    shapes = {"smooth": np.outer([1.4, 1, 0.8], saw), "rough": random.normal(0, 0.3, (3, 64))}
+    grid = templates._grid_around(0.5, 0.6)
+    known = [templates.Template(name, shape, grid) for name, shape in shapes.items()]
+    fit, tried = templates._fit, []
+
+    def counted(template, trials, *points):
+        tried[-1] += len(trials)
+        return fit(template, trials, *points)
+
+    def best(curve):
+        tried.append(0)
+        return templates._best_fit(known, *curve)
+
+    monkeypatch.setattr(templates, "_fit", counted)
+    curves = []
+    for amplitude in (0, 0, 0.1, 0.5, 1):
+        times = np.sort(random.uniform(58_000, 59_000, size))
+        mags = amplitude * np.sin(times * 11) + random.normal(0, 0.05, size)
+        curves.append((times, random.integers(1, 4, size), mags, random.uniform(1, 900, size)))
+    found = [best(curve) for curve in curves]
+    screened = sum(tried)
+    monkeypatch.setattr(templates, "_may_explain", lambda share, template, trials, *_: trials > 0)
+    for own, of_all in zip(found, map(best, curves)):
+        assert own[:3] == of_all[:3] and own[3:] == pytest.approx(of_all[3:], rel=1e-12)
+    assert screened < (sum(tried) - screened) / 5
