@@ -23,7 +23,7 @@ from skycurves.scaling.waves import plan_waves
 from skycurves.session import overridden, run_together
 from skycurves.sources import archive
 from skycurves.sources.shards import ShardSet
-from skycurves.sources.warehouse import Warehouse
+from skycurves.sources.warehouse import Warehouse, in_strips
 from skycurves.spatial.tiles import TILE_SETTINGS
 
 log = logging.getLogger(__name__)
@@ -50,9 +50,11 @@ def store_object_catalog(warehouse: Warehouse, catalog: DataFrame) -> None:
     warehouse.save(CATALOG, with_zone_copies(matching.catalog_objects(catalog)))
 
 
-def store_detections(warehouse: Warehouse, converted: DataFrame, earlier: DataFrame) -> None:
+def store_detections(
+    warehouse: Warehouse, converted: DataFrame, earlier: DataFrame, gathered: bool = False
+) -> None:
     """Store converted detections and those of an earlier release as one zoned table."""
-    warehouse.save(DETECTIONS, with_zone_copies(unite_releases(converted, earlier)))
+    warehouse.save(DETECTIONS, with_zone_copies(unite_releases(converted, earlier)), gathered)
 
 
 def read_region(
@@ -100,9 +102,10 @@ def _build_wave(
         PUBLISHED_FIELDS,
         radius_arcsec,
         stored=True,
+        by_region=True,
     )
     with overridden(warehouse.spark, TILE_SETTINGS):
-        shards.write(unpack_curves(packed), bands)
+        shards.write(unpack_curves(packed), bands, gathered=True)
 
 
 def _zone_runs(bands: Sequence[int]) -> list[ZoneRange]:
@@ -113,8 +116,11 @@ def _zone_runs(bands: Sequence[int]) -> list[ZoneRange]:
 
 
 def publish_objects(warehouse: Warehouse, shards: ShardSet) -> None:
-    """Store all shards as one table, zoned by measured rather than catalog position."""
-    warehouse.save(OBJECTS, with_zone_copies(shards.read()))
+    """Store all shards as one table, zoned by measured rather than catalog position.
+
+    The two lie within the match radius, so a shard's curves stay in its band or move to the next.
+    """
+    warehouse.save(OBJECTS, with_zone_copies(shards.read()), gathered=True)
 
 
 class Release:
@@ -148,11 +154,16 @@ class Release:
         return self.validate()
 
     def build_detections(self) -> None:
-        """Convert the match files and store them with the earlier release."""
+        """Convert the match files and store them with the earlier release.
+
+        A match file covers one channel's patch of sky, and a stored release lies in bands. So only
+        the archive's release, whose order is unknown, is shuffled.
+        """
         if not self.warehouse.has(DETECTIONS):
             earlier = self._previous_tables()[DETECTIONS]
+            earlier = earlier if self._previous else in_strips(earlier)
             self.conversion.run()
-            store_detections(self.warehouse, self.conversion.data(), earlier)
+            store_detections(self.warehouse, self.conversion.data(), earlier, gathered=True)
 
     def build_catalog(self) -> None:
         """Store the object catalog."""

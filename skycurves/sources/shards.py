@@ -32,11 +32,12 @@ class ShardSet:
         """The bands that need not be built again."""
         return {*self._bands_in(self.folder), *self._bands_in(self._empty)}
 
-    def write(self, curves: DataFrame, bands: Iterable[int]) -> None:
-        """Store all light curves of the given bands, in one job."""
+    def write(self, curves: DataFrame, bands: Iterable[int], gathered: bool = False) -> None:
+        """Store all light curves of some bands in one job. `gathered` is as in `write_by_key`."""
         with self.folder.staging() as staged:
             keyed = curves.withColumn("shard", F.col("band_start"))
-            shard_of = write_by_key(keyed, "shard", staged / "shards", ["zone", "objid"])
+            order = ["zone", "objid"]
+            shard_of = write_by_key(keyed, "shard", staged / "shards", order, gathered=gathered)
             for band in bands:
                 if (shard := shard_of(band)).exists():
                     shard.move_to(self.folder / self._name(band))

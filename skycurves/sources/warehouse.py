@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skycurves.functions.zones import ZoneRange, band_of, bands_overlapping
-from skycurves.sources.folders import Folder, clustered
+from skycurves.functions.zones import ZoneRange, band_of, bands_overlapping, zone_of
+from skycurves.sources.folders import Folder, clustered, rebalanced, sorted_in_place
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +33,22 @@ _SCHEMA_FILE = "_schema.json"
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
-def by_zone(rows: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Zoned rows arranged for a write that is partitioned by `ZONE_BAND`."""
-    zone = F.col("zone")
+def by_zone(rows: DataFrame, gathered: bool = False) -> AbstractContextManager[DataFrame]:
+    """Zoned rows arranged for a write that is partitioned by `ZONE_BAND`.
+
+    `gathered` says that each file or task that the rows come from spans few bands, so that they
+    need no shuffle. If that is not so, the same rows are written in more and smaller files.
+    """
+    zone, order = F.col("zone"), [ZONE_BAND, "zone", "ra"]
     banded = rows.withColumn(ZONE_BAND, band_of(zone))
-    return clustered(banded, F.floor(zone / ZONES_PER_STRIP), [ZONE_BAND, "zone", "ra"])
+    if gathered:
+        return sorted_in_place(banded, order)
+    return clustered(banded, F.floor(zone / ZONES_PER_STRIP), order)
+
+
+def in_strips(rows: DataFrame) -> DataFrame:
+    """Rows in any order, gathered by declination."""
+    return rebalanced(rows, F.floor(zone_of(F.col("dec")) / ZONES_PER_STRIP))
 
 
 class Warehouse:
@@ -53,15 +64,16 @@ class Warehouse:
         digest = hashlib.sha256(self.folder.path.encode()).hexdigest()
         self.database = _checked(database or f"sky_{digest[:16]}")
 
-    def save(self, name: str, rows: DataFrame) -> None:
+    def save(self, name: str, rows: DataFrame, gathered: bool = False) -> None:
         """Store rows in place of whatever the name meant before.
 
-        Rows without a `zone`, such as a report, are stored unpartitioned.
+        Rows without a `zone`, such as a report, are stored unpartitioned. `gathered` is as in
+        `by_zone`.
         """
         if "zone" not in rows.columns:
             self._write(name, rows)
             return
-        with by_zone(rows) as arranged:
+        with by_zone(rows, gathered) as arranged:
             self._write(name, arranged, ZONE_BAND)
 
     def has(self, name: str) -> bool:

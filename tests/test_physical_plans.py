@@ -12,11 +12,12 @@ from skycurves.operators.conversion import to_long
 from skycurves.operators.family_curves import join_light_curves
 from skycurves.operators.matching import match_all
 from skycurves.operators.object_curves import PUBLISHED_FIELDS, match_into_curves
-from skycurves.plans.release import read_region, store_catalog
+from skycurves.plans.release import DETECTIONS, OBJECTS, Release, read_region, store_catalog
 from skycurves.queries import find_queries
 from skycurves.queries.inputs import Inputs
 from skycurves.scaling.frames import materialize
 from skycurves.session import MAX_BROADCAST_ROWS, overridden
+from skycurves.sources.shards import ShardSet
 from skycurves.sources.warehouse import Warehouse
 from skycurves.spatial.tiles import TILE_SETTINGS
 
@@ -90,6 +91,29 @@ def test_joins_split_a_source_that_holds_a_third_of_the_rows(spark, small):
             assert "SortMergeJoin(skew=true)" in plan_of(rows)
 
 
+def test_rows_that_lie_in_bands_are_stored_without_a_shuffle(spark, awkward, tmp_path, monkeypatch):
+    plans, write, write_shards = {}, Warehouse._write, ShardSet.write
+
+    def watched(warehouse, name, rows, *others):
+        plans[name] = plan_of(rows)
+        write(warehouse, name, rows, *others)
+
+    def watched_shards(shards, curves, bands, gathered=False):
+        assert gathered and "Exchange hashpartitioning(region" in plan_of(curves)
+        assert plan_of(curves).count("Exchange hashpartitioning") == 1
+        write_shards(shards, curves, bands, gathered)
+
+    monkeypatch.setattr(Warehouse, "_write", watched)
+    monkeypatch.setattr(ShardSet, "write", watched_shards)
+    for name, previous, shuffles in (("first", None, 1), ("second", "first", 0)):
+        job = Release(spark, awkward, str(tmp_path), name, previous, f"file_id = {shuffles + 1}")
+        job.build_detections()
+        job.build_catalog()
+        job.build_objects()
+        assert plans[DETECTIONS].count("Exchange") == shuffles
+        assert "Exchange" not in plans[OBJECTS] and not job.warehouse.load(OBJECTS).isEmpty()
+
+
 def test_a_region_reads_only_its_own_band(spark, small, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     store_catalog(warehouse, "stars", Inputs(spark, small).stars)

@@ -13,6 +13,8 @@ import pytest
 from skycurves.cli import main
 from skycurves.functions.measurements import received_before
 from skycurves.operators.conversion import to_long
+from skycurves.operators.matching import best_per_exposure
+from skycurves.operators.releases import unite_releases
 from skycurves.operators.zoning import audit_zone_copies
 from skycurves.plans import ingest
 from skycurves.plans.conversion import Conversion
@@ -128,6 +130,18 @@ def test_a_release_carries_all_detections_of_the_one_it_builds_on(spark, awkward
     assert [*second[["n_objects", "n_obs"]].sum()] == [report["objects"], report["observations"]]
 
 
+def test_the_newer_of_two_carried_measurements_wins_in_any_row_order(spark):
+    schema = "origin string, mag float, det_id long, ra double, dec double, dup int"
+    rows = [("release", 15.0, 1, 10.0, 5.0, 0), ("current", 16.0, 1, 10.0, 5.0, 0)]
+    for ordered in (rows, rows[::-1]):
+        table = spark.createDataFrame(ordered, schema)
+        for _ in range(2):
+            table = unite_releases(spark.createDataFrame([], schema), table)
+            table = table.selectExpr("*", "0 AS dup")
+            matches = table.selectExpr("*", "det_id AS objid", "7 AS expid", "0.1 AS sep_arcsec")
+            assert_rows(best_per_exposure(matches).select("origin", "mag"), [("release", 16.0)])
+
+
 def test_a_refreshed_ingest_equals_a_new_one_and_touches_no_file(spark, awkward, tmp_path):
     work, early = str(tmp_path), received_before(datetime(2018, 6, 1))
     Conversion(spark, awkward, work, condition=f"{early} OR file_id > 2").run()
