@@ -92,13 +92,15 @@ class ObjectCurveStore:
 
     def losses_since(self, version: int) -> DataFrame:
         """The curves that have lasted since a version, each with the `n_removed` of its points."""
-
-        def sizes(packed: DataFrame, name: str) -> DataFrame:
-            return packed.withColumn(name, F.expr("nobs_g + nobs_r + nobs_i"))
-
-        earlier = sizes(self._packed(version), "had").select("objid", "had")
-        packed = sizes(self._packed(), "has").join(earlier, "objid")
-        return object_curves.unpack_curves(packed, "had - has AS n_removed")
+        size, packed = "nobs_g + nobs_r + nobs_i", self._packed()
+        rewritten = F.col("written_in") > version
+        earlier = self._packed(version).selectExpr("objid", f"{size} AS had")
+        # Only rewritten curves can have lost points, and their counts meet without the arrays.
+        losses = packed.where(rewritten).join(earlier, "objid")
+        losses = materialize(losses.selectExpr("objid", f"had - ({size}) AS lost"))
+        lasting = packed.join(broadcast_if_small(losses), "objid", "left")
+        lasting = lasting.where(~rewritten | F.col("lost").isNotNull())
+        return object_curves.unpack_curves(lasting, "coalesce(lost, 0) AS n_removed")
 
     def _packed(self, version: int | None = None) -> DataFrame:
         return self.table.read(version, "written_in").where("nobs_g IS NOT NULL")

@@ -134,12 +134,18 @@ class KeyedTable:
         return first_rows(rows, self.keys, [F.desc("_version")])
 
     def _resolved(self, spans: Sequence[_Span]) -> DataFrame:
-        """The newest row of each key. The oldest folder, usually the largest, is not ranked."""
+        """The newest row of each key. The oldest folder, usually the largest, is not ranked.
+
+        Rows are far wider than their keys, so the keys are counted first. If they are few the
+        oldest folder is not shuffled, and if none of them repeats the others are not either.
+        """
         rows = self._rows(spans[:1])
         if spans[1:]:
             changes = self._rows(spans[1:])
-            untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-            rows = self._newest(changes).unionByName(untouched)
+            keys = changes.select(*self.keys)
+            count, distinct = keys.agg(F.count("*"), F.count_distinct(F.struct("*"))).first()
+            untouched = rows.join(broadcast_if_small(keys, count), self.keys, "left_anti")
+            rows = (self._newest(changes) if distinct < count else changes).unionByName(untouched)
         return rows
 
     def _write(self, span: _Span, rows: DataFrame) -> None:

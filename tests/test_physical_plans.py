@@ -12,11 +12,13 @@ from skycurves.operators.conversion import to_long
 from skycurves.operators.family_curves import join_light_curves
 from skycurves.operators.matching import match_all
 from skycurves.operators.object_curves import PUBLISHED_FIELDS, match_into_curves
+from skycurves.plans.merges import ObjectCurveStore
 from skycurves.plans.release import DETECTIONS, OBJECTS, Release, read_region, store_catalog
 from skycurves.queries import find_queries
 from skycurves.queries.inputs import Inputs
 from skycurves.scaling.frames import materialize
 from skycurves.session import MAX_BROADCAST_ROWS, overridden
+from skycurves.sources import archive
 from skycurves.sources.shards import ShardSet
 from skycurves.sources.warehouse import Warehouse
 from skycurves.spatial.tiles import TILE_SETTINGS
@@ -120,3 +122,16 @@ def test_a_region_reads_only_its_own_band(spark, small, tmp_path):
     plan = plan_of(read_region(warehouse, "stars", (5360, 5420), (359.5, 0.5)), "formatted")
     assert re.search(r"PartitionFilters: .*zone_band#\d+L = 5350", plan)
     assert "GreaterThanOrEqual(zone,5360)" in plan
+
+
+def test_curves_are_read_after_a_withdrawal_without_a_shuffle(spark, awkward, tmp_path):
+    inputs, store = Inputs(spark, awkward), ObjectCurveStore(spark, str(tmp_path))
+    before = store.merge(to_long(inputs.detections), inputs.objects)
+    store.withdraw(inputs.table(archive.WITHDRAWN_EXPOSURES))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        losses = store.losses_since(before)
+        assert "Exchange hashpartitioning" not in plan_of(losses)
+        removed = sorted(losses.select("objid", "n_removed").collect())
+    with overridden(spark, NO_BROADCAST):
+        assert sorted(store.losses_since(before).select("objid", "n_removed").collect()) == removed
+    assert {count > 0 for _, count in removed} == {True, False}
