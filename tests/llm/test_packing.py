@@ -1,11 +1,15 @@
 """Packing: every token exactly once, full sequences, and related documents side by side."""
 
 import math
+import pickle
+import time
+import timeit
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -153,6 +157,26 @@ def test_tasks_send_parts_of_a_page_and_the_page_stays_exact(spark, monkeypatch)
         assert [page.tolist() for page in corpus.search(seeds, candidates, 60)] == expected
 
 
+def random_block(size: int, words: int, vocabulary: int) -> pa.RecordBatch:
+    drawn = np.random.default_rng(0).integers(0, vocabulary, (size, words))
+    rows = [[part.astype("<u4").tobytes() for part in np.unique_counts(each)] for each in drawn]
+    terms, counts = zip(*rows)
+    return pa.record_batch({"words": [words] * size, "terms": terms, "counts": counts})
+
+
+def test_seeds_that_were_sent_to_a_task_are_scored_as_fast_as_local_ones():
+    docs = random_block(256, 600, 15_000)
+    inverted = bm25._inverted(docs["terms"])
+    asked = (*inverted, bm25.rarity_of(inverted[1], 256), 256)
+    local, sent = bm25._Queries(*asked), bm25._Queries(*pickle.loads(pickle.dumps(asked)))
+
+    def seconds(seeds: bm25._Queries) -> float:
+        return timeit.timeit(lambda: seeds.scores(docs, 600), timer=time.thread_time, number=1)
+
+    assert (sent.scores(docs, 600) == local.scores(docs, 600)).all()
+    assert np.median([seconds(sent) / seconds(local) for _ in range(7)]) < 2
+
+
 def test_documents_without_words_and_no_documents(spark):
     pieces = packing.pack_documents(documents(spark, ODD_ROWS[:3]), VOCABULARY, 2, window=2)
     assert filled_lengths(pieces.toPandas()).tolist() == [2, 1]
