@@ -4,6 +4,7 @@ import math
 import pickle
 import time
 import timeit
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -177,6 +178,29 @@ def test_seeds_that_were_sent_to_a_task_are_scored_as_fast_as_local_ones():
     assert np.median([seconds(sent) / seconds(local) for _ in range(7)]) < 2
 
 
+def test_building_an_index_takes_little_more_memory_than_the_index():
+    generator = np.random.default_rng(0)
+    terms = generator.choice(generator.integers(0, 2**32, 5000, np.uint32), 500_000)
+    tracemalloc.start()
+    try:
+        index = bm25.Bm25Index(terms, offsets_of([100] * 5000))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 24 * len(terms)
+    assert [index.scores(seed).argmax() for seed in (0, 77, 4999)] == [0, 77, 4999]
+
+
+@pytest.mark.parametrize("size", [3, 1024, 2500])
+def test_the_leaders_of_many_blocks_are_the_best_of_all(size):
+    scores = np.random.default_rng(0).integers(0, 40, (4, size)).astype("<f4")
+    leaders = bm25._Leaders(4, 100)
+    for first in range(0, size, 1024):
+        leaders.add(scores[:, first : first + 1024], np.arange(size)[first : first + 1024])
+    places = ~leaders.ranked()[:, :size] & 0xFFFFFFFF
+    assert places.tolist() == np.argsort(-scores, kind="stable")[:, :100].tolist()
+
+
 def test_documents_without_words_and_no_documents(spark):
     pieces = packing.pack_documents(documents(spark, ODD_ROWS[:3]), VOCABULARY, 2, window=2)
     assert filled_lengths(pieces.toPandas()).tolist() == [2, 1]
