@@ -11,7 +11,7 @@ from skycurves.functions.metrics import SPHERE
 from skycurves.functions.sphere import direction_of, position, unit_vector
 from skycurves.operators.families import assign_families
 from skycurves.operators.positions import mean_directions
-from skycurves.scaling.arrays import gather, gather_in_segments
+from skycurves.scaling.arrays import gather_in_segments, gather_with_means
 from skycurves.scaling.frames import materialize
 from skycurves.scaling.groups import Groups
 from skycurves.schemas import FAMILY_ARRAYS, FILTERS
@@ -35,7 +35,7 @@ def join_light_curves(
     Given the sources' `positions`, their `nrec` saves a pass over the detections.
     """
     rows, sizes = _family_rows(detections, pairs, positions)
-    return gather(rows, ["matchid"], order, ARRAYS, _curve_totals(), sizes)
+    return gather_with_means(rows, "matchid", order, ARRAYS, ["ra", "dec"], "nobs_avail", sizes)
 
 
 def spherical_light_curves(accepted: DataFrame) -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycurves import schemas
-from skycurves.functions.paths import DATA_SUFFIX, POSITION_PATTERN, POSITION_SUFFIX
+from skycurves.functions.paths import DATA_SUFFIX, POSITION_PATTERN, POSITION_SUFFIX, unescaped
 from skycurves.operators.conversion import to_long
 from skycurves.operators.families import refreshed_pairs
 from skycurves.operators.family_curves import ARRAYS, join_light_curves
 from skycurves.plans.conversion import Conversion, has_transients
-from skycurves.plans.ingest import BIG_JOIN, RESOLVED_PAIRS, require_stage
-from skycurves.scaling.frames import broadcast_if_small, first_rows, materialize, union_all
+from skycurves.plans.ingest import BIG_JOIN, RESOLVED_PAIRS, require_stage, writing_curves
+from skycurves.scaling.frames import first_rows, materialize, union_all
 from skycurves.sources.folders import Folder, read_folders
 from skycurves.sources.keyed import KeyedTable
-from skycurves.sources.outputs import list_outputs, read_positions
+from skycurves.sources.outputs import list_outputs
 
 
 class RefreshedIngest:
@@ -45,8 +45,10 @@ class RefreshedIngest:
 
         old, new = self._newest_outputs(earlier), self._newest_outputs([*earlier, delivery])
         replaced = new.where(F.col("folder") == delivery.path).select("out_path")
-        moved = materialize(self._read(old.union(new).join(replaced, "out_path"), POSITION_SUFFIX))
-        positions = self._positions([*earlier, delivery], new)
+        moved = self._positions(old.union(new).join(replaced, "out_path"))
+        moved = materialize(moved.select("subzone", "matchid"))
+        stored = self._positions(new)
+        positions = materialize(stored.select("subzone", "matchid", "ra", "dec", "nrec", "part"))
         old_pairs, settings = self.pairs(), (self.work / RESOLVED_PAIRS).settings()
         radius = settings["radius_arcsec"]
         (delivery / RESOLVED_PAIRS).publish_once(
@@ -58,9 +60,13 @@ class RefreshedIngest:
         regrouped = old_pairs.union(pairs).groupBy("id1", "id2").count().where("count = 1")
         remeasured = pairs.join(moved.selectExpr("matchid AS id2"), "id2", "left_semi")
         affected = materialize(regrouped.select("id1").union(remeasured.select("id1")).distinct())
-        rebuilt = self._rebuilt(materialize(pairs.join(affected, "id1", "left_semi")), positions)
-        changes = affected.toDF("matchid").join(rebuilt, "matchid", "left").fillna(0, "nobs_avail")
-        self._changes.upsert(changes, number)
+        families = materialize(pairs.join(affected, "id1", "left_semi"))
+        rebuilt = self._rebuilt(families, positions, stored.select("part", "part_path").distinct())
+        retired = affected.join(families, "id1", "left_anti")
+        retired = retired.selectExpr("id1 AS matchid", "0L AS nobs_avail")
+        changes = rebuilt.unionByName(retired, allowMissingColumns=True)
+        with writing_curves(self.spark):
+            self._changes.upsert(changes, number)
 
     def pairs(self) -> DataFrame:
         """The resolved pairs after the last finished refresh."""
@@ -104,26 +110,29 @@ class RefreshedIngest:
         )
         return materialize(first_rows(listed, ["out_path"], [F.desc("folder")]))
 
-    def _positions(self, generations: list[Folder], outputs: DataFrame) -> DataFrame:
-        stored = union_all(
-            read_positions(self.spark, folder.path).withColumn("folder", F.lit(folder.path))
-            for folder in generations
-        )
-        current = stored.join(broadcast_if_small(outputs), ["out_path", "folder"], "left_semi")
-        return materialize(current.drop("alt_zone", "alt_subzone"))
+    def _positions(self, outputs: DataFrame) -> DataFrame:
+        """The rows of the listed position outputs, each with its `part_path` and a hash of that.
 
-    def _read(self, outputs: DataFrame, suffix: str) -> DataFrame:
-        """One kind of output of the listed match files alone."""
+        The hash, `part`, travels in the path's place. If two are equal, a file is read in vain.
+        """
         folders = (
-            self.work.beside(folder) / (out_path.removesuffix(POSITION_SUFFIX) + suffix)
+            self.work.beside(folder) / out_path
             for folder, out_path in outputs.select("folder", "out_path").toLocalIterator()
         )
-        schema = schemas.DATA_OUTPUT if suffix == DATA_SUFFIX else schemas.POSITION_OUTPUT
-        return read_folders(self.spark, folders, schema)
+        rows = read_folders(self.spark, folders, schemas.POSITION_OUTPUT)
+        path = F.col("_metadata.file_path")
+        return rows.select("*", path.alias("part_path"), F.xxhash64(path).alias("part"))
 
-    def _rebuilt(self, pairs: DataFrame, positions: DataFrame) -> DataFrame:
+    def _rebuilt(self, pairs: DataFrame, positions: DataFrame, parts: DataFrame) -> DataFrame:
         """The curves of some families, from just the files that hold their members."""
         members = positions.join(pairs.selectExpr("id2 AS matchid"), "matchid", "left_semi")
-        data = self._read(members.select("folder", "out_path").distinct(), DATA_SUFFIX)
+        members = materialize(members.select("matchid", "nrec", "part"))
+        output = unescaped(F.regexp_replace("part_path", "/[^/]*$", ""))
+        outputs = parts.join(members.select("part").distinct(), "part").select(output).distinct()
+        folders = (
+            self.work.beside(path.removesuffix(POSITION_SUFFIX) + DATA_SUFFIX)
+            for (path,) in outputs.toLocalIterator()
+        )
+        data = read_folders(self.spark, folders, schemas.DATA_OUTPUT)
         order = self._first_curves.settings()["order"]
         return join_light_curves(to_long(data), pairs, order, members)
