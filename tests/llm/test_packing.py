@@ -201,6 +201,58 @@ def test_the_leaders_of_many_blocks_are_the_best_of_all(size):
     assert places.tolist() == np.argsort(-scores, kind="stable")[:, :100].tolist()
 
 
+@pytest.mark.parametrize("spread", [1, 30, 10**6])
+def test_leaders_stay_exact_when_few_of_a_block_can_enter(spread):
+    generator = np.random.default_rng(0)
+    scores = generator.integers(0, spread, (9, 20_000)).astype("<f4")
+    scores[0] = np.arange(20_000)
+    for order in (np.arange(20_000), generator.permutation(20_000)):
+        leaders = bm25._Leaders(9, 300)
+        for block in np.split(order, 20):
+            leaders.add(scores[:, block], block)
+        places = ~leaders.ranked() & 0xFFFFFFFF
+        assert places.tolist() == np.argsort(-scores, kind="stable")[:, :300].tolist()
+
+
+def test_a_block_is_scored_like_an_index_also_if_terms_end_alike():
+    words = (np.random.default_rng(0).zipf(1.3, (600, 40)) % 4000).astype("<u4")
+    words[words % 3 == 0] <<= 20
+    rows = [[part.astype("<u4").tobytes() for part in np.unique_counts(each)] for each in words]
+    terms, counts = zip(*rows)
+    docs = pa.record_batch({"words": [40] * 600, "terms": terms, "counts": counts})
+    distinct, holders, _ = bm25._inverted(docs["terms"])
+    inverted = bm25._inverted(docs["terms"][:255])
+    rarity = bm25.rarity_of(holders[np.searchsorted(distinct, inverted[0])], 600)
+    index = bm25.Bm25Index(words.ravel(), offsets_of([40] * 600))
+    expected = np.array([index.scores(seed) for seed in range(255)])
+    found = bm25._Queries(*inverted, rarity, 255).scores(docs, 40)
+    np.testing.assert_allclose(found, expected, rtol=1e-7)
+
+    wanted = np.arange(600) % 3 > 0
+    index.narrow(wanted)
+    assert (np.array([index.scores(seed) for seed in range(255)]) == expected * wanted).all()
+
+
+def test_later_passes_do_not_read_the_used_documents(spark, monkeypatch):
+    docs = documents(spark, [(number, prose(number, 25)) for number in range(60)])
+    read, search = [], bm25.Corpus.search
+
+    def watched(corpus, *asked):
+        read.append(corpus._dealt.count())
+        return search(corpus, *asked)
+
+    def packed() -> list:
+        sizes = {"window": 400, "task_bytes": 1000, "shard_bytes": 900}
+        return sorted(packing.pack_documents(docs, VOCABULARY, 2, **sizes).collect())
+
+    monkeypatch.setattr(bm25.Corpus, "search", watched)
+    monkeypatch.setattr(packing, "CHAIN_WINDOWS", 4)
+    pieces = packed()
+    assert read[0] == 60 and read[-1] < 30
+    monkeypatch.setattr(packing, "NARROWING_SHARE", 0)
+    assert packed() == pieces and read[-1] == 60
+
+
 def test_documents_without_words_and_no_documents(spark):
     pieces = packing.pack_documents(documents(spark, ODD_ROWS[:3]), VOCABULARY, 2, window=2)
     assert filled_lengths(pieces.toPandas()).tolist() == [2, 1]
