@@ -1,5 +1,6 @@
 """Packing: every token exactly once, full sequences, and related documents side by side."""
 
+import cProfile
 import math
 import pickle
 import time
@@ -233,6 +234,36 @@ def test_a_block_is_scored_like_an_index_also_if_terms_end_alike():
     assert (np.array([index.scores(seed) for seed in range(255)]) == expected * wanted).all()
 
 
+def test_a_seed_with_many_rare_terms_is_scored_in_few_calls():
+    terms = np.random.default_rng(0).integers(0, 50_000, 100_000).astype(np.uint32)
+    index = bm25.Bm25Index(terms, offsets_of([5000] * 20))
+    with cProfile.Profile() as profile:
+        scores = index.scores(3)
+    assert scores.argmax() == 3
+    assert sum(entry.callcount for entry in profile.getstats()) < 500
+
+
+@pytest.mark.parametrize("cells", [0, 10_000, 1 << 22])
+def test_lists_of_any_length_are_summed_in_the_order_of_their_terms(monkeypatch, cells):
+    monkeypatch.setattr(bm25, "_ROW_CELLS", cells)
+    words = (np.random.default_rng(0).zipf(1.3, (6000, 30)) % 101 * 37 % 101).astype(np.uint32)
+    counts = np.array([np.bincount(each, minlength=101) for each in words])
+    weights = bm25.saturated(counts, 30, 30) * bm25.rarity_of((counts > 0).sum(axis=0), 6000)
+    index = bm25.Bm25Index(words.ravel(), offsets_of([30] * 6000))
+    for step in (1, 2, 4, 6000, 12_000):
+        wanted = np.arange(1, 6001) % step == 0
+        index.narrow(wanted)
+        for seed in range(5):
+            expected = sum(weights[:, term] for term in np.unique(words[seed]))
+            assert (index.scores(seed) == expected * wanted).all()
+
+
+def test_words_end_at_ascii_white_space_only():
+    texts = [text or "" for _, text in ODD_ROWS]
+    found = packing._split_words(pa.array(["left out", *texts])[1:])
+    assert found.to_pylist() == [text.encode().split() for text in texts]
+
+
 def test_later_passes_do_not_read_the_used_documents(spark, monkeypatch):
     docs = documents(spark, [(number, prose(number, 25)) for number in range(60)])
     read, search = [], bm25.Corpus.search
